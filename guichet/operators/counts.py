@@ -39,13 +39,13 @@ def busiest_clients(tickets: DataFrame, size: int = TOP_CLIENTS) -> DataFrame:
     return count_by(tickets, "client_id").orderBy(*busiest_first()).limit(size)
 
 
-def standard_reports(tickets: DataFrame) -> dict[str, DataFrame]:
+def standard_reports(tickets: DataFrame, strict: bool = False) -> dict[str, DataFrame]:
     """The five count reports of enriched tickets. On Parquet, each reads a single column."""
     return {
         "type": count_by(tickets, "type_demande"),
         "priority": count_by(tickets, "priorite"),
         "team": count_by(tickets, "equipe_support"),
-        "day": count_by_day(tickets),
+        "day": count_by_day(tickets, strict),
         "top_clients": busiest_clients(tickets),
     }
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, TimestampType
 
 from guichet.functions.literals import array_literal
+from guichet.session import shuffle_partitions
 
 # These bound what is collected (the sample) and what is broadcast (two summaries per block).
 MAX_BLOCKS = 2**14
@@ -222,7 +223,7 @@ class OrderedBlocks:
         Positions are hashed into a fixed number of bins and each bin keeps its smallest hash.
         That draws a uniform sample of bounded size in one pass, without counting the rows first.
         """
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         wanted = min(MAX_BLOCKS, BLOCKS_PER_SHUFFLE_PARTITION * partitions)
         blocks = 1 << (wanted - 1).bit_length()
         draw = F.xxhash64(*self._coordinates)

@@ -15,7 +15,7 @@ from guichet.operators.tickets import (
 )
 from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID, TICKET_FIELDS
 from guichet.sources.dataset import Dataset
-from guichet.sources.files import read_export
+from guichet.sources.files import read_tickets
 
 
 def decode_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 def tickets_by_day_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per day in the archive, which has a timestamp column, and the outbox, which has not."""
     archive, outbox = (
-        count_by_day(read_export(spark, Dataset(spark, data_dir).path(table))).select(
+        count_by_day(read_tickets(spark, Dataset(spark, data_dir).path(table))).select(
             F.lit(table).alias("source_table"), "*"
         )
         for table in ("ticket_archive", "ticket_outbox")

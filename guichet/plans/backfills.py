@@ -11,7 +11,7 @@ from guichet.functions.routing import FOUR_TEAMS, Routing
 from guichet.functions.times import instant
 from guichet.operators.tickets import FOR_EXPORTS, enrich, parse, with_team
 from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID
-from guichet.sources.files import PARQUET, read_export
+from guichet.sources.files import PARQUET, read_tickets
 from guichet.sources.logs import MessageLog
 from guichet.storage import require_apart
 
@@ -53,7 +53,7 @@ def reroute_export(
 ) -> DataFrame:
     """Write a copy of the export with teams by `routing`, and return the moves between teams."""
     require_apart(spark, export_path, destination)
-    tickets = read_export(spark, export_path)
+    tickets = read_tickets(spark, export_path)
     PARQUET.write(with_team(tickets, replace(FOR_EXPORTS, routing=routing)), destination)
 
     moves = tickets.select(

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guichet.errors import OutputError
 from guichet.operators.counts import side_by_side
 from guichet.plans.export import run_export
 from guichet.plans.publishing import publish_tickets
@@ -14,10 +15,6 @@ from guichet.sinks.exports import require_written
 from guichet.sources.logs import MessageLog
 
 
-class ChainError(RuntimeError):
-    """A stage of the chain left work undone, or its reports contradict each other."""
-
-
 def stack_reports(reports: Mapping[str, DataFrame], label: str = "report_name") -> DataFrame:
     """Several count reports as one table, with each one's first column as ``group_value``."""
     parts = [
@@ -33,9 +30,7 @@ def stack_reports(reports: Mapping[str, DataFrame], label: str = "report_name")
 
 def run_chain(tickets: DataFrame, log: MessageLog, output_base: str) -> DataFrame:
     """Run the three stages in order and return the comparison of the reports that they wrote."""
-    publication = publish_tickets(tickets, log)
-    if publication.nb_unsent:
-        raise ChainError(str(publication))
+    publish_tickets(tickets, log).require_complete()
     exports = run_export(log, output_base)
     require_written(exports.values())
     again = run_reanalysis(log.spark, exports["tickets"].path, output_base)
@@ -47,5 +42,5 @@ def run_chain(tickets: DataFrame, log: MessageLog, output_base: str) -> DataFram
     )
     mismatch = comparison.where("nb_exported <> nb_reanalysed").first()
     if mismatch:
-        raise ChainError(f"The export and the re-analysis disagree, for example on {mismatch}")
+        raise OutputError(f"The export and the re-analysis disagree, for example on {mismatch}")
     return comparison

@@ -8,7 +8,7 @@ from guichet.operators.versions import change_history, has_identity, latest_vers
 from guichet.schemas import IDENTITY, SEND_ORDER, TICKET_FIELDS
 from guichet.sinks.archive import DailyArchive
 from guichet.sinks.exports import Export, Output, export_all, require_written
-from guichet.sources.files import PARQUET
+from guichet.sources.files import PARQUET, read_tickets
 from guichet.sources.logs import MessageLog
 from guichet.storage import Workspace, materialize, require_apart
 
@@ -22,7 +22,7 @@ def merge_into_store(log: MessageLog, store_path: str, output_base: str) -> dict
     """Write the store with the topic merged in, and beside it the rows that have no identity."""
     for output in STORE_MERGE_LAYOUT.values():
         require_apart(log.spark, store_path, f"{output_base}/{output.folder}")
-    store = log.spark.read.parquet(store_path).select("row_id", *TICKET_FIELDS)
+    store = read_tickets(log.spark, store_path).select("row_id", *TICKET_FIELDS)
     with Workspace(log.spark) as workspace:
         tickets = _parsed_snapshot(log, workspace)
         tables = {
@@ -41,6 +41,7 @@ def merge_into_archive(log: MessageLog, archive: DailyArchive, set_aside_path: s
     may be missing or stale, so a ticket is looked for among the identities of all days.
     """
     require_apart(log.spark, archive.path, set_aside_path)
+    log.require_apart(set_aside_path)
     with Workspace(log.spark) as workspace:
         tickets = _parsed_snapshot(log, workspace)
         PARQUET.write(tickets.where(~has_identity()), set_aside_path)
@@ -53,6 +54,7 @@ def merge_into_archive(log: MessageLog, archive: DailyArchive, set_aside_path: s
 
 def write_history(log: MessageLog, path: str) -> DataFrame:
     """Replace the table of ticket versions at `path` and return it."""
+    log.require_apart(path)
     history = change_history(parse(log.snapshot(), [*IDENTITY, "type_demande", "priorite"]))
     PARQUET.write(history, path)
     return PARQUET.read(log.spark, path, history.schema)

@@ -1,16 +1,14 @@
 """Producers: put tickets or plain text on a log."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from guichet.errors import OutputError
 from guichet.functions.payloads import ticket_json
 from guichet.sources.logs import MessageLog
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -20,6 +18,10 @@ class Publication:
     nb_unsent: int
     unsent: DataFrame
 
+    def require_complete(self) -> None:
+        if self.nb_unsent:
+            raise OutputError(str(self))
+
     def __str__(self) -> str:
         return f"{self.nb_sent} messages sent, {self.nb_unsent} too large to send"
 
@@ -42,6 +44,4 @@ def _publish(rows: DataFrame, log: MessageLog) -> Publication:
     tally = Observation()
     counted = rows.observe(tally, F.count_if(fits).alias("sent"), F.count_if(~fits).alias("unsent"))
     log.publish(counted.where(fits).select("msg_value"))
-    outcome = Publication(tally.get["sent"], tally.get["unsent"], rows.where(~fits).drop("msg_value"))
-    logger.log(logging.WARNING if outcome.nb_unsent else logging.INFO, "%s", outcome)
-    return outcome
+    return Publication(tally.get["sent"], tally.get["unsent"], rows.where(~fits).drop("msg_value"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from guichet.operators.counts import standard_reports
 from guichet.schemas import ENRICHED_FIELDS
 from guichet.sinks.exports import Export, Output, export, export_all
-from guichet.sources.files import CSV, JSON_LINES_WITH_NULLS, read_export
+from guichet.sources.files import CSV, JSON_LINES_WITH_NULLS, read_tickets
 from guichet.storage import require_apart
 
 # The folders below the output base, under the names that downstream readers know.
@@ -21,17 +21,22 @@ REANALYSIS_LAYOUT = {
 CSV_COPY = Output("tickets_enriched.csv", CSV)
 
 
-def sorted_reports(tickets: DataFrame) -> dict[str, DataFrame]:
+def sorted_reports(tickets: DataFrame, strict: bool = False) -> dict[str, DataFrame]:
     """The five reports in reading order: by group with null last, and top clients by rank."""
     return {
         key: report if key == "top_clients" else report.orderBy(F.asc_nulls_last(report.columns[0]))
-        for key, report in standard_reports(tickets).items()
+        for key, report in standard_reports(tickets, strict).items()
     }
 
 
-def run_reanalysis(spark: SparkSession, export_path: str, output_base: str) -> dict[str, Export]:
-    """Count the export again, taking its times and teams as stored, and replace the reports."""
-    reports = sorted_reports(read_export(spark, export_path))
+def run_reanalysis(
+    spark: SparkSession, export_path: str, output_base: str, strict: bool = False
+) -> dict[str, Export]:
+    """Count the export again, taking its times and teams as stored, and replace the reports.
+
+    An export without stored times is dated from ``created_at``, as `count_by_day` describes.
+    """
+    reports = sorted_reports(read_tickets(spark, export_path), strict)
     exports = export_all(reports, REANALYSIS_LAYOUT, output_base)
     print(*exports.values(), sep="\n")
     return exports
@@ -40,6 +45,6 @@ def run_reanalysis(spark: SparkSession, export_path: str, output_base: str) -> d
 def convert_to_csv(spark: SparkSession, export_path: str, destination: str) -> Export:
     """Copy the export to ``tickets_enriched.csv`` in `destination`, with every value intact."""
     require_apart(spark, export_path, f"{destination}/{CSV_COPY.folder}")
-    tickets = read_export(spark, export_path)
+    tickets = read_tickets(spark, export_path)
     columns = [name for name in ENRICHED_FIELDS if name in tickets.columns]
     return export(tickets.select(*columns), CSV_COPY, destination)

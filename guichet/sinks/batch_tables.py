@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from guichet.errors import SettingsError
 from guichet.schemas import empty_table
 from guichet.storage import Location
 
@@ -29,7 +30,7 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
         """Store a batch. The `notes`, small JSON values, become visible together with its rows."""
         if self._marker(batch_id + 1).exists():
-            raise RuntimeError(
+            raise SettingsError(
                 f"{self.folder.path} is already past batch {batch_id}; "
                 "a job with a new checkpoint needs a new output folder"
             )

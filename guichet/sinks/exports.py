@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from guichet.errors import OutputError
 from guichet.sources.files import FileFormat
 
 logger = logging.getLogger(__name__)
@@ -50,10 +51,6 @@ class Export:
         return f"FAILED   {self.path}: {reason}"
 
 
-class ExportError(RuntimeError):
-    """At least one of a job's outputs was not written."""
-
-
 def export(rows: DataFrame, output: Output, base: str) -> Export:
     """Replace one output. A failure is logged and returned, not raised."""
     path = f"{base}/{output.folder}"
@@ -82,4 +79,4 @@ def export_all(
 def require_written(exports: Iterable[Export]) -> None:
     failed = [export for export in exports if not export.written]
     if failed:
-        raise ExportError("\n".join(map(str, failed))) from failed[0].error
+        raise OutputError("\n".join(map(str, failed))) from failed[0].error

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from guichet.errors import MissingInputError
 from guichet.storage import Location
 
 Options = Mapping[str, str | bool]
@@ -48,8 +49,8 @@ CSV = FileFormat(
 )
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet export of tickets, one file or a folder, with the columns that it has."""
+def read_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of tickets, one file or a folder, with the columns that it has."""
     if not Location(spark, path).exists():
-        raise FileNotFoundError(f"No ticket export at {path}; run the export job first")
+        raise MissingInputError(f"No Parquet file or folder of tickets at {path}")
     return spark.read.parquet(path)

@@ -13,9 +13,10 @@ from typing import ClassVar, Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guichet.errors import DataLossError
 from guichet.functions.offsets import Offsets, at_or_after, before, by_partition
 from guichet.schemas import MESSAGE_SCHEMA, TICKET_TOPIC
-from guichet.storage import Location
+from guichet.storage import Location, require_apart
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -23,17 +24,6 @@ LATEST = "latest"
 Start = Literal["earliest", "latest"] | Offsets
 
 
-class DataLossError(RuntimeError):
-    """A reader's position lies before the first message that the log still holds."""
-
-    def __init__(self, lost: Mapping[int, range]):
-        ranges = "; ".join(
-            f"partition {partition}: {offsets[0]} to {offsets[-1]}"
-            for partition, offsets in sorted(lost.items())
-        )
-        super().__init__(f"Unread offsets have aged out of the log ({ranges})")
-
-
 def offset_ranges(messages: DataFrame) -> dict[int, range]:
     """The offsets that the messages span in each partition."""
     bounds = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
@@ -60,6 +50,7 @@ class MessageLog(ABC):
     """An append-only, partitioned log of messages."""
 
     spark: SparkSession
+    topic: str | None
     max_message_bytes: int | None
 
     @abstractmethod
@@ -94,6 +85,9 @@ class MessageLog(ABC):
         log that is able to can ignore a second attempt.
         """
 
+    def require_apart(self, destination: str) -> None:
+        """Refuse an output folder whose replacement would damage the log."""
+
 
 @dataclass(frozen=True)
 class KafkaLog(MessageLog):
@@ -191,8 +185,8 @@ class KafkaLog(MessageLog):
 class FolderLog(MessageLog):
     """A log kept as Parquet, for recorded topics and for running without a broker.
 
-    Without a `topic` it gives whatever the files hold and cannot be published to. A single file
-    can be read as a snapshot; streams and writes need a folder. One writer at a time is assumed.
+    Without a `topic` it gives whatever the files hold, and publishes to the ticket topic. A single
+    file can be read as a snapshot; streams and writes need a folder, with one writer at a time.
     """
 
     spark: SparkSession
@@ -226,15 +220,13 @@ class FolderLog(MessageLog):
 
     def publish(self, values):
         """Each task appends to a partition of its own, so numbering needs no shuffle."""
-        if self.topic is None:
-            raise ValueError(f"Name the topic to publish to in {self.path}")
         ends = end_offsets(self.snapshot()) if Location(self.spark, self.path).exists() else {}
         # The id holds the row's number within its task in its lower 33 bits.
         number_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         messages = values.withColumns(
             {
                 "msg_partition": F.spark_partition_id(),
-                "topic": F.lit(self.topic),
+                "topic": F.lit(self.topic or TICKET_TOPIC),
                 "msg_key": F.lit(None).cast("binary"),
                 "msg_ts": F.current_timestamp(),
                 "msg_ts_type": F.lit(0),
@@ -253,6 +245,9 @@ class FolderLog(MessageLog):
         writer.option("parquet.enable.dictionary#msg_value", False).parquet(hidden.path)
         hidden.rename(target)
 
+    def require_apart(self, destination):
+        require_apart(self.spark, self.path, destination)
+
     def _load(self, reader) -> DataFrame:
         reader = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
         messages = reader.parquet(str(self.path))

@@ -11,13 +11,10 @@ from typing import Any, Self
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from guichet.errors import SettingsError
+from guichet.session import runs_in_one_process
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session's tasks run inside its own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root
     if not runs_in_one_process(spark):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        raise SettingsError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="guichet-"))
     return context.getCheckpointDir()
 
@@ -139,4 +136,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def require_apart(spark: SparkSession, source: str, destination: str) -> None:
     """Refuse a destination whose replacement would damage the source."""
     if Location(spark, source).overlaps(Location(spark, destination)):
-        raise ValueError(f"The destination {destination} overlaps the input {source}")
+        raise SettingsError(f"The destination {destination} overlaps the input {source}")

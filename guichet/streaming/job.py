@@ -2,24 +2,15 @@
 
 import contextlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from guichet.session import PRUNABLE_TIMES, overridden
 from guichet.sources.logs import LATEST, MessageLog, Start
 
-# For state that grows with the data: it stays on the executors' disks, and a batch uploads only
-# its changes.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -64,10 +55,10 @@ class StreamJob(ABC):
         """Start all outputs or none."""
         position = self.start_position(log, settings)
         writers = self.outputs(log.stream(position, settings.checkpoint, self.fail_on_data_loss))
-        overrides = dict(self.spark_settings)
+        overrides = {**PRUNABLE_TIMES, **self.spark_settings}
         if settings.state_partitions:
             overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
-        with _session_settings(log.spark, overrides), contextlib.ExitStack() as on_failure:
+        with overridden(log.spark, overrides), contextlib.ExitStack() as on_failure:
             queries = []
             for name, writer in writers.items():
                 queries.append(settings.launch(name, writer))
@@ -90,19 +81,3 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         for query in queries:
             if query.isActive:
                 query.stop()
-
-
-@contextlib.contextmanager
-def _session_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only until then."""
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    try:
-        for key, value in overrides.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

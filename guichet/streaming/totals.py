@@ -16,9 +16,10 @@ from guichet.functions.times import DAY, micros, micros_between, utc_date
 from guichet.operators.counts import TOP_CLIENTS, busiest_first, count_by
 from guichet.operators.tickets import enrich, having, parse, with_created_time
 from guichet.schemas import ENRICHED_FIELDS, SEND_ORDER
+from guichet.session import STATE_ON_DISK
 from guichet.sinks.batch_tables import AppendTable, SnapshotTable, UpsertTable
 from guichet.storage import cached
-from guichet.streaming.job import STATE_ON_DISK, StreamJob
+from guichet.streaming.job import StreamJob
 
 
 class RunningTotals(StreamJob):
