@@ -1,7 +1,5 @@
 """Who the tickets come from. Tickets without a client are left out."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from guichet.operators.counts import (
     TOP_CLIENTS,
     busiest_first,
     count_by,
+    frequent_values,
     most_frequent,
     top_per_group,
 )
@@ -19,9 +18,6 @@ from guichet.operators.joins import join_groups
 from guichet.operators.ordered import GroupSum, OrderedBlocks, RowNumber, RunningSum
 from guichet.operators.tickets import having
 
-# How many tasks merge the per-task sketches before the last one merges their results.
-_MERGE_TASKS = 256
-
 
 def profiles(tickets: DataFrame) -> DataFrame:
     """One row per client: volume, urgency, active period and most frequent request type."""
@@ -41,7 +37,8 @@ def monthly_top_clients(tickets: DataFrame, size: int = TOP_CLIENTS) -> DataFram
     """Each team's busiest clients of each UTC month, with their share of all its tickets."""
     group = ["equipe_support", "month_start"]
     used = having(tickets, "client_id", "created_at_ts")
-    counts = count_by(used.withColumn("month_start", utc_month("created_at_ts")), *group, "client_id")
+    used = used.withColumn("month_start", utc_month("created_at_ts"))
+    counts = count_by(used, *group, "client_id")
     totals = counts.groupBy(*group).agg(F.sum("nb_tickets").alias("total"))
     leaders = top_per_group(counts, group, busiest_first(), size, "client_rank")
     return join_groups(leaders, totals, group).select(
@@ -54,7 +51,7 @@ def monthly_top_clients(tickets: DataFrame, size: int = TOP_CLIENTS) -> DataFram
 
 
 def concentration(tickets: DataFrame) -> DataFrame:
-    """All clients ranked by tickets, with the share of the load that each rank and those above cause."""
+    """All clients ranked by tickets, with the share of the load up to and including each rank."""
     counts = count_by(having(tickets, "client_id"), "client_id")
     counts = counts.withColumn("fewer", -F.col("nb_tickets"))
     ranked = OrderedBlocks(counts, [], ["fewer", "client_id"]).scan(
@@ -110,29 +107,11 @@ def estimated_clients_served(tickets: DataFrame) -> DataFrame:
     )
 
 
-def heavy_clients(tickets: DataFrame, share: float = 0.005, error: float = 0.0005) -> DataFrame:
-    """Every client with at least `share` of the tickets, found without a shuffle by client.
+def heavy_clients(tickets: DataFrame, share: float = 0.005) -> DataFrame:
+    """Every client with at least `share` of the tickets.
 
-    A frequent-items sketch overstates a count by at most `error` times the total and never
-    understates it, so nobody above `share` is missed and nobody below `share - error` is named.
+    Each task sends one count per client, which is little beside reading the tickets. A sketch
+    would save next to nothing, so ``approx_tickets`` is in fact exact.
     """
-    if not 0 < 2 * error < share:
-        raise ValueError("The error must be positive and less than half the share")
-    tracked = F.lit(math.ceil(4 / error))
-    most_reportable = F.lit(math.ceil(1 / (share - error)))
-    partial = (
-        having(tickets, "client_id")
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS)))
-        .agg(
-            F.count("*").alias("total_tickets"),
-            F.call_function("approx_top_k_accumulate", "client_id", tracked).alias("sketch"),
-        )
-    )
-    merged = partial.agg(
-        F.sum("total_tickets").alias("total_tickets"),
-        F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
-    )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", most_reportable)
-    return merged.select(F.inline(leaders).alias("client_id", "approx_tickets"), "total_tickets").where(
-        F.col("approx_tickets") / F.col("total_tickets") >= share
-    )
+    heavy = frequent_values(having(tickets, "client_id"), "client_id", share)
+    return heavy.withColumnRenamed("nb_tickets", "approx_tickets")

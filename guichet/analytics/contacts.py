@@ -19,7 +19,7 @@ from guichet.functions.times import (
 )
 from guichet.operators.counts import share_of
 from guichet.operators.forests import find_roots
-from guichet.operators.joins import join_as_of
+from guichet.operators.joins import Lookup, join_as_of
 from guichet.operators.ordered import OrderedBlocks, Previous
 from guichet.operators.tickets import having
 from guichet.storage import materialize
@@ -148,20 +148,18 @@ def threads(tickets: DataFrame) -> DataFrame:
         having(tickets, *key).groupBy(*key).agg(F.min(cited_ticket("demande")).alias("cited"))
     )
     paths = find_roots(_citation_links(nodes))
-    # Written down so that the join below has two plain sides, which lets Spark split a huge thread.
-    sizes = materialize(paths.groupBy("root").agg((F.count("*") + 1).alias("thread_size")))
-    return (
+    sizes = Lookup(paths.groupBy("root").agg((F.count("*") + 1).alias("thread_size")), ["root"])
+    rooted = (
         nodes.withColumn("node", F.struct(*key))
         .join(paths, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
-        .join(sizes, "root", "left")
-        .select(
-            *key,
-            F.col("root.ticket_id").alias("root_ticket_id"),
-            F.col(f"root.{TIME}").alias("root_created_ts"),
-            F.zeroifnull("depth").cast("int").alias("thread_depth"),
-            F.coalesce("thread_size", F.lit(1)).alias("thread_size"),
-        )
+    )
+    return sizes.attach_to(rooted).select(
+        *key,
+        F.col("root.ticket_id").alias("root_ticket_id"),
+        F.col(f"root.{TIME}").alias("root_created_ts"),
+        F.zeroifnull("depth").cast("int").alias("thread_depth"),
+        F.coalesce("thread_size", F.lit(1)).alias("thread_size"),
     )
 
 
@@ -169,7 +167,8 @@ def _citation_links(nodes: DataFrame) -> DataFrame:
     """Each citing ticket with the ticket that it means, if there is one."""
     client, number = F.col("client_id"), F.col("ticket_id")
     earlier = nodes.select(client, number.alias("cited"), TIME)
-    resolved = join_as_of(having(nodes, "cited"), earlier, ["client_id", "cited"], TIME, strict=True)
+    citing = having(nodes, "cited")
+    resolved = join_as_of(citing, earlier, ["client_id", "cited"], TIME, strict=True)
     parent = F.struct(client, F.col("cited").alias("ticket_id"), f"match.{TIME}")
     return having(resolved, "match").select(
         F.struct(client, number, TIME).alias("node"), parent.alias("parent")

@@ -16,7 +16,7 @@ _SKETCH_SIZE = 20_000
 
 
 def with_delay(messages: DataFrame) -> DataFrame:
-    """Add ``delay_us``: negative for a sender's clock that runs ahead, null for no creation time."""
+    """Add ``delay_us``: negative if the sender's clock runs ahead, null if it is undated."""
     created = created_time(F.col("created_at"))
     return parse(messages, ["created_at"]).withColumn("delay_us", micros_between(created, "msg_ts"))
 

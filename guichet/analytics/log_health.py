@@ -1,15 +1,12 @@
-"""What the log holds, what it has lost, and how well its consumers keep up."""
+"""What the log holds, how evenly it is filled, and what it has lost."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guichet.functions.offsets import Offsets, by_partition
-from guichet.functions.times import MICROS_PER_SECOND, micros_between, utc_date
-from guichet.operators.counts import share_of
-from guichet.operators.joins import broadcast_if_small
-from guichet.operators.ordered import MinBefore, OrderedBlocks, Previous
+from guichet.operators.counts import share_of, top_per_group
+from guichet.operators.ordered import OrderedBlocks, Previous
 from guichet.schemas import MESSAGE_ID
-from guichet.sources.commits import current_positions
 from guichet.sources.logs import require_positions_held
 
 _NUMBERED_EVENT = r"\Aevent ([0-9]{1,18})\z"
@@ -29,6 +26,19 @@ def partition_summary(messages: DataFrame) -> DataFrame:
     return summary.withColumn("topic_share", share_of("nb_messages", "topic"))
 
 
+def hot_keys(messages: DataFrame, size: int = 3) -> DataFrame:
+    """The most frequent message keys of each partition, with their share of all its messages."""
+    key = F.make_valid_utf8(F.col("msg_key").cast("string")).alias("key_text")
+    counts = messages.groupBy("msg_partition", key).agg(F.count("*").alias("nb_messages"))
+    totals = counts.groupBy("msg_partition").agg(F.sum("nb_messages").alias("total"))
+    keyed, order = counts.where(F.isnotnull("key_text")), [F.desc("nb_messages"), "key_text"]
+    leaders = top_per_group(keyed, ["msg_partition"], order, size, "key_rank")
+    share = (F.col("nb_messages") / F.col("total")).alias("partition_share")
+    return leaders.join(totals, "msg_partition").select(
+        "msg_partition", "key_rank", "key_text", "nb_messages", share
+    )
+
+
 def missing_offsets(messages: DataFrame, positions: Offsets, strict: bool = False) -> DataFrame:
     """The ranges of offsets that a reader at `positions` cannot get from one topic.
 
@@ -72,55 +82,3 @@ def counter_audit(messages: DataFrame) -> DataFrame:
             F.sum(F.greatest(step - 1, F.lit(0))).alias("nb_skipped"),
         )
     )
-
-
-def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """For each consumer group and partition of its topics, the messages that it has yet to read."""
-    keys = ["group_id", "topic", "msg_partition"]
-    positions = broadcast_if_small(current_positions(commits))
-    unread = F.isnull("next_offset") | (F.col("msg_offset") >= F.col("next_offset"))
-    return (
-        _deliveries(messages, commits)
-        .join(positions, keys, "left")
-        .groupBy(*keys, "next_offset")
-        .agg(
-            (F.max("msg_offset") + 1).alias("end_offset"),
-            F.count_if(unread).alias("nb_unread"),
-            F.min(F.when(unread, F.col("msg_ts"))).alias("oldest_unread"),
-        )
-    )
-
-
-def commit_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per group, topic and day sent, how long messages waited for a commit beyond their offset.
-
-    Messages and commits are laid along the offsets from the highest down. The first commit past a
-    message is then a running minimum, and no message is ever paired with the commits after it.
-    """
-    reader = ["group_id", "topic", "msg_partition"]
-    sent = _deliveries(messages, commits).select(
-        *reader, (-F.col("msg_offset")).alias("place"), F.lit(False).alias("is_commit"), "msg_ts"
-    )
-    committed = commits.groupBy(*reader, (-F.col("next_offset")).alias("place")).agg(
-        F.lit(True).alias("is_commit"), F.min("committed_at").alias("committed_at")
-    )
-    events = sent.unionByName(committed, allowMissingColumns=True)
-    downwards = OrderedBlocks(events, reader, ["place", "is_commit"])
-    wait = micros_between("msg_ts", "done_at")
-    return (
-        downwards.scan(events, done_at=MinBefore("committed_at"))
-        .where(~F.col("is_commit"))
-        .groupBy("group_id", "topic", utc_date("msg_ts").alias("jour"))
-        .agg(
-            F.count("*").alias("nb_messages"),
-            F.count("done_at").alias("nb_done"),
-            (F.avg(wait) / MICROS_PER_SECOND).alias("mean_wait_s"),
-            (F.max(wait) / MICROS_PER_SECOND).alias("max_wait_s"),
-        )
-    )
-
-
-def _deliveries(messages: DataFrame, commits: DataFrame) -> DataFrame:
-    """Each message once for every group that reads its topic."""
-    subscriptions = commits.select("group_id", "topic").distinct()
-    return messages.join(broadcast_if_small(subscriptions), "topic")

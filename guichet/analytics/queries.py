@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from guichet.analytics import (
     clients,
+    consumers,
     contacts,
     delays,
     log_health,
@@ -24,6 +25,11 @@ def log_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_summary(Dataset(spark, data_dir).all_messages())
 
 
+def partition_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three message keys that weigh most on each partition of the ticket topic."""
+    return log_health.hot_keys(Dataset(spark, data_dir).messages())
+
+
 def log_data_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets of the ticket topic that the ticket consumers can no longer get."""
     data = Dataset(spark, data_dir)
@@ -45,14 +51,20 @@ def sender_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each consumer group is behind in each partition."""
     data = Dataset(spark, data_dir)
-    return log_health.group_lag(data.all_messages(), data.commits())
+    return consumers.group_lag(data.all_messages(), data.commits())
 
 
 def consumer_commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group and day, how long tickets waited until the group had committed past them."""
     data = Dataset(spark, data_dir)
     commits = data.commits().where(F.col("topic") == TICKET_TOPIC)
-    return log_health.commit_latency(data.messages(), commits).drop("topic")
+    return consumers.commit_latency(data.messages(), commits).drop("topic")
+
+
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When consumer groups went back in the log, which explains tickets that were stored twice."""
+    data = Dataset(spark, data_dir)
+    return consumers.rewinds(data.all_messages(), data.commits())
 
 
 def ingest_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from guichet.schemas import MESSAGE_ID
 
 
 def frequent_requests(tickets: DataFrame, size: int = 10) -> DataFrame:
-    """Each type's most frequent texts, ignoring case and spacing, and how many clients sent them."""
+    """Each type's most frequent texts, ignoring case and spacing, with their number of clients."""
     texts = (
         tickets.where(F.col("demande").rlike(r"[^ \t\r\n]"))
         .groupBy("type_demande", normalised_request("demande").alias("request_text"))
@@ -20,7 +20,7 @@ def frequent_requests(tickets: DataFrame, size: int = 10) -> DataFrame:
     )
     order = [F.desc("nb_tickets"), "request_text"]
     leaders = top_per_group(texts, ["type_demande"], order, size, "request_rank")
-    return leaders.select("type_demande", "request_rank", "request_text", "nb_tickets", "nb_clients")
+    return leaders.select("type_demande", "request_rank", *texts.columns[1:])
 
 
 def rising_words(tickets: DataFrame, size: int = 10, min_length: int = 4) -> DataFrame:
@@ -36,10 +36,8 @@ def rising_words(tickets: DataFrame, size: int = 10, min_length: int = 4) -> Dat
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     comparable = used.select(F.date_add("week_start", 7).alias("week_start")).distinct()
     rise = F.col("nb_tickets") - F.col("nb_previous")
-    rising = (
-        weekly.withColumn("nb_previous", F.zeroifnull(F.sum("nb_tickets").over(week_before)))
-        .where(rise > 0)
-    )
+    nb_previous = F.zeroifnull(F.sum("nb_tickets").over(week_before))
+    rising = weekly.withColumn("nb_previous", nb_previous).where(rise > 0)
     leaders = top_per_group(rising, ["week_start"], [rise.desc(), "word"], size, "word_rank")
     return leaders.join(comparable, "week_start").select(
         "week_start", "word_rank", "word", "nb_tickets", "nb_previous"
@@ -54,5 +52,6 @@ def stratified_sample(tickets: DataFrame, size: int = 50, seed: int = 0) -> Data
     strata = ["equipe_support", "priority_class"]
     priority_class = F.when(has_known_priority(), F.col("priorite")).otherwise("other")
     draw = [F.xxhash64(F.lit(seed), *MESSAGE_ID), *MESSAGE_ID]
-    drawn = top_per_group(tickets.withColumn(strata[1], priority_class), strata, draw, size, "_draw")
+    classed = tickets.withColumn("priority_class", priority_class)
+    drawn = top_per_group(classed, strata, draw, size, "_draw")
     return drawn.select(*MESSAGE_ID, *strata, "ticket_id", "demande")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from guichet.functions.times import HOUR, created_time, micros, micros_between, period_number
 from guichet.operators.forests import find_roots
-from guichet.operators.joins import join_as_of
+from guichet.operators.joins import Lookup, join_as_of
 from guichet.operators.ordered import OrderedBlocks, RowNumber
 from guichet.operators.tickets import having, parse
 from guichet.schemas import IDENTITY
@@ -26,30 +26,30 @@ RUN_KEY = ("sender_style", "started_at", "first_number")
 _LONGEST_DELAY = timedelta(days=30)
 # A chain with fewer tickets, or with more numbers missing than present, is a coincidence.
 _SHORTEST_RUN = 3
+# A link counts as this much older for each number that it skips, so that a stray ticket whose
+# clock runs ahead does not take the place of the true predecessor.
+_HANDICAP_PER_SKIP = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
 class RecoveredRuns:
-    """`runs` has one row per run, whose start dates a restart; `gaps` the numbers that each lacks."""
+    """One row per run, whose start dates a restart, and one per range of numbers that it lacks."""
 
     runs: DataFrame
     gaps: DataFrame
 
+    def report(self) -> DataFrame:
+        """Each run beside each of its gaps, or beside nulls if it has none."""
+        runs = Lookup(self.runs, RUN_KEY)
+        whole = runs.table.where(F.col("nb_missing") == 0)
+        return whole.unionByName(runs.attach_to(self.gaps), allowMissingColumns=True)
 
-def recover_runs(messages: DataFrame, longest_gap: int = 10) -> RecoveredRuns:
-    """Untangle the log. A run may skip up to `longest_gap` numbers; a longer loss starts a new one."""
-    stretches = materialize(_stretches(_sightings(messages)))
-    links = materialize(_links(having(stretches, "sender_style"), longest_gap))
-    paths = find_roots(links.select("node", "parent"))
-    chained = materialize(
-        stretches.withColumn("node", F.struct(*RUN_KEY))
-        .join(links.drop("parent"), "node", "left")
-        .join(paths, "node", "left")
-        .withColumn("run", F.coalesce("root", "node"))
-    )
 
-    length = F.col("last_number") - F.col("first_number") + 1
-    runs = materialize(
+def recover_runs(messages: DataFrame, longest_gap: int = 10) -> RecoveredRuns:
+    """Untangle the log. A run may skip `longest_gap` numbers; a longer loss starts a new one."""
+    chained = _chains(materialize(_stretches(_sightings(messages))), longest_gap)
+    length, size = _length("first_number", "last_number"), F.col("size")
+    runs = Lookup(
         having(chained, "sender_style")
         .groupBy("run")
         .agg(
@@ -58,14 +58,12 @@ def recover_runs(messages: DataFrame, longest_gap: int = 10) -> RecoveredRuns:
             F.sum(length).alias("size"),
         )
         .select("*", "run.*")
-        .where((F.col("size") >= _SHORTEST_RUN) & (2 * F.col("size") > length))
-    )
-    accepted = runs.select("run")
-    gaps = materialize(_gaps(chained.join(accepted, "run", "semi"), chained.join(accepted, "run", "anti")))
-    losses = gaps.groupBy(*RUN_KEY).agg(
-        F.sum(F.col("last_missing") - F.col("first_missing") + 1).alias("lost")
+        .where((size >= _SHORTEST_RUN) & (2 * size > length)),
+        ["run"],
     )
-    summary = runs.join(losses, list(RUN_KEY), "left").select(
+    gaps = materialize(_gaps(runs.attach_to(chained, "semi"), runs.attach_to(chained, "anti")))
+    lost = F.sum(_length("first_missing", "last_missing")).alias("lost")
+    summary = runs.table.join(gaps.groupBy(*RUN_KEY).agg(lost), list(RUN_KEY), "left").select(
         *RUN_KEY,
         "ended_at",
         "last_number",
@@ -75,6 +73,10 @@ def recover_runs(messages: DataFrame, longest_gap: int = 10) -> RecoveredRuns:
     return RecoveredRuns(summary, gaps)
 
 
+def _length(first: str, last: str) -> Column:
+    return F.col(last) - F.col(first) + 1
+
+
 def _numbers(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
@@ -122,8 +124,20 @@ def _stretches(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _chains(stretches: DataFrame, longest_gap: int) -> DataFrame:
+    """Each stretch with the end of the one before it and, as ``run``, the first of its chain."""
+    links = materialize(_links(having(stretches, "sender_style"), longest_gap))
+    return materialize(
+        stretches.withColumn("node", F.struct(*RUN_KEY))
+        .join(links.drop("parent"), "node", "left")
+        .join(find_roots(links), "node", "left")
+        .withColumn("run", F.coalesce("root", "node"))
+        .drop("node", "root", "depth")
+    )
+
+
 def _links(stretches: DataFrame, longest_gap: int) -> DataFrame:
-    """Link each stretch to the latest one that ends just below it, unless another got there first."""
+    """Link each stretch to the latest one that ends just below it, unless another came first."""
     last = F.col("last_number")
     starts = stretches.select(
         "sender_style",
@@ -131,20 +145,17 @@ def _links(stretches: DataFrame, longest_gap: int) -> DataFrame:
         F.col("started_at").alias("at"),
         F.struct(*RUN_KEY).alias("node"),
     )
+    handicap = (F.col("number") - F.col("number_before") - 1) * micros(_HANDICAP_PER_SKIP)
     ends = stretches.select(
         "sender_style",
         _numbers(last + 1, last + 1 + longest_gap).alias("number"),
-        F.col("ended_at").alias("at"),
-        last,
+        last.alias("number_before"),
+        F.col("ended_at").alias("time_before"),
         F.struct(*RUN_KEY).alias("parent"),
-    )
+    ).withColumn("at", F.timestamp_micros(F.unix_micros("time_before") - handicap))
     return (
         having(join_as_of(starts, ends, ["sender_style", "number"], "at"), "match")
-        .groupBy(
-            "match.parent",
-            F.col("match.last_number").alias("number_before"),
-            F.col("match.at").alias("time_before"),
-        )
+        .groupBy("match.parent", "match.number_before", "match.time_before")
         .agg(F.min("node").alias("node"))
     )
 

@@ -8,7 +8,8 @@ WITH marked AS (
     WHERE client_id IS NOT NULL AND created_at_ts IS NOT NULL
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (opens) OVER (PARTITION BY client_id ORDER BY created_at_ts) AS episode_no
+           count(*) FILTER (opens) OVER (PARTITION BY client_id ORDER BY created_at_ts)
+               AS episode_no
     FROM marked
 )
 SELECT client_id, episode_no, min(created_at_ts) AS episode_start,

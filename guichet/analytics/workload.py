@@ -37,11 +37,9 @@ def counts_cube(tickets: DataFrame) -> DataFrame:
     are summed from the finest counts, so the tickets are not copied sixteen times.
     """
     others = ("type_demande", "priorite", TEAM)
-    cube = (
-        count_by(tickets, _day(), *others)
-        .cube("jour", *others)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.sum("nb_tickets").alias("nb_tickets"))
-    )
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+    finest = count_by(tickets, _day(), *others)
+    cube = finest.cube("jour", *others).agg(rolled_up, F.sum("nb_tickets").alias("nb_tickets"))
     return cube.select("rolled_up", "jour", *others, "nb_tickets")
 
 
@@ -141,8 +139,8 @@ def peak_load(tickets: DataFrame, span: timedelta = HOUR) -> DataFrame:
         F.lit(2),
         *(F.col("at"), F.lit(True), nb_tickets),
         *(shifted("at", span), F.lit(False), -nb_tickets),
-    )
-    changes = count_by(arrivals, TEAM, "at").select(TEAM, in_and_out.alias("at", "arrives", "change"))
+    ).alias("at", "arrives", "change")
+    changes = count_by(arrivals, TEAM, "at").select(TEAM, in_and_out)
     timeline = OrderedBlocks(arrivals, [TEAM], ["at", "arrives"])
     loads = timeline.scan(changes, peak_load=RunningSum("change")).where("arrives")
     first_reached = loads.groupBy(TEAM, utc_date("at").alias("jour"), "peak_load").agg(

@@ -16,12 +16,14 @@ from guichet.cli.options import (
     output_option,
 )
 from guichet.functions.routing import FOUR_TEAMS, Routing
+from guichet.operators import repairs
 from guichet.operators.counts import count_by, count_by_day
+from guichet.operators.tickets import VALID
 from guichet.plans import backfills, database, merges, reanalysis
 from guichet.plans.chain import run_chain
 from guichet.plans.export import run_export
 from guichet.plans.refresh import DailyCounts
-from guichet.plans.validation import run_validation
+from guichet.plans.validation import Validation, run_validation
 from guichet.sinks.archive import DailyArchive
 from guichet.sinks.console import preview, show_counts
 from guichet.sinks.exports import require_written
@@ -87,6 +89,14 @@ def validate(spark: SparkSession, args: Namespace) -> None:
     show_counts("Quarantined", count_by(outputs.quarantine, "verdict"))
 
 
+@commands(option("destination", help="a new folder for the recovered tickets"), output_option)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Recover what can be read of a validation's quarantine, ready to be published again."""
+    repaired = repairs.repair(Validation.read(spark, args.output).quarantine)
+    repaired.where(repaired.new_verdict == VALID).write.parquet(args.destination)
+    show_counts("Repairs", count_by(repaired, "verdict", "new_verdict"))
+
+
 @commands(option("store", help="a Parquet dump of the ticket table"), log_options, output_option)
 def merge_store(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the ticket table with the topic's tickets inserted or updated."""

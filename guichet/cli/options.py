@@ -131,7 +131,7 @@ def stream_options(parser: ArgumentParser) -> None:
     pace.add_argument("--once", action="store_true", help="catch up with the log, then stop")
     pace.add_argument("--interval", help="the time between batches, such as '1 minute'")
     group.add_argument(
-        "--state-partitions", type=int, help="the tasks that share the state; fixed by the first run"
+        "--state-partitions", type=int, help="tasks that share the state; fixed by the first run"
     )
 
 

@@ -11,6 +11,7 @@ from guichet.schemas import TEXT_TOPIC
 from guichet.sinks.console import preview
 from guichet.sources import generators
 from guichet.sources.files import read_tickets
+from guichet.sources.logs import FolderLog
 from guichet.storage import Workspace
 from guichet.streaming.job import StreamSettings, await_all
 
@@ -20,6 +21,7 @@ commands = Commands()
 def _pace(parser: ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--count", type=int, help="send this many at once, then stop")
+    pace.add_argument("--like", metavar="PATH", help="send one for each message of a recorded log")
     pace.add_argument("--per-second", type=int, default=1, help="send until stopped; default: 1")
 
 
@@ -69,6 +71,9 @@ def _on_ticks(send: Callable[[DataFrame], None], spark: SparkSession, args: Name
     if args.count is not None:
         send(generators.counter(spark, args.count))
         return
+    if args.like:
+        send(publishing.recorded_pace(FolderLog(spark, args.like).snapshot()))
+        return
     ticks = generators.endless_counter(spark, args.per_second)
     with Workspace(spark) as workspace:
         writer = ticks.writeStream.foreachBatch(lambda batch, _batch_id: send(batch))

@@ -35,6 +35,13 @@ def created_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME), F.concat(text, ending).try_cast("timestamp"))
 
 
+def iso_text(time: Column | str) -> Column:
+    """The time in UTC, written so that `created_time` reads it back."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
+    return F.translate(utc_clock.cast("string"), " ", "T")
+
+
 def period_number(time: Column | str, length: timedelta) -> Column:
     """Which period of the given length, counted from 1970-01-01 UTC, holds the time."""
     return F.floor(F.unix_seconds(time) / length.total_seconds())

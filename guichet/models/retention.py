@@ -43,7 +43,8 @@ def return_scores(tickets: DataFrame, cutoff: datetime, horizon: timedelta = 4 *
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(
         examples.withColumn("features", array_to_vector("activity_then"))
     )
-    terms = (F.col("activity_now")[i] * float(weight) for i, weight in enumerate(model.coefficients))
+    weights = map(float, model.coefficients)
+    terms = (F.col("activity_now")[i] * weight for i, weight in enumerate(weights))
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return clients.select("client_id", "nb_tickets", "last_created", score.alias("return_score"))
 

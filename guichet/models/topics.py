@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from guichet.functions.literals import array_literal
 from guichet.functions.routing import FOUR_TEAMS, Routing
 from guichet.functions.text import normalised_request, words
-from guichet.operators.counts import most_frequent
+from guichet.operators.counts import frequent_values, most_frequent
+from guichet.operators.tickets import having
 from guichet.storage import materialize
 
-NO_TOPIC = 0
 _MIN_WORD_LENGTH = 4
 # The model is learned from the counts of this many of the most frequent words and word pairs.
 _VOCABULARY_SIZE = 20_000
@@ -37,41 +37,46 @@ class TermCounts:
 def catch_all_topics(
     tickets: DataFrame, routing: Routing = FOUR_TEAMS, min_share: float = 0.005, min_lift: float = 4
 ) -> DataFrame:
-    """One row per theme, with its keywords, volume, usual type and most frequent text.
+    """One row per theme, largest first, with its keywords, volume, usual type and usual text.
 
     A keyword occurs in at least `min_share` of the catch-all tickets and `min_lift` times as often
     as in routed ones, which leaves out greetings and stock phrases. Keywords that mostly stand
     side by side form one theme. A ticket belongs to the theme of its first keyword, since requests
-    name their subject first. Topic 0 holds the tickets without a keyword: they read like routed
-    requests and probably just bear a wrong type.
+    name their subject first. Topic 0 holds the tickets of themes below `min_share` and those
+    without a keyword, which read like routed requests and probably just bear a wrong type.
     """
     is_catch_all = routing.destination() == routing.catch_all
     counts = _count_terms(tickets, is_catch_all)
     themes = _themes(counts, min_share, min_lift)
     assigned = materialize(
         tickets.where(is_catch_all).select(
-            _topic_id(themes).alias("topic_id"),
+            _theme_of_request(themes).alias("keywords"),
             "client_id",
             F.col("type_demande").alias("main_type"),
             normalised_request("demande").alias("typical_request"),
         )
     )
-    labels = array_literal([None, *(", ".join(theme) for theme in themes)], "string")
-    volumes = assigned.groupBy("topic_id").agg(
-        F.get(labels, "topic_id").alias("keywords"),
+    large = having(frequent_values(assigned, "keywords", min_share), "keywords").collect()
+    by_size = sorted(large, key=lambda theme: (-theme.nb_tickets, theme.keywords))
+    labels = array_literal((theme.keywords for theme in by_size), "string")
+    topic_id = F.zeroifnull(F.array_position(labels, F.col("keywords"))).cast("int")
+    assigned = assigned.withColumn("topic_id", topic_id)
+
+    topics = assigned.groupBy("topic_id").agg(
+        F.get(labels, F.col("topic_id") - 1).alias("keywords"),
         F.count("*").alias("nb_tickets"),
         F.try_divide(F.count("*"), F.lit(counts.catch_all.get(_ANY, 0))).alias("ticket_share"),
         F.count_distinct("client_id").alias("nb_clients"),
     )
     for column in ("main_type", "typical_request"):
-        volumes = volumes.join(most_frequent(assigned, "topic_id", column), "topic_id", "left")
-    return volumes
+        topics = topics.join(most_frequent(assigned, "topic_id", column), "topic_id", "left")
+    return topics
 
 
 def _count_terms(tickets: DataFrame, is_catch_all: Column) -> TermCounts:
     text = F.col("words")
     pairs = F.transform(text, lambda word, i: F.concat(word, F.lit(" "), F.get(text, i + 1)))
-    worded = tickets.select(words("demande", _MIN_WORD_LENGTH).alias("words"), is_catch_all.alias("own"))
+    worded = tickets.withColumns({"words": words("demande", _MIN_WORD_LENGTH), "own": is_catch_all})
     with_pairs = worded.where("own").withColumn("words", F.concat(text, F.array_compact(pairs)))
     terms = F.explode(F.array_distinct(F.array_append(text, _ANY)))
     rows = (
@@ -88,7 +93,7 @@ def _count_terms(tickets: DataFrame, is_catch_all: Column) -> TermCounts:
 
 
 def _themes(counts: TermCounts, min_share: float, min_lift: float) -> list[list[str]]:
-    """Groups of keywords. Each joins the more frequent one that it stands beside most of the time."""
+    """Groups of keywords. Each joins the more frequent one that it mostly stands beside."""
     frequency = counts.catch_all
     theme_of: dict[str, str] = {}
     themes = defaultdict(list)
@@ -106,9 +111,9 @@ def _themes(counts: TermCounts, min_share: float, min_lift: float) -> list[list[
     return list(themes.values())
 
 
-def _topic_id(themes: list[list[str]]) -> Column:
-    topic_of = {word: number for number, theme in enumerate(themes, 1) for word in theme}
-    keywords = array_literal(topic_of, "string")
+def _theme_of_request(themes: list[list[str]]) -> Column:
+    """All keywords of the theme of the request's first keyword, or null."""
+    label_of = {word: ", ".join(theme) for theme in themes for word in theme}
+    keywords = array_literal(label_of, "string")
     first_keyword = F.get(F.array_intersect(words("demande", _MIN_WORD_LENGTH), keywords), 0)
-    lookup = F.map_from_arrays(keywords, array_literal(topic_of.values(), "int"))
-    return F.coalesce(lookup[first_keyword], F.lit(NO_TOPIC))
+    return F.map_from_arrays(keywords, array_literal(label_of.values(), "string"))[first_keyword]

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from guichet.functions.priorities import has_known_priority, is_urgent
 from guichet.functions.routing import KNOWN_TYPES
 from guichet.functions.text import words
+from guichet.operators.joins import Lookup
 from guichet.operators.tickets import having
-from guichet.storage import materialize
 
 _HASH_BUCKETS = 2**16
 # Small, because nearly all buckets are empty and each adds this much to every class's total.
@@ -47,7 +47,8 @@ class TermClassifier:
     def with_probabilities(self, rows: DataFrame, terms: Column, column: str) -> DataFrame:
         """Words come in set phrases, so their evidence is damped to keep the result honest."""
         hashed = self._hashed(rows.withColumn("_terms", terms), "_counts")
-        scored = self.model.transform(Normalizer(inputCol="_counts", outputCol="_features").transform(hashed))
+        damped = Normalizer(inputCol="_counts", outputCol="_features").transform(hashed)
+        scored = self.model.transform(damped)
         return scored.select(*rows.columns, vector_to_array("_probability").alias(column))
 
     @staticmethod
@@ -76,8 +77,8 @@ class TypeModel:
         scored = self.classifier.with_probabilities(tickets, words("demande"), "_chances")
         best = F.array_max("_chances")
         winner = F.array_position("_chances", best).cast("int")
-        predicted = F.element_at(F.lit(list(self.types)), winner)
-        return scored.withColumns({"predicted_type": predicted, "confidence": best}).drop("_chances")
+        predicted = F.element_at(F.lit(list(self.types)), winner).alias("predicted_type")
+        return scored.select(*tickets.columns, predicted, best.alias("confidence"))
 
 
 @dataclass(frozen=True)
@@ -88,30 +89,29 @@ class UrgencyModel:
     """
 
     classifier: TermClassifier
-    client_records: DataFrame
+    client_records: Lookup
 
     @classmethod
     def fit(cls, tickets: DataFrame) -> Self:
         examples = tickets.where(has_known_priority())
-        records = (
-            having(examples, "client_id")
-            .groupBy("client_id")
-            .agg(F.count_if(is_urgent()).alias("_urgent"), F.count_if(~is_urgent()).alias("_routine"))
+        by_client = having(examples, "client_id").groupBy("client_id")
+        records = by_client.agg(
+            F.count_if(is_urgent()).alias("_urgent"), F.count_if(~is_urgent()).alias("_routine")
         )
-        return cls(TermClassifier.fit(examples, cls._terms(), is_urgent(), 2), materialize(records))
+        classifier = TermClassifier.fit(examples, cls._terms(), is_urgent(), nb_classes=2)
+        return cls(classifier, Lookup(records, ["client_id"]))
 
     def score(self, tickets: DataFrame) -> DataFrame:
         """Add ``urgency_score``, from 0 to 1. The ticket's own priority plays no part."""
         routine_rate, urgent_rate = (F.exp(F.lit(float(log))) for log in self.classifier.model.pi)
-        scored = self.classifier.with_probabilities(tickets, self._terms(), "_chances")
+        with_records = self.client_records.attach_to(tickets)
+        scored = self.classifier.with_probabilities(with_records, self._terms(), "_chances")
 
         def evidence(label: int, count: str, general_rate: Column) -> Column:
             return F.col("_chances")[label] * (F.zeroifnull(count) / general_rate + _PRIOR_TICKETS)
 
         urgent, routine = evidence(1, "_urgent", urgent_rate), evidence(0, "_routine", routine_rate)
-        return scored.join(self.client_records, "client_id", "left").select(
-            *tickets.columns, (urgent / (urgent + routine)).alias("urgency_score")
-        )
+        return scored.select(*tickets.columns, (urgent / (urgent + routine)).alias("urgency_score"))
 
     @staticmethod
     def _terms() -> Column:

@@ -51,12 +51,20 @@ def standard_reports(tickets: DataFrame, strict: bool = False) -> dict[str, Data
 
 
 def most_frequent(rows: DataFrame, group: str, column: str) -> DataFrame:
-    """Each group's most frequent non-null value of the column; of equally frequent ones, the least."""
+    """Each group's most frequent non-null value of the column; ties go to the smallest."""
     counts = count_by(rows.where(F.isnotnull(column)), group, column)
     winner = F.min(F.struct(-F.col("nb_tickets"), column))[column]
     return counts.groupBy(group).agg(winner.alias(column))
 
 
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """The values with at least `share` of the rows, with ``nb_tickets`` and ``total_tickets``."""
+    counts = count_by(rows, column)
+    total = counts.agg(F.sum("nb_tickets")).scalar()
+    enough = F.col("nb_tickets") / F.col("total_tickets") >= share
+    return counts.withColumn("total_tickets", total).where(enough)
+
+
 def side_by_side(**tables: DataFrame) -> DataFrame:
     """Count tables over the same keys as one, with a column for each; a missing group counts 0."""
     parts = [table.withColumnRenamed("nb_tickets", name) for name, table in tables.items()]

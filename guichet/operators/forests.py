@@ -1,54 +1,52 @@
 """Following parent links to their roots."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from guichet.storage import Workspace
+from guichet.operators.joins import Lookup
 
-_HOPS_PER_STEP = 3
-# Enough for a depth of 2**60, so only a cycle can use them up.
-_MAX_STEPS = 30
+# A broadcast table can be followed several times without a shuffle.
+_BROADCAST_HOPS = 7
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """For each (``node``, ``parent``) link of a forest, the node's ``root`` and ``depth``.
 
-    Each step follows the paths known so far three more times, which makes them four times as long:
-    a chain of a million links takes ten steps. A step writes only the nodes that were still on
-    their way, and no tree is ever gathered in one task.
+    Each step extends every unfinished path by the path of the node that it has reached, which at
+    least doubles its length. A chain of a million links takes at most twenty steps, and no tree is
+    ever gathered in one task.
     """
-    workspace = Workspace(links.sparkSession)
-    start = links.select(
+    paths = links.select(
         "node",
-        F.col("parent").alias("ancestor"),
+        F.col("parent").alias("root"),
         F.lit(1).cast("long").alias("depth"),
         F.lit(False).alias("arrived"),
     )
-    climbing = workspace.materialize(start)
-    arrived: list[DataFrame] = []
-    for _ in range(_MAX_STEPS):
+    while True:
         progress = Observation()
-        known = reduce(DataFrame.unionByName, arrived, climbing)
-        step = reduce(_climb, [known] * _HOPS_PER_STEP, climbing)
-        step = workspace.materialize(step.observe(progress, F.count_if(~step.arrived).alias("left")))
-        arrived.append(step.where("arrived"))
-        if not progress.get["left"]:
-            paths = reduce(DataFrame.unionByName, arrived)
-            return paths.select("node", F.col("ancestor").alias("root"), "depth")
-        climbing = step.where("NOT arrived")
-    raise ValueError("The parent links contain a cycle")
-
-
-def _climb(climbing: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each path by its ancestor's path. An ancestor that has none is a root."""
-    onward = known.select(
-        F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "arrived").alias("onward")
-    )
-    return climbing.join(onward, "ancestor", "left").select(
+        watched = paths.observe(
+            progress,
+            F.count_if(~paths.arrived).alias("unfinished"),
+            (F.max("depth") > F.count("*")).alias("cyclic"),
+        )
+        onward = F.struct("root", "depth", "arrived").alias("onward")
+        known = Lookup(watched.select(watched.node.alias("root"), onward), ["root"])
+        paths = known.table.select(F.col("root").alias("node"), "onward.*")
+        if progress.get["cyclic"]:
+            raise ValueError("The parent links contain a cycle")
+        if not progress.get["unfinished"]:
+            return paths.drop("arrived")
+        climbing = paths.where("NOT arrived")
+        for _ in range(_BROADCAST_HOPS if known.is_broadcast else 1):
+            climbing = _climb(climbing, known)
+        paths = paths.where("arrived").unionByName(climbing)
+
+
+def _climb(paths: DataFrame, known: Lookup) -> DataFrame:
+    """A path has arrived when the node that it has reached has no path of its own."""
+    return known.attach_to(paths).select(
         "node",
-        F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
+        F.coalesce("onward.root", "root").alias("root"),
         (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
         F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
     )

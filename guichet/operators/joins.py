@@ -1,25 +1,55 @@
-"""Join helpers."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
+from guichet.operators.counts import frequent_values
 from guichet.operators.ordered import MaxBefore, OrderedBlocks
+from guichet.session import broadcast_bytes, shuffle_partitions
+from guichet.storage import materialize
 
-BROADCAST_ROWS = 500_000
+_FIELD_BYTES = 8
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast if a count shows that they are few.
+class Lookup:
+    """A table with few rows per key, written down once and then joined to any number of rows.
 
-    Beyond that the join is shuffled, and adaptive execution splits its hot keys.
+    Its measured size decides the plan. A small table is broadcast. With a large one both sides
+    are shuffled, and the rows of each hot key are dealt out among the tasks, each of which gets a
+    copy of that key's entries.
     """
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        size = Observation()
+        nb_bytes = F.zeroifnull(F.sum(_bytes_of(F.struct(*table.columns), table.schema)))
+        self.table = materialize(table.observe(size, nb_bytes.alias("bytes")))
+        self.keys = list(keys)
+        self.is_broadcast = size.get["bytes"] <= broadcast_bytes(table.sparkSession)
+
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """A left, inner, semi or anti join. The shuffled plan reads `rows` twice."""
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        tasks = shuffle_partitions(rows.sparkSession)
+        is_hot = self._is_hot(rows, tasks)
+        # The task's number, unlike a random draw, is the same when a lost task is run again.
+        salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
+        copies = self.table.withColumn("_salt", every_salt)
+        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _is_hot(self, rows: DataFrame, tasks: int) -> Column:
+        """Whether a key would fill a task by itself, which at most `tasks` keys can."""
+        key = F.xxhash64(*self.keys)
+        hot = frequent_values(rows.select(key.alias("key")), "key", share=1 / tasks)
+        return key.isin([row.key for row in hot.collect()])
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join on grouping keys, in which the null group matches the null group."""
+    """An inner join of two aggregates, in which the null group matches the null group."""
     key = F.struct(*keys)
     values = right.withColumn("_group", key).drop(*keys)
     return left.withColumn("_group", key).join(values, "_group").drop("_group")
@@ -39,3 +69,15 @@ def join_as_of(
     events = rows.withColumn("_after", F.lit(not strict)).unionByName(offered, True)
     matched = OrderedBlocks(events, keys, [time, "_after"]).scan(events, match=MaxBefore("_offer"))
     return matched.where(F.isnull("_offer")).select(*rows.columns, "match")
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About how much memory the value takes in one of Spark's rows."""
+    if isinstance(data_type, StructType):
+        fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
+        return sum(fields, F.lit(_FIELD_BYTES))
+    if isinstance(data_type, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
+    if isinstance(data_type, AtomicType):
+        return F.lit(_FIELD_BYTES)
+    raise TypeError(f"Cannot measure a column of type {data_type.simpleString()}")

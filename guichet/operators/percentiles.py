@@ -5,9 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guichet.operators.joins import join_groups
+from guichet.operators.joins import Lookup
 from guichet.operators.ordered import OrderedBlocks
-from guichet.storage import materialize
 
 
 def exact_percentiles(
@@ -34,10 +33,13 @@ def exact_percentiles(
         .withColumn("_below", F.sum(size).over(whole_group.orderBy(blocks.BLOCK)) - size)
     )
     ranks = F.array(*map(rank, percents.values()))
-    # Written down so that Spark knows its size and can broadcast it instead of shuffling the rows.
-    wanted = materialize(located.where(F.exists(ranks, lambda r: r.between(below + 1, below + size))))
+    holds_a_rank = F.exists(ranks, lambda wanted: wanted.between(below + 1, below + size))
+    # As a struct, the key of the null group equals itself.
+    key = F.struct(*keys).alias("_key")
+    chosen = Lookup(located.where(holds_a_rank).select(key, "_total", "_below"), ["_key"])
 
-    values = join_groups(placed, wanted, keys).groupBy(*keys, "_total", "_below", value).count()
+    candidates = chosen.attach_to(placed.select("*", key), "inner")
+    values = candidates.groupBy(*keys, "_total", "_below", value).count()
     reached = below + F.sum(size).over(Window.partitionBy(*keys).orderBy(value))
     first_reaching = [
         F.min(F.when(F.col("_reached") >= rank(percent), F.col(value))).alias(name)

@@ -13,7 +13,8 @@ from guichet.operators.tickets import (
     with_created_time,
     with_team,
 )
-from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID, TICKET_FIELDS
+from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID, SEND_ORDER, TICKET_FIELDS
+from guichet.sinks.console import PREVIEW_ROWS
 from guichet.sources.dataset import Dataset
 from guichet.sources.files import read_tickets
 
@@ -33,6 +34,12 @@ def enrich_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(parse(Dataset(spark, data_dir).messages())).select(*MESSAGE_ID, *ENRICHED_FIELDS)
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty tickets that were sent first, enriched. No other message is parsed."""
+    first = Dataset(spark, data_dir).messages().orderBy(*SEND_ORDER).limit(PREVIEW_ROWS)
+    return enrich(parse(first)).select(*MESSAGE_ID, *ENRICHED_FIELDS)
+
+
 def route_team_db(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticket as the live database table holds it, with one of the three teams."""
     tickets = enrich(parse(Dataset(spark, data_dir).messages()), FOR_LIVE_DATABASE)
@@ -72,7 +79,7 @@ def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tickets_by_day_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets per day in the archive, which has a timestamp column, and the outbox, which has not."""
+    """Tickets per day in the archive, which has a timestamp column, and the outbox without one."""
     archive, outbox = (
         count_by_day(read_tickets(spark, Dataset(spark, data_dir).path(table))).select(
             F.lit(table).alias("source_table"), "*"

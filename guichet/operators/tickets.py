@@ -91,17 +91,24 @@ def is_readable(parsed_fields: Sequence[str] = TICKET_FIELDS) -> Column:
     return has_a_field | is_json_object(F.col("msg_value").cast("string"))
 
 
-def with_verdict(messages: DataFrame) -> DataFrame:
-    """Parse and enrich the messages and add ``verdict``: the first rule broken, or ``valid``."""
-    verdict = (
-        F.when(_missing_or_below_one(F.octet_length("msg_value")), "empty_message")
-        .when(~is_readable(), "not_json_object")
-        .when(_missing_or_below_one(F.col("ticket_id")), "bad_ticket_id")
+def field_verdict() -> Column:
+    """The first rule that an enriched ticket breaks, or ``valid``."""
+    return (
+        F.when(_missing_or_below_one(F.col("ticket_id")), "bad_ticket_id")
         .when(_missing_or_below_one(F.col("client_id")), "bad_client_id")
         .when(F.col("created_at_ts").isNull(), "bad_created_at")
         .when(~has_known_priority(), "unknown_priority")
         .otherwise(VALID)
     )
+
+
+def with_verdict(messages: DataFrame) -> DataFrame:
+    """Parse and enrich the messages and add ``verdict``: what is wrong with each, or ``valid``."""
+    verdict = (
+        F.when(_missing_or_below_one(F.octet_length("msg_value")), "empty_message")
+        .when(~is_readable(), "not_json_object")
+        .otherwise(field_verdict())
+    )
     return enrich(parse(messages)).withColumn("verdict", verdict)
 
 

@@ -25,10 +25,8 @@ def merge_into_store(log: MessageLog, store_path: str, output_base: str) -> dict
     store = read_tickets(log.spark, store_path).select("row_id", *TICKET_FIELDS)
     with Workspace(log.spark) as workspace:
         tickets = _parsed_snapshot(log, workspace)
-        tables = {
-            "merged": merge_versions(store, tickets),
-            "set_aside": store.unionByName(tickets, allowMissingColumns=True).where(~has_identity()),
-        }
+        set_aside = store.unionByName(tickets, allowMissingColumns=True).where(~has_identity())
+        tables = {"merged": merge_versions(store, tickets), "set_aside": set_aside}
         exports = export_all(tables, STORE_MERGE_LAYOUT, output_base)
     require_written(exports.values())
     return exports
@@ -63,4 +61,5 @@ def write_history(log: MessageLog, path: str) -> DataFrame:
 def _parsed_snapshot(log: MessageLog, workspace: Workspace) -> DataFrame:
     """One read of the log. Only the messages that will be set aside keep their bytes."""
     original = F.when(~has_identity(), F.col("msg_value")).alias("msg_value")
-    return workspace.materialize(parse(log.snapshot()).select(*SEND_ORDER, *TICKET_FIELDS, original))
+    tickets = parse(log.snapshot()).select(*SEND_ORDER, *TICKET_FIELDS, original)
+    return workspace.materialize(tickets)

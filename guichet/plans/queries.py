@@ -12,19 +12,21 @@ from pyspark.sql import functions as F
 
 from guichet.functions.payloads import message_text
 from guichet.operators.counts import count_by, count_by_day, side_by_side
-from guichet.operators.tickets import parse
+from guichet.operators.repairs import repair
+from guichet.operators.tickets import decode, parse
 from guichet.plans import backfills, database, merges, reanalysis
 from guichet.plans.chain import run_chain, stack_reports
 from guichet.plans.export import run_export
-from guichet.plans.publishing import publish_tickets
+from guichet.plans.publishing import publish_texts, publish_tickets, recorded_pace
 from guichet.plans.refresh import DailyCounts
 from guichet.plans.validation import run_validation
-from guichet.schemas import MESSAGE_ID, TICKET_FIELDS, TICKET_TOPIC
+from guichet.schemas import MESSAGE_ID, TEXT_TOPIC, TICKET_FIELDS, TICKET_TOPIC
 from guichet.sinks.archive import DailyArchive
-from guichet.sinks.exports import Output, export_all
+from guichet.sinks.exports import Output, export_all, status_report
 from guichet.sources.database import scratch_database
 from guichet.sources.dataset import Dataset
 from guichet.sources.files import JSON_LINES, JSON_LINES_WITH_NULLS
+from guichet.sources.generators import numbered_events, synthetic_tickets
 from guichet.sources.logs import FolderLog
 from guichet.storage import Workspace, materialize, scratch_folder
 from guichet.streaming.replay import instalments
@@ -39,6 +41,12 @@ def batch_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_reports(outputs, "output_name")
 
 
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the topic; returns each output's format, whether it was written and its rows."""
+    exports = run_export(Dataset(spark, data_dir).ticket_log(), scratch_folder(spark))
+    return status_report(exports.values())
+
+
 def reanalysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-analyse the archive; returns each report's rows, numbered in the order of its files."""
     archive = Dataset(spark, data_dir).path("ticket_archive")
@@ -85,12 +93,24 @@ def publish_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(log.snapshot()).select("topic", nb_members, *TICKET_FIELDS)
 
 
+def gen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic tickets for a load test, one at the send time of each message of the topic."""
+    return synthetic_tickets(recorded_pace(Dataset(spark, data_dir).messages()))
+
+
+def gen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a heartbeat for each message of the text topic; returns the texts in the new log."""
+    log = FolderLog(spark, scratch_folder(spark), TEXT_TOPIC)
+    publish_texts(numbered_events(recorded_pace(Dataset(spark, data_dir).text_messages())), log)
+    return decode(log.snapshot()).select("value_text")
+
+
 def publish_to_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on a copy of the topic; returns both sets of reports side by side."""
     data = Dataset(spark, data_dir)
     with Workspace(spark) as workspace:
-        log = FolderLog(spark, workspace.path, TICKET_TOPIC)
-        log.forward(data.messages().withColumn("topic", F.lit(TICKET_TOPIC)), "recording")
+        log = FolderLog(spark, workspace.path)
+        log.forward(data.messages(), "recording")
         return run_chain(data.outbox(), log, scratch_folder(spark))
 
 
@@ -144,6 +164,12 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.valid.select(columns).unionByName(outputs.quarantine.select(columns))
 
 
+def repair_quarantined_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the topic; returns what a lenient reading makes of each quarantined message."""
+    outputs = run_validation(Dataset(spark, data_dir).ticket_log(), scratch_folder(spark))
+    return repair(outputs.quarantine)
+
+
 def upsert_ticket_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the store; returns the merged table."""
     data = Dataset(spark, data_dir)

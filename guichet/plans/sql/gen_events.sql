@@ -1,0 +1 @@
+SELECT 'event ' || (row_number() OVER () - 1) AS value_text FROM text_log

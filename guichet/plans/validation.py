@@ -1,26 +1,37 @@
 """Separating valid tickets from messages that need a person's attention."""
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.operators.tickets import VALID, with_verdict
-from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID
+from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID, MESSAGE_SCHEMA, empty_table
 from guichet.sources.files import PARQUET
 from guichet.sources.logs import MessageLog
 
 QUARANTINE = "quarantine"
+_FOLDER = "checked"
 _ORIGINAL = ("msg_key", "msg_value", "msg_ts")
 
 
 @dataclass(frozen=True)
 class Validation:
-    """The two outputs, as read back."""
+    """The two outputs of a validation."""
 
     valid: DataFrame
     quarantine: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, output_base: str) -> Self:
+        schema = _checked(empty_table(spark, MESSAGE_SCHEMA)).schema
+        stored = PARQUET.read(spark, f"{output_base}/{_FOLDER}", schema)
+        return cls(
+            stored.where(stored.outcome == VALID).select(*MESSAGE_ID, "verdict", *ENRICHED_FIELDS),
+            stored.where(stored.outcome == QUARANTINE).select(*MESSAGE_ID, "verdict", *_ORIGINAL),
+        )
+
 
 def run_validation(log: MessageLog, output_base: str) -> Validation:
     """Replace ``checked/outcome=valid`` and ``checked/outcome=quarantine`` below the base.
@@ -28,20 +39,19 @@ def run_validation(log: MessageLog, output_base: str) -> Validation:
     Valid tickets are stored enriched; the other messages with their bytes and the verdict. One
     write fills both folders, so each message is read once and lands in exactly one.
     """
-    path = f"{output_base}/checked"
+    path = f"{output_base}/{_FOLDER}"
+    log.require_apart(path)
+    writer = _checked(log.snapshot()).write.partitionBy("outcome")
+    writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(path)
+    return Validation.read(log.spark, output_base)
+
+
+def _checked(messages: DataFrame) -> DataFrame:
     valid = F.col("verdict") == VALID
-    checked = with_verdict(log.snapshot()).select(
+    return with_verdict(messages).select(
         *MESSAGE_ID,
         "verdict",
         *(F.when(valid, F.col(name)).alias(name) for name in ENRICHED_FIELDS),
         *(F.when(~valid, F.col(name)).alias(name) for name in _ORIGINAL),
         F.when(valid, VALID).otherwise(QUARANTINE).alias("outcome"),
     )
-    writer = checked.write.partitionBy("outcome").option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").parquet(path)
-
-    stored = PARQUET.read(log.spark, path, checked.schema)
-    return Validation(
-        stored.where(stored.outcome == VALID).select(*MESSAGE_ID, "verdict", *ENRICHED_FIELDS),
-        stored.where(stored.outcome == QUARANTINE).select(*MESSAGE_ID, "verdict", *_ORIGINAL),
-    )

@@ -18,6 +18,10 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The largest lookup table, in bytes of rows, that is copied to every executor.
+BROADCAST_SETTING = "spark.guichet.broadcastBytes"
+_BROADCAST_BYTES = 32 * 2**20
+
 _DEFAULTS = {**PRUNABLE_TIMES, "spark.sql.session.timeZone": "UTC"}
 
 
@@ -34,6 +38,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session's tasks run inside its own JVM."""
     master = spark.sparkContext.master

@@ -68,8 +68,8 @@ class BatchTable:
 class AppendTable(BatchTable):
     """Each batch adds rows."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.read_batches([n for n in self.batches() if before is None or n < before])
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batches())
 
 
 class SnapshotTable(BatchTable):
@@ -83,9 +83,10 @@ class SnapshotTable(BatchTable):
 class UpsertTable(BatchTable):
     """Each batch inserts or replaces rows by key, a null key being a key like any other.
 
-    A batch stores only its own rows, and a read takes the newest row of each key. Every
-    `compact_every` batches, the whole table is stored instead, which bounds the folders that a
-    read opens; folders before the newest such batch are no longer needed.
+    A batch stores only its own rows, and a read takes the newest row of each key. Whenever
+    `merge_every` folders stand for equally many batches, they are stored as one. The folders that
+    a read opens, and the times that a row is rewritten, thus grow only with the logarithm of the
+    number of batches.
     """
 
     _VERSION = "batch_id"
@@ -96,21 +97,23 @@ class UpsertTable(BatchTable):
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        compact_every: int = 100,
+        merge_every: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.columns = list(self.schema.names)
         self.schema = StructType(list(self.schema)).add(self._VERSION, "long")
         self.key = list(key)
-        self.compact_every = compact_every
+        self.merge_every = merge_every
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int, **notes: Any) -> None:
         """Store `changes`, which must hold each key at most once."""
-        live = self._live_batches(before=batch_id)
         rows = changes.select(*self.columns, F.lit(batch_id).cast("long").alias(self._VERSION))
-        if len(live) >= self.compact_every:
-            rows, live = self._newest(rows.unionByName(self.read_batches(live))), []
-        self.write(rows, batch_id, live=[*live, batch_id])
+        earlier = self.notes(before=batch_id)
+        live, nb_batches = earlier.get("live", []), earlier.get("nb_batches", 0) + 1
+        nb_kept = _digit_sum(nb_batches, self.merge_every) - 1
+        if merged := live[nb_kept:]:
+            rows = self._newest(rows.unionByName(self.read_batches(merged)))
+        self.write(rows, batch_id, live=[*live[:nb_kept], batch_id], nb_batches=nb_batches, **notes)
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The current rows.
@@ -118,14 +121,20 @@ class UpsertTable(BatchTable):
         `where` is applied in the file scan, before old versions are discarded. Once it holds for
         a version of a row, it must therefore hold for all later ones.
         """
-        versions = self.read_batches(self._live_batches(before))
+        versions = self.read_batches(self.live_batches(before))
         wanted = versions if where is None else versions.where(where)
         return self._newest(wanted).select(*self.columns)
 
-    def _live_batches(self, before: int | None) -> list[int]:
+    def live_batches(self, before: int | None = None) -> list[int]:
+        """The batches whose folders make up the table; older ones are no longer read."""
         return self.notes(before).get("live", [])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
         newest = [F.max_by(name, self._VERSION).alias(name) for name in values]
         return versions.groupBy(*self.key).agg(*newest)
+
+
+def _digit_sum(number: int, base: int) -> int:
+    """Folders merge as the digits of a counter carry over, so this many stand for `number`."""
+    return number and number % base + _digit_sum(number // base, base)

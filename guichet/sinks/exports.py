@@ -4,9 +4,11 @@ import logging
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from guichet.errors import OutputError
 from guichet.sources.files import FileFormat
@@ -76,6 +78,21 @@ def export_all(
     return {key: future.result() for key, future in pending.items()}
 
 
+def status_report(exports: Iterable[Export]) -> DataFrame:
+    """One row per output: its format, whether it was written, and the rows that it now holds."""
+
+    def status(outcome: Export) -> DataFrame:
+        stored = outcome.read() if outcome.written else outcome.rows.limit(0)
+        return stored.agg(
+            F.lit(outcome.output.name).alias("output_name"),
+            F.lit(outcome.output.format.name).alias("file_format"),
+            F.lit(outcome.written).alias("written"),
+            F.count("*").alias("nb_rows"),
+        )
+
+    return reduce(DataFrame.unionByName, map(status, exports))
+
+
 def require_written(exports: Iterable[Export]) -> None:
     failed = [export for export in exports if not export.written]
     if failed:

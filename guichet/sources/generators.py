@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from guichet.functions.priorities import PRIORITIES
 from guichet.functions.routing import KNOWN_TYPES
+from guichet.functions.times import iso_text
+
+# After this number the counter starts again from 1.
+_LARGEST_TICKET_ID = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -66,13 +70,10 @@ def synthetic_tickets(
         return F.get(F.lit(list(choices)), draw(field, choices).cast("int")).alias(field)
 
     clients = vocabulary.clients
-    utc_clock = F.timestamp_add(
-        "MICROSECOND", F.unix_micros("timestamp"), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
     return ticks.select(
-        (F.col("value") + 1).cast("int").alias("ticket_id"),
+        (F.col("value") % _LARGEST_TICKET_ID + 1).cast("int").alias("ticket_id"),
         (draw("client_id", clients) * clients.step + clients.start).cast("int").alias("client_id"),
-        F.translate(utc_clock.cast("string"), " ", "T").alias("created_at"),
+        iso_text("timestamp").alias("created_at"),
         pick("demande", vocabulary.requests),
         pick("type_demande", vocabulary.types),
         pick("priorite", vocabulary.priorities),

@@ -139,12 +139,11 @@ class KafkaLog(MessageLog):
 
     def forward(self, messages, delivery):
         """Delivery is at least once; the source position in the headers identifies a repeat."""
+        source = {"source_partition": messages.msg_partition, "source_offset": messages.msg_offset}
+        digits = {name: number.cast("string").cast("binary") for name, number in source.items()}
         headers = [
-            F.struct(F.lit(name).alias("key"), F.encode(number.cast("string"), "UTF-8").alias("value"))
-            for name, number in (
-                ("source_partition", messages.msg_partition),
-                ("source_offset", messages.msg_offset),
-            )
+            F.struct(F.lit(name).alias("key"), value.alias("value"))
+            for name, value in digits.items()
         ]
         self._send(
             messages.select(

@@ -100,7 +100,9 @@ class BurstAlerts(StreamJob):
     stays behind as a row without tickets.
     """
 
-    SCHEMA = "client_id int, burst_start timestamp, burst_end timestamp, nb_tickets long, nb_urgent long"
+    SCHEMA = (
+        "client_id int, burst_start timestamp, burst_end timestamp, nb_tickets long, nb_urgent long"
+    )
 
     def __init__(
         self,
@@ -148,7 +150,8 @@ class BurstAlerts(StreamJob):
             "session_start", F.max("opens_at").over(in_order)
         )
         # Every piece counts for its session; a swallowed session also empties its own row.
-        keys = F.array_distinct(F.array("session_start", F.when(stored, start).otherwise(F.col("session_start"))))
+        own_row = F.when(stored, start).otherwise(F.col("session_start"))
+        keys = F.array_distinct(F.array("session_start", own_row))
         counts_here = (F.col("key") == F.col("session_start")).cast("int")
         return (
             placed.withColumn("key", F.explode(keys))
@@ -198,35 +201,46 @@ class BillingFollowUps(StreamJob):
         return self.table.read()
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the new billing tickets, and the earlier ones that a new technical ticket affects."""
-        self.facts.write(batch, batch_id)
-        new = self.facts.read_batches([batch_id])
-        in_reach = F.col("msg_ts").between(*_time_bounds(new, "msg_ts", "msg_ts", self.lookback))
-        earlier = self.facts.read(before=batch_id).where(in_reach)
-        facts = new.withColumn("new", F.lit(True)).unionByName(earlier.withColumn("new", F.lit(False)))
+        """Write the new billing tickets, and earlier ones that a new technical ticket affects.
 
-        step, is_new = F.col("step"), F.col("new")
+        The first batch of each period is noted, so batches from before the periods in reach are
+        not even listed.
+        """
+        self.facts.write(batch, batch_id)
+        new = self.facts.read_batches([batch_id]).withColumn("new", F.lit(True))
+        period = period_number("msg_ts", self.lookback)
+        periods = [row[0] for row in new.select(period).distinct().collect()]
+        in_reach = {number + step for number in periods for step in (-1, 0, 1)}
+
+        first_batch = dict.fromkeys(periods, batch_id)
+        first_batch.update(self.table.notes(before=batch_id).get("first_batch", []))
+        oldest = min((first_batch.get(number, batch_id) for number in in_reach), default=batch_id)
+        earlier = self.facts.read_batches(range(oldest, batch_id)).where(period.isin(in_reach))
+        revised = self._affected(new.unionByName(earlier.withColumn("new", F.lit(False))))
+        self.table.upsert(revised, batch_id, first_batch=list(first_batch.items()))
+
+    def _affected(self, facts: DataFrame) -> DataFrame:
+        step, sent, is_new = F.col("step"), F.col("msg_ts"), F.col("new")
         steps = F.when(F.col("technical"), F.lit([self._ENTERS, self._LEAVES]))
+        at = F.when(step == self._LEAVES, shifted(sent, self.lookback)).otherwise(sent)
         events = facts.withColumn("step", F.explode(steps.otherwise(F.lit([self._ASKS]))))
-        events = events.withColumn(
-            "at", F.when(step == self._LEAVES, shifted("msg_ts", self.lookback)).otherwise(F.col("msg_ts"))
-        )
+        events = events.withColumn("at", at)
         change = F.when(step == self._ENTERS, 1).when(step == self._LEAVES, -1)
-        counted = OrderedBlocks(events, ["client_id"], ["at", "step"]).scan(
+        counted = OrderedBlocks(events, ["client_id"], ["at", "step", *MESSAGE_ID]).scan(
             events,
             nb_technical=RunningSum(change),
             nb_new=RunningSum(F.when(is_new, change)),
-            latest=MaxBefore(F.when(step == self._ENTERS, F.col("at"))),
+            latest=MaxBefore(F.when(step == self._ENTERS, sent)),
         )
         revised = counted.where((step == self._ASKS) & (is_new | (F.col("nb_new") > 0)))
         last_technical = F.when(F.col("nb_technical") > 0, F.col("latest"))
-        self.table.upsert(revised.withColumn("last_technical_ts", last_technical), batch_id)
+        return revised.withColumn("last_technical_ts", last_technical)
 
 
 def _time_bounds(
     rows: DataFrame, first: str, last: str, margin: timedelta = timedelta()
 ) -> tuple[Column, Column]:
-    """The rows' earliest and latest time, widened by `margin`, as constants that prune file scans."""
+    """The earliest and latest time, widened by `margin`, as constants that prune file scans."""
     low, high = rows.agg(F.min(F.unix_micros(first)), F.max(F.unix_micros(last))).collect()[0]
     return (
         F.timestamp_micros(F.lit(low).cast("long") - micros(margin)),

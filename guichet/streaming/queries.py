@@ -30,7 +30,8 @@ def stream_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = AppendTable(spark, scratch_folder(spark), ENRICHED_SCHEMA)
     counts = SnapshotTable(spark, scratch_folder(spark), totals.TypeCounts.SCHEMA)
     replay(console.Monitor(tickets, counts), Dataset(spark, data_dir).messages())
-    return side_by_side(nb_tickets=counts.read(), nb_emitted=count_by(tickets.read(), "type_demande"))
+    emitted = count_by(tickets.read(), "type_demande")
+    return side_by_side(nb_tickets=counts.read(), nb_emitted=emitted)
 
 
 def stream_raw_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:

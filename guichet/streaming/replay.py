@@ -8,10 +8,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from guichet.functions.offsets import Offsets, at_or_after, before
+from guichet.session import overridden
 from guichet.sources.logs import EARLIEST, LATEST, FolderLog, Start, offset_ranges
 from guichet.storage import Workspace
 from guichet.streaming.job import StreamJob, StreamSettings
 
+# A checksum file beside each state file doubles the cost of a small batch, and guards against a
+# decay that a checkpoint of one trial has no time for.
+_SHORT_LIVED_CHECKPOINT = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
+
 
 def instalments(recording: DataFrame, count: int = 2) -> list[DataFrame]:
     """The recording as `count` successive parts, each with a slice of every partition's offsets."""
@@ -39,7 +44,8 @@ class Rehearsal:
 
     def catch_up(self) -> None:
         """Start the job, let it take what the log holds, and stop it."""
-        self.job.run(self.log, self.settings)
+        with overridden(self.log.spark, _SHORT_LIVED_CHECKPOINT):
+            self.job.run(self.log, self.settings)
 
     def forget_last_batch(self) -> None:
         """Leave the checkpoint as a crash between writing a batch and recording it would."""

@@ -107,7 +107,7 @@ class HourlyTeamCounts(RunningTotals):
 
     def outputs(self, messages):
         late = with_created_time(parse(messages, ["created_at"])).where(~self._on_time())
-        tickets = enrich(parse(late.select(*messages.columns))).select(*SEND_ORDER, *ENRICHED_FIELDS)
+        tickets = enrich(parse(late.select(messages.columns))).select(*SEND_ORDER, *ENRICHED_FIELDS)
         writer = tickets.writeStream.format("parquet").option("path", self.set_aside_path)
         return {**super().outputs(messages), "set_aside": writer}
 
