@@ -44,8 +44,7 @@ def counter_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run of a sender's ticket counter, once for every range of numbers that it lacks."""
-    recovered = senders.recover_runs(Dataset(spark, data_dir).messages())
-    return recovered.runs.join(recovered.gaps, list(senders.RUN_KEY), "left")
+    return senders.recover_runs(Dataset(spark, data_dir).messages()).report()
 
 
 def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def reroute_export(
 ) -> DataFrame:
     """Write a copy of the export with teams by `routing`, and return the moves between teams."""
     require_apart(spark, export_path, destination)
-    tickets = read_tickets(spark, export_path)
+    tickets = read_tickets(spark, export_path, ENRICHED_FIELDS)
     PARQUET.write(with_team(tickets, replace(FOR_EXPORTS, routing=routing)), destination)
 
     moves = tickets.select(

@@ -22,7 +22,8 @@ def merge_into_store(log: MessageLog, store_path: str, output_base: str) -> dict
     """Write the store with the topic merged in, and beside it the rows that have no identity."""
     for output in STORE_MERGE_LAYOUT.values():
         require_apart(log.spark, store_path, f"{output_base}/{output.folder}")
-    store = read_tickets(log.spark, store_path).select("row_id", *TICKET_FIELDS)
+    columns = ["row_id", *TICKET_FIELDS]
+    store = read_tickets(log.spark, store_path, columns).select(columns)
     with Workspace(log.spark) as workspace:
         tickets = _parsed_snapshot(log, workspace)
         set_aside = store.unionByName(tickets, allowMissingColumns=True).where(~has_identity())

@@ -20,6 +20,8 @@ REANALYSIS_LAYOUT = {
 }
 CSV_COPY = Output("tickets_enriched.csv", CSV)
 
+_COUNTED = ("type_demande", "priorite", "equipe_support", "client_id")
+
 
 def sorted_reports(tickets: DataFrame, strict: bool = False) -> dict[str, DataFrame]:
     """The five reports in reading order: by group with null last, and top clients by rank."""
@@ -36,7 +38,7 @@ def run_reanalysis(
 
     An export without stored times is dated from ``created_at``, as `count_by_day` describes.
     """
-    reports = sorted_reports(read_tickets(spark, export_path), strict)
+    reports = sorted_reports(read_tickets(spark, export_path, _COUNTED), strict)
     exports = export_all(reports, REANALYSIS_LAYOUT, output_base)
     print(*exports.values(), sep="\n")
     return exports

@@ -1,14 +1,15 @@
 """File formats, each with the options that make what is written read back unchanged."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from guichet.errors import MissingInputError
-from guichet.storage import Location
+from guichet.schemas import TICKET_FIELDS
 
 Options = Mapping[str, str | bool]
 
@@ -49,8 +50,16 @@ CSV = FileFormat(
 )
 
 
-def read_tickets(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of tickets, one file or a folder, with the columns that it has."""
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"No Parquet file or folder of tickets at {path}")
-    return spark.read.parquet(path)
+def read_tickets(
+    spark: SparkSession, path: str, required: Sequence[str] = TICKET_FIELDS
+) -> DataFrame:
+    """A Parquet table of tickets, one file or a folder, with all the columns that it has."""
+    try:
+        tickets = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise MissingInputError(f"There are no Parquet files of tickets at {path}") from error
+    if lacking := [name for name in required if name not in tickets.columns]:
+        raise MissingInputError(f"The tickets at {path} lack the columns {', '.join(lacking)}")
+    return tickets

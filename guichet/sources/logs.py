@@ -105,7 +105,6 @@ class KafkaLog(MessageLog):
     max_message_bytes: int | None = 1_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    connector: ClassVar[str] = "kafka"
     # A busy broker partition is read by several tasks, and a backlog in several batches.
     MESSAGES_PER_TASK: ClassVar[int] = 1_000_000
     MESSAGES_PER_BATCH: ClassVar[int] = 500_000_000
@@ -167,7 +166,7 @@ class KafkaLog(MessageLog):
 
     def _load(self, reader, **settings) -> DataFrame:
         records = (
-            reader.format(self.connector)
+            reader.format("kafka")
             .options(subscribe=self.topic, maxRecordsPerPartition=self.MESSAGES_PER_TASK)
             .options(**{**settings, **self._connection()})
             .load()
@@ -177,7 +176,7 @@ class KafkaLog(MessageLog):
         ).toDF(*MESSAGE_SCHEMA.names)
 
     def _send(self, records: DataFrame) -> None:
-        records.write.format(self.connector).options(**self._connection()).mode("append").save()
+        records.write.format("kafka").options(**self._connection()).mode("append").save()
 
 
 @dataclass(frozen=True)

@@ -24,8 +24,12 @@ def has_statement(query: Callable) -> bool:
 
 
 def statement_of(query: Callable) -> str:
-    """One self-contained statement for the query."""
-    text = f"SELECT * FROM (\n{_file_of(query).read_text(encoding='utf-8')})"
+    return self_contained(_file_of(query).read_text(encoding="utf-8"))
+
+
+def self_contained(statement: str) -> str:
+    """The statement together with the prepared relations that it uses."""
+    text = f"SELECT * FROM (\n{statement})"
     relations: list[str] = []
     for name in reversed(_PREPARED):
         if re.search(rf"\b{name}\b", "\n".join([text, *relations])):

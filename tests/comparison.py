@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from guichet.statements import self_contained
+
 TABLES = (
     "ticket_log",
     "ticket_archive",
@@ -28,6 +30,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.sql(self_contained(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Names, types and rows must agree; row order and the last bits of a float need not."""
     with connect(data_dir) as connection:

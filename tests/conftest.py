@@ -4,25 +4,30 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from guichet.session import BROADCAST_SETTING, overridden
+from guichet.sources.database import scratch_database
+from guichet.sources.logs import FolderLog
 from guichet.storage import CHECKPOINT_SETTING
+from tests import awkward
 
 pytest.register_assert_rewrite("tests.comparison")
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.default.parallelism": "2",
     "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Many small queries finish sooner without the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A zone with summer time and an odd offset exposes any result that depends on the session's.
     "spark.sql.session.timeZone": "America/St_Johns",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# Many small queries finish sooner without the JVM's optimising compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", _JVM_OPTIONS)
     session = SparkSession.builder.master("local[*]").config(map=_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(CHECKPOINT_SETTING, None):
@@ -36,6 +41,37 @@ def recorded_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """The folder of a small data set full of edge cases."""
+    return awkward.write_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["recorded_data", "awkward_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
-    return str(tmp_path)
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def log(spark, tmp_path) -> FolderLog:
+    """An empty log."""
+    (tmp_path / "log").mkdir()
+    return FolderLog(spark, str(tmp_path / "log"))
+
+
+@pytest.fixture
+def database(spark):
+    with scratch_database(spark) as scratch:
+        yield scratch
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, spark):
+    """Runs a test once with small lookup tables, and once as if they were too large."""
+    with overridden(spark, {BROADCAST_SETTING: "-1"} if request.param == "shuffled" else {}):
+        yield request.param
