@@ -1,6 +1,6 @@
 """What the log holds, how evenly it is filled, and what it has lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guichet.functions.offsets import Offsets, by_partition
@@ -47,13 +47,12 @@ def missing_offsets(messages: DataFrame, positions: Offsets, strict: bool = Fals
     """
     if strict:
         require_positions_held(messages, positions)
-    held = messages.select(*MESSAGE_ID)
-    in_order = OrderedBlocks(held, ["msg_partition"], ["msg_offset"])
+    in_order = OrderedBlocks(messages, ["msg_partition"], ["msg_offset"])
     offset, previous = F.col("msg_offset"), F.col("previous")
     expected = F.coalesce(previous + 1, by_partition(positions))
     return (
-        in_order.scan(held, previous=Previous(offset))
-        .where(expected < offset)
+        in_order.scan(_ends_of_runs(messages), previous=Previous(offset))
+        .where(F.col("starts_run") & (expected < offset))
         .select(
             "msg_partition",
             expected.alias("first_missing"),
@@ -64,6 +63,28 @@ def missing_offsets(messages: DataFrame, positions: Offsets, strict: bool = Fals
     )
 
 
+def _ends_of_runs(messages: DataFrame) -> DataFrame:
+    """The first and last offset of each run of messages within each span of 64 offsets.
+
+    A span is shuffled as one bit mask, so a log with few holes shrinks before it leaves its tasks.
+    """
+    offset, held, bit = F.col("msg_offset"), F.col("held"), F.col("bit")
+    place = F.pmod(offset, F.lit(64)).cast("int")
+    spans = messages.groupBy("msg_partition", (offset - place).alias("span_start")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("held")
+    )
+
+    def is_held_but_not(neighbours: Column) -> Column:
+        return F.bit_get(held, bit) > F.bit_get(neighbours, bit)
+
+    return (
+        spans.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .withColumn("starts_run", is_held_but_not(F.shiftleft(held, 1)))
+        .where(F.col("starts_run") | is_held_but_not(F.shiftrightunsigned(held, 1)))
+        .select("msg_partition", (F.col("span_start") + bit).alias("msg_offset"), "starts_run")
+    )
+
+
 def counter_audit(messages: DataFrame) -> DataFrame:
     """Doubled, restarted and skipped numbers among each partition's ``event N`` messages."""
     digits = F.regexp_extract(F.col("msg_value").cast("string"), _NUMBERED_EVENT, 1)

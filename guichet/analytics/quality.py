@@ -1,52 +1,60 @@
 """Checks on what senders and earlier runs have put into the data."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from guichet.functions.payloads import member_kinds
+from guichet.functions.payloads import json_outline, member_kinds
 from guichet.functions.routing import FOUR_TEAMS, Routing
 from guichet.operators.versions import has_identity
 from guichet.schemas import IDENTITY, TICKET_FIELDS
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Nulls, exact distinct values and, for text, emptiness and length: one row per column."""
+    """Nulls, exact distinct values and, for text, emptiness and length: one row per column.
+
+    Each column is read and counted by itself, and only its distinct values are measured.
+    """
 
-    def profile(field: StructField) -> Column:
-        column = table[field.name]
-        is_text = field.dataType == StringType()
-        return F.struct(
+    def profile(field: StructField) -> DataFrame:
+        value, count = F.col("value"), F.col("count")
+        nb_empty = max_length = F.lit(None)
+        if field.dataType == StringType():
+            nb_empty = F.zeroifnull(F.sum(F.when(value == "", count)))
+            max_length = F.max(F.length(value))
+        values = table.groupBy(table[field.name].alias("value")).count()
+        return values.agg(
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("nb_rows"),
-            F.count_if(column.isNull()).alias("nb_null"),
-            F.count_distinct(column).alias("nb_distinct"),
-            (F.count_if(column == "") if is_text else F.lit(None).cast("long")).alias("nb_empty"),
-            (F.max(F.length(column)) if is_text else F.lit(None).cast("int")).alias("max_length"),
+            F.zeroifnull(F.sum(count)).alias("nb_rows"),
+            F.zeroifnull(F.sum(F.when(value.isNull(), count))).alias("nb_null"),
+            F.count(value).alias("nb_distinct"),
+            nb_empty.cast("long").alias("nb_empty"),
+            max_length.cast("int").alias("max_length"),
         )
 
-    profiles = F.array(*map(profile, table.schema))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return reduce(DataFrame.unionByName, map(profile, table.schema))
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level JSON member and kind of value in use, with when it was first and last sent.
 
-    Messages are first counted by their whole list of members, of which there are few, so only
-    those lists are taken apart.
+    Messages are first counted by their outlines, of which there are few. Only those are parsed.
     """
-    shape = member_kinds(F.col("msg_value").cast("string"))
-    shapes = messages.groupBy(shape.alias("shape")).agg(
+    outline = json_outline(F.col("msg_value").cast("string"))
+    outlines = messages.groupBy(outline.alias("outline")).agg(
         F.count("*").alias("nb_messages"),
         F.min("msg_ts").alias("first_seen"),
         F.max("msg_ts").alias("last_seen"),
     )
-    backwards = F.reverse("shape")
+    backwards = F.reverse("members")
     last_of_each_name = F.filter(
         backwards, lambda member, i: F.array_position(backwards["name"], member["name"]) == i + 1
     )
     return (
-        shapes.select("*", F.inline(last_of_each_name).alias("member_name", "value_kind"))
+        outlines.withColumn("members", member_kinds(F.col("outline")))
+        .select("*", F.inline(last_of_each_name).alias("member_name", "value_kind"))
         .groupBy("member_name", "value_kind")
         .agg(
             F.sum("nb_messages").alias("nb_messages"),

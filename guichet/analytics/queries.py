@@ -12,6 +12,7 @@ from guichet.analytics import (
     quality,
     requests,
     senders,
+    surges,
     workload,
 )
 from guichet.operators.tickets import enrich, parse, with_team
@@ -132,12 +133,12 @@ def local_hour_load_profile(
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely incidents: hours in which a request type far exceeds its usual volume."""
-    return workload.spikes(Dataset(spark, data_dir).archive())
+    return surges.spikes(Dataset(spark, data_dir).archive())
 
 
 def peak_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's busiest sixty minutes of each day."""
-    return workload.peak_load(Dataset(spark, data_dir).archive())
+    return surges.peak_load(Dataset(spark, data_dir).archive())
 
 
 def team_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

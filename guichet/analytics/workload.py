@@ -1,33 +1,27 @@
 """How much work reaches each team, and when. All functions take enriched tickets."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guichet.functions.priorities import PRIORITIES, has_known_priority, priority_level
 from guichet.functions.routing import THREE_TEAMS, Routing
-from guichet.functions.times import HOUR, WEEK, hour_of_week, period_number, shifted, utc_date
+from guichet.functions.times import HOURS_PER_WEEK, hour_of_week, utc_date
 from guichet.operators.counts import count_by, share_of
-from guichet.operators.ordered import OrderedBlocks, RowNumber, RunningSum
+from guichet.operators.ordered import OrderedBlocks, RowNumber
+from guichet.operators.tickets import having
 from guichet.schemas import MESSAGE_ID
 from guichet.storage import materialize
 
 TEAM = "equipe_support"
-_HOURS_PER_WEEK = WEEK // HOUR
 
 
 def _day() -> Column:
     return utc_date("created_at_ts").alias("jour")
 
 
-def _dated(tickets: DataFrame) -> DataFrame:
-    return tickets.where(F.isnotnull("created_at_ts"))
-
-
 def daily_team_counts(tickets: DataFrame) -> DataFrame:
     """Tickets per team and UTC day, for the days on which the team has any."""
-    return count_by(_dated(tickets), TEAM, _day())
+    return count_by(having(tickets, "created_at_ts"), TEAM, _day())
 
 
 def counts_cube(tickets: DataFrame) -> DataFrame:
@@ -80,14 +74,15 @@ def volume_trend(tickets: DataFrame) -> DataFrame:
 
 def weekly_load_profile(tickets: DataFrame, zone: str) -> DataFrame:
     """Each team's tickets in all 168 wall-clock hours of the week; Monday is weekday 1."""
-    counts = count_by(_dated(tickets), TEAM, hour_of_week("created_at_ts", zone).alias("hour"))
+    dated = having(tickets, "created_at_ts")
+    counts = count_by(dated, TEAM, hour_of_week("created_at_ts", zone).alias("hour"))
     teams = counts.groupBy(TEAM).agg(
         F.map_from_entries(F.collect_list(F.struct("hour", "nb_tickets"))).alias("by_hour"),
         F.sum("nb_tickets").alias("total"),
     )
     hour = F.col("hour")
     nb_tickets = F.zeroifnull(F.col("by_hour")[hour])
-    all_hours = F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_WEEK - 1)))
+    all_hours = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))
     return teams.withColumn("hour", all_hours).select(
         TEAM,
         (F.floor(hour / 24) + 1).cast("int").alias("local_weekday"),
@@ -97,60 +92,6 @@ def weekly_load_profile(tickets: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def spikes(
-    tickets: DataFrame, weeks: int = 4, factor: float = 3, min_tickets: int = 5
-) -> DataFrame:
-    """Hours in which a type exceeds `factor` times its mean for that hour of the past `weeks`.
-
-    An hour is judged only if the data has tickets on the first day that it is compared with.
-    """
-    dated = _dated(tickets)
-    hourly = dated.groupBy("type_demande", period_number("created_at_ts", HOUR).alias("hour")).agg(
-        F.count("*").alias("nb_tickets"), F.count_distinct("client_id").alias("nb_clients")
-    )
-    hour, nb_tickets = F.col("hour"), F.col("nb_tickets")
-    past_weeks = (
-        Window.partitionBy("type_demande", F.pmod(hour, F.lit(_HOURS_PER_WEEK)))
-        .orderBy(hour)
-        .rangeBetween(-weeks * _HOURS_PER_WEEK, -_HOURS_PER_WEEK)
-    )
-    unusual = hourly.select(
-        "type_demande",
-        F.timestamp_seconds(hour * HOUR.seconds).alias("hour_start"),
-        nb_tickets,
-        (F.zeroifnull(F.sum(nb_tickets).over(past_weeks)) / weeks).alias("baseline"),
-        "nb_clients",
-    ).where((nb_tickets >= min_tickets) & (nb_tickets > factor * F.col("baseline")))
-    judged_days = dated.select(F.date_add(_day(), 7 * weeks).alias("judged")).distinct()
-    return unusual.join(judged_days, utc_date("hour_start") == F.col("judged"), "left_semi")
-
-
-def peak_load(tickets: DataFrame, span: timedelta = HOUR) -> DataFrame:
-    """Per team and day, the most tickets in any `span` that ends at a ticket, and its first time.
-
-    A ticket adds to the load when it is created and drops out `span` later. The load is the
-    running sum of these changes, which costs the same however many tickets a span holds.
-    """
-    arrivals = _dated(tickets).select(
-        TEAM, F.col("created_at_ts").alias("at"), F.lit(True).alias("arrives")
-    )
-    nb_tickets = F.col("nb_tickets")
-    in_and_out = F.stack(
-        F.lit(2),
-        *(F.col("at"), F.lit(True), nb_tickets),
-        *(shifted("at", span), F.lit(False), -nb_tickets),
-    ).alias("at", "arrives", "change")
-    changes = count_by(arrivals, TEAM, "at").select(TEAM, in_and_out)
-    timeline = OrderedBlocks(arrivals, [TEAM], ["at", "arrives"])
-    loads = timeline.scan(changes, peak_load=RunningSum("change")).where("arrives")
-    first_reached = loads.groupBy(TEAM, utc_date("at").alias("jour"), "peak_load").agg(
-        F.min("at").alias("peak_at")
-    )
-    return first_reached.groupBy(TEAM, "jour").agg(
-        F.max("peak_load").alias("peak_load"), F.max_by("peak_at", "peak_load").alias("peak_at")
-    )
-
-
 def triage_queue(tickets: DataFrame) -> DataFrame:
     """Number each team's messages from 1: most pressing first, then oldest, undated ones last."""
     shown = ("ticket_id", "priorite", "created_at_ts")

@@ -9,8 +9,8 @@ from guichet.schemas import TICKET_FIELDS
 REJECTED_TEXT = "_rejected_text"
 PARSER_OPTIONS = {"columnNameOfCorruptRecord": REJECTED_TEXT}
 
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "s"
+_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_NAME_OR_CONTENT = rf'("{_STRING_CONTENT}")(?=\s*:)|("){_STRING_CONTENT}(")|(?<=[1-9])\d++'
 
 
 def message_text() -> Column:
@@ -35,26 +35,26 @@ def integer_member(text: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def member_kinds(text: Column) -> Column:
-    """The top-level members of a JSON object, in order and with repeats, as (name, kind).
+def json_outline(text: Column) -> Column:
+    """The text with its string values emptied and its numbers cut to one significant digit.
 
-    Reading the values as text loses the difference between ``5`` and ``"5"``, so every JSON
-    string first gets a leading letter with which no other JSON value begins.
+    Member names and kinds of value stay, and so does whatever makes a text invalid as JSON.
     """
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(text, _NAME_OR_CONTENT, "$1$2$3")
+
+
+def member_kinds(outline: Column) -> Column:
+    """The top-level members of a `json_outline`, in order and with repeats, as (name, kind)."""
     return F.transform(
-        F.map_entries(F.from_json(marked, "map<string, string>")),
-        lambda member: F.struct(
-            F.substr(member["key"], F.lit(len(_STRING_MARK) + 1)).alias("name"),
-            _kind_of_marked(member["value"]).alias("kind"),
-        ),
+        F.map_entries(F.from_json(outline, "map<string, string>")),
+        lambda member: F.struct(member["key"].alias("name"), _kind(member["value"]).alias("kind")),
     )
 
 
-def _kind_of_marked(value: Column) -> Column:
+def _kind(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_MARK), "string")
+        .when(value == "", "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

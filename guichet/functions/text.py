@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def normalised_request(text: Column | str) -> Column:
     """Lower case with single spaces and none at the ends. Accents stay."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), r"[ \t\r\n]{2,}+|[\t\r\n]", " "))
 
 
 def words(text: Column | str, min_length: int = 1) -> Column:

@@ -5,9 +5,11 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(weeks=1)
+HOURS_PER_WEEK = WEEK // HOUR
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -65,7 +67,7 @@ def hour_of_week(time: Column | str, zone: str = "UTC") -> Column:
     """The wall-clock hour in the zone, from 0 (Monday 00:00) to 167 (Sunday 23:00)."""
     hours_before_thursday = 3 * 24
     hour = period_number(F.from_utc_timestamp(time, zone), HOUR)
-    return F.pmod(hour + hours_before_thursday, F.lit(WEEK // HOUR)).cast("int")
+    return F.pmod(hour + hours_before_thursday, F.lit(HOURS_PER_WEEK)).cast("int")
 
 
 def shifted(time: Column | str, span: timedelta) -> Column:

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from guichet.functions.offsets import Offsets, at_or_after, before
-from guichet.session import overridden
+from guichet.session import overridden, runs_in_one_process
 from guichet.sources.logs import EARLIEST, LATEST, FolderLog, Start, offset_ranges
 from guichet.storage import Workspace
 from guichet.streaming.job import StreamJob, StreamSettings
@@ -59,13 +59,11 @@ def rehearsal(
     spark: SparkSession, job: StreamJob, start: Start = EARLIEST, topic: str | None = None
 ) -> Iterator[Rehearsal]:
     """The log and the checkpoint end with the block; the job's outputs stay."""
+    # A single process gains nothing from more state partitions than it has cores.
+    partitions = spark.sparkContext.defaultParallelism if runs_in_one_process(spark) else None
     with Workspace(spark) as workspace:
-        settings = StreamSettings(
-            f"{workspace.path}/checkpoint",
-            start,
-            once=True,
-            state_partitions=spark.sparkContext.defaultParallelism,
-        )
+        checkpoint = f"{workspace.path}/checkpoint"
+        settings = StreamSettings(checkpoint, start, once=True, state_partitions=partitions)
         yield Rehearsal(job, FolderLog(spark, f"{workspace.path}/log", topic), settings, workspace)
 
 

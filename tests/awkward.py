@@ -6,6 +6,7 @@ thirty minutes, an hour, a day or a week are common. One client has about a thir
 
 import json
 from datetime import UTC, datetime, timedelta, timezone
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -61,6 +62,10 @@ _ODD_VALUES = [
     b'{"ticket_id": 2147483648, "client_id": -2147483648, "priorite": [1], "demande": {"a":1}}',
     b'{"TICKET_ID": 3, "canal": "web", "canal": 1e3, "type_demande": 7, "priorite": true}',
     b'{"meta": {"type_demande": "compte"}, "caf\\u00e9": null}',
+    b'{"tags" : ["a", ":", "b"], "n": -120.50, "big": 123456789012345678901234567890, "": ""}',
+    b'{"demande": "bad \\x escape", "priorite": "haute"}',
+    b'{"demande": "raw \n line break \\" here", "priorite": "haute"}',
+    b'{"ticket_id": 012, "priorite": "haute"}',
     json.dumps(ticket(), ensure_ascii=False).encode("latin-1"),
 ]
 _ODD_EVENTS = [None, "", "Event 1", "event 2\n", "event -1", "event " + "9" * 19, b"caf\xe9"]
@@ -70,7 +75,9 @@ _FIRST_OFFSETS = {0: 0, 1: 50, 5: 2**32 - 10}
 def write_dataset(folder: Path) -> str:
     random = Random(7)
     sent = _tickets(random, _times(random, "2026-03-01", [0, 1, 2, 7, 8, 21, 22, 28], 500))
-    log = _log(random, [(_encoded(random, each), time) for each, time in sent])
+    values = [(_encoded(random, each), time) for each, time in sent]
+    values += [(value, random.choice(sent)[1]) for value in _ODD_VALUES * 3]
+    log = _log(random, sorted(values, key=itemgetter(1)))
     log.append(message(3, ticket(), partition=9))
     texts = _log(random, _events(random), schemas.TEXT_TOPIC)
     outbox = [each for each, _ in _tickets(random, _times(random, "2026-04-06", [0, 1], 80))]
@@ -130,9 +137,7 @@ def _spelled(random: Random, time: datetime) -> str | None:
     return random.choice([*spellings * 2, str(time.date()), random.choice(_ODD_TIMES)])
 
 
-def _encoded(random: Random, fields: dict) -> bytes | None:
-    if random.random() < 0.15:
-        return random.choice(_ODD_VALUES)
+def _encoded(random: Random, fields: dict) -> bytes:
     members = dict(random.sample(list(fields.items()), len(fields)))
     return json.dumps(members, ensure_ascii=random.random() < 0.5).encode()
 

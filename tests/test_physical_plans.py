@@ -57,7 +57,6 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     "name",
     [
         "team_triage_queue",
-        "peak_hour_load",
         "client_concentration",
         "priority_escalations",
         "log_data_loss_report",
@@ -69,3 +68,8 @@ def test_windows_over_single_rows_are_divided_into_blocks(plan_of, name):
     windows = re.findall(r"- Window .*", plan)
     assert windows and all("_block" in window for window in windows)
     assert not re.search("Cartesian|NestedLoop", plan)
+
+
+def test_the_peak_load_is_followed_within_single_minutes(plan_of):
+    plan = plan_of("peak_hour_load")
+    assert re.search(r"hashpartitioning\(team#\d+, contender#\d+L, \d+\)", plan)

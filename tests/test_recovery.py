@@ -63,6 +63,13 @@ def test_every_quarantined_message_gets_a_second_reading(spark, data_dir):
     assert any(row[-1] == "valid" for row in found)
 
 
+def test_holes_are_found_at_any_place_and_of_any_length(spark):
+    holes = [(1, 1), (3, 3), (63, 63), (128, 128), (190, 193), (256, 319), (321, 600)]
+    held = set(range(700)).difference(*(range(first, last + 1) for first, last in holes))
+    log = frame(spark, [message(offset, None) for offset in held], MESSAGE_SCHEMA)
+    assert bag(missing_offsets(log, {}).select("first_missing", "last_missing")) == bag(holes)
+
+
 def test_a_strict_loss_report_fails_only_on_an_aged_out_position(spark):
     log = frame(spark, [message(10, None, 2), message(14, None, 2)], MESSAGE_SCHEMA)
     assert tuples(missing_offsets(log, {2: 10}, strict=True)) == [(2, 11, 13, 3, "hole")]
