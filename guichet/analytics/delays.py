@@ -13,6 +13,8 @@ from guichet.storage import materialize
 PER_MILLE = (500, 900, 950, 990, 999)
 # A KLL sketch of this size misplaces a rank by under 0.015% with 99% confidence.
 _SKETCH_SIZE = 20_000
+# How many tasks share the merging of one partition's sketches.
+_MERGE_TASKS = 256
 
 
 def with_delay(messages: DataFrame) -> DataFrame:
@@ -39,12 +41,12 @@ def daily_percentiles(messages: DataFrame) -> DataFrame:
 def estimated_quantiles(messages: DataFrame, per_mille: Sequence[int] = PER_MILLE) -> DataFrame:
     """Approximate delay quantiles per partition and, under a null partition, overall.
 
-    One pass builds a sketch per partition, and the overall one is their merge. A sketch keeps
-    64-bit integers as they are, so every quantile is a delay that really occurred.
+    One pass builds sketches, which are merged in stages so that no task gets all those of a busy
+    partition. They keep 64-bit integers as they are, so every quantile is a real delay.
     """
     sketches = (
         with_delay(messages)
-        .groupBy("msg_partition")
+        .groupBy("msg_partition", F.spark_partition_id() % _MERGE_TASKS)
         .agg(
             F.count("delay_us").alias("nb_tickets"),
             F.kll_sketch_agg_bigint("delay_us", _SKETCH_SIZE).alias("sketch"),

@@ -26,6 +26,8 @@ RUN_KEY = ("sender_style", "started_at", "first_number")
 _LONGEST_DELAY = timedelta(days=30)
 # A chain with fewer tickets, or with more numbers missing than present, is a coincidence.
 _SHORTEST_RUN = 3
+# Stretches are cut to this length, so that one row can list all their numbers.
+_LONGEST_STRETCH = 2**20
 # A link counts as this much older for each number that it skips, so that a stray ticket whose
 # clock runs ahead does not take the place of the true predecessor.
 _HANDICAP_PER_SKIP = timedelta(minutes=10)
@@ -110,10 +112,12 @@ def _sightings(messages: DataFrame) -> DataFrame:
 
 def _stretches(sightings: DataFrame) -> DataFrame:
     """The unbroken ranges of numbers within each style and hour."""
+    number = F.col("number")
+    stretch = F.struct(number - F.col("place"), F.floor(number / _LONGEST_STRETCH))
     in_order = OrderedBlocks(sightings, ["sender_style", "hour"], ["number"])
     return (
         in_order.scan(sightings, place=RowNumber())
-        .groupBy("sender_style", "hour", (F.col("number") - F.col("place")).alias("stretch"))
+        .groupBy("sender_style", "hour", stretch.alias("stretch"))
         .agg(
             F.min("at").alias("started_at"),
             F.min("number").alias("first_number"),

@@ -70,16 +70,21 @@ class TypeModel:
     def fit(cls, tickets: DataFrame, types: Sequence[str] = KNOWN_TYPES) -> Self:
         examples = tickets.where(F.col("type_demande").isin(*types))
         label = F.array_position(F.lit(list(types)), F.col("type_demande")) - 1
-        return cls(TermClassifier.fit(examples, words("demande"), label, len(types)), types)
+        return cls(TermClassifier.fit(examples, cls._terms(), label, len(types)), types)
 
     def predict(self, tickets: DataFrame) -> DataFrame:
         """Add ``predicted_type`` and its ``confidence``. Without text it is the commonest type."""
-        scored = self.classifier.with_probabilities(tickets, words("demande"), "_chances")
+        scored = self.classifier.with_probabilities(tickets, self._terms(), "_chances")
         best = F.array_max("_chances")
         winner = F.array_position("_chances", best).cast("int")
         predicted = F.element_at(F.lit(list(self.types)), winner).alias("predicted_type")
         return scored.select(*tickets.columns, predicted, best.alias("confidence"))
 
+    @staticmethod
+    def _terms() -> Column:
+        """The way through upper case also makes ß and SS the same."""
+        return words(F.upper("demande"))
+
 
 @dataclass(frozen=True)
 class UrgencyModel:

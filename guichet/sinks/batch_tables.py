@@ -1,7 +1,7 @@
 """Parquet tables that are written in numbered batches, each of which may be written twice.
 
-Every batch has a folder of its own, and counts once its marker file exists. Writing a batch
-again replaces its folder, so a repeated or half-written batch never shows twice.
+Every batch has a folder of its own, and counts once its marker file exists. A second attempt
+replaces a half-written batch and leaves a complete one as it is, so no row shows twice.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from guichet.errors import SettingsError
 from guichet.schemas import empty_table
+from guichet.session import current_stream
 from guichet.storage import Location
 
 _MARKER = "_complete.json"
@@ -29,13 +30,19 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
         """Store a batch. The `notes`, small JSON values, become visible together with its rows."""
-        if self._marker(batch_id + 1).exists():
+        marker, stream = self._marker(batch_id), current_stream(self.spark)
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        if not marker.exists():
+            writer.parquet(self._path(batch_id))
+            marker.create_json({"stream": stream, "notes": notes})
+        elif marker.read_json()["stream"] == stream:
+            # A stream saves its state only if the rows are computed.
+            writer.format("noop").save()
+        else:
             raise SettingsError(
-                f"{self.folder.path} is already past batch {batch_id}; "
+                f"Another job wrote batch {batch_id} of {self.folder.path}; "
                 "a job with a new checkpoint needs a new output folder"
             )
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._path(batch_id))
-        self._marker(batch_id).create_json(notes)
 
     def batches(self) -> list[int]:
         """The ids of the complete batches, in order."""
@@ -51,7 +58,7 @@ class BatchTable:
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes of `last_batch`."""
         last = self.last_batch(before)
-        return {} if last is None else self._marker(last).read_json()
+        return {} if last is None else self._marker(last).read_json()["notes"]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         if not batch_ids:

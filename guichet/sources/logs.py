@@ -6,7 +6,7 @@ Both give rows of `MESSAGE_SCHEMA`, so every job runs unchanged on either.
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal
 
@@ -88,6 +88,19 @@ class MessageLog(ABC):
     def require_apart(self, destination: str) -> None:
         """Refuse an output folder whose replacement would damage the log."""
 
+    def _from_first_start(
+        self, messages: DataFrame, checkpoint: str, choose: Callable[[], Offsets]
+    ) -> DataFrame:
+        """Skip what lay before the offsets that the stream's first run chose.
+
+        Offsets chosen anew would hide messages from a batch that is repeated after a restart.
+        """
+        saved = Location(self.spark, checkpoint) / "first_start.json"
+        if not saved.exists():
+            saved.create_json(list(choose().items()))
+        offsets = dict(saved.read_json())
+        return messages.where(at_or_after(offsets)) if offsets else messages
+
 
 @dataclass(frozen=True)
 class KafkaLog(MessageLog):
@@ -128,7 +141,7 @@ class KafkaLog(MessageLog):
             failOnDataLoss=fail_on_data_loss,
             maxOffsetsPerTrigger=self.MESSAGES_PER_BATCH,
         )
-        return messages if named else messages.where(at_or_after(start))
+        return self._from_first_start(messages, checkpoint, lambda: {} if named else start)
 
     def check_resumable(self, positions):
         """The connector compares positions with the broker's first offsets by itself."""
@@ -209,8 +222,7 @@ class FolderLog(MessageLog):
         messages = self._load(
             self.spark.readStream.option("ignoreMissingFiles", not fail_on_data_loss)
         )
-        first = self._first_start(start, checkpoint)
-        return messages.where(at_or_after(first)) if first else messages
+        return self._from_first_start(messages, checkpoint, lambda: self._offsets_of(start))
 
     def check_resumable(self, positions):
         if positions:
@@ -251,14 +263,7 @@ class FolderLog(MessageLog):
         messages = reader.parquet(str(self.path))
         return messages if self.topic is None else messages.where(F.col("topic") == self.topic)
 
-    def _first_start(self, start: Start, checkpoint: str) -> Offsets:
-        """Where the stream began on its first run, which a restart must not move."""
-        saved = Location(self.spark, checkpoint) / "first_start.json"
-        if saved.exists():
-            return dict(saved.read_json())
+    def _offsets_of(self, start: Start) -> Offsets:
         if start == LATEST:
-            offsets = end_offsets(self.snapshot())
-        else:
-            offsets = {} if start == EARLIEST else dict(start)
-        saved.create_json(list(offsets.items()))
-        return offsets
+            return end_offsets(self.snapshot())
+        return {} if start == EARLIEST else start

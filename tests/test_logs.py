@@ -1,10 +1,9 @@
 """Reading and writing message logs, and the positions of consumer groups."""
 
 import json
-from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from guichet.errors import DataLossError, OutputError
 from guichet.plans.publishing import publish_texts, publish_tickets
@@ -51,13 +50,14 @@ def connector(spark, monkeypatch):
         stand_in.records = writer._df
         return stand_in.format(name)
 
+    monkeypatch.setattr(SparkSession, "read", stand_in)
+    monkeypatch.setattr(SparkSession, "readStream", stand_in)
     monkeypatch.setattr(DataFrameWriter, "format", write_through)
     return stand_in
 
 
 def broker_log(connector: Connector, **settings) -> KafkaLog:
-    session = SimpleNamespace(read=connector, readStream=connector)
-    return KafkaLog(session, "broker.example:9092", **settings)
+    return KafkaLog(connector.records.sparkSession, "broker.example:9092", **settings)
 
 
 def test_a_broker_snapshot_spans_the_whole_topic(connector):
@@ -87,12 +87,17 @@ def test_a_bounded_broker_read_seeks_when_the_partitions_are_known(connector):
 
 
 @pytest.mark.parametrize("strict", [True, False])
-def test_a_broker_stream_passes_on_its_start_and_tolerance(connector, strict):
-    broker_log(connector).stream(LATEST, "unused", fail_on_data_loss=strict)
+def test_a_broker_stream_passes_on_its_start_and_tolerance(connector, folder, strict):
+    broker_log(connector).stream(LATEST, folder, fail_on_data_loss=strict)
     assert connector.settings["startingOffsets"] == "latest"
     assert connector.settings["failOnDataLoss"] is strict
 
 
+def test_a_restart_keeps_the_first_start_although_the_group_has_moved_on(connector, folder):
+    first_run, restart = (broker_log(connector).stream({0: n, 1: 7}, folder) for n in (6, 7))
+    assert tuples(first_run.select(*MESSAGE_ID)) == tuples(restart.select(*MESSAGE_ID)) == [(0, 6)]
+
+
 def test_a_broker_gets_published_values_without_a_key(spark, connector):
     broker_log(connector, topic="events").publish(frame(spark, [(b"a",)], "msg_value binary"))
     assert connector.sent == [{"topic": "events", "value": b"a"}]

@@ -88,14 +88,6 @@ def test_a_half_written_batch_is_not_seen(spark, folder):
     assert (tuples(table.read()), table.notes()) == ([("new", 2)], {"reached": 9})
 
 
-def test_a_new_checkpoint_cannot_write_into_an_old_table(spark, folder):
-    table, rows = AppendTable(spark, folder, COUNTS), frame(spark, [("a", 1)], COUNTS)
-    table.write(rows, 0)
-    table.write(rows, 1)
-    with pytest.raises(SettingsError, match="new output folder"):
-        table.write(rows, 0)
-
-
 def test_upserts_keep_the_newest_row_of_each_key_in_few_folders(spark, folder):
     table, expected = UpsertTable(spark, folder, COUNTS, ["name"], merge_every=2), {}
     for batch_id in (0, 1, 2, 3, 3, 4, 5):

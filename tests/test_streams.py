@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from guichet.plans.reanalysis import run_reanalysis
+from guichet.session import overridden
 from guichet.sources.commits import ConsumerGroup
 from guichet.sources.logs import EARLIEST, FolderLog
 from guichet.streaming import alerts, console, delivery, totals
@@ -70,6 +71,14 @@ def test_a_job_leaves_the_session_settings_as_they_were(spark, log, folder):
     assert spark.conf.getAll == before
 
 
+def test_a_job_with_a_new_checkpoint_cannot_write_into_an_old_table(spark, log, folder):
+    job = totals.BatchAudit(spark, f"{folder}/table")
+    deliver(log, messages(["a"]))
+    job.run(log, StreamSettings(f"{folder}/first", EARLIEST, once=True))
+    with pytest.raises(StreamingQueryException, match="needs a new output folder"):
+        job.run(log, StreamSettings(f"{folder}/second", EARLIEST, once=True))
+
+
 def test_a_consumer_resumes_from_its_commits_even_without_its_checkpoint(spark, log, folder):
     group = ConsumerGroup(spark, f"{folder}/commits")
 
@@ -95,6 +104,15 @@ def test_the_fed_archive_can_be_reanalysed(spark, folder):
     assert bag(by_day) == bag([(date(2025, 12, 24), 1), (date(2026, 3, 2), 2), (None, 1)])
 
 
+def test_a_very_large_day_is_archived_by_several_tasks(spark, log, folder):
+    job = delivery.ArchiveFeed(spark, f"{folder}/archive")
+    for partition in range(4):
+        deliver(log, messages(map(ticket, range(2000)), partition=partition))
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}):
+        job.run(log, StreamSettings(f"{folder}/checkpoint", EARLIEST, once=True))
+    assert len(job.read().inputFiles()) > 1
+
+
 def test_a_repeated_batch_is_forwarded_once_with_its_bytes(spark, folder):
     destination = FolderLog(spark, folder)
     sent = messages([ticket(type_demande="compte"), "{}", b"\xff", None], key=b"\x00k")
