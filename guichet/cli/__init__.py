@@ -5,6 +5,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 import guichet
 from guichet.cli import batch, producers, reports, streams
 from guichet.errors import JobError
@@ -26,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("guichet").setLevel(logging.INFO)
     try:
         args.run(get_session(f"guichet {args.command}"), args)
-    except JobError as error:
+    except (JobError, AnalysisException) as error:
         print(f"guichet {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from guichet.cli.options import Commands, log_options, open_log, option
+from guichet.cli.signals import run_until_signalled
 from guichet.plans import publishing
 from guichet.schemas import TEXT_TOPIC
 from guichet.sinks.console import preview
@@ -13,7 +14,7 @@ from guichet.sources import generators
 from guichet.sources.files import read_tickets
 from guichet.sources.logs import FolderLog
 from guichet.storage import Workspace
-from guichet.streaming.job import StreamSettings, await_all
+from guichet.streaming.job import StreamSettings
 
 commands = Commands()
 
@@ -77,7 +78,7 @@ def _on_ticks(send: Callable[[DataFrame], None], spark: SparkSession, args: Name
     ticks = generators.endless_counter(spark, args.per_second)
     with Workspace(spark) as workspace:
         writer = ticks.writeStream.foreachBatch(lambda batch, _batch_id: send(batch))
-        await_all([StreamSettings(workspace.path).launch("ticks", writer)])
+        run_until_signalled([StreamSettings(workspace.path).launch("ticks", writer)])
 
 
 def _report(publication: publishing.Publication) -> None:

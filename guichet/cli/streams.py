@@ -16,6 +16,7 @@ from guichet.cli.options import (
     stream_options,
     stream_settings,
 )
+from guichet.cli.signals import run_until_signalled
 from guichet.errors import SettingsError
 from guichet.operators.tickets import decode
 from guichet.schemas import TEXT_TOPIC, TICKET_TOPIC
@@ -82,7 +83,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     group = ConsumerGroup(spark, args.commits, args.group, log.topic)
     decoder = decode if args.text else delivery.as_tickets
     job = delivery.GroupConsumer(group, args.folder, decoder, show=not args.quiet)
-    job.run(log, stream_settings(args))
+    run_until_signalled(job.start(log, stream_settings(args)))
 
 
 @commands(
@@ -116,4 +117,4 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow(job: StreamJob, spark: SparkSession, args: Namespace) -> None:
-    job.run(open_log(spark, args), stream_settings(args))
+    run_until_signalled(job.start(open_log(spark, args), stream_settings(args)))

@@ -28,9 +28,13 @@ _DEFAULTS = {**PRUNABLE_TIMES, "spark.sql.session.timeZone": "UTC"}
 def get_session(app_name: str = "guichet") -> SparkSession:
     """The running session or a new one. Settings from ``spark-submit`` win over the defaults."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in _DEFAULTS.items():
+    defaults = dict(_DEFAULTS)
+    if runs_in_one_process(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    spark.sparkContext.setLogLevel(spark.conf.get("spark.log.level", "WARN"))
     return spark
 
 

@@ -16,6 +16,7 @@ from guichet.functions.times import iso_text
 
 # After this number the counter starts again from 1.
 _LARGEST_TICKET_ID = 2**31 - 1
+_TICKS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,8 @@ def counter(spark: SparkSession, size: int) -> DataFrame:
 
 def endless_counter(spark: SparkSession, per_second: int = 1) -> DataFrame:
     """The same ticks as a stream."""
-    return spark.readStream.format("rate").option("rowsPerSecond", per_second).load()
+    tasks = 1 + per_second // _TICKS_PER_TASK
+    return spark.readStream.format("rate").load(rowsPerSecond=per_second, numPartitions=tasks)
 
 
 def synthetic_tickets(

@@ -4,6 +4,7 @@ import contextlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -71,11 +72,11 @@ class StreamJob(ABC):
         await_all(self.start(log, settings))
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for all the queries. The first failure stops the others and is raised."""
+def await_all(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
+    """Wait until all queries end or `stop` is set. A failure stops the others and is raised."""
     try:
         running = list(queries)
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:

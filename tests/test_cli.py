@@ -1,6 +1,7 @@
 """The command line, from arguments and environment to files, tables and exit status."""
 
 import json
+import signal
 import uuid
 from pathlib import Path
 
@@ -70,6 +71,7 @@ def test_generated_tickets_are_exported_reanalysed_and_converted(guichet, log, f
 
 def test_a_failure_ends_with_a_message_and_a_status(guichet, source, log, folder):
     assert "no Parquet files of tickets" in guichet("reanalyse", folder, status=1)
+    assert "Path does not exist" in guichet("export", "--log", folder, status=1)
     assert "overlaps the input" in guichet("history", log.path, *source, status=1)
 
 
@@ -114,6 +116,20 @@ def test_the_console_jobs(guichet, stream, command, shown):
     assert shown in guichet(command, *stream, "--start", "earliest")
 
 
+def test_an_endless_producer_stops_cleanly_on_a_signal(spark, guichet, log, monkeypatch):
+    publish = FolderLog.publish
+
+    def publish_and_interrupt(destination, values):
+        publish(destination, values)
+        if not destination.snapshot().isEmpty():
+            signal.raise_signal(signal.SIGINT)
+
+    monkeypatch.setattr(FolderLog, "publish", publish_and_interrupt)
+    guichet("generate-events", "--per-second", 5, "--log", log.path)
+    assert not spark.streams.active
+    assert (b"event 0",) in tuples(log.snapshot().select("msg_value"))
+
+
 def test_text_is_published_consumed_and_checked_for_losses(guichet, source, stream, tmp_path):
     text, commits = uuid.uuid4().hex, ("--commits", tmp_path / "commits")
     Path(tmp_path, "lines.txt").write_text(text)
