@@ -149,15 +149,14 @@ def threads(tickets: DataFrame) -> DataFrame:
     )
     paths = find_roots(_citation_links(nodes))
     sizes = Lookup(paths.groupBy("root").agg((F.count("*") + 1).alias("thread_size")), ["root"])
-    rooted = (
-        nodes.withColumn("node", F.struct(*key))
-        .join(paths, "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
-    )
-    return sizes.attach_to(rooted).select(
+    roots = sizes.table.withColumn("node", F.col("root"))
+    in_threads = sizes.attach_to(paths).unionByName(roots, allowMissingColumns=True)
+    placed = nodes.withColumn("node", F.struct(*key)).join(in_threads, "node", "left")
+    root = F.coalesce("root", "node")
+    return placed.select(
         *key,
-        F.col("root.ticket_id").alias("root_ticket_id"),
-        F.col(f"root.{TIME}").alias("root_created_ts"),
+        root["ticket_id"].alias("root_ticket_id"),
+        root[TIME].alias("root_created_ts"),
         F.zeroifnull("depth").cast("int").alias("thread_depth"),
         F.coalesce("thread_size", F.lit(1)).alias("thread_size"),
     )

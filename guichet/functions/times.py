@@ -13,7 +13,16 @@ HOURS_PER_WEEK = WEEK // HOUR
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_DATE = r"\A\d{4}-\d\d?-\d\d?"
+_MINUTES = rf"{_DATE}[T ]\d\d?:\d\d?"
+_SECONDS = rf"{_MINUTES}:\d\d?(?:\.\d*)?"
+# The accepted spellings of a time, commonest first, each with the ending that gives it a zone.
+_ENDINGS = {
+    rf"{_SECONDS}\z": "Z",
+    rf"{_SECONDS} ?[A-Z+-]": "",
+    rf"{_DATE}\z": "T00:00:00Z",
+    rf"{_MINUTES}\z": ":00Z",
+}
 
 
 def micros(span: timedelta) -> int:
@@ -29,12 +38,12 @@ def instant(moment: datetime) -> Column:
 def created_time(text: Column) -> Column:
     """Read an ISO date or date and time; no zone means UTC, and anything else gives null.
 
-    The pattern keeps out what a plain cast would misread: a short number as a year, or a time
+    The patterns keep out what a plain cast would misread: a short number as a year, or a time
     of day as today.
     """
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    ending = F.when(F.octet_length(text) == 10, "T00:00:00Z").when(has_zone, "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIME), F.concat(text, ending).try_cast("timestamp"))
+    bare = F.trim(text)
+    ending = F.coalesce(*(F.when(bare.rlike(shape), end) for shape, end in _ENDINGS.items()))
+    return F.concat(bare, ending).try_cast("timestamp")
 
 
 def iso_text(time: Column | str) -> Column:

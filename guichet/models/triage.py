@@ -22,7 +22,7 @@ from guichet.operators.tickets import having
 
 _HASH_BUCKETS = 2**16
 # Small, because nearly all buckets are empty and each adds this much to every class's total.
-_SMOOTHING = 0.01
+_SMOOTHING = 0.001
 # A client's own record outweighs the general rate once it is longer than this many tickets.
 _PRIOR_TICKETS = 10
 
@@ -35,14 +35,27 @@ class TermClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, terms: Column, label: Column, nb_classes: int) -> Self:
-        labelled = examples.select(terms.alias("_terms"), label.cast("double").alias("label"))
+        """Each example has the weight 1, which its terms share.
+
+        The weights are first summed per class and term, so only the vocabulary becomes vectors.
+        """
+        labelled = examples.select(F.array_distinct(terms), label.cast("double"))
         # One example without terms per class keeps a class that the data lacks in the model.
         blanks = examples.sparkSession.range(nb_classes, numPartitions=1).select(
             F.array().cast("array<string>"), F.col("id").cast("double")
         )
-        learner = NaiveBayes(featuresCol="_features", smoothing=_SMOOTHING)
+        vocabulary = (
+            labelled.union(blanks)
+            .toDF("terms", "label")
+            .withColumn("weight", 1 / F.greatest(F.size("terms"), F.lit(1)))
+            .select("label", "weight", F.explode_outer("terms").alias("term"))
+            .groupBy("label", "term")
+            .agg(F.sum("weight").alias("weight"))
+            .withColumn("_terms", F.array_compact(F.array("term")))
+        )
+        learner = NaiveBayes(featuresCol="_features", weightCol="weight", smoothing=_SMOOTHING)
         learner.setParams(probabilityCol="_probability", rawPredictionCol="", predictionCol="")
-        return cls(learner.fit(cls._hashed(labelled.union(blanks), "_features")))
+        return cls(learner.fit(cls._hashed(vocabulary, "_features")))
 
     def with_probabilities(self, rows: DataFrame, terms: Column, column: str) -> DataFrame:
         """Words come in set phrases, so their evidence is damped to keep the result honest."""

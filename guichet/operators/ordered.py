@@ -179,8 +179,13 @@ class OrderedBlocks:
         return rows.drop("_position")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column for each calculation, under its keyword's name."""
-        rows = self.assign(rows)
+        """Add one column for each calculation, under its keyword's name.
+
+        Rows that come with their `BLOCK` keep it, which spares a second scan its shuffle.
+        """
+        columns = rows.columns
+        if self.BLOCK not in columns:
+            rows = self.assign(rows)
         in_block = Window.partitionBy(*self._group, self.BLOCK).orderBy(*self._order)
         partial = rows.withColumns(
             {f"_within_{name}": scan.within(in_block) for name, scan in scans.items()}
@@ -192,7 +197,7 @@ class OrderedBlocks:
             scan.combine(F.col(f"_within_{name}"), F.col(f"_carry_{name}")).alias(name)
             for name, scan in scans.items()
         ]
-        return joined.select(*(name for name in rows.columns if name != self.BLOCK), *results)
+        return joined.select(*columns, *results)
 
     def _block_key(self) -> Column:
         """Group and block as one struct, in which a null equals a null."""

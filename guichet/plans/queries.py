@@ -51,15 +51,19 @@ def reanalysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-analyse the archive; returns each report's rows, numbered in the order of its files."""
     archive = Dataset(spark, data_dir).path("ticket_archive")
     exports = reanalysis.run_reanalysis(spark, archive, scratch_folder(spark))
-    place = F.struct(
-        "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+    # The id grows along the lines of a file's split, which one task reads.
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    place = {"split": split, "line": F.monotonically_increasing_id()}
+    files = {each.output.name: each.read().withColumns(place) for each in exports.values()}
+    lines = stack_reports(files, "output_name")
+
+    keys, size = ["output_name", "split"], F.col("count")
+    lines_before = F.sum(size).over(Window.partitionBy("output_name").orderBy("split")) - size
+    splits = lines.groupBy(keys).count().withColumn("lines_before", lines_before)
+    position = F.col("lines_before") + F.row_number().over(Window.partitionBy(keys).orderBy("line"))
+    return lines.join(splits, keys).select(
+        "output_name", position.cast("int").alias("sort_position"), "group_value", "nb_tickets"
     )
-    lines = stack_reports(
-        {each.output.name: each.read().withColumn("place", place) for each in exports.values()},
-        "output_name",
-    )
-    position = F.row_number().over(Window.partitionBy("output_name").orderBy("place"))
-    return lines.select("output_name", position.alias("sort_position"), "group_value", "nb_tickets")
 
 
 def parquet_to_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:

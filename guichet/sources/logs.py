@@ -23,6 +23,12 @@ LATEST = "latest"
 # With offsets, partitions that have none start at their earliest message.
 Start = Literal["earliest", "latest"] | Offsets
 
+# Offsets, times and values hardly repeat, so building dictionaries for them is wasted work.
+_DICTIONARY_FOR_TOPIC_ONLY = {
+    "parquet.enable.dictionary": False,
+    "parquet.enable.dictionary#topic": True,
+}
+
 
 def offset_ranges(messages: DataFrame) -> dict[int, range]:
     """The offsets that the messages span in each partition."""
@@ -213,6 +219,7 @@ class FolderLog(MessageLog):
         if not start and not end:
             return wanted
         # The two position columns show which files matter; the others' values are never read.
+        # The list is a part of the one that Spark holds for the scan anyway.
         file = F.col("_metadata.file_path")
         files = [row[0] for row in wanted.select(file).distinct().collect()]
         return wanted.where(file.isin(files))
@@ -252,7 +259,7 @@ class FolderLog(MessageLog):
             return
         hidden = folder / f"_{uuid.uuid4().hex}"
         writer = messages.select(*MESSAGE_SCHEMA.names).write
-        writer.option("parquet.enable.dictionary#msg_value", False).parquet(hidden.path)
+        writer.options(**_DICTIONARY_FOR_TOPIC_ONLY).parquet(hidden.path)
         hidden.rename(target)
 
     def require_apart(self, destination):

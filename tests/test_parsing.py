@@ -91,6 +91,22 @@ def test_created_time_is_utc_or_null(spark):
     assert dict(tuples(spellings.select("text", created_time(F.col("text"))))) == TIMES
 
 
+def test_loose_iso_spellings_read_as_a_cast_in_utc_reads_them(spark):
+    spellings = [
+        "2026-3-2",
+        " 2026-03-02T10:00:00 ",
+        "2026-03-02 9:05",
+        "2026-03-02T10:00:00.123456789",
+        "2026-03-02T10:00:00+0200",
+        "2026-03-02 10:00:00 Europe/Paris",
+        "2026-03-02 10:00:00 Nowhere",
+    ]
+    texts = frame(spark, zip(spellings), "text string")
+    with overridden(spark, {"spark.sql.session.timeZone": "UTC"}):
+        expected = tuples(texts.select(F.try_to_timestamp("text")))
+    assert tuples(texts.select(created_time(F.col("text")))) == expected
+
+
 def test_iso_text_reads_back_as_the_same_instant(spark):
     times = frame(spark, zip(TIMES.values()), "time timestamp")
     assert tuples(times.select(created_time(iso_text("time")))) == list(zip(TIMES.values()))
