@@ -86,8 +86,7 @@ def catch_all_types(
     """The types that no rule matches, each with the routed type that it nearly spells, if any."""
     tidied = F.lower(F.trim("type_demande"))
     near_misses = [
-        F.when(F.levenshtein(tidied, F.lit(known), max_edits) >= 0, known)
-        for known in routing.by_type
+        F.when(F.levenshtein(tidied, F.lit(known)) <= max_edits, known) for known in routing.by_type
     ]
     types = tickets.groupBy("type_demande").agg(
         F.count("*").alias("nb_tickets"), F.count_distinct("client_id").alias("nb_clients")

@@ -28,19 +28,24 @@ def rising_words(tickets: DataFrame, size: int = 10, min_length: int = 4) -> Dat
 
     A week that follows one without any request has nothing to compare with and is skipped.
     """
+    # Every request also counts for the empty word, whose row shows whether a week can be compared.
+    word = F.explode(F.array_distinct(F.array_append(words("demande", min_length), "")))
+    is_total = F.col("word") == ""
     used = having(tickets, "created_at_ts", "demande")
-    used = used.withColumn("week_start", utc_week("created_at_ts"))
-    word = F.explode(F.array_distinct(words("demande", min_length)))
-    weekly = count_by(used.select("week_start", word.alias("word")), "week_start", "word")
+    dated = used.select(utc_week("created_at_ts").alias("week_start"), "demande")
+    weekly = count_by(dated.withColumn("word", word), "week_start", "word")
 
     week_before = Window.partitionBy("word").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    comparable = used.select(F.date_add("week_start", 7).alias("week_start")).distinct()
+    compared = weekly.withColumn("nb_previous", F.zeroifnull(F.sum("nb_tickets").over(week_before)))
     rise = F.col("nb_tickets") - F.col("nb_previous")
-    nb_previous = F.zeroifnull(F.sum("nb_tickets").over(week_before))
-    rising = weekly.withColumn("nb_previous", nb_previous).where(rise > 0)
-    leaders = top_per_group(rising, ["week_start"], [rise.desc(), "word"], size, "word_rank")
-    return leaders.join(comparable, "week_start").select(
-        "week_start", "word_rank", "word", "nb_tickets", "nb_previous"
+    rising, order = compared.where(is_total | (rise > 0)), [is_total.desc(), rise.desc(), "word"]
+    comparable = F.bool_or(is_total & (F.col("nb_previous") > 0))
+    return (
+        top_per_group(rising, ["week_start"], order, size + 1, "place")
+        .withColumn("comparable", comparable.over(Window.partitionBy("week_start")))
+        .where(F.col("comparable") & ~is_total)
+        .withColumn("word_rank", F.col("place") - 1)
+        .select("week_start", "word_rank", "word", "nb_tickets", "nb_previous")
     )
 
 

@@ -76,12 +76,11 @@ def catch_all_topics(
 def _count_terms(tickets: DataFrame, is_catch_all: Column) -> TermCounts:
     text = F.col("words")
     pairs = F.transform(text, lambda word, i: F.concat(word, F.lit(" "), F.get(text, i + 1)))
-    worded = tickets.withColumns({"words": words("demande", _MIN_WORD_LENGTH), "own": is_catch_all})
-    with_pairs = worded.where("own").withColumn("words", F.concat(text, F.array_compact(pairs)))
-    terms = F.explode(F.array_distinct(F.array_append(text, _ANY)))
+    own_pairs = F.when(F.col("own"), F.array_compact(pairs)).otherwise(F.array())
+    terms = F.array_distinct(F.concat(text, own_pairs, F.lit([_ANY])))
     rows = (
-        with_pairs.unionByName(worded.where("NOT own"))
-        .select(terms.alias("term"), "own")
+        tickets.withColumns({"words": words("demande", _MIN_WORD_LENGTH), "own": is_catch_all})
+        .select(F.explode(terms).alias("term"), "own")
         .groupBy("term")
         .agg(F.count_if("own").alias("catch_all"), F.count_if(~F.col("own")).alias("routed"))
         .where(F.col("catch_all") > 0)

@@ -20,6 +20,8 @@ from guichet.session import shuffle_partitions
 MAX_BLOCKS = 2**14
 SAMPLES_PER_BLOCK = 8
 BLOCKS_PER_SHUFFLE_PARTITION = 4
+# This bounds what the sampling shuffles.
+SAMPLES_PER_TASK = 256
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -225,15 +227,18 @@ class OrderedBlocks:
     def _sample_cuts(self, rows: DataFrame) -> list[tuple[int | None, ...]]:
         """Evenly spaced positions in ascending order, one fewer than a power of two.
 
-        Positions are hashed into a fixed number of bins and each bin keeps its smallest hash.
-        That draws a uniform sample of bounded size in one pass, without counting the rows first.
+        Each task hashes its positions into a few of a fixed number of bins, and each bin keeps its
+        smallest hash. That draws a sample of bounded size in one pass, without a count of the rows.
         """
         partitions = shuffle_partitions(rows.sparkSession)
         wanted = min(MAX_BLOCKS, BLOCKS_PER_SHUFFLE_PARTITION * partitions)
         blocks = 1 << (wanted - 1).bit_length()
         draw = F.xxhash64(*self._coordinates)
+        first_bin = F.spark_partition_id().cast("long") * SAMPLES_PER_TASK
+        own_bin = first_bin + F.pmod(draw, F.lit(SAMPLES_PER_TASK))
         drawn = (
-            rows.groupBy(F.pmod(draw, F.lit(blocks * SAMPLES_PER_BLOCK)).alias("_bin"))
+            rows.select(*self._group, *self._order)
+            .groupBy((own_bin % (blocks * SAMPLES_PER_BLOCK)).alias("_bin"))
             .agg(*(F.min_by(coordinate, draw) for coordinate in self._coordinates))
             .drop("_bin")
         )

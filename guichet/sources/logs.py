@@ -23,10 +23,12 @@ LATEST = "latest"
 # With offsets, partitions that have none start at their earliest message.
 Start = Literal["earliest", "latest"] | Offsets
 
-# Offsets, times and values hardly repeat, so building dictionaries for them is wasted work.
-_DICTIONARY_FOR_TOPIC_ONLY = {
+_LOG_FILE_OPTIONS = {
+    # Offsets, times and values hardly repeat, so building dictionaries for them is wasted work.
     "parquet.enable.dictionary": False,
     "parquet.enable.dictionary#topic": True,
+    # Small row groups let several tasks parse one file.
+    "parquet.block.row.count.limit": 10_000,
 }
 
 
@@ -259,7 +261,7 @@ class FolderLog(MessageLog):
             return
         hidden = folder / f"_{uuid.uuid4().hex}"
         writer = messages.select(*MESSAGE_SCHEMA.names).write
-        writer.options(**_DICTIONARY_FOR_TOPIC_ONLY).parquet(hidden.path)
+        writer.options(**_LOG_FILE_OPTIONS).parquet(hidden.path)
         hidden.rename(target)
 
     def require_apart(self, destination):

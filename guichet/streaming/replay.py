@@ -13,9 +13,13 @@ from guichet.sources.logs import EARLIEST, LATEST, FolderLog, Start, offset_rang
 from guichet.storage import Workspace
 from guichet.streaming.job import StreamJob, StreamSettings
 
-# A checksum file beside each state file doubles the cost of a small batch, and guards against a
-# decay that a checkpoint of one trial has no time for.
-_SHORT_LIVED_CHECKPOINT = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
+_TRIAL_SETTINGS = {
+    # A checksum beside each state file doubles the cost of a small batch, and guards against a
+    # decay that the checkpoint of one trial has no time for.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # As from a broker, even a batch of a few megabytes is read by several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+}
 
 
 def instalments(recording: DataFrame, count: int = 2) -> list[DataFrame]:
@@ -44,7 +48,7 @@ class Rehearsal:
 
     def catch_up(self) -> None:
         """Start the job, let it take what the log holds, and stop it."""
-        with overridden(self.log.spark, _SHORT_LIVED_CHECKPOINT):
+        with overridden(self.log.spark, _TRIAL_SETTINGS):
             self.job.run(self.log, self.settings)
 
     def forget_last_batch(self) -> None:

@@ -41,6 +41,18 @@ def test_archive_reports_push_their_filters_and_columns_into_the_scan(plan_of):
     assert "ReadSchema: struct<client_id:int,created_at_ts:timestamp>" in plan
 
 
+@pytest.mark.parametrize("name", ["rising_request_words", "top_requests_per_type"])
+def test_the_texts_are_read_once(plan_of, name):
+    assert plan_of(name).count("FileScan") == 1
+
+
+def test_a_total_reuses_the_shuffle_of_its_counts(spark, awkward_data, capsys):
+    heavy = QUERIES["approx_heavy_clients"](spark, awkward_data)
+    heavy.collect()
+    heavy.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_the_top_ten_need_no_global_sort(plan_of):
     assert "TakeOrderedAndProject(limit=10" in plan_of("top_clients")
 
