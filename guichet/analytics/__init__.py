@@ -1,5 +1,5 @@
 """Reports on workload, clients, requests, data quality and the health of the log.
 
-A plain window here only ever runs over rows that were first reduced to one per day, hour or
-partition. Windows over single tickets go through `guichet.operators.ordered`.
+A plain window here only ever runs over aggregated rows whose number the calendar or the topic's
+layout bounds. Windows over single tickets go through `guichet.operators.ordered`.
 """

@@ -13,6 +13,8 @@ Offsets = Mapping[int, int]
 
 def by_partition(values: Mapping[int, int]) -> Column:
     """The value given for the row's partition, or null."""
+    if not values:
+        return F.lit(None).cast("bigint")
     lookup = F.map_from_arrays(
         array_literal(values.keys(), "int"), array_literal(values.values(), "bigint")
     )

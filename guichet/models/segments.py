@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from guichet.functions.priorities import is_urgent
 from guichet.functions.routing import KNOWN_TYPES
 from guichet.operators.tickets import having
-from guichet.storage import cached, materialize
+from guichet.storage import materialize
 
 _ATTEMPTS = 10
 
@@ -33,11 +33,11 @@ def client_segments(tickets: DataFrame, nb_segments: int = 4, seed: int = 0) ->
     clients = materialize(client_shares(tickets))
     shares = clients.columns[1:]
     point = array_to_vector(F.array(*shares))
-    with cached(clients.groupBy(*shares).count()) as points:
-        nb_points = points.count()
-        if nb_points < 2:
-            return clients.withColumn("segment_id", F.lit(0))
-        model = _fit(points.withColumn("features", point), min(nb_segments, nb_points), seed)
+    points = materialize(clients.groupBy(*shares).count())
+    nb_points = points.count()
+    if nb_points < 2:
+        return clients.withColumn("segment_id", F.lit(0))
+    model = _fit(points.withColumn("features", point), min(nb_segments, nb_points), seed)
     return model.transform(clients.withColumn("features", point)).drop("features")
 
 

@@ -25,6 +25,9 @@ SAMPLES_PER_TASK = 256
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
+# Where a row sorts: the hash of its group, then its order columns as numbers.
+Position = tuple[int | None, ...]
+
 
 class Scan(ABC):
     """A calculation along an ordered group that can be continued from block to block."""
@@ -165,7 +168,7 @@ class OrderedBlocks:
             self._group_hash,
             *(_as_number(F.col(name), rows.schema[name].dataType) for name in order),
         ]
-        self._cuts = self._sample_cuts(rows)
+        self._cuts = _cuts_of(self._sample(rows))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column `BLOCK`, which never falls along the order of a group."""
@@ -224,29 +227,34 @@ class OrderedBlocks:
             ),
         )
 
-    def _sample_cuts(self, rows: DataFrame) -> list[tuple[int | None, ...]]:
-        """Evenly spaced positions in ascending order, one fewer than a power of two.
+    def _sample(self, rows: DataFrame) -> list[Position]:
+        """A sample of bounded size, drawn in one pass and without a count of the rows.
 
         Each task hashes its positions into a few of a fixed number of bins, and each bin keeps its
-        smallest hash. That draws a sample of bounded size in one pass, without a count of the rows.
+        smallest hash. An input of few tasks thus gives a small sample, and gets few blocks.
         """
         partitions = shuffle_partitions(rows.sparkSession)
-        wanted = min(MAX_BLOCKS, BLOCKS_PER_SHUFFLE_PARTITION * partitions)
-        blocks = 1 << (wanted - 1).bit_length()
+        nb_bins = SAMPLES_PER_BLOCK * min(MAX_BLOCKS, BLOCKS_PER_SHUFFLE_PARTITION * partitions)
         draw = F.xxhash64(*self._coordinates)
         first_bin = F.spark_partition_id().cast("long") * SAMPLES_PER_TASK
-        own_bin = first_bin + F.pmod(draw, F.lit(SAMPLES_PER_TASK))
+        own_bin = (first_bin + F.pmod(draw, F.lit(SAMPLES_PER_TASK))) % nb_bins
         drawn = (
             rows.select(*self._group, *self._order)
-            .groupBy((own_bin % (blocks * SAMPLES_PER_BLOCK)).alias("_bin"))
+            .groupBy(own_bin.alias("_bin"))
             .agg(*(F.min_by(coordinate, draw) for coordinate in self._coordinates))
             .drop("_bin")
         )
-        sample = sorted(map(tuple, drawn.collect()), key=_nulls_first)
-        return [sample[len(sample) * cut // blocks] for cut in range(1, blocks)] if sample else []
+        return [tuple(row) for row in drawn.collect()]
+
+
+def _cuts_of(sample: list[Position]) -> list[Position]:
+    """Evenly spaced positions in ascending order, one fewer than a power of two."""
+    in_order = sorted(sample, key=_nulls_first)
+    blocks = 1 << (max(0, len(sample) - 1) // SAMPLES_PER_BLOCK).bit_length()
+    return [in_order[len(sample) * cut // blocks] for cut in range(1, blocks)]
 
 
-def _nulls_first(position: tuple[int | None, ...]) -> list[tuple[bool, int]]:
+def _nulls_first(position: Position) -> list[tuple[bool, int]]:
     return [(value is not None, value or 0) for value in position]
 
 

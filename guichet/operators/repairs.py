@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from guichet.functions.times import created_time, iso_text
 from guichet.operators.tickets import field_verdict, with_created_time
-from guichet.schemas import MESSAGE_ID
+from guichet.schemas import MESSAGE_ID, TICKET_FIELDS
 
 # Other words that senders use for a priority.
 _PRIORITY_SYNONYMS = {"élevée": "haute"}
@@ -25,17 +25,20 @@ def repair(quarantine: DataFrame) -> DataFrame:
     or with a zero fraction, day-first and epoch times, and padded, capitalised or synonymous
     priorities. A missing client is taken from the message's key.
     """
+    text, respelled = F.col("created_at"), F.col("respelled")
     return (
         quarantine.withColumn("members", _members(F.col("msg_value").cast("string")))
+        .withColumns({name: _member(name) for name in TICKET_FIELDS})
+        .withColumn("respelled", _as_iso_time(F.trim(text)))
         .select(
             *MESSAGE_ID,
             "verdict",
-            _id(_member("ticket_id")).alias("ticket_id"),
-            F.coalesce(_id(_member("client_id")), _id(F.col("msg_key"))).alias("client_id"),
-            _iso_time(F.trim(_member("created_at"))).alias("created_at"),
-            _member("demande").alias("demande"),
-            _member("type_demande").alias("type_demande"),
-            F.lower(F.trim(_member("priorite"))).alias("priorite"),
+            _id("ticket_id").alias("ticket_id"),
+            F.coalesce(_id("client_id"), _id("msg_key")).alias("client_id"),
+            F.when(created_time(respelled).isNull(), text).otherwise(respelled).alias("created_at"),
+            "demande",
+            "type_demande",
+            F.lower(F.trim("priorite")).alias("priorite"),
         )
         .replace(_PRIORITY_SYNONYMS, subset="priorite")
         .transform(with_created_time)
@@ -55,15 +58,13 @@ def _member(name: str) -> Column:
     return F.try_element_at(named, F.lit(-1))["value"]
 
 
-def _id(value: Column) -> Column:
+def _id(column: str) -> Column:
     """A positive whole number. The placeholders 0 and -1 count as missing."""
-    digits = F.regexp_substr(F.trim(value.cast("string")), F.lit(_WHOLE_NUMBER))
+    digits = F.regexp_substr(F.trim(F.col(column).cast("string")), F.lit(_WHOLE_NUMBER))
     return F.nullifzero(digits.try_cast("int"))
 
 
-def _iso_time(text: Column) -> Column:
-    """The time in a spelling that the jobs read, or the text as it is."""
-    spelled = F.when(
-        text.rlike(_EPOCH_SECONDS), iso_text(F.timestamp_seconds(text.try_cast("long")))
-    ).otherwise(F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1T$4:00"))
-    return F.when(created_time(spelled).isNull(), text).otherwise(spelled)
+def _as_iso_time(text: Column) -> Column:
+    from_epoch = iso_text(F.timestamp_seconds(text.try_cast("long")))
+    from_day_first = F.regexp_replace(text, _DAY_FIRST_TIME, "$3-$2-$1T$4:00")
+    return F.when(text.rlike(_EPOCH_SECONDS), from_epoch).otherwise(from_day_first)

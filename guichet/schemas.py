@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# The names that senders and consumers use for the two topics and the main consumer group.
 TICKET_TOPIC = "client_tickets"
 TEXT_TOPIC = "events"
 TICKET_GROUP = "ticket-group"

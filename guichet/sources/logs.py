@@ -106,8 +106,7 @@ class MessageLog(ABC):
         saved = Location(self.spark, checkpoint) / "first_start.json"
         if not saved.exists():
             saved.create_json(list(choose().items()))
-        offsets = dict(saved.read_json())
-        return messages.where(at_or_after(offsets)) if offsets else messages
+        return messages.where(at_or_after(dict(saved.read_json())))
 
 
 @dataclass(frozen=True)

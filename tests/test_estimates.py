@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from guichet.analytics import queries
-from guichet.analytics.clients import estimated_clients_served
+from guichet.analytics.clients import estimated_clients_served, heavy_clients
 from guichet.analytics.delays import PER_MILLE, estimated_quantiles
 from guichet.analytics.requests import stratified_sample
 from guichet.operators.tickets import enrich, parse
@@ -88,6 +88,12 @@ def test_heavy_clients(spark, data_dir):
     assert bag(queries.approx_heavy_clients(spark, data_dir)) == bag(heavy)
 
 
+def test_heavy_clients_when_some_or_all_tasks_have_no_ticket(spark):
+    tickets = spark.range(1, numPartitions=4).toDF("client_id")
+    assert tuples(heavy_clients(tickets)) == [(0, 1, 1)]
+    assert tuples(heavy_clients(tickets.where("client_id > 0"))) == []
+
+
 def test_the_quality_sample_is_fair_and_repeatable(spark, data_dir):
     everything = """
         SELECT msg_partition, msg_offset, equipe_support,

@@ -36,7 +36,7 @@ def in_groups(rows: list[tuple]) -> dict[str | None, list[tuple]]:
     return groups
 
 
-@pytest.mark.parametrize("sample_size", [None, 3, 0], ids=["all rows", "three rows", "no row"])
+@pytest.mark.parametrize("sample_size", [None, 20, 3, 0])
 def test_scans_are_exact_whatever_the_blocks_were_learned_from(spark, skewed, sample_size):
     sample = frame(spark, skewed[:sample_size], SCHEMA)
     scanned = ordered.OrderedBlocks(sample, ["team"], ["place"]).scan(
