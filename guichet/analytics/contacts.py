@@ -32,28 +32,35 @@ def episodes(tickets: DataFrame, quiet: timedelta = DAY) -> DataFrame:
     """Each client's runs of tickets that follow one another by no more than `quiet`.
 
     Tickets within one period of that length always share an episode. They are merged first, so
-    the window sees one row per client and period, however many tickets the client has.
+    the calendar bounds the rows of each window, however many tickets and types a client has. A
+    type is counted where it has not been seen since the episode began.
     """
-    slot = ["client_id", "slot"]
-    by_type = (
+    seen_before = F.lag("period").over(
+        Window.partitionBy("client_id", "type_demande").orderBy("period")
+    )
+    span = (F.min("first").alias("first"), F.max("last").alias("last"))
+    pieces = (
         having(tickets, "client_id", TIME)
-        .groupBy("client_id", period_number(TIME, quiet).alias("slot"), "type_demande")
+        .groupBy("client_id", "type_demande", period_number(TIME, quiet).alias("period"))
         .agg(F.min(TIME).alias("first"), F.max(TIME).alias("last"), F.count("*").alias("size"))
+        .withColumn("seen_before", seen_before)
+        .groupBy("client_id", "period", "seen_before")
+        .agg(*span, F.sum("size").alias("size"), F.count("type_demande").alias("types"))
     )
-    slots = by_type.groupBy(*slot).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy("client_id").orderBy("slot")
-    gap = micros_between(F.lag("last").over(in_order), "first")
-    numbered = slots.withColumn("after_quiet", gap > micros(quiet)).select(
-        *slot, (F.count_if("after_quiet").over(in_order) + 1).alias("episode_no")
-    )
+    in_order = Window.partitionBy("client_id").orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(micros_between(reached, "first") > micros(quiet), F.lit(True))
+    new_types = F.when(F.col("seen_before") >= F.col("began"), 0).otherwise(F.col("types"))
     return (
-        by_type.join(numbered, slot)
+        pieces.withColumn("opens_in", F.when(opens, F.col("period")))
+        .withColumn("episode_no", F.count("opens_in").over(in_order))
+        .withColumn("began", F.max("opens_in").over(in_order))
         .groupBy("client_id", "episode_no")
         .agg(
             F.min("first").alias("episode_start"),
             F.max("last").alias("episode_end"),
             F.sum("size").alias("nb_tickets"),
-            F.count_distinct("type_demande").alias("nb_types"),
+            F.sum(new_types).alias("nb_types"),
         )
     )
 

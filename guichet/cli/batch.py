@@ -27,13 +27,12 @@ from guichet.plans.validation import Validation, run_validation
 from guichet.sinks.archive import DailyArchive
 from guichet.sinks.console import preview, show_counts
 from guichet.sinks.exports import require_written
-from guichet.sources.files import PARQUET, read_tickets
+from guichet.sources.files import read_tickets
 
 commands = Commands()
 
 _export = option("export", help="a Parquet export of enriched tickets, one file or a folder")
 _tickets = option("tickets", help="a Parquet table with the six ticket fields")
-_destination = option("destination", help="the folder to write, in place of an earlier one")
 
 
 @commands(log_options, output_option)
@@ -104,22 +103,18 @@ def merge_store(spark: SparkSession, args: Namespace) -> None:
     show_counts("Merged", count_by(outputs["merged"].read(), "merge_action"))
 
 
-@commands(
-    option("archive", help="the archive's folder, divided by day"),
-    option("set_aside", help="the folder for messages without an identity"),
-    log_options,
-)
+@commands(option("archive", help="its folder, divided by day"), log_options, output_option)
 def merge_archive(spark: SparkSession, args: Namespace) -> None:
     """Add the tickets that the archive lacks, each to its own day."""
     archive = DailyArchive(spark, args.archive)
-    added = merges.merge_into_archive(open_log(spark, args), archive, args.set_aside)
+    added = merges.merge_into_archive(open_log(spark, args), archive, args.output)
     show_counts("Added", count_by_day(added))
 
 
-@commands(_destination, log_options)
+@commands(output_option, log_options)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Write each ticket's successive types and priorities with their periods of validity."""
-    preview("History", merges.write_history(open_log(spark, args), args.destination))
+    preview("History", merges.write_history(open_log(spark, args), args.output))
 
 
 @commands(option("table", help="the folder of the count table"), log_options)
@@ -133,19 +128,20 @@ def refresh_counts(spark: SparkSession, args: Namespace) -> None:
 @commands(
     option("start", type=datetime.fromisoformat, help="an ISO date or time, UTC without a zone"),
     option("end", type=datetime.fromisoformat),
-    _destination,
+    output_option,
     log_options,
 )
 def reprocess(spark: SparkSession, args: Namespace) -> None:
     """Write the enriched tickets of the offsets sent between two times."""
     log = open_log(spark, args)
-    log.require_apart(args.destination)
-    PARQUET.write(backfills.replay_stretch(log, args.start, args.end).tickets, args.destination)
+    log.require_apart(backfills.REPROCESSED.below(args.output))
+    stretch = backfills.replay_stretch(log, args.start, args.end)
+    preview("Reprocessed", backfills.REPROCESSED.replace(stretch.tickets, args.output))
 
 
 @commands(
     _export,
-    _destination,
+    output_option,
     option(
         "--route",
         type=key_value,
@@ -158,4 +154,4 @@ def reprocess(spark: SparkSession, args: Namespace) -> None:
 def reroute(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of an export under other routing rules and show which tickets move."""
     routing = Routing(dict(args.route or FOUR_TEAMS.by_type), args.catch_all)
-    show_counts("Moves", backfills.reroute_export(spark, args.export, args.destination, routing))
+    show_counts("Moves", backfills.reroute_export(spark, args.export, args.output, routing))

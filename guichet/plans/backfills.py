@@ -11,12 +11,16 @@ from guichet.functions.routing import FOUR_TEAMS, Routing
 from guichet.functions.times import instant
 from guichet.operators.tickets import FOR_EXPORTS, enrich, parse, with_team
 from guichet.schemas import ENRICHED_FIELDS, MESSAGE_ID
+from guichet.sinks.exports import Output
 from guichet.sources.files import PARQUET, read_tickets
 from guichet.sources.logs import MessageLog
 from guichet.storage import require_apart
 
 logger = logging.getLogger(__name__)
 
+REPROCESSED = Output("tickets_reprocessed", PARQUET)
+REROUTED = Output("tickets_rerouted", PARQUET)
+
 
 @dataclass(frozen=True)
 class Stretch:
@@ -49,12 +53,12 @@ def replay_stretch(log: MessageLog, start: datetime, end: datetime) -> Stretch:
 
 
 def reroute_export(
-    spark: SparkSession, export_path: str, destination: str, routing: Routing = FOUR_TEAMS
+    spark: SparkSession, export_path: str, output_base: str, routing: Routing = FOUR_TEAMS
 ) -> DataFrame:
     """Write a copy of the export with teams by `routing`, and return the moves between teams."""
-    require_apart(spark, export_path, destination)
+    require_apart(spark, export_path, REROUTED.below(output_base))
     tickets = read_tickets(spark, export_path, ENRICHED_FIELDS)
-    PARQUET.write(with_team(tickets, replace(FOR_EXPORTS, routing=routing)), destination)
+    REROUTED.replace(with_team(tickets, replace(FOR_EXPORTS, routing=routing)), output_base)
 
     moves = tickets.select(
         F.col("equipe_support").alias("stored_team"),

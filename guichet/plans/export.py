@@ -27,6 +27,8 @@ def run_export(log: MessageLog, output_base: str) -> dict[str, Export]:
     output, so they agree with it however fast the topic grows. If it cannot be written, a scratch
     copy takes its place and the reports still go out.
     """
+    for output in EXPORT_LAYOUT.values():
+        log.require_apart(output.below(output_base))
     tickets = enrich(parse(log.snapshot())).select(*ENRICHED_FIELDS)
     exported = export(tickets, EXPORT_LAYOUT["tickets"], output_base)
     snapshot = exported.read() if exported.written else materialize(tickets)

@@ -15,15 +15,17 @@ from guichet.sources.logs import MessageLog
 from guichet.storage import Workspace, materialize, require_apart
 
 STORE_MERGE_LAYOUT = {
-    "merged": Output("tickets", PARQUET),
-    "set_aside": Output("without_identity", PARQUET),
+    "merged": Output("store_merge/tickets", PARQUET),
+    "set_aside": Output("store_merge/without_identity", PARQUET),
 }
+NOT_ARCHIVED = Output("archive_merge/without_identity", PARQUET)
+HISTORY = Output("ticket_history", PARQUET)
 
 
 def merge_into_store(log: MessageLog, store_path: str, output_base: str) -> dict[str, Export]:
     """Write the store with the topic merged in, and beside it the rows that have no identity."""
     for output in STORE_MERGE_LAYOUT.values():
-        require_apart(log.spark, store_path, f"{output_base}/{output.folder}")
+        require_apart(log.spark, store_path, output.below(output_base))
     columns = ["row_id", *TICKET_FIELDS]
     store = read_tickets(log.spark, store_path, columns).select(columns)
     with Workspace(log.spark) as workspace:
@@ -35,16 +37,15 @@ def merge_into_store(log: MessageLog, store_path: str, output_base: str) -> dict
     return exports
 
 
-def merge_into_archive(log: MessageLog, archive: DailyArchive, set_aside_path: str) -> DataFrame:
+def merge_into_archive(log: MessageLog, archive: DailyArchive, output_base: str) -> DataFrame:
     """Archive the latest version of each ticket that the archive lacks, and return those tickets.
 
-    Messages without an identity replace the folder `set_aside_path`.
+    Messages without an identity replace the output `NOT_ARCHIVED`.
     """
-    require_apart(log.spark, archive.path, set_aside_path)
-    log.require_apart(set_aside_path)
+    require_apart(log.spark, archive.path, NOT_ARCHIVED.below(output_base))
     with Workspace(log.spark) as workspace:
         tickets = _parsed_snapshot(log, workspace)
-        PARQUET.write(tickets.where(~has_identity()), set_aside_path)
+        NOT_ARCHIVED.replace(tickets.where(~has_identity()), output_base)
         archived = _on_the_days_of(tickets, archive.read()).select(*IDENTITY).distinct()
         missing = latest_versions(tickets).join(archived, list(IDENTITY), "left_anti")
         added = materialize(enrich(missing.select(*TICKET_FIELDS)))
@@ -52,12 +53,11 @@ def merge_into_archive(log: MessageLog, archive: DailyArchive, set_aside_path: s
     return added
 
 
-def write_history(log: MessageLog, path: str) -> DataFrame:
-    """Replace the table of ticket versions at `path` and return it."""
-    log.require_apart(path)
+def write_history(log: MessageLog, output_base: str) -> DataFrame:
+    """Replace the table of ticket versions and return it."""
+    log.require_apart(HISTORY.below(output_base))
     history = change_history(parse(log.snapshot(), [*IDENTITY, "type_demande", "priorite"]))
-    PARQUET.write(history, path)
-    return PARQUET.read(log.spark, path, history.schema)
+    return HISTORY.replace(history, output_base)
 
 
 def _on_the_days_of(tickets: DataFrame, archived: DataFrame) -> DataFrame:

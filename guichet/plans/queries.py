@@ -187,7 +187,7 @@ def merge_log_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     data, base = Dataset(spark, data_dir), scratch_folder(spark)
     archive = DailyArchive(spark, f"{base}/archive")
     archive.append(data.archive())
-    added = merges.merge_into_archive(data.ticket_log(), archive, f"{base}/without_identity")
+    added = merges.merge_into_archive(data.ticket_log(), archive, base)
     return side_by_side(
         nb_before=count_by_day(data.archive()),
         nb_added=count_by_day(added),

@@ -44,9 +44,9 @@ def run_reanalysis(
     return exports
 
 
-def convert_to_csv(spark: SparkSession, export_path: str, destination: str) -> Export:
-    """Copy the export to ``tickets_enriched.csv`` in `destination`, with every value intact."""
-    require_apart(spark, export_path, f"{destination}/{CSV_COPY.folder}")
+def convert_to_csv(spark: SparkSession, export_path: str, output_base: str) -> Export:
+    """Copy the export to ``tickets_enriched.csv`` below the base, with every value intact."""
+    require_apart(spark, export_path, CSV_COPY.below(output_base))
     tickets = read_tickets(spark, export_path)
     columns = [name for name in ENRICHED_FIELDS if name in tickets.columns]
-    return export(tickets.select(*columns), CSV_COPY, destination)
+    return export(tickets.select(*columns), CSV_COPY, output_base)

@@ -27,6 +27,14 @@ class Output:
     def name(self) -> str:
         return self.folder.rpartition("/")[2]
 
+    def below(self, base: str) -> str:
+        return f"{base}/{self.folder}"
+
+    def replace(self, rows: DataFrame, base: str) -> DataFrame:
+        """Write the rows in place of the folder's earlier content, and return what it now holds."""
+        self.format.write(rows, self.below(base))
+        return self.format.read(rows.sparkSession, self.below(base), rows.schema)
+
 
 @dataclass(frozen=True)
 class Export:
@@ -55,7 +63,7 @@ class Export:
 
 def export(rows: DataFrame, output: Output, base: str) -> Export:
     """Replace one output. A failure is logged and returned, not raised."""
-    path = f"{base}/{output.folder}"
+    path = output.below(base)
     try:
         output.format.write(rows, path)
     except Exception as error:

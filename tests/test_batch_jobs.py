@@ -155,19 +155,20 @@ def test_merging_the_same_log_into_the_store_again_changes_nothing(log, tmp_path
 
 
 def test_the_archive_gains_each_ticket_once_and_keeps_its_files(spark, log, tmp_path, folder):
-    archive, set_aside = DailyArchive(spark, folder), str(tmp_path / "set_aside")
+    archive, base = DailyArchive(spark, folder), str(tmp_path)
     archive.append(frame(spark, [ticket(1) | {"created_at_ts": MONDAY}], ENRICHED_SCHEMA))
     monday_files = set(Path(folder, "jour=2026-03-02").iterdir())
     late = ticket(2, created_at="2025-12-24")
     deliver(log, messages([ticket(1, priorite="haute"), late, late, ticket(None)]))
 
-    assert merges.merge_into_archive(log, archive, set_aside).count() == 1
-    assert merges.merge_into_archive(log, archive, set_aside).count() == 0
+    assert merges.merge_into_archive(log, archive, base).count() == 1
+    assert merges.merge_into_archive(log, archive, base).count() == 0
     assert bag(archive.read().select("ticket_id", "priorite", "jour")) == bag(
         [(1, "basse", date(2026, 3, 2)), (2, "basse", date(2025, 12, 24))]
     )
     assert set(Path(folder, "jour=2026-03-02").iterdir()) == monday_files
-    assert tuples(spark.read.parquet(set_aside).select("msg_offset")) == [(3,)]
+    set_aside = spark.read.parquet(merges.NOT_ARCHIVED.below(base))
+    assert tuples(set_aside.select("msg_offset")) == [(3,)]
 
 
 def test_a_refresh_counts_nothing_twice_after_a_failure(spark, log, folder, monkeypatch):
@@ -206,12 +207,14 @@ def test_a_stretch_is_bounded_by_offsets_and_not_by_times(log, caplog):
     assert "Partition 0: from offset 1 to before 3" in caplog.messages
 
 
-def test_rerouting_changes_nothing_but_the_team(spark, tmp_path, folder):
+def test_rerouting_changes_nothing_but_the_team(spark, tmp_path):
     row = ticket() | {"created_at_ts": at(days=1), "equipe_support": "Ancienne"}
     export = write_parquet(tmp_path / "export.parquet", [row], ENRICHED_SCHEMA)
     routing = Routing({"technique": "Atelier"}, catch_all="Accueil")
-    moves = backfills.reroute_export(spark, export, folder, routing)
+    moves = backfills.reroute_export(spark, export, str(tmp_path), routing)
     assert tuples(moves) == [("Ancienne", "Atelier", 1, True, at(days=1), at(days=1))]
-    assert dicts(spark.read.parquet(folder)) == [row | {"equipe_support": "Atelier"}]
+    rerouted = backfills.REROUTED.below(str(tmp_path))
+    assert dicts(spark.read.parquet(rerouted)) == [row | {"equipe_support": "Atelier"}]
+    assert dicts(spark.read.parquet(export)) == [row]
     with pytest.raises(SettingsError, match="overlaps"):
-        backfills.reroute_export(spark, folder, folder)
+        backfills.reroute_export(spark, rerouted, str(tmp_path))

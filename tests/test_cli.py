@@ -71,8 +71,8 @@ def test_generated_tickets_are_exported_reanalysed_and_converted(guichet, log, f
 
 def test_a_failure_ends_with_a_message_and_a_status(guichet, source, log, folder):
     assert "no Parquet files of tickets" in guichet("reanalyse", folder, status=1)
-    assert "Path does not exist" in guichet("export", "--log", folder, status=1)
-    assert "overlaps the input" in guichet("history", log.path, *source, status=1)
+    assert "Path does not exist" in guichet("export", "--log", f"{log.path}-absent", status=1)
+    assert "overlaps the input" in guichet("history", "--output", log.path, *source, status=1)
 
 
 def test_publishing_and_the_whole_chain(guichet, outbox, source, log):
@@ -99,16 +99,17 @@ def test_repaired_tickets_can_be_published_again(guichet, source, tmp_path):
 def test_the_merging_jobs(guichet, source, tmp_path):
     store = write_parquet(tmp_path / "store.parquet", [ticket(1) | {"row_id": 1}], STORE_SCHEMA)
     assert "unchanged" in guichet("merge-store", store, *source)
-    assert "2026-03-02" in guichet("merge-archive", tmp_path / "days", tmp_path / "aside", *source)
-    assert "valid_from" in guichet("history", tmp_path / "history", *source)
+    assert "2026-03-02" in guichet("merge-archive", tmp_path / "days", *source)
+    assert "valid_from" in guichet("history", *source)
     assert "{0: 3}" in guichet("refresh-counts", tmp_path / "counts", *source)
     assert "No new messages" in guichet("refresh-counts", tmp_path / "counts", *source)
 
 
-def test_a_stretch_is_reprocessed_and_rerouted(spark, guichet, source, tmp_path, folder):
-    guichet("reprocess", "2026-03-01", "2026-03-03", tmp_path / "stretch", *source)
-    guichet("reroute", tmp_path / "stretch", folder, "--route", "compte=A", "--catch-all", "B")
-    assert bag(spark.read.parquet(folder).select("equipe_support")) == {("A",): 1, ("B",): 2}
+def test_a_stretch_is_reprocessed_and_rerouted(spark, guichet, source, folder):
+    guichet("reprocess", "2026-03-01", "2026-03-03", *source)
+    guichet("reroute", f"{folder}/tickets_reprocessed", "--route", "compte=A", "--catch-all", "B")
+    rerouted = spark.read.parquet(f"{folder}/tickets_rerouted")
+    assert bag(rerouted.select("equipe_support")) == {("A",): 1, ("B",): 2}
 
 
 @pytest.mark.parametrize(("command", "shown"), [("monitor", "Equipe Compte"), ("tail", '"Haute"')])
