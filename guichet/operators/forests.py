@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from guichet.operators.joins import Lookup
+from guichet.storage import Workspace
 
 # A broadcast table can be followed several times without a shuffle.
 _BROADCAST_HOPS = 7
@@ -14,7 +15,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     Each step extends every unfinished path by the path of the node that it has reached, which at
     least doubles its length. A chain of a million links takes at most twenty steps, and no tree is
-    ever gathered in one task.
+    ever gathered in one task. A step's table is removed as soon as the next one is written.
     """
     paths = links.select(
         "node",
@@ -22,15 +23,17 @@ def find_roots(links: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("depth"),
         F.lit(False).alias("arrived"),
     )
+    previous = None
     while True:
-        progress = Observation()
-        watched = paths.observe(
-            progress,
-            F.count_if(~paths.arrived).alias("unfinished"),
-            (F.max("depth") > F.count("*")).alias("cyclic"),
-        )
+        step, progress = Workspace(links.sparkSession), Observation()
+        unfinished = F.count_if(~paths.arrived).alias("unfinished")
+        cyclic = (F.max("depth") > F.count("*")).alias("cyclic")
         onward = F.struct("root", "depth", "arrived").alias("onward")
-        known = Lookup(watched.select(watched.node.alias("root"), onward), ["root"])
+        watched = paths.observe(progress, unfinished, cyclic)
+        known = Lookup(watched.select(watched.node.alias("root"), onward), ["root"], step)
+        if previous:
+            previous.remove()
+        previous = step
         paths = known.table.select(F.col("root").alias("node"), "onward.*")
         if progress.get["cyclic"]:
             raise ValueError("The parent links contain a cycle")

@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 from guichet.operators.counts import frequent_values
 from guichet.operators.ordered import MaxBefore, OrderedBlocks
 from guichet.session import broadcast_bytes, shuffle_partitions
-from guichet.storage import materialize
+from guichet.storage import Workspace
 
 _FIELD_BYTES = 8
 
@@ -22,10 +22,10 @@ class Lookup:
     copy of that key's entries.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        size = Observation()
+    def __init__(self, table: DataFrame, keys: Sequence[str], workspace: Workspace | None = None):
+        size, workspace = Observation(), workspace or Workspace(table.sparkSession)
         nb_bytes = F.zeroifnull(F.sum(_bytes_of(F.struct(*table.columns), table.schema)))
-        self.table = materialize(table.observe(size, nb_bytes.alias("bytes")))
+        self.table = workspace.materialize(table.observe(size, nb_bytes.alias("bytes")))
         self.keys = list(keys)
         self.is_broadcast = size.get["bytes"] <= broadcast_bytes(table.sparkSession)
 

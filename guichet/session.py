@@ -18,6 +18,10 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For a query whose result is written down: its shuffle files go when it ends, and not whenever
+# the JVM next collects its garbage.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The largest lookup table, in bytes of rows, that is copied to every executor.
 BROADCAST_SETTING = "spark.guichet.broadcastBytes"
 _BROADCAST_BYTES = 32 * 2**20

@@ -4,9 +4,11 @@ Each is a file in the ``sql`` folder of its query's package. It reads the tables
 views, and may use the prepared relations in ``guichet/sources/sql``.
 """
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 # Each may use those before it.
 _PREPARED = (
@@ -38,6 +40,5 @@ def self_contained(statement: str) -> str:
     return f"WITH {', '.join(relations)}\n{text}" if relations else text
 
 
-def _file_of(query: Callable):
-    package = query.__module__.rpartition(".")[0]
-    return files(package).joinpath(f"sql/{query.__name__}.sql")
+def _file_of(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"

@@ -6,16 +6,19 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextvars import ContextVar
 from typing import Any, Self
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from guichet.errors import SettingsError
-from guichet.session import runs_in_one_process
+from guichet.session import PROMPT_SHUFFLE_CLEANUP, overridden, runs_in_one_process
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[contextlib.ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a local session may leave it unset."""
@@ -81,25 +84,27 @@ class Location:
 class Workspace(Location):
     """A new scratch folder under the shared root.
 
-    It is removed at the end of a ``with`` block. Without one it lasts until the process ends, so
-    that a lazy DataFrame can go on reading from it.
+    It is removed at the end of its ``with`` block or of the enclosing `scratch_scope`. Without
+    either it lasts until the process ends, so that a lazy DataFrame can go on reading from it.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_root(spark).rstrip('/')}/guichet-{uuid.uuid4().hex}")
-        atexit.register(self._remove_quietly)
+        atexit.register(self.remove)
+        if scope := _scope.get():
+            scope.callback(self.remove)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        atexit.unregister(self._remove_quietly)
-        self._remove_quietly()
+        self.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once into a table here. The result survives the loss of executors."""
         path = f"{self.path}/table-{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        with overridden(rows.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+            rows.write.parquet(path, compression="zstd")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def discard(self, name: str) -> None:
@@ -109,13 +114,26 @@ class Workspace(Location):
             raise ValueError(f"{name} lies outside the workspace")
         self._files.delete(file._handle, False)
 
-    def _remove_quietly(self) -> None:
+    def remove(self) -> None:
+        """Remove the workspace with its tables, which can no longer be read afterwards."""
+        atexit.unregister(self.remove)
         with contextlib.suppress(Py4JError, ConnectionError):
             self._files.delete(self._handle, True)
 
 
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch tables and folders that this thread makes in a block, at its end.
+
+    A result that outlives the block must be written out, or to a `Workspace` made before it.
+    """
+    with contextlib.ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """The path of a new shared folder that lasts until the process ends."""
+    """The path of a new `Workspace`."""
     return Workspace(spark).path
 
 

@@ -9,7 +9,14 @@ import pytest
 from guichet.errors import SettingsError
 from guichet.sinks.batch_tables import AppendTable, SnapshotTable, UpsertTable
 from guichet.sources import files
-from guichet.storage import Location, Workspace, require_apart, shared_root
+from guichet.storage import (
+    Location,
+    Workspace,
+    materialize,
+    require_apart,
+    scratch_scope,
+    shared_root,
+)
 from tests.awkward import TEXTS
 from tests.builders import at, bag, frame, lines_of, tuples
 
@@ -25,6 +32,18 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_block(spark)
     assert Location(spark, shared_root(spark)).exists()
 
 
+def test_a_scope_releases_its_own_tables_and_no_others(spark):
+    outside = Workspace(spark)
+    with scratch_scope():
+        outer = materialize(spark.range(3))
+        with scratch_scope():
+            inner = materialize(outer).inputFiles()[0]
+        assert not Location(spark, inner).exists()
+        result = outside.materialize(outer)
+    assert not Location(spark, outer.inputFiles()[0]).exists()
+    assert result.count() == 3
+
+
 def test_a_cluster_session_must_name_the_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
