@@ -1,8 +1,5 @@
 """Finding the themes of requests that no routing rule matches."""
 
-from collections import defaultdict
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,30 +7,16 @@ from guichet.functions.literals import array_literal
 from guichet.functions.routing import FOUR_TEAMS, Routing
 from guichet.functions.text import normalised_request, words
 from guichet.operators.counts import frequent_values, most_frequent
+from guichet.operators.forests import find_roots
+from guichet.operators.joins import Lookup
 from guichet.operators.tickets import having
 from guichet.storage import materialize
 
 _MIN_WORD_LENGTH = 4
-# The model is learned from the counts of this many of the most frequent words and word pairs.
-_VOCABULARY_SIZE = 20_000
-# The empty term stands for the ticket itself, so its counts are the totals.
+# The empty word stands for the ticket itself, so its counts are the totals.
 _ANY = ""
 
 
-@dataclass(frozen=True)
-class TermCounts:
-    """In how many catch-all and routed tickets each frequent word or pair of words occurs."""
-
-    catch_all: dict[str, int]
-    routed: dict[str, int]
-
-    def lift(self, term: str) -> float:
-        """How much more often catch-all tickets use the term than routed ones."""
-        if not self.routed[term]:
-            return float("inf")
-        return self.catch_all[term] / self.catch_all[_ANY] * self.routed[_ANY] / self.routed[term]
-
-
 def catch_all_topics(
     tickets: DataFrame, routing: Routing = FOUR_TEAMS, min_share: float = 0.005, min_lift: float = 4
 ) -> DataFrame:
@@ -44,75 +27,90 @@ def catch_all_topics(
     side by side form one theme. A ticket belongs to the theme of its first keyword, since requests
     name their subject first. Topic 0 holds the tickets of themes below `min_share` and those
     without a keyword, which read like routed requests and probably just bear a wrong type.
+
+    Every word is counted and judged. Only one word for each large theme leaves the executors.
     """
     is_catch_all = routing.destination() == routing.catch_all
-    counts = _count_terms(tickets, is_catch_all)
-    themes = _themes(counts, min_share, min_lift)
-    assigned = materialize(
-        tickets.where(is_catch_all).select(
-            _theme_of_request(themes).alias("keywords"),
+    own = materialize(
+        tickets.where(is_catch_all)
+        .select(
             "client_id",
             F.col("type_demande").alias("main_type"),
             normalised_request("demande").alias("typical_request"),
         )
+        .withColumn("request", F.unhex(F.sha2("typical_request", 256)))
     )
-    large = having(frequent_values(assigned, "keywords", min_share), "keywords").collect()
-    by_size = sorted(large, key=lambda theme: (-theme.nb_tickets, theme.keywords))
-    labels = array_literal((theme.keywords for theme in by_size), "string")
-    topic_id = F.zeroifnull(F.array_position(labels, F.col("keywords"))).cast("int")
-    assigned = assigned.withColumn("topic_id", topic_id)
+    requests = materialize(
+        own.groupBy("request", "typical_request")
+        .count()
+        .select("request", "count", words("typical_request", _MIN_WORD_LENGTH).alias("words"))
+    )
+    keywords = _keywords(tickets, is_catch_all, min_share, min_lift)
+    themes = Lookup(_themes(keywords, requests), ["word"])
+    first_themes = (
+        themes.attach_to(requests.select("request", F.posexplode("words").alias("at", "word")))
+        .where(F.isnotnull("theme"))
+        .groupBy("request")
+        .agg(F.min_by("theme", "at").alias("theme"))
+    )
+    assigned = Lookup(first_themes, ["request"]).attach_to(own)
 
-    topics = assigned.groupBy("topic_id").agg(
-        F.get(labels, F.col("topic_id") - 1).alias("keywords"),
+    large = having(frequent_values(assigned, "theme", min_share), "theme").collect()
+    by_size = [row.theme for row in sorted(large, key=lambda row: (-row.nb_tickets, row.theme))]
+    place = F.array_position(array_literal(by_size, "string"), F.col("theme"))
+    topic_id = F.zeroifnull(place).cast("int")
+    assigned = assigned.withColumn("topic_id", topic_id)
+    labels = (
+        themes.table.withColumn("topic_id", topic_id)
+        .where("topic_id > 0")
+        .groupBy("topic_id")
+        .agg(F.array_join(F.sort_array(F.collect_list("rank"))["word"], ", ").alias("keywords"))
+    )
+    sizes = assigned.groupBy("topic_id").agg(
         F.count("*").alias("nb_tickets"),
-        F.try_divide(F.count("*"), F.lit(counts.catch_all.get(_ANY, 0))).alias("ticket_share"),
+        F.try_divide(F.count("*"), F.lit(own.count())).alias("ticket_share"),
         F.count_distinct("client_id").alias("nb_clients"),
     )
+    topics = labels.join(sizes, "topic_id", "right")
     for column in ("main_type", "typical_request"):
         topics = topics.join(most_frequent(assigned, "topic_id", column), "topic_id", "left")
     return topics
 
 
-def _count_terms(tickets: DataFrame, is_catch_all: Column) -> TermCounts:
-    text = F.col("words")
-    pairs = F.transform(text, lambda word, i: F.concat(word, F.lit(" "), F.get(text, i + 1)))
-    own_pairs = F.when(F.col("own"), F.array_compact(pairs)).otherwise(F.array())
-    terms = F.array_distinct(F.concat(text, own_pairs, F.lit([_ANY])))
-    rows = (
-        tickets.withColumns({"words": words("demande", _MIN_WORD_LENGTH), "own": is_catch_all})
-        .select(F.explode(terms).alias("term"), "own")
-        .groupBy("term")
-        .agg(F.count_if("own").alias("catch_all"), F.count_if(~F.col("own")).alias("routed"))
-        .where(F.col("catch_all") > 0)
-        .orderBy(F.desc("catch_all"), "term")
-        .limit(_VOCABULARY_SIZE)
-        .collect()
+def _keywords(tickets: DataFrame, is_own: Column, min_share: float, min_lift: float) -> Lookup:
+    """Each ``word`` that passes, with its ``own`` tickets and a ``rank`` that sorts by them."""
+    terms = F.array_union(words("demande", _MIN_WORD_LENGTH), F.lit([_ANY]))
+    counts = materialize(
+        tickets.select(F.explode(terms).alias("word"), is_own.alias("is_own"))
+        .groupBy("word")
+        .agg(F.count_if("is_own").alias("own"), F.count_if(~F.col("is_own")).alias("routed"))
     )
-    return TermCounts({r.term: r.catch_all for r in rows}, {r.term: r.routed for r in rows})
-
+    own, routed = F.col("own"), F.col("routed")
+    nb_own, nb_routed = counts.where(F.col("word") == _ANY).select(own, routed).first() or (0, 0)
+    is_frequent = own >= max(2, min_share * nb_own)
+    stands_out = own * float(nb_routed) >= routed * float(min_lift * nb_own)
+    passed = counts.where((F.col("word") != _ANY) & is_frequent & stands_out)
+    rank = F.struct((-own).alias("rarity"), "word")
+    return Lookup(passed.select("word", "own", rank.alias("rank")), ["word"])
 
-def _themes(counts: TermCounts, min_share: float, min_lift: float) -> list[list[str]]:
-    """Groups of keywords. Each joins the more frequent one that it mostly stands beside."""
-    frequency = counts.catch_all
-    theme_of: dict[str, str] = {}
-    themes = defaultdict(list)
-    for word, count in frequency.items():
-        is_frequent = count >= max(2, min_share * frequency[_ANY])
-        if word == _ANY or " " in word or not is_frequent or counts.lift(word) < min_lift:
-            continue
-        together = {
-            other: frequency.get(f"{word} {other}", 0) + frequency.get(f"{other} {word}", 0)
-            for other in theme_of
-        }
-        partner = max(together, key=together.get, default=None)
-        theme_of[word] = theme_of[partner] if together.get(partner, 0) > count / 2 else word
-        themes[theme_of[word]].append(word)
-    return list(themes.values())
 
-
-def _theme_of_request(themes: list[list[str]]) -> Column:
-    """All keywords of the theme of the request's first keyword, or null."""
-    label_of = {word: ", ".join(theme) for theme in themes for word in theme}
-    keywords = array_literal(label_of, "string")
-    first_keyword = F.get(F.array_intersect(words("demande", _MIN_WORD_LENGTH), keywords), 0)
-    return F.map_from_arrays(keywords, array_literal(label_of.values(), "string"))[first_keyword]
+def _themes(keywords: Lookup, requests: DataFrame) -> DataFrame:
+    """Each keyword's ``theme``. It joins the more frequent keyword that it mostly stands beside."""
+    text = F.col("words")
+    pairs = F.transform(text, lambda word, i: F.struct(word.alias("one"), F.get(text, i + 1)))
+    adjacent = requests.select("count", F.inline(F.array_distinct(pairs)).alias("word", "next"))
+    after_keyword = keywords.attach_to(adjacent, "inner").select(
+        "count", F.col("rank").alias("other"), F.col("next").alias("word")
+    )
+    links = (
+        keywords.attach_to(after_keyword, "inner")
+        .where("rank != other")
+        .groupBy(F.greatest("rank", "other").alias("node"), F.least("rank", "other").alias("to"))
+        .agg(F.sum("count").alias("together"))
+        .where(2 * F.col("together") > -F.col("node.rarity"))
+        .groupBy(F.col("node.word").alias("node"))
+        .agg(F.min_by("to.word", F.struct(-F.col("together"), "to")).alias("parent"))
+    )
+    roots = find_roots(links).withColumnRenamed("node", "word")
+    theme = F.coalesce("root", "word").alias("theme")
+    return keywords.table.join(roots, "word", "left").select("word", "rank", theme)

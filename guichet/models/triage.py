@@ -19,6 +19,7 @@ from guichet.functions.routing import KNOWN_TYPES
 from guichet.functions.text import words
 from guichet.operators.joins import Lookup
 from guichet.operators.tickets import having
+from guichet.storage import Workspace
 
 _HASH_BUCKETS = 2**16
 # Small, because nearly all buckets are empty and each adds this much to every class's total.
@@ -55,7 +56,8 @@ class TermClassifier:
         )
         learner = NaiveBayes(featuresCol="_features", weightCol="weight", smoothing=_SMOOTHING)
         learner.setParams(probabilityCol="_probability", rawPredictionCol="", predictionCol="")
-        return cls(learner.fit(cls._hashed(vocabulary, "_features")))
+        with Workspace(examples.sparkSession) as workspace:
+            return cls(learner.fit(cls._hashed(workspace.materialize(vocabulary), "_features")))
 
     def with_probabilities(self, rows: DataFrame, terms: Column, column: str) -> DataFrame:
         """Words come in set phrases, so their evidence is damped to keep the result honest."""

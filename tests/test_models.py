@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -147,6 +148,18 @@ def test_fewer_kinds_of_client_give_fewer_segments(spark, nb_kinds):
     assert all(sum(shares) == 0.5 for *shares, _ in segments)
 
 
+def test_a_classifier_reads_its_examples_once(spark):
+    nb_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            nb_read.add(batch.num_rows)
+            yield batch
+
+    TypeModel.fit(frame(spark, [ticket()] * 50, TICKET_SCHEMA).mapInArrow(counted, TICKET_SCHEMA))
+    assert nb_read.value == 50
+
+
 def test_planted_themes_are_found_and_stock_phrases_are_not(spark):
     def requests(count: int, text: str | None, request_type: str | None) -> list[dict]:
         return [ticket(client_id=n, demande=text, type_demande=request_type) for n in range(count)]
@@ -166,6 +179,15 @@ def test_planted_themes_are_found_and_stock_phrases_are_not(spark):
     ]
 
 
+def test_a_theme_survives_any_number_of_commoner_words(spark):
+    stock = " ".join(map("".join, product("bcdfghjklmnpq", repeat=4)))
+    assert len(stock.split()) > 20_000
+    rows = [ticket(demande=stock)] * 3 + [ticket(demande=stock, type_demande="autre")] * 12
+    rows += [ticket(demande="colis perdu", type_demande="autre")] * 8
+    topics = catch_all_topics(frame(spark, rows, TICKET_SCHEMA))
+    assert bag(topics.select("keywords", "nb_tickets")) == bag([(None, 12), ("colis, perdu", 8)])
+
+
 def test_the_topics_share_out_all_catch_all_tickets(spark, data_dir):
     types = bag(Dataset(spark, data_dir).archive().select("type_demande"))
     topics = table_of(queries.discover_request_topics(spark, data_dir))
