@@ -44,7 +44,10 @@ def counter_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_run_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run of a sender's ticket counter, once for every range of numbers that it lacks."""
+    """Each run of a sender's ticket counter, once for every range of numbers that it lacks.
+
+    A row without a run counts the tickets that fit in none.
+    """
     return senders.recover_runs(Dataset(spark, data_dir).messages()).report()
 
 

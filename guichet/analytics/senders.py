@@ -1,31 +1,36 @@
 """Recovering the runs of the senders' ticket counters from a log that does not name its senders.
 
 Senders differ in how they write a message, and within one run the numbers rise with the time of
-creation. Tickets of one style are joined into stretches of consecutive numbers, each stretch is
-linked to the one that it continues, and a chain of stretches is a run. Two senders of the same
-style stay apart as long as they do not pass the same numbers within the same hour.
+creation. Tickets of one style are joined into stretches of consecutive numbers, and stretches that
+nearly touch into chains. A chain that starts far above 1 is no restart, so it continues an earlier
+one, however many numbers were lost in between. Two senders of the same style stay apart as long as
+they do not pass the same numbers within the same hour.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guichet.functions.times import HOUR, created_time, micros, micros_between, period_number
+from guichet.functions.times import HOUR, created_time, instant, micros, period_number
 from guichet.operators.forests import find_roots
-from guichet.operators.joins import Lookup, join_as_of
-from guichet.operators.ordered import OrderedBlocks, RowNumber
+from guichet.operators.joins import Lookup, join_as_of, join_covering_as_of
+from guichet.operators.ordered import OrderedBlocks, Previous, RowNumber
 from guichet.operators.tickets import having, parse
 from guichet.schemas import IDENTITY
 from guichet.storage import materialize
 
 RUN_KEY = ("sender_style", "started_at", "first_number")
 
-# A creation time further back than this, or after the send time, comes from a wrong clock.
-_LONGEST_DELAY = timedelta(days=30)
-# A chain with fewer tickets, or with more numbers missing than present, is a coincidence.
-_SHORTEST_RUN = 3
+# A clock that was reset counts from 1970. Its tickets are placed by their send time instead.
+_RESET_CLOCKS_END = datetime(1971, 1, 1, tzinfo=UTC)
+# Across this many missing numbers, even a single ticket is believed to continue a stretch. Longer
+# losses are bridged between whole chains.
+_NEAR = 10
+# A chain with fewer tickets, or with more numbers missing than present, is no evidence of a run by
+# itself. Its tickets fill the gaps of runs, or are counted as unplaced.
+_SHORTEST_CHAIN = 3
 # Stretches are cut to this length, so that one row can list all their numbers.
 _LONGEST_STRETCH = 2**20
 # A link counts as this much older for each number that it skips, so that a stray ticket whose
@@ -35,44 +40,48 @@ _HANDICAP_PER_SKIP = timedelta(minutes=10)
 
 @dataclass(frozen=True)
 class RecoveredRuns:
-    """One row per run, whose start dates a restart, and one per range of numbers that it lacks."""
+    """One row per run, whose start dates a restart, and one per range of numbers that it lacks.
+
+    `nb_unplaced` counts the other tickets with a positive number, which fit in no run.
+    """
 
     runs: DataFrame
     gaps: DataFrame
+    nb_unplaced: int
 
     def report(self) -> DataFrame:
-        """Each run beside each of its gaps, or beside nulls if it has none."""
+        """Each run beside each of its gaps, or beside nulls if it has none.
+
+        Any unplaced tickets are the ``nb_received`` of one more row, which is otherwise null.
+        """
         runs = Lookup(self.runs, RUN_KEY)
         whole = runs.table.where(F.col("nb_missing") == 0)
-        return whole.unionByName(runs.attach_to(self.gaps), allowMissingColumns=True)
+        unplaced = self.runs.sparkSession.range(min(1, self.nb_unplaced)).select(
+            F.lit(self.nb_unplaced).cast("long").alias("nb_received")
+        )
+        return whole.unionByName(runs.attach_to(self.gaps), True).unionByName(unplaced, True)
 
 
-def recover_runs(messages: DataFrame, longest_gap: int = 10) -> RecoveredRuns:
-    """Untangle the log. A run may skip `longest_gap` numbers; a longer loss starts a new one."""
-    chained = _chains(materialize(_stretches(_sightings(messages))), longest_gap)
-    length, size = _length("first_number", "last_number"), F.col("size")
-    runs = Lookup(
-        having(chained, "sender_style")
-        .groupBy("run")
-        .agg(
-            F.max("last_number").alias("last_number"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum(length).alias("size"),
-        )
-        .select("*", "run.*")
-        .where((size >= _SHORTEST_RUN) & (2 * size > length)),
-        ["run"],
-    )
-    gaps = materialize(_gaps(runs.attach_to(chained, "semi"), runs.attach_to(chained, "anti")))
+def recover_runs(messages: DataFrame) -> RecoveredRuns:
+    """Untangle the log. Each ticket with a positive number counts once, in a run or as unplaced."""
+    sightings = _sightings(messages)
+    chained = _joined_into_runs(_chains(materialize(_stretches(sightings))))
+    in_runs = having(chained, "run")
+    gaps = materialize(_gaps(in_runs, chained.where(F.isnull("run"))))
     lost = F.sum(_length("first_missing", "last_missing")).alias("lost")
-    summary = runs.table.join(gaps.groupBy(*RUN_KEY).agg(lost), list(RUN_KEY), "left").select(
-        *RUN_KEY,
-        "ended_at",
-        "last_number",
-        (length - F.zeroifnull("lost")).alias("nb_received"),
-        F.zeroifnull("lost").alias("nb_missing"),
+    runs = materialize(
+        _extents(in_runs, "run")
+        .join(gaps.groupBy(*RUN_KEY).agg(lost), list(RUN_KEY), "left")
+        .select(
+            *RUN_KEY,
+            "ended_at",
+            "last_number",
+            (_length("first_number", "last_number") - F.zeroifnull("lost")).alias("nb_received"),
+            F.zeroifnull("lost").alias("nb_missing"),
+        )
     )
-    return RecoveredRuns(summary, gaps)
+    balance = sightings.select("nb_tickets").union(runs.select(-F.col("nb_received")))
+    return RecoveredRuns(runs, gaps, balance.agg(F.sum("nb_tickets")).first()[0] or 0)
 
 
 def _length(first: str, last: str) -> Column:
@@ -86,7 +95,7 @@ def _numbers(first: Column, last: Column) -> Column:
 def _sightings(messages: DataFrame) -> DataFrame:
     """Each ticket number with its style and hour. A ticket without a credible time has no style."""
     created = created_time(F.col("created_at"))
-    credible = micros_between(created, "msg_ts").between(0, micros(_LONGEST_DELAY))
+    credible = created.between(instant(_RESET_CLOCKS_END), F.col("msg_ts"))
     style = F.concat_ws(
         " | ",
         F.when(F.isnull("msg_key"), "no key").otherwise("keyed"),
@@ -106,7 +115,7 @@ def _sightings(messages: DataFrame) -> DataFrame:
     return materialize(
         first_copies.select("first.*", F.col("ticket_id").cast("long").alias("number"))
         .groupBy("sender_style", period_number("at", HOUR).alias("hour"), "number")
-        .agg(F.min("at").alias("at"))
+        .agg(F.min("at").alias("at"), F.count("*").alias("nb_tickets"))
     )
 
 
@@ -128,19 +137,19 @@ def _stretches(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _chains(stretches: DataFrame, longest_gap: int) -> DataFrame:
-    """Each stretch with the end of the one before it and, as ``run``, the first of its chain."""
-    links = materialize(_links(having(stretches, "sender_style"), longest_gap))
+def _chains(stretches: DataFrame) -> DataFrame:
+    """Each stretch with the end of the one before it and, as ``chain``, the first of its chain."""
+    links = materialize(_links(having(stretches, "sender_style")))
     return materialize(
         stretches.withColumn("node", F.struct(*RUN_KEY))
         .join(links.drop("parent"), "node", "left")
         .join(find_roots(links), "node", "left")
-        .withColumn("run", F.coalesce("root", "node"))
+        .withColumn("chain", F.coalesce("root", "node"))
         .drop("node", "root", "depth")
     )
 
 
-def _links(stretches: DataFrame, longest_gap: int) -> DataFrame:
+def _links(stretches: DataFrame) -> DataFrame:
     """Link each stretch to the latest one that ends just below it, unless another came first."""
     last = F.col("last_number")
     starts = stretches.select(
@@ -152,7 +161,7 @@ def _links(stretches: DataFrame, longest_gap: int) -> DataFrame:
     handicap = (F.col("number") - F.col("number_before") - 1) * micros(_HANDICAP_PER_SKIP)
     ends = stretches.select(
         "sender_style",
-        _numbers(last + 1, last + 1 + longest_gap).alias("number"),
+        _numbers(last + 1, last + 1 + _NEAR).alias("number"),
         last.alias("number_before"),
         F.col("ended_at").alias("time_before"),
         F.struct(*RUN_KEY).alias("parent"),
@@ -164,28 +173,85 @@ def _links(stretches: DataFrame, longest_gap: int) -> DataFrame:
     )
 
 
+def _extents(stretches: DataFrame, key: str) -> DataFrame:
+    """The two ends and the ``size`` of each chain or run."""
+    return (
+        stretches.groupBy(key)
+        .agg(
+            F.max("last_number").alias("last_number"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum(_length("first_number", "last_number")).alias("size"),
+        )
+        .select("*", f"{key}.*")
+    )
+
+
+def _joined_into_runs(chained: DataFrame) -> DataFrame:
+    """Add ``run``, the first stretch of the run, or null for a stray chain.
+
+    A chain that starts far above 1 continues the latest one of its style that ended at a lower
+    number, unless another came first.
+    """
+    size, last = F.col("size"), F.col("last_number")
+    is_solid = (size >= _SHORTEST_CHAIN) & (2 * size > _length("first_number", "last_number"))
+    chains = materialize(_extents(having(chained, "sender_style"), "chain").where(is_solid))
+    starts = chains.where(F.col("first_number") > _NEAR + 1).select(
+        "sender_style", "first_number", F.col("started_at").alias("at"), "chain"
+    )
+    ends = chains.select(
+        "sender_style",
+        (last + 1).alias("low"),
+        starts.agg(F.max("first_number")).scalar().alias("high"),
+        F.col("ended_at").alias("at"),
+        F.col("chain").alias("parent"),
+    )
+    bridges = materialize(
+        join_covering_as_of(starts, ends, ["sender_style"], "first_number", "at")
+        .groupBy("match.parent", "match.low", "match.at")
+        .agg(F.min("chain").alias("node"))
+    )
+    runs = (
+        chains.select(F.col("chain").alias("node"))
+        .join(bridges, "node", "left")
+        .join(find_roots(bridges), "node", "left")
+        .select(F.col("node").alias("chain"), F.coalesce("root", "node").alias("run"), "low", "at")
+    )
+    across_the_bridge = {
+        "number_before": F.coalesce("number_before", F.col("low") - 1),
+        "time_before": F.coalesce("time_before", "at"),
+    }
+    return materialize(Lookup(runs, ["chain"]).attach_to(chained).withColumns(across_the_bridge))
+
+
 def _gaps(in_runs: DataFrame, strays: DataFrame) -> DataFrame:
     """The ranges of numbers that runs skipped and no stray ticket accounts for.
 
     A ticket with an odd spelling or clock belongs to no run. It is taken to fill the latest gap
-    of its number that had opened by its time.
+    of its number that had opened by its time. A gap is never spelled out number by number.
     """
     skipped = in_runs.select(
-        _numbers(F.col("number_before") + 1, F.col("first_number") - 1).alias("number"),
-        F.col("time_before").alias("at"),
         "run",
-        "number_before",
-    )
+        (F.col("number_before") + 1).alias("low"),
+        (F.col("first_number") - 1).alias("high"),
+        F.col("time_before").alias("at"),
+    ).where("low <= high")
     loose = strays.select(
         _numbers(F.col("first_number"), F.col("last_number")).alias("number"),
         F.col("ended_at").alias("at"),
     )
-    filled = join_as_of(loose, skipped, ["number"], "at").select("match.run", "number")
-    place = F.row_number().over(Window.partitionBy("run", "number_before").orderBy("number"))
+    filled = join_covering_as_of(loose, skipped, [], "number", "at")
+    present = materialize(
+        filled.select("match.run", "match.low", "number")
+        .union(skipped.select("run", "low", F.col("high") + 1))
+        .distinct()
+    )
     return (
-        skipped.join(filled, ["run", "number"], "anti")
-        .withColumn("range", F.col("number") - place)
-        .groupBy("run", "number_before", "range")
-        .agg(F.min("number").alias("first_missing"), F.max("number").alias("last_missing"))
-        .select("run.*", "first_missing", "last_missing")
+        OrderedBlocks(present, ["run", "low"], ["number"])
+        .scan(present, before=Previous("number"))
+        .select(
+            "run.*",
+            F.coalesce(F.col("before") + 1, "low").alias("first_missing"),
+            (F.col("number") - 1).alias("last_missing"),
+        )
+        .where("first_missing <= last_missing")
     )

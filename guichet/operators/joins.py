@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from guichet.functions.literals import array_literal
 from guichet.operators.counts import frequent_values
 from guichet.operators.ordered import MaxBefore, OrderedBlocks
 from guichet.session import broadcast_bytes, shuffle_partitions
-from guichet.storage import Workspace
+from guichet.storage import Workspace, materialize
 
 _FIELD_BYTES = 8
 
@@ -71,11 +72,35 @@ def join_as_of(
     return matched.where(F.isnull("_offer")).select(*rows.columns, "match")
 
 
+def join_covering_as_of(
+    rows: DataFrame, spans: DataFrame, keys: Sequence[str], number: str, time: str
+) -> DataFrame:
+    """Like `join_as_of`, among the `spans` whose ``low`` to ``high`` include the row's `number`.
+
+    Only rows with a match are returned, each distinct one once. A span is laid out as its first and
+    last aligned block of each power of two, which together cover it, and a row asks the one block
+    of each size that it lies in. So the cost grows with the logarithm of the longest span.
+    """
+    low, high, size = F.col("low"), F.col("high"), F.col("_size")
+    spans = materialize(spans.where(low <= high))
+    longest = spans.agg(F.max(high - low + 1)).first()[0] or 1
+    sizes = F.explode(array_literal((2**n for n in range(longest.bit_length())), "long"))
+    first, last = F.ceil(low / size), F.floor((high + 1) / size) - 1
+    outermost = F.when(first <= last, F.array_distinct(F.array(first, last)))
+    blocks = spans.withColumn("_size", sizes).withColumn("_cell", F.explode(outermost))
+    asking = rows.withColumn("_size", sizes).withColumn("_cell", F.floor(F.col(number) / size))
+    matched = join_as_of(asking, blocks, [*keys, "_size", "_cell"], time).dropna(subset="match")
+    return matched.groupBy(*rows.columns).agg(F.max("match").alias("match"))
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """About how much memory the value takes in one of Spark's rows."""
     if isinstance(data_type, StructType):
         fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
         return sum(fields, F.lit(_FIELD_BYTES))
+    if isinstance(data_type, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, data_type.elementType))
+        return F.zeroifnull(F.aggregate(sizes, F.lit(0), lambda a, b: a + b)) + 2 * _FIELD_BYTES
     if isinstance(data_type, (StringType, BinaryType)):
         return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES
     if isinstance(data_type, AtomicType):

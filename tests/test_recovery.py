@@ -104,10 +104,38 @@ def test_interleaved_runs_and_their_lost_numbers_are_recovered(spark):
     )
 
 
-def test_recovered_runs_account_for_nearly_all_recorded_tickets(spark, recorded_data):
+def test_a_loss_of_any_length_is_a_gap_and_other_tickets_are_counted(spark):
+    def sent(numbers: list[int], first_day: int) -> list[tuple]:
+        times = (at(days=first_day, minutes=place) for place in range(len(numbers)))
+        return [(ticket(n, created_at=time.isoformat()), time) for n, time in zip(numbers, times)]
+
+    tickets = [
+        *sent([*range(1, 41), *range(52, 101)], 0),
+        *sent([*range(1, 41), *range(100_041, 100_101)], 1),
+        *sent([*range(1, 21), *range(71, 81)], 2),
+        (ticket(30, created_at="1970-01-01T00:00:09"), at(days=3)),
+        (ticket(999_999, created_at="hier"), at(days=3)),
+    ]
+    log = [message(n, value, sent=time) for n, (value, time) in enumerate(tickets)]
+    report = recover_runs(frame(spark, log, MESSAGE_SCHEMA)).report()
+    columns = ["started_at", "nb_received", "nb_missing", "first_missing", "last_missing"]
+    assert bag(report.select(columns)) == bag(
+        [
+            (MONDAY, 89, 11, 41, 51),
+            (at(days=1), 100, 100_000, 41, 100_040),
+            (at(days=2), 31, 49, 21, 29),
+            (at(days=2), 31, 49, 31, 70),
+            (None, 1, None, None, None),
+        ]
+    )
+
+
+def test_recovered_runs_account_for_all_recorded_tickets(spark, recorded_data):
     tickets = "SELECT DISTINCT ticket_id, client_id, created_at FROM log_tickets"
     nb_tickets = len(sql_rows(f"{tickets} WHERE ticket_id > 0", recorded_data))
     report = sender_run_recovery(spark, recorded_data)
-    runs = dicts(report.drop("first_missing", "last_missing").distinct())
-    assert sum(run["nb_received"] for run in runs) == pytest.approx(nb_tickets, rel=0.02)
-    assert sum(run["first_number"] <= 2 for run in runs) >= 0.9 * len(runs)
+    rows = dicts(report.drop("first_missing", "last_missing").distinct())
+    runs = [row for row in rows if row["started_at"]]
+    assert sum(row["nb_received"] for row in rows) == nb_tickets
+    assert sum(run["nb_received"] for run in runs) > 0.98 * nb_tickets
+    assert [run for run in runs if run["first_number"] > 3] == []
