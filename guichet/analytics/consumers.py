@@ -1,10 +1,10 @@
 """How well the consumer groups keep up with the log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guichet.functions.times import MICROS_PER_SECOND, micros_between, utc_date
-from guichet.operators.joins import Lookup
+from guichet.operators.joins import Lookup, join_as_of
 from guichet.operators.ordered import MinBefore, OrderedBlocks, Previous, RunningSum
 from guichet.sources.commits import current_positions
 from guichet.storage import materialize
@@ -30,27 +30,29 @@ def group_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def commit_latency(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group, topic and day sent, how long messages waited for a commit beyond their offset.
 
-    Messages and commits are laid along the offsets from the highest down. The first commit past a
-    message is then a running minimum, and no message is ever paired with the commits after it.
+    Messages between the same two committed offsets share their fate in every group, so they are
+    summed up first. These stretches and the commits are then laid along the offsets from the
+    highest down, where the first commit past a stretch is a running minimum.
     """
-    sent = _deliveries(messages, commits).select(
-        *_READER, (-F.col("msg_offset")).alias("place"), F.lit(False).alias("is_commit"), "msg_ts"
-    )
+    sent = _deliveries(_stretches(messages, commits), commits).withColumn("is_commit", F.lit(False))
     committed = commits.groupBy(*_READER, (-F.col("next_offset")).alias("place")).agg(
         F.lit(True).alias("is_commit"), F.min("committed_at").alias("committed_at")
     )
     events = sent.unionByName(committed, allowMissingColumns=True)
     downwards = OrderedBlocks(events, _READER, ["place", "is_commit"])
-    wait = micros_between("msg_ts", "done_at")
+    is_done = F.isnotnull("done_at")
+    waited = F.sum(_exact_micros("done_at") * F.col("nb_timed") - F.col("sum_sent")).cast("double")
+    mean_wait = F.try_divide(waited, F.sum(F.when(is_done, F.col("nb_timed"))))
+    longest_wait = F.max(micros_between("first_sent", "done_at"))
     return (
         downwards.scan(events, done_at=MinBefore("committed_at"))
         .where(~F.col("is_commit"))
-        .groupBy("group_id", "topic", utc_date("msg_ts").alias("jour"))
+        .groupBy("group_id", "topic", "jour")
         .agg(
-            F.count("*").alias("nb_messages"),
-            F.count("done_at").alias("nb_done"),
-            (F.avg(wait) / MICROS_PER_SECOND).alias("mean_wait_s"),
-            (F.max(wait) / MICROS_PER_SECOND).alias("max_wait_s"),
+            F.sum("size").alias("nb_messages"),
+            F.sum(F.when(is_done, F.col("size")).otherwise(0)).alias("nb_done"),
+            (mean_wait / MICROS_PER_SECOND).alias("mean_wait_s"),
+            (longest_wait / MICROS_PER_SECOND).alias("max_wait_s"),
         )
     )
 
@@ -79,6 +81,28 @@ def rewinds(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """A summary of each day's messages between two offsets that any group has committed."""
+    partition = ["topic", "msg_partition"]
+    cuts = commits.select(*partition, F.col("next_offset").alias("msg_offset")).distinct()
+    placed = join_as_of(
+        messages.select(*partition, "msg_offset", "msg_ts"), cuts, partition, "msg_offset"
+    )
+    summaries = placed.groupBy(*partition, "match", utc_date("msg_ts").alias("jour")).agg(
+        (-F.max("msg_offset")).alias("place"),
+        F.count("*").alias("size"),
+        F.count("msg_ts").alias("nb_timed"),
+        F.sum(_exact_micros("msg_ts")).alias("sum_sent"),
+        F.min("msg_ts").alias("first_sent"),
+    )
+    return materialize(summaries.drop("match"))
+
+
+def _exact_micros(time: str) -> Column:
+    """Sums of these neither overflow nor round."""
+    return F.unix_micros(time).cast("decimal(28, 0)")
+
+
 def _deliveries(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Each message once for every group that reads its topic."""
     subscriptions = Lookup(commits.select("group_id", "topic").distinct(), ["topic"])
