@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guichet.functions.times import created_time, utc_date
-from guichet.operators.joins import Lookup
 from guichet.operators.tickets import enrich, parse
 from guichet.operators.versions import change_history, has_identity, latest_versions, merge_versions
 from guichet.schemas import IDENTITY, SEND_ORDER, TICKET_FIELDS
@@ -40,13 +38,15 @@ def merge_into_store(log: MessageLog, store_path: str, output_base: str) -> dict
 def merge_into_archive(log: MessageLog, archive: DailyArchive, output_base: str) -> DataFrame:
     """Archive the latest version of each ticket that the archive lacks, and return those tickets.
 
-    Messages without an identity replace the output `NOT_ARCHIVED`.
+    Messages without an identity replace the output `NOT_ARCHIVED`. An archive that a stream feeds
+    is refused before anything is written.
     """
+    archive.require_appendable()
     require_apart(log.spark, archive.path, NOT_ARCHIVED.below(output_base))
     with Workspace(log.spark) as workspace:
         tickets = _parsed_snapshot(log, workspace)
         NOT_ARCHIVED.replace(tickets.where(~has_identity()), output_base)
-        archived = _on_the_days_of(tickets, archive.read()).select(*IDENTITY).distinct()
+        archived = archive.on_the_days_of(tickets).select(*IDENTITY).distinct()
         missing = latest_versions(tickets).join(archived, list(IDENTITY), "left_anti")
         added = materialize(enrich(missing.select(*TICKET_FIELDS)))
     archive.append(added)
@@ -60,17 +60,6 @@ def write_history(log: MessageLog, output_base: str) -> DataFrame:
     return HISTORY.replace(history, output_base)
 
 
-def _on_the_days_of(tickets: DataFrame, archived: DataFrame) -> DataFrame:
-    """The archived rows that may equal one of the tickets. The rest need not be shuffled.
-
-    The days are read from ``created_at``, as a stored time may be missing or stale.
-    """
-    # As a struct, the null day equals itself.
-    day = F.struct(utc_date(created_time(F.col("created_at"))).alias("date")).alias("day")
-    days = Lookup(tickets.select(day).distinct(), ["day"])
-    return days.attach_to(archived.select("*", day), "semi")
-
-
 def _parsed_snapshot(log: MessageLog, workspace: Workspace) -> DataFrame:
     """One read of the log. Only the messages that will be set aside keep their bytes."""
     original = F.when(~has_identity(), F.col("msg_value")).alias("msg_value")

@@ -2,10 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from guichet.functions.times import utc_date
+from guichet.errors import SettingsError
+from guichet.functions.times import created_time, utc_date
 from guichet.schemas import ENRICHED_FIELDS, ENRICHED_SCHEMA
 from guichet.storage import Location
 
@@ -21,13 +23,27 @@ def arranged_by_day(tickets: DataFrame) -> DataFrame:
     return dated.hint("rebalance", DAY_COLUMN)
 
 
+def written_day() -> Column:
+    """The UTC day that ``created_at`` names, as text; empty if it names none."""
+    return _as_text(utc_date(created_time(F.col("created_at"))))
+
+
 @dataclass(frozen=True)
 class DailyArchive:
+    """An archive is either appended to or fed by a stream, which sees only its own files.
+
+    A ticket is filed under its stored time, which may be missing or stale. A small index lists the
+    folders that hold tickets of another `written_day`, so a search by identity opens few others.
+    """
+
     spark: SparkSession
     path: str
 
     def append(self, tickets: DataFrame) -> None:
         """Add files to the days of these tickets. No existing file is touched."""
+        self.require_appendable()
+        # The index goes first: if the tickets then fail, it merely lists a folder too many.
+        _misfiled(tickets).write.mode("append").parquet(self._index())
         arranged_by_day(tickets).write.partitionBy(DAY_COLUMN).mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -35,3 +51,42 @@ class DailyArchive:
         Location(self.spark, self.path).make_folder()
         schema = StructType(list(ENRICHED_SCHEMA)).add(DAY_COLUMN, "date")
         return self.spark.read.schema(schema).parquet(self.path)
+
+    def on_the_days_of(self, tickets: DataFrame) -> DataFrame:
+        """The archived rows that share their `written_day` with one of these tickets."""
+        self.require_appendable()
+        days = tickets.select(written_day().alias("written")).distinct()
+        index = self.spark.read.schema("written string, filed string").parquet(self._index())
+        # Both lists are bounded by the calendar.
+        both = days.join(index, "written", "left").agg(*map(F.collect_set, index.columns))
+        written, filed = both.first()
+        in_folders = self.read().where(_as_text(F.col(DAY_COLUMN)).isin(written + filed))
+        return in_folders.where(written_day().isin(written))
+
+    def require_appendable(self) -> None:
+        if self._is_fed():
+            raise SettingsError(f"A stream feeds {self.path}, and would hide rows added to it")
+
+    def require_feedable(self) -> None:
+        if not self._is_fed() and Location(self.spark, self.path).glob(f"{DAY_COLUMN}=*"):
+            raise SettingsError(f"{self.path} already holds rows, which a stream would hide")
+
+    def _is_fed(self) -> bool:
+        return (Location(self.spark, self.path) / "_spark_metadata").exists()
+
+    def _index(self) -> str:
+        """The path of the index, which is first built if the archive has none."""
+        index = Location(self.spark, self.path) / "_index/misfiled"
+        if not (index / "_built.json").exists():
+            _misfiled(self.read()).write.mode("append").parquet(index.path)
+            (index / "_built.json").create_json(True)
+        return index.path
+
+
+def _misfiled(tickets: DataFrame) -> DataFrame:
+    days = written_day().alias("written"), _as_text(utc_date("created_at_ts")).alias("filed")
+    return tickets.select(*days).distinct().where("written != filed")
+
+
+def _as_text(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(""))

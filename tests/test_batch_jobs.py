@@ -171,6 +171,20 @@ def test_the_archive_gains_each_ticket_once_and_keeps_its_files(spark, log, tmp_
     assert tuples(set_aside.select("msg_offset")) == [(3,)]
 
 
+def test_a_merge_opens_only_its_own_days_and_those_of_misfiled_tickets(spark, log, folder):
+    archive = DailyArchive(spark, f"{folder}/archive")
+    stored = [
+        ticket(1) | {"created_at_ts": None},
+        ticket(2) | {"created_at_ts": at(days=-1)},
+        ticket(3, created_at="2026-03-09") | {"created_at_ts": at(days=7)},
+    ]
+    archive.append(frame(spark, stored, ENRICHED_SCHEMA))
+    for file in Path(archive.path, "jour=2026-03-09").glob("part-*"):
+        file.write_text("Damage made up for the test: reading this day would fail.")
+    deliver(log, messages([ticket(1), ticket(2), ticket(4)]))
+    assert tuples(merges.merge_into_archive(log, archive, folder).select("ticket_id")) == [(4,)]
+
+
 def test_a_refresh_counts_nothing_twice_after_a_failure(spark, log, folder, monkeypatch):
     counts = DailyCounts(spark, folder)
     deliver(log, messages([ticket(), ticket()]))
