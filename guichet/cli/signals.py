@@ -1,21 +1,18 @@
 """Stopping streams from a terminal or a service manager."""
 
 import signal
-from collections.abc import Sequence
 from threading import Event
 
-from pyspark.sql.streaming import StreamingQuery
+from guichet.streaming.job import RunningJob
 
-from guichet.streaming.job import await_all
 
-
-def run_until_signalled(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries. Ctrl-C or SIGTERM stops them in order and counts as success."""
+def run_until_signalled(job: RunningJob) -> None:
+    """Wait for the job. Ctrl-C or SIGTERM stops it in order and counts as success."""
     stop = Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     earlier = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
     try:
-        await_all(queries, stop)
+        job.wait(stop)
     finally:
         for number, handler in earlier.items():
             signal.signal(number, handler)

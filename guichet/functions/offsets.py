@@ -1,6 +1,7 @@
 """Conditions on message offsets, from one bound per log partition."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,9 +24,29 @@ def by_partition(values: Mapping[int, int]) -> Column:
 
 def at_or_after(start: Offsets) -> Column:
     """Messages from the start offsets on. A partition without one passes whole."""
-    return F.coalesce(F.col("msg_offset") >= by_partition(start), F.lit(True))
+    return _bounded(start, ">=")
 
 
 def before(end: Offsets) -> Column:
     """Messages below the end offsets. A partition without one passes whole."""
-    return F.coalesce(F.col("msg_offset") < by_partition(end), F.lit(True))
+    return _bounded(end, "<")
+
+
+def in_spans(spans: Mapping[int, range]) -> Column:
+    """Messages at the given offsets. A partition without any does not pass."""
+    terms = [
+        f"msg_partition = {number} AND msg_offset >= {span.start} AND msg_offset < {span.stop}"
+        for number, span in spans.items()
+    ]
+    return F.expr(" OR ".join(terms) or "false")
+
+
+def _bounded(bounds: Offsets, comparison: str) -> Column:
+    """Plain comparisons with constants, which a Parquet scan can test against its statistics."""
+    if not bounds:
+        return F.lit(True)
+    known = sorted(bounds)
+    terms = [f"msg_partition = {n} AND msg_offset {comparison} {bounds[n]}" for n in known]
+    terms += [f"msg_partition < {known[0]}", f"msg_partition > {known[-1]}"]
+    terms += [f"msg_partition BETWEEN {a + 1} AND {b - 1}" for a, b in pairwise(known) if b > a + 1]
+    return F.expr(" OR ".join(terms))

@@ -45,10 +45,7 @@ def replay_stretch(log: MessageLog, start: datetime, end: datetime) -> Stretch:
     offsets = {number: range(low, max(low, high)) for number, low, high in sorted(bounds.collect())}
     for number, span in offsets.items():
         logger.info("Partition %d: from offset %d to before %d", number, span.start, span.stop)
-    messages = log.between(
-        {number: span.start for number, span in offsets.items()},
-        {number: span.stop for number, span in offsets.items()},
-    )
+    messages = log.within(offsets)
     return Stretch(offsets, enrich(parse(messages)).select(*MESSAGE_ID, *ENRICHED_FIELDS))
 
 

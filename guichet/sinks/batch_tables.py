@@ -2,50 +2,90 @@
 
 Every batch has a folder of its own, and counts once its marker file exists. A second attempt
 replaces a half-written batch and leaves a complete one as it is, so no row shows twice.
+
+A marker lists the folders that make up the table after its batch. Whenever `merge_every` of them
+stand for equally many batches, they are stored as one. The folders that a read opens, and the
+times that a row is rewritten, thus grow only with the logarithm of the number of batches.
 """
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from guichet.errors import SettingsError
 from guichet.schemas import empty_table
-from guichet.session import current_stream
-from guichet.storage import Location
+from guichet.session import PRUNABLE_TIMES, current_stream, overridden
+from guichet.storage import Location, NewFolder
 
 _MARKER = "_complete.json"
 _PREFIX = "batch-"
+# A scan of sorted files can skip all but the pages that it needs.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
+# The folders of a table, oldest first, with the number of batches that each stands for.
+Folders = dict[str, int]
 
 
 class BatchTable:
-    """The folders and markers that the three kinds of table share."""
+    """The folders and markers that the three kinds of table share.
+
+    Files are sorted by the columns `sorted_by`, so that filters on these read little.
+
+    A folder that is no longer part of the table stays for the time `grace`, for readers that began
+    earlier. Then the writer that made it removes it. Those of earlier runs are left alone.
+    """
+
+    merge_every = 16
+    grace = timedelta(minutes=10)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        sorted_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.sorted_by = list(sorted_by)
+        self._made: dict[str, NewFolder] = {}
+        self._superseded_at: dict[str, float] = {}
 
     def write(self, rows: DataFrame, batch_id: int, **notes: Any) -> None:
         """Store a batch. The `notes`, small JSON values, become visible together with its rows."""
         marker, stream = self._marker(batch_id), current_stream(self.spark)
-        writer = rows.select(*self.schema.names).write.mode("overwrite")
         if not marker.exists():
-            writer.parquet(self._path(batch_id))
-            marker.create_json({"stream": stream, "notes": notes})
+            earlier, name = self.live_folders(before=batch_id), f"{_PREFIX}{batch_id}"
+            self._store(rows, name)
+            live = {**self._carried_over(earlier, batch_id), name: 1}
+            marker.create_json({"stream": stream, "notes": notes, "live": live})
+            # If this batch is repeated, it reads the table as it was before.
+            self._remove_superseded(needed=earlier | live)
         elif marker.read_json()["stream"] == stream:
             # A stream saves its state only if the rows are computed.
-            writer.format("noop").save()
+            rows.write.format("noop").mode("overwrite").save()
         else:
             raise SettingsError(
                 f"Another job wrote batch {batch_id} of {self.folder.path}; "
                 "a job with a new checkpoint needs a new output folder"
             )
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table after its newest batch, or after the newest one below `before`."""
+        return self._read_folders(list(self.live_folders(before)))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that a recent batch wrote."""
+        return self._read_folders([f"{_PREFIX}{batch_id}"])
+
     def batches(self) -> list[int]:
-        """The ids of the complete batches, in order."""
+        """The ids of the complete batches whose folders still exist, in order."""
         markers = self.folder.glob(f"{_PREFIX}*/{_MARKER}")
         return sorted(int(path.partition("/")[0].removeprefix(_PREFIX)) for path in markers)
 
@@ -57,43 +97,70 @@ class BatchTable:
 
     def notes(self, before: int | None = None) -> dict[str, Any]:
         """The notes of `last_batch`."""
-        last = self.last_batch(before)
-        return {} if last is None else self._marker(last).read_json()["notes"]
+        return self._recorded("notes", before)
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, batch_ids))
+    def live_folders(self, before: int | None = None) -> Folders:
+        return self._recorded("live", before)
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.folder.path}/{_PREFIX}{batch_id}"
+    def _recorded(self, field: str, before: int | None) -> dict:
+        last = self.last_batch(before)
+        return {} if last is None else self._marker(last).read_json()[field]
+
+    def _carried_over(self, earlier: Folders, batch_id: int) -> Folders:
+        """The folders that hold the earlier batches. They merge as a counter's digits carry."""
+        nb_kept = _digit_sum(sum(earlier.values()), self.merge_every) - 1
+        kept, merged = list(earlier)[:nb_kept], list(earlier)[nb_kept:]
+        if len(merged) < 2:
+            return earlier
+        rows, name = self._merged(self._read_folders(merged)), f"merged-{batch_id}"
+        order = self.sorted_by
+        self._store(rows.repartitionByRange(*order) if order else rows.hint("rebalance"), name)
+        return {each: earlier[each] for each in kept} | {name: sum(map(earlier.get, merged))}
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _store(self, rows: DataFrame, name: str) -> None:
+        folder = self._made.setdefault(name, NewFolder(self.spark, f"{self.folder.path}/{name}"))
+        rows = rows.select(*self.schema.names)
+        writer = rows.write
+        if self.sorted_by:
+            writer = rows.sortWithinPartitions(*self.sorted_by).write.options(**_SMALL_PAGES)
+        with overridden(rows.sparkSession, PRUNABLE_TIMES):
+            writer.mode("overwrite").parquet(folder.path)
+
+    def _remove_superseded(self, needed: Folders) -> None:
+        now = time.monotonic()
+        for name in self._made.keys() - needed.keys():
+            if now - self._superseded_at.setdefault(name, now) >= self.grace.total_seconds():
+                self._made.pop(name).remove()
+                del self._superseded_at[name]
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return empty_table(self.spark, self.schema)
+        paths = (f"{self.folder.path}/{name}" for name in names)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _marker(self, batch_id: int) -> Location:
-        return Location(self.spark, f"{self._path(batch_id)}/{_MARKER}")
+        return self.folder / f"{_PREFIX}{batch_id}/{_MARKER}"
 
 
 class AppendTable(BatchTable):
     """Each batch adds rows."""
 
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batches())
-
 
 class SnapshotTable(BatchTable):
     """Each batch replaces the whole table. Readers never see it half-replaced."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        last = self.last_batch(before)
-        return self.read_batches([] if last is None else [last])
+    def _carried_over(self, earlier, batch_id):
+        return {}
 
 
 class UpsertTable(BatchTable):
     """Each batch inserts or replaces rows by key, a null key being a key like any other.
 
-    A batch stores only its own rows, and a read takes the newest row of each key. Whenever
-    `merge_every` folders stand for equally many batches, they are stored as one. The folders that
-    a read opens, and the times that a row is rewritten, thus grow only with the logarithm of the
-    number of batches.
+    A batch stores only its own rows, and a read takes the newest row of each key.
     """
 
     _VERSION = "batch_id"
@@ -104,44 +171,33 @@ class UpsertTable(BatchTable):
         path: str,
         schema: StructType | str,
         key: Sequence[str],
-        merge_every: int = 16,
+        sorted_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by)
         self.columns = list(self.schema.names)
         self.schema = StructType(list(self.schema)).add(self._VERSION, "long")
         self.key = list(key)
-        self.merge_every = merge_every
 
-    def upsert(self, changes: DataFrame, batch_id: int, **notes: Any) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store `changes`, which must hold each key at most once."""
-        rows = changes.select(*self.columns, F.lit(batch_id).cast("long").alias(self._VERSION))
-        earlier = self.notes(before=batch_id)
-        live, nb_batches = earlier.get("live", []), earlier.get("nb_batches", 0) + 1
-        nb_kept = _digit_sum(nb_batches, self.merge_every) - 1
-        if merged := live[nb_kept:]:
-            rows = self._newest(rows.unionByName(self.read_batches(merged)))
-        self.write(rows, batch_id, live=[*live[:nb_kept], batch_id], nb_batches=nb_batches, **notes)
-
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        self.write(changes.withColumn(self._VERSION, F.lit(batch_id).cast("long")), batch_id)
+
+    def read(
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """The current rows.
 
-        `where` is applied in the file scan, before old versions are discarded. Once it holds for
-        a version of a row, it must therefore hold for all later ones.
+        `narrow` picks rows at the file scan, before old versions are discarded. Once it keeps a
+        version of a row, it must therefore keep all later ones.
         """
-        versions = self.read_batches(self.live_batches(before))
-        wanted = versions if where is None else versions.where(where)
-        return self._newest(wanted).select(*self.columns)
-
-    def live_batches(self, before: int | None = None) -> list[int]:
-        """The batches whose folders make up the table; older ones are no longer read."""
-        return self.notes(before).get("live", [])
+        versions = super().read(before)
+        return self._merged(narrow(versions) if narrow else versions).select(*self.columns)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _merged(self, rows):
         values = [name for name in self.schema.names if name not in self.key]
         newest = [F.max_by(name, self._VERSION).alias(name) for name in values]
-        return versions.groupBy(*self.key).agg(*newest)
+        return rows.groupBy(*self.key).agg(*newest)
 
 
 def _digit_sum(number: int, base: int) -> int:
-    """Folders merge as the digits of a counter carry over, so this many stand for `number`."""
     return number and number % base + _digit_sum(number // base, base)

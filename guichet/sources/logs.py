@@ -3,25 +3,28 @@
 Both give rows of `MESSAGE_SCHEMA`, so every job runs unchanged on either.
 """
 
+import contextlib
 import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.errors import DataLossError
-from guichet.functions.offsets import Offsets, at_or_after, before, by_partition
-from guichet.schemas import MESSAGE_SCHEMA, TICKET_TOPIC
+from guichet.functions.offsets import Offsets, at_or_after, before, by_partition, in_spans
+from guichet.schemas import MESSAGE_ID, MESSAGE_SCHEMA, TICKET_TOPIC, empty_table
 from guichet.storage import Location, require_apart
 
 EARLIEST = "earliest"
 LATEST = "latest"
 # With offsets, partitions that have none start at their earliest message.
 Start = Literal["earliest", "latest"] | Offsets
+BATCH_MESSAGES = 500_000_000
 
 _LOG_FILE_OPTIONS = {
     # Offsets, times and values hardly repeat, so building dictionaries for them is wasted work.
@@ -29,7 +32,11 @@ _LOG_FILE_OPTIONS = {
     "parquet.enable.dictionary#topic": True,
     # Small row groups let several tasks parse one file.
     "parquet.block.row.count.limit": 10_000,
+    "parquet.page.row.count.limit": 2_000,
 }
+# About what a message takes in these files.
+_STORED_MESSAGE_BYTES = 50
+_FIRST_START = "first_start.json"
 
 
 def offset_ranges(messages: DataFrame) -> dict[int, range]:
@@ -74,12 +81,30 @@ class MessageLog(ABC):
         """The messages from `start` up to but excluding `end`; a missing bound is open."""
 
     @abstractmethod
-    def stream(self, start: Start, checkpoint: str, fail_on_data_loss: bool = True) -> DataFrame:
-        """Messages as they arrive. `start` counts only until `checkpoint` holds a position."""
+    def within(self, spans: Mapping[int, range]) -> DataFrame:
+        """The messages at these offsets. Other partitions are not read."""
 
     @abstractmethod
-    def check_resumable(self, positions: Offsets) -> None:
-        """Make sure that a strict stream does not skip messages when it resumes here."""
+    def stream(
+        self,
+        start: Start,
+        checkpoint: str,
+        fail_on_data_loss: bool = True,
+        batch_messages: int = BATCH_MESSAGES,
+    ) -> DataFrame:
+        """Messages as they arrive, a backlog in batches of about `batch_messages`.
+
+        `start` counts only until `checkpoint` holds a position.
+        """
+
+    def check_resumable(self, checkpoint: str, output: str) -> None:
+        """Raise `DataLossError` if messages that this output has yet to read have aged out.
+
+        A broker's connector does so by itself.
+        """
+
+    def save_position(self, checkpoint: str, output: str) -> None:
+        """Note how far an output has come, if `check_resumable` could not tell later."""
 
     @abstractmethod
     def publish(self, values: DataFrame) -> None:
@@ -103,7 +128,7 @@ class MessageLog(ABC):
 
         Offsets chosen anew would hide messages from a batch that is repeated after a restart.
         """
-        saved = Location(self.spark, checkpoint) / "first_start.json"
+        saved = Location(self.spark, checkpoint) / _FIRST_START
         if not saved.exists():
             saved.create_json(list(choose().items()))
         return messages.where(at_or_after(dict(saved.read_json())))
@@ -113,8 +138,8 @@ class MessageLog(ABC):
 class KafkaLog(MessageLog):
     """A topic on a Kafka-compatible broker. Needs Spark's Kafka connector on the class path.
 
-    The connector seeks only when given an offset for every partition. Set `partitions` to the
-    topic's partition count to let it; otherwise bounded reads scan the topic and filter.
+    The connector seeks only when given an offset for every partition, so bounded reads ask the
+    broker how many there are, unless `partitions` says.
     `options` go to the connector as they are, for security settings and tuning.
     """
 
@@ -125,9 +150,8 @@ class KafkaLog(MessageLog):
     max_message_bytes: int | None = 1_000_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    # A busy broker partition is read by several tasks, and a backlog in several batches.
+    # A busy broker partition is read by several tasks.
     MESSAGES_PER_TASK: ClassVar[int] = 1_000_000
-    MESSAGES_PER_BATCH: ClassVar[int] = 500_000_000
 
     def snapshot(self):
         return self.between({}, {})
@@ -140,19 +164,27 @@ class KafkaLog(MessageLog):
         )
         return messages.where(at_or_after(start) & before(end))
 
-    def stream(self, start, checkpoint, fail_on_data_loss=True):
+    def within(self, spans):
+        if not spans:
+            return empty_table(self.spark, MESSAGE_SCHEMA)
+        bounds = {
+            "assign": list(spans),
+            "startingOffsets": {number: span.start for number, span in spans.items()},
+            "endingOffsets": {number: span.stop for number, span in spans.items()},
+        }
+        settings = {name: json.dumps({self.topic: value}) for name, value in bounds.items()}
+        return self._load(self.spark.read, **settings)
+
+    def stream(self, start, checkpoint, fail_on_data_loss=True, batch_messages=BATCH_MESSAGES):
         named = isinstance(start, str)
         messages = self._load(
             self.spark.readStream,
             startingOffsets=start if named else self._seek(start, EARLIEST),
             failOnDataLoss=fail_on_data_loss,
-            maxOffsetsPerTrigger=self.MESSAGES_PER_BATCH,
+            maxOffsetsPerTrigger=batch_messages,
         )
         return self._from_first_start(messages, checkpoint, lambda: {} if named else start)
 
-    def check_resumable(self, positions):
-        """The connector compares positions with the broker's first offsets by itself."""
-
     def publish(self, values):
         self._send(values.select(F.lit(self.topic).alias("topic"), values.msg_value.alias("value")))
 
@@ -174,20 +206,36 @@ class KafkaLog(MessageLog):
         )
 
     def _seek(self, offsets: Offsets, otherwise: str) -> str:
-        if not offsets or self.partitions is None:
+        if not offsets:
             return otherwise
         # The connector's codes for a partition's first and last position.
         open_bound = {EARLIEST: -2, LATEST: -1}[otherwise]
-        bounds = {number: offsets.get(number, open_bound) for number in range(self.partitions)}
-        return json.dumps({self.topic: bounds})
+        numbers = range(self.partitions or self._count_partitions())
+        return json.dumps({self.topic: {n: offsets.get(n, open_bound) for n in numbers}})
+
+    def _count_partitions(self) -> int:
+        with contextlib.closing(self._admin_client()) as admin:
+            topics = admin.describeTopics([self.topic]).allTopicNames().get()
+            return len(topics[self.topic].partitions())
+
+    def _admin_client(self):
+        """Kafka's own client library comes with the connector, and takes the same settings."""
+        settings = {
+            key.removeprefix("kafka."): value
+            for key, value in self._connection().items()
+            if key.startswith("kafka.")
+        }
+        return self.spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
 
     def _load(self, reader, **settings) -> DataFrame:
+        if "assign" not in settings:
+            settings["subscribe"] = self.topic
         records = (
             reader.format("kafka")
-            .options(subscribe=self.topic, maxRecordsPerPartition=self.MESSAGES_PER_TASK)
+            .options(maxRecordsPerPartition=self.MESSAGES_PER_TASK)
             .options(**{**settings, **self._connection()})
             .load()
         )
@@ -216,26 +264,27 @@ class FolderLog(MessageLog):
         return self._load(self.spark.read)
 
     def between(self, start, end):
-        wanted = self.snapshot().where(at_or_after(start) & before(end))
-        if not start and not end:
-            return wanted
-        # The two position columns show which files matter; the others' values are never read.
-        # The list is a part of the one that Spark holds for the scan anyway.
-        file = F.col("_metadata.file_path")
-        files = [row[0] for row in wanted.select(file).distinct().collect()]
-        return wanted.where(file.isin(files))
-
-    def stream(self, start, checkpoint, fail_on_data_loss=True):
+        return self.snapshot().where(at_or_after(start) & before(end))
+
+    def within(self, spans):
+        return self.snapshot().where(in_spans(spans))
+
+    def stream(self, start, checkpoint, fail_on_data_loss=True, batch_messages=BATCH_MESSAGES):
         Location(self.spark, self.path).make_folder()
-        messages = self._load(
-            self.spark.readStream.option("ignoreMissingFiles", not fail_on_data_loss)
+        reader = self.spark.readStream.options(
+            ignoreMissingFiles=not fail_on_data_loss,
+            maxBytesPerTrigger=batch_messages * _STORED_MESSAGE_BYTES,
         )
+        messages = self._load(reader)
         return self._from_first_start(messages, checkpoint, lambda: self._offsets_of(start))
 
-    def check_resumable(self, positions):
-        if positions:
+    def check_resumable(self, checkpoint, output):
+        if positions := self._position(checkpoint, output):
             require_positions_held(self.snapshot(), positions)
 
+    def save_position(self, checkpoint, output):
+        self._position(checkpoint, output)
+
     def publish(self, values):
         """Each task appends to a partition of its own, so numbering needs no shuffle."""
         ends = end_offsets(self.snapshot()) if Location(self.spark, self.path).exists() else {}
@@ -250,10 +299,17 @@ class FolderLog(MessageLog):
                 "msg_ts_type": F.lit(0),
             }
         ).withColumn("msg_offset", F.zeroifnull(by_partition(ends)) + number_in_task)
-        self.forward(messages, f"published-{uuid.uuid4().hex}")
+        self._store(messages, f"published-{uuid.uuid4().hex}")
 
     def forward(self, messages, delivery):
-        """Messages keep their partition and offset. A delivery appears whole, and only once."""
+        """Messages keep their partition and offset, and are sorted so that reads can skip them."""
+        self._store(messages.sortWithinPartitions(*MESSAGE_ID), delivery)
+
+    def require_apart(self, destination):
+        require_apart(self.spark, self.path, destination)
+
+    def _store(self, messages: DataFrame, delivery: str) -> None:
+        """A delivery appears whole, and only once."""
         folder = Location(self.spark, self.path)
         target = folder / delivery
         if target.exists():
@@ -263,12 +319,30 @@ class FolderLog(MessageLog):
         writer.options(**_LOG_FILE_OPTIONS).parquet(hidden.path)
         hidden.rename(target)
 
-    def require_apart(self, destination):
-        require_apart(self.spark, self.path, destination)
+    def _position(self, checkpoint: str, output: str) -> Offsets:
+        """The first start of an output, overlaid with the offsets that it has reached since.
 
-    def _load(self, reader) -> DataFrame:
+        A checkpoint lists the files that a stream has taken, but not their offsets. These are
+        therefore looked up and saved while the files still exist.
+        """
+        folder = Location(self.spark, checkpoint)
+        saved, listings = folder / f"{output}_position.json", folder / output / "sources/0"
+        noted, offsets = -1, (folder / _FIRST_START).read_json()
+        if saved.exists():
+            noted, offsets = saved.read_json()
+        names = [name for name in listings.glob("[0-9]*") if int(name.split(".")[0]) > noted]
+        lines = (line for name in names for line in (listings / name).read_text().splitlines()[1:])
+        taken = [entry for entry in map(json.loads, lines) if entry["batchId"] > noted]
+        paths = [unquote(entry["path"]) for entry in taken]
+        offsets = dict(offsets)
+        if held := [path for path in paths if Location(self.spark, path).exists()]:
+            offsets |= end_offsets(self._load(self.spark.read, *held).where(at_or_after(offsets)))
+            saved.save_json([max(entry["batchId"] for entry in taken), list(offsets.items())])
+        return offsets
+
+    def _load(self, reader, *files: str) -> DataFrame:
         reader = reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", True)
-        messages = reader.parquet(str(self.path))
+        messages = reader.parquet(*files or [str(self.path)])
         return messages if self.topic is None else messages.where(F.col("topic") == self.topic)
 
     def _offsets_of(self, start: Start) -> Offsets:

@@ -66,22 +66,48 @@ class Location:
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def read_json(self) -> Any:
+    def read_text(self) -> str:
         with contextlib.closing(self._files.open(self._handle)) as stream:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes().decode()
+
+    def read_json(self) -> Any:
+        return json.loads(self.read_text())
 
     def create_json(self, value: Any) -> None:
         """Create a small JSON file that readers see either whole or not at all."""
+        self._draft(value).rename(self)
+
+    def save_json(self, value: Any) -> None:
+        """Like `create_json`, but an earlier version of the file gives way."""
+        api = self._hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(api.Options.Rename, 1)
+        options[0] = api.Options.Rename.OVERWRITE
+        files = api.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        files.rename(self._draft(value)._handle, self._handle, options)
+
+    def _draft(self, value: Any) -> "Location":
         draft = Location(self.spark, self._handle.getParent().toString()) / f"_{uuid.uuid4().hex}"
         with contextlib.closing(self._files.create(draft._handle)) as stream:
             stream.write(json.dumps(value).encode())
-        draft.rename(self)
+        return draft
 
     def _qualified(self) -> str:
         return self._files.makeQualified(self._handle).toString()
 
 
-class Workspace(Location):
+class NewFolder(Location):
+    """A folder that is about to be written. It can be removed only if it did not exist before."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._is_own = not self.exists()
+
+    def remove(self) -> None:
+        if self._is_own:
+            self._files.delete(self._handle, True)
+
+
+class Workspace(NewFolder):
     """A new scratch folder under the shared root.
 
     It is removed at the end of its ``with`` block or of the enclosing `scratch_scope`. Without
@@ -118,7 +144,7 @@ class Workspace(Location):
         """Remove the workspace with its tables, which can no longer be read afterwards."""
         atexit.unregister(self.remove)
         with contextlib.suppress(Py4JError, ConnectionError):
-            self._files.delete(self._handle, True)
+            super().remove()
 
 
 @contextlib.contextmanager

@@ -5,6 +5,7 @@ it. These jobs revise their earlier rows instead of dropping it as late.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from guichet.functions.offsets import by_partition
 from guichet.functions.priorities import is_urgent
 from guichet.functions.times import DAY, HOUR, micros, micros_between, period_number, shifted
+from guichet.operators.joins import Lookup
 from guichet.operators.ordered import MaxBefore, OrderedBlocks, RunningSum
 from guichet.operators.tickets import having, parse, with_created_time, with_team
 from guichet.schemas import MESSAGE_ID, SEND_ORDER
 from guichet.sinks.batch_tables import AppendTable, SnapshotTable, UpsertTable
-from guichet.storage import cached
+from guichet.storage import cached, scratch_scope
 from guichet.streaming.job import StreamJob
 
 
@@ -48,7 +50,8 @@ class SilenceAlerts(StreamJob):
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         in_order = Window.partitionBy("equipe_support").orderBy("period")
         with cached(batch) as periods:
-            _, newest = _time_bounds(periods, "first_sent", "last_sent")
+            latest = periods.agg(F.max(F.unix_micros("last_sent"))).collect()[0][0]
+            newest = F.timestamp_micros(F.lit(latest).cast("long"))
             gaps = periods.select(
                 "equipe_support",
                 F.col("last_sent").alias("silent_since"),
@@ -111,7 +114,8 @@ class BurstAlerts(StreamJob):
         gap: timedelta = timedelta(minutes=30),
         min_tickets: int = 3,
     ):
-        self.sessions = UpsertTable(spark, path, self.SCHEMA, ["client_id", "burst_start"])
+        key = ["client_id", "burst_start"]
+        self.sessions = UpsertTable(spark, path, self.SCHEMA, key, sorted_by=key)
         self.gap = gap
         self.min_tickets = min_tickets
 
@@ -131,11 +135,11 @@ class BurstAlerts(StreamJob):
             F.count_if("urgent").alias("nb_urgent"),
             F.lit(False).alias("stored"),
         )
-        with cached(pieces.drop("period")) as new:
-            earliest, latest = _time_bounds(new, "burst_start", "burst_end", self.gap)
-            in_reach = (F.col("burst_end") > earliest) & (F.col("burst_start") < latest)
+        with cached(pieces.drop("period")) as new, scratch_scope():
+            reach = _Reach(new, "burst_start", self.gap)
+            narrow = partial(reach.select, first="burst_start", last="burst_end")
             stored = (
-                self.sessions.read(before=batch_id, where=in_reach)
+                self.sessions.read(before=batch_id, narrow=narrow)
                 .where(F.col("nb_tickets") > 0)
                 .withColumn("stored", F.lit(True))
             )
@@ -183,7 +187,7 @@ class BillingFollowUps(StreamJob):
     _ENTERS, _ASKS, _LEAVES = range(3)
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = DAY):
-        self.facts = AppendTable(spark, f"{path}/tickets_seen", self.FACTS)
+        self.facts = AppendTable(spark, f"{path}/tickets_seen", self.FACTS, ["client_id", "msg_ts"])
         self.table = UpsertTable(spark, f"{path}/follow_ups", self.SCHEMA, MESSAGE_ID)
         self.lookback = lookback
 
@@ -201,23 +205,14 @@ class BillingFollowUps(StreamJob):
         return self.table.read()
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the new billing tickets, and earlier ones that a new technical ticket affects.
-
-        The first batch of each period is noted, so batches from before the periods in reach are
-        not even listed.
-        """
+        """Write the new billing tickets, and earlier ones that a new technical ticket affects."""
         self.facts.write(batch, batch_id)
-        new = self.facts.read_batches([batch_id]).withColumn("new", F.lit(True))
-        period = period_number("msg_ts", self.lookback)
-        periods = [row[0] for row in new.select(period).distinct().collect()]
-        in_reach = {number + step for number in periods for step in (-1, 0, 1)}
-
-        first_batch = dict.fromkeys(periods, batch_id)
-        first_batch.update(self.table.notes(before=batch_id).get("first_batch", []))
-        oldest = min((first_batch.get(number, batch_id) for number in in_reach), default=batch_id)
-        earlier = self.facts.read_batches(range(oldest, batch_id)).where(period.isin(in_reach))
-        revised = self._affected(new.unionByName(earlier.withColumn("new", F.lit(False))))
-        self.table.upsert(revised, batch_id, first_batch=list(first_batch.items()))
+        new = self.facts.read_batch(batch_id).withColumn("new", F.lit(True))
+        with scratch_scope():
+            stored = self.facts.read(before=batch_id).withColumn("new", F.lit(False))
+            earlier = _Reach(new, "msg_ts", self.lookback).select(stored, "msg_ts", "msg_ts")
+            with cached(new.unionByName(earlier)) as facts:
+                self.table.upsert(self._affected(facts), batch_id)
 
     def _affected(self, facts: DataFrame) -> DataFrame:
         step, sent, is_new = F.col("step"), F.col("msg_ts"), F.col("new")
@@ -237,12 +232,35 @@ class BillingFollowUps(StreamJob):
         return revised.withColumn("last_technical_ts", last_technical)
 
 
-def _time_bounds(
-    rows: DataFrame, first: str, last: str, margin: timedelta = timedelta()
-) -> tuple[Column, Column]:
-    """The earliest and latest time, widened by `margin`, as constants that prune file scans."""
-    low, high = rows.agg(F.min(F.unix_micros(first)), F.max(F.unix_micros(last))).collect()[0]
-    return (
-        F.timestamp_micros(F.lit(low).cast("long") - micros(margin)),
-        F.timestamp_micros(F.lit(high).cast("long") + micros(margin)),
-    )
+class _Reach:
+    """What a batch can affect: its clients, in the periods when they wrote and those next to them.
+
+    A batch thus costs what it holds, however much else is stored.
+    """
+
+    # Up to this many clients are named to the file scan, which then skips the others' pages.
+    _NAMED_CLIENTS = 1000
+
+    def __init__(self, batch: DataFrame, time: str, period: timedelta):
+        self._length = micros(period)
+        periods = F.collect_set(period_number(time, period)).alias("periods")
+        clients = having(batch, "client_id").groupBy("client_id").agg(periods)
+        self._clients = Lookup(clients, ["client_id"])
+
+    def select(self, stored: DataFrame, first: str, last: str) -> DataFrame:
+        """The stored rows whose time from `first` to `last` is within reach."""
+
+        def touches(earliest: Column, latest: Column) -> Column:
+            opens, closes = (earliest - 1) * self._length, (latest + 2) * self._length
+            return (F.col(last) >= F.timestamp_micros(opens)) & (
+                F.col(first) < F.timestamp_micros(closes)
+            )
+
+        clients = self._clients.table
+        span = clients.agg(F.min(F.array_min("periods")), F.max(F.array_max("periods"))).first()
+        scanned = stored.where(touches(*(F.lit(period).cast("long") for period in span)))
+        named = [row[0] for row in clients.select("client_id").take(self._NAMED_CLIENTS + 1)]
+        if len(named) <= self._NAMED_CLIENTS:
+            scanned = scanned.where(f"client_id IN ({', '.join(map(str, named)) or 'NULL'})")
+        nearby = F.exists("periods", lambda period: touches(period, period))
+        return self._clients.attach_to(scanned, "inner").where(nearby).select(*stored.columns)

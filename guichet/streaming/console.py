@@ -59,7 +59,7 @@ def _display(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table is not None:
             table.write(batch, batch_id)
-            batch = table.read_batches([batch_id])
+            batch = table.read_batch(batch_id)
         show(f"Batch {batch_id}: {title}", batch)
 
     return handle

@@ -1,8 +1,9 @@
 """What all streaming jobs share: their settings, and how they are started and awaited."""
 
 import contextlib
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Event
 
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from guichet.session import PRUNABLE_TIMES, overridden
-from guichet.sources.logs import LATEST, MessageLog, Start
+from guichet.sources.logs import BATCH_MESSAGES, LATEST, MessageLog, Start
+
+_SAVE_EVERY_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -39,10 +42,40 @@ class StreamSettings:
         return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
 
+@dataclass(frozen=True)
+class RunningJob:
+    """The queries of a started job, and what has to be done from time to time while they run."""
+
+    queries: Sequence[StreamingQuery]
+    save_positions: Callable[[], None] = lambda: None
+
+    def wait(self, stop: Event | None = None) -> None:
+        """Wait until all queries end or `stop` is set. A failure stops the others and is raised."""
+        try:
+            running, saved_at = list(self.queries), time.monotonic()
+            while running and not (stop and stop.is_set()):
+                running = [query for query in running if not query.awaitTermination(1)]
+                if time.monotonic() - saved_at > _SAVE_EVERY_SECONDS:
+                    self.save_positions()
+                    saved_at = time.monotonic()
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            if query.isActive:
+                query.stop()
+        self.save_positions()
+
+
 class StreamJob(ABC):
-    """A job that turns the messages of a log into one or more outputs."""
+    """A job that turns the messages of a log into one or more outputs.
+
+    With `fail_on_data_loss`, it refuses to resume if unread messages have aged out of the log.
+    """
 
     fail_on_data_loss = True
+    batch_messages = BATCH_MESSAGES
     spark_settings: Mapping[str, str] = {}
 
     @abstractmethod
@@ -52,10 +85,19 @@ class StreamJob(ABC):
     def start_position(self, log: MessageLog, settings: StreamSettings) -> Start:
         return settings.start
 
-    def start(self, log: MessageLog, settings: StreamSettings) -> list[StreamingQuery]:
+    def start(self, log: MessageLog, settings: StreamSettings) -> RunningJob:
         """Start all outputs or none."""
-        position = self.start_position(log, settings)
-        writers = self.outputs(log.stream(position, settings.checkpoint, self.fail_on_data_loss))
+        position, checkpoint = self.start_position(log, settings), settings.checkpoint
+        messages = log.stream(position, checkpoint, self.fail_on_data_loss, self.batch_messages)
+        writers = self.outputs(messages)
+        strict_outputs = list(writers) if self.fail_on_data_loss else []
+        for name in strict_outputs:
+            log.check_resumable(checkpoint, name)
+
+        def save_positions() -> None:
+            for name in strict_outputs:
+                log.save_position(checkpoint, name)
+
         overrides = {**PRUNABLE_TIMES, **self.spark_settings}
         if settings.state_partitions:
             overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
@@ -65,20 +107,8 @@ class StreamJob(ABC):
                 queries.append(settings.launch(name, writer))
                 on_failure.callback(queries[-1].stop)
             on_failure.pop_all()
-        return queries
+        return RunningJob(queries, save_positions)
 
     def run(self, log: MessageLog, settings: StreamSettings) -> None:
         """Start the job and wait until it ends or any of its outputs fails."""
-        await_all(self.start(log, settings))
-
-
-def await_all(queries: Sequence[StreamingQuery], stop: Event | None = None) -> None:
-    """Wait until all queries end or `stop` is set. A failure stops the others and is raised."""
-    try:
-        running = list(queries)
-        while running and not (stop and stop.is_set()):
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        self.start(log, settings).wait()

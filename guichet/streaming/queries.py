@@ -19,9 +19,10 @@ from guichet.sources.commits import ConsumerGroup
 from guichet.sources.database import scratch_database
 from guichet.sources.dataset import Dataset
 from guichet.sources.files import PARQUET
-from guichet.sources.logs import FolderLog, end_offsets
+from guichet.sources.logs import LATEST, FolderLog, end_offsets
 from guichet.storage import materialize, scratch_folder
 from guichet.streaming import alerts, console, delivery, totals
+from guichet.streaming.job import StreamJob
 from guichet.streaming.replay import instalments, rehearsal, replay
 
 
@@ -29,7 +30,7 @@ def stream_console_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live monitor; returns each type's last shown count and its number of emitted tickets."""
     tickets = AppendTable(spark, scratch_folder(spark), ENRICHED_SCHEMA)
     counts = SnapshotTable(spark, scratch_folder(spark), totals.TypeCounts.SCHEMA)
-    replay(console.Monitor(tickets, counts), Dataset(spark, data_dir).messages())
+    _from_an_empty_log(console.Monitor(tickets, counts), Dataset(spark, data_dir).messages())
     emitted = count_by(tickets.read(), "type_demande")
     return side_by_side(nb_tickets=counts.read(), nb_emitted=emitted)
 
@@ -38,7 +39,7 @@ def stream_raw_tail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tail of the topic; returns every emitted message as text."""
     messages = Dataset(spark, data_dir).messages()
     texts = AppendTable(spark, scratch_folder(spark), decode(messages).schema)
-    replay(console.Tail(texts), messages)
+    _from_an_empty_log(console.Tail(texts), messages)
     return texts.read()
 
 
@@ -46,7 +47,7 @@ def stream_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database feed, with one batch delivered twice; returns the table."""
     with scratch_database(spark) as database:
         job = delivery.DatabaseFeed(database)
-        replay(job, Dataset(spark, data_dir).messages(), redeliver=True)
+        _from_an_empty_log(job, Dataset(spark, data_dir).messages(), redeliver=True)
         return materialize(job.read())
 
 
@@ -77,7 +78,7 @@ def stream_from_latest(
     messages = Dataset(spark, data_dir).messages()
     is_new = at_or_after(end_offsets(messages.where(messages.msg_ts < instant(first_start))))
     job = totals.TypeCounts(spark, scratch_folder(spark))
-    replay(job, messages.where(is_new), backlog=messages.where(~is_new))
+    replay(job, messages.where(is_new), start=LATEST, backlog=messages.where(~is_new))
     return job.read()
 
 
@@ -171,6 +172,11 @@ def stream_billing_after_technical(spark: SparkSession, data_dir: str) -> DataFr
     return _replayed(alerts.BillingFollowUps, spark, data_dir)
 
 
+def _from_an_empty_log(job: StreamJob, recording: DataFrame, redeliver: bool = False) -> None:
+    """The job starts with its default, new messages only, before the first one arrives."""
+    replay(job, recording, redeliver, start=LATEST)
+
+
 def _replayed(job_type, spark: SparkSession, data_dir: str, redeliver: bool = False) -> DataFrame:
     job = job_type(spark, scratch_folder(spark))
     replay(job, Dataset(spark, data_dir).messages(), redeliver)

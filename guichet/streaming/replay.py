@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guichet.functions.offsets import Offsets, at_or_after, before
 from guichet.session import overridden, runs_in_one_process
-from guichet.sources.logs import EARLIEST, LATEST, FolderLog, Start, offset_ranges
+from guichet.sources.logs import EARLIEST, FolderLog, Start, offset_ranges
 from guichet.storage import Workspace
 from guichet.streaming.job import StreamJob, StreamSettings
 
@@ -72,17 +72,21 @@ def rehearsal(
 
 
 def replay(
-    job: StreamJob, recording: DataFrame, redeliver: bool = False, backlog: DataFrame | None = None
+    job: StreamJob,
+    recording: DataFrame,
+    redeliver: bool = False,
+    start: Start = EARLIEST,
+    backlog: DataFrame | None = None,
 ) -> None:
     """Stream the recording through the job in two halves, with a stop and a restart between them.
 
-    With `redeliver`, the job gets its last batch before the stop a second time. With a `backlog`,
-    the job first starts at the end of a log that already holds those messages.
+    With `redeliver`, the job gets its last batch before the stop a second time. With any `start`
+    but the earliest, the job first runs on a log that is empty or holds just the `backlog`.
     """
-    start = EARLIEST if backlog is None else LATEST
     with rehearsal(recording.sparkSession, job, start) as trial:
         if backlog is not None:
             trial.log.forward(backlog, "backlog")
+        if start != EARLIEST:
             trial.catch_up()
         first_half, second_half = instalments(recording)
         trial.log.forward(first_half, "first-half")

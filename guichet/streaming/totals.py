@@ -117,17 +117,28 @@ class HourlyTeamCounts(RunningTotals):
 
 
 class UrgentShare(RunningTotals):
-    """Tracks the share of urgent tickets in sliding hours that start every quarter of an hour."""
+    """Tracks the share of urgent tickets in sliding hours that start every quarter of an hour.
 
-    SCHEMA = "window_start timestamp, nb_tickets long, nb_urgent long, urgent_share double"
-    KEY = ("window_start",)
+    The table counts each message once, in its quarter. An hour is the sum of four of its rows.
+    """
+
+    SCHEMA = "quarter_start timestamp, nb_tickets long, nb_urgent long"
+    KEY = ("quarter_start",)
 
     def totals(self, messages):
         return (
             parse(messages, ["priorite"])
-            .groupBy(F.window("msg_ts", "60 minutes", "15 minutes"))
+            .groupBy(F.window("msg_ts", "15 minutes"))
             .agg(F.count("*").alias("nb_tickets"), F.count_if(is_urgent()).alias("nb_urgent"))
-            .withColumn("window_start", F.col("window.start"))
+            .withColumn("quarter_start", F.col("window.start"))
+        )
+
+    def read(self):
+        return (
+            self.table.read()
+            .groupBy(F.window("quarter_start", "60 minutes", "15 minutes"))
+            .agg(F.sum("nb_tickets").alias("nb_tickets"), F.sum("nb_urgent").alias("nb_urgent"))
+            .select(F.col("window.start").alias("window_start"), "nb_tickets", "nb_urgent")
             .withColumn("urgent_share", F.col("nb_urgent") / F.col("nb_tickets"))
         )
 

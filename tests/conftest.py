@@ -26,6 +26,12 @@ _SETTINGS = {
 }
 
 
+def recordings() -> Path:
+    if not (folder := os.getenv("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the recording sf0.01", False)
+    return Path(folder)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = SparkSession.builder.master("local[*]").config(map=_SETTINGS).getOrCreate()
@@ -38,7 +44,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def recorded_data() -> str:
     """The folder of a recorded data set of ten thousand messages."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(recordings() / "sf0.01")
 
 
 @pytest.fixture(scope="session")

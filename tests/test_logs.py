@@ -1,6 +1,8 @@
 """Reading and writing message logs, and the positions of consumer groups."""
 
 import json
+import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -9,7 +11,7 @@ from guichet.errors import DataLossError, OutputError
 from guichet.plans.publishing import publish_texts, publish_tickets
 from guichet.schemas import COMMIT_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, TICKET_SCHEMA
 from guichet.sources.commits import ConsumerGroup
-from guichet.sources.logs import LATEST, FolderLog, KafkaLog
+from guichet.sources.logs import LATEST, FolderLog, KafkaLog, require_positions_held
 from tests.builders import MONDAY, at, bag, deliver, dicts, frame, message, messages, ticket, tuples
 
 KAFKA_SCHEMA = (
@@ -75,17 +77,25 @@ def test_a_broker_snapshot_spans_the_whole_topic(connector):
     assert expected.items() <= connector.settings.items()
 
 
-def test_a_bounded_broker_read_seeks_when_the_partitions_are_known(connector):
-    wanted = bag([(0, 5), (0, 6), (1, 4)])
-    assert bag(broker_log(connector).between({0: 5}, {1: 5}).select(*MESSAGE_ID)) == wanted
-    assert connector.settings["startingOffsets"] == "earliest"
-
-    read = broker_log(connector, partitions=2).between({0: 5}, {1: 5})
-    assert bag(read.select(*MESSAGE_ID)) == wanted
+def test_a_bounded_broker_read_asks_for_the_partitions_and_seeks(connector, monkeypatch):
+    admin = Mock()
+    described = {"client_tickets": Mock(partitions=lambda: ["first", "second"])}
+    admin.describeTopics().allTopicNames().get.return_value = described
+    monkeypatch.setattr(KafkaLog, "_admin_client", lambda _log: admin)
+    read = broker_log(connector).between({0: 5}, {1: 5})
+    assert bag(read.select(*MESSAGE_ID)) == bag([(0, 5), (0, 6), (1, 4)])
     bounds = [json.loads(connector.settings[end]) for end in ("startingOffsets", "endingOffsets")]
     assert bounds == [{"client_tickets": {"0": 5, "1": -2}}, {"client_tickets": {"0": -1, "1": 5}}]
 
 
+def test_a_broker_read_of_given_spans_leaves_other_partitions_alone(connector):
+    broker_log(connector).within({1: range(4, 6)})
+    assert "subscribe" not in connector.settings
+    names = ("assign", "startingOffsets", "endingOffsets")
+    bounds = [json.loads(connector.settings[name])["client_tickets"] for name in names]
+    assert bounds == [[1], {"1": 4}, {"1": 6}]
+
+
 @pytest.mark.parametrize("strict", [True, False])
 def test_a_broker_stream_passes_on_its_start_and_tolerance(connector, folder, strict):
     broker_log(connector).stream(LATEST, folder, fail_on_data_loss=strict)
@@ -94,7 +104,8 @@ def test_a_broker_stream_passes_on_its_start_and_tolerance(connector, folder, st
 
 
 def test_a_restart_keeps_the_first_start_although_the_group_has_moved_on(connector, folder):
-    first_run, restart = (broker_log(connector).stream({0: n, 1: 7}, folder) for n in (6, 7))
+    log = broker_log(connector, partitions=2)
+    first_run, restart = (log.stream({0: n, 1: 7}, folder) for n in (6, 7))
     assert tuples(first_run.select(*MESSAGE_ID)) == tuples(restart.select(*MESSAGE_ID)) == [(0, 6)]
 
 
@@ -120,6 +131,14 @@ def test_a_bounded_folder_read_includes_the_start_and_excludes_the_end(log):
     assert log.between({0: 3, 1: 3, 2: 3}, {}).isEmpty()
 
 
+def test_offset_bounds_reach_the_file_scan_and_spare_other_partitions(log, capsys):
+    deliver(log, [message(0, "a", partition) for partition in range(6)])
+    read = log.between({1: 1, 4: 1}, {})
+    assert bag(read.select("msg_partition")) == bag(zip([0, 2, 3, 5]))
+    read.explain("formatted")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,1", capsys.readouterr().out)
+
+
 def test_a_folder_can_hold_several_topics(spark, log):
     deliver(log, [message(0, "a"), message(0, "b", topic="events")])
     assert tuples(FolderLog(spark, log.path, "events").snapshot().select("msg_value")) == [(b"b",)]
@@ -158,9 +177,9 @@ def test_a_repeated_delivery_is_ignored(spark, log):
 
 def test_only_a_position_before_the_first_message_is_a_loss(log):
     deliver(log, [*messages("ab", 10, partition=3), *messages("ab", 10, partition=4)])
-    log.check_resumable({3: 10, 4: 99, 5: 0})
+    require_positions_held(log.snapshot(), {3: 10, 4: 99, 5: 0})
     with pytest.raises(DataLossError, match=r"\(partition 4: 7 to 9\)"):
-        log.check_resumable({3: 10, 4: 7})
+        require_positions_held(log.snapshot(), {3: 10, 4: 7})
 
 
 def test_a_group_stands_at_its_latest_commit_even_after_a_rewind(spark, folder):

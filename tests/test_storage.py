@@ -1,6 +1,6 @@
 """Scratch folders, file formats and the tables that streams write."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -108,10 +108,31 @@ def test_a_half_written_batch_is_not_seen(spark, folder):
 
 
 def test_upserts_keep_the_newest_row_of_each_key_in_few_folders(spark, folder):
-    table, expected = UpsertTable(spark, folder, COUNTS, ["name"], merge_every=2), {}
+    table, expected = UpsertTable(spark, folder, COUNTS, ["name"]), {}
+    table.merge_every, table.grace = 2, timedelta()
     for batch_id in (0, 1, 2, 3, 3, 4, 5):
         changes = {None: batch_id, "abc"[batch_id % 3]: batch_id or None, f"only {batch_id}": 1}
         table.upsert(frame(spark, changes.items(), COUNTS), batch_id)
         expected |= changes
         assert bag(table.read()) == bag(expected.items())
-    assert table.live_batches() == [3, 5]
+    assert table.live_folders() == {"merged-4": 4, "batch-4": 1, "batch-5": 1}
+
+
+def test_a_hundred_appends_leave_few_folders_and_all_rows(spark, folder):
+    table = AppendTable(spark, folder, "id long")
+    table.grace = timedelta()
+    for batch_id in range(100):
+        table.write(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert bag(table.read()) == bag(zip(range(100)))
+    assert len(table.live_folders()) == len(list(Path(folder).iterdir())) == 10
+
+
+def test_a_writer_removes_only_its_own_old_snapshots_and_only_after_a_grace(spark, folder):
+    earlier_run, table = (SnapshotTable(spark, folder, "id long") for _ in range(2))
+    earlier_run.write(spark.range(1), 0)
+    for batch_id in (1, 2, 3):
+        table.write(spark.range(1), batch_id)
+    assert table.batches() == [0, 1, 2, 3]
+    table.grace = timedelta()
+    table.write(spark.range(1), 4)
+    assert table.batches() == [0, 3, 4]

@@ -1,10 +1,14 @@
 """Streaming jobs under late messages, restarts and repeated batches."""
 
 from datetime import date
+from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from guichet.errors import DataLossError, SettingsError
+from guichet.plans.merges import merge_into_archive
 from guichet.plans.reanalysis import run_reanalysis
 from guichet.session import overridden
 from guichet.sources.commits import ConsumerGroup
@@ -34,14 +38,20 @@ def test_the_monitor_shows_twenty_tickets_at_full_width_and_all_counts(log, fold
     assert all(f"|type {n}" in shown for n in range(25))
 
 
+def test_the_monitor_shows_a_count_table_of_any_length(log, folder, capsys):
+    deliver(log, messages(ticket(type_demande=f"type {n}") for n in range(10_050)))
+    console.Monitor().run(log, StreamSettings(folder, EARLIEST, once=True, state_partitions=2))
+    assert capsys.readouterr().out.count("\n|type ") == 10_050
+
+
 def test_a_running_job_picks_up_new_messages_only(log, folder, capsys):
     deliver(log, messages(["before the start"]))
-    (query,) = console.Tail().start(log, StreamSettings(folder, interval="100 milliseconds"))
+    running = console.Tail().start(log, StreamSettings(folder, interval="100 milliseconds"))
     try:
         deliver(log, messages(["while it runs"], first_offset=1))
-        query.processAllAvailable()
+        running.queries[0].processAllAvailable()
     finally:
-        query.stop()
+        running.stop()
     deliver(log, messages(["while it is stopped"], first_offset=2))
     console.Tail().run(log, StreamSettings(folder, once=True))
     shown = capsys.readouterr().out
@@ -49,6 +59,37 @@ def test_a_running_job_picks_up_new_messages_only(log, folder, capsys):
     assert [shown.count(text) for text in texts] == [0, 1, 1]
 
 
+def test_a_strict_job_that_has_read_nothing_yet_still_notices_a_loss(log, folder):
+    settings = StreamSettings(folder, once=True)
+    backlog = deliver(log, messages("ab", partition=3))
+    console.Tail().run(log, settings)
+    backlog.unlink()
+    deliver(log, messages("z", first_offset=9, partition=3))
+    with pytest.raises(DataLossError, match="partition 3: 2 to 8"):
+        console.Tail().run(log, settings)
+
+
+def test_messages_may_age_out_once_a_strict_job_has_read_them(spark, tmp_path, folder):
+    log = FolderLog(spark, str(tmp_path / "a log, 100% é"))
+    settings = StreamSettings(folder, EARLIEST, once=True)
+    for first_offset in (0, 2):
+        file = deliver(log, messages("ab", first_offset))
+        console.Tail().run(log, settings)
+        file.unlink()
+    deliver(log, messages("z", first_offset=5))
+    with pytest.raises(DataLossError, match="partition 0: 4 to 4"):
+        console.Tail().run(log, settings)
+
+
+def test_a_backlog_is_drained_in_bounded_batches(spark, log, folder):
+    job = totals.BatchAudit(spark, f"{folder}/table")
+    job.batch_messages = 1
+    for partition in range(3):
+        deliver(log, messages("ab", partition=partition))
+    job.run(log, StreamSettings(f"{folder}/checkpoint", EARLIEST, once=True))
+    assert bag(job.read().select("batch_id", "nb_rows")) == bag([(0, 2), (1, 2), (2, 2)])
+
+
 def test_the_failure_of_any_output_ends_the_whole_job(spark, log, folder):
     def refuse(*_):
         raise OSError("The second output broke")
@@ -104,6 +145,23 @@ def test_the_fed_archive_can_be_reanalysed(spark, folder):
     assert bag(by_day) == bag([(date(2025, 12, 24), 1), (date(2026, 3, 2), 2), (None, 1)])
 
 
+def test_feeding_and_merging_never_hide_each_others_tickets(spark, log, folder):
+    settings = StreamSettings(f"{folder}/checkpoint", EARLIEST, once=True)
+    fed, merged = (delivery.ArchiveFeed(spark, f"{folder}/{name}") for name in ("fed", "merged"))
+    deliver(log, messages([ticket(1)]))
+    fed.run(log, settings)
+    deliver(log, messages([ticket(2)], first_offset=1))
+    files = set(Path(folder).rglob("*"))
+    with pytest.raises(SettingsError, match="A stream feeds"):
+        merge_into_archive(log, fed.archive, folder)
+    assert set(Path(folder).rglob("*")) == files
+
+    merge_into_archive(log, merged.archive, folder)
+    with pytest.raises(SettingsError, match="already holds rows"):
+        merged.run(log, StreamSettings(f"{folder}/other", EARLIEST, once=True))
+    assert (fed.read().count(), merged.read().count()) == (1, 2)
+
+
 def test_a_very_large_day_is_archived_by_several_tasks(spark, log, folder):
     job = delivery.ArchiveFeed(spark, f"{folder}/archive")
     for partition in range(4):
@@ -138,11 +196,25 @@ def test_retries_are_recognised_at_any_distance(spark, folder):
     assert passed == bag([original, corrected, nameless, nameless, nameless])
 
 
+def test_the_state_against_retries_does_not_grow_with_the_texts(spark, folder):
+    def state_bytes(length: int) -> int:
+        job = delivery.Deduplicator(spark, f"{folder}/{length}")
+        sent = [ticket(n, demande=Random(n).randbytes(length).hex()) for n in range(50)]
+        with rehearsal(spark, job) as trial:
+            deliver(trial.log, messages(sent))
+            trial.catch_up()
+            assert bag(job.read()) == bag(sent)
+            state = Path(trial.settings.checkpoint.removeprefix("file:"), "tickets/state")
+            return sum(file.stat().st_size for file in state.rglob("*.changelog"))
+
+    assert 0 < state_bytes(30_000) < 1.2 * state_bytes(1)
+
+
 def test_a_batch_writes_only_the_counts_that_changed(spark, folder):
     job = totals.TypeCounts(spark, folder)
     *_, counts = results_after_each(spark, job, messages([ticket(), None]), messages([None], 2))
     assert counts == bag([("technique", 1), (None, 2)])
-    assert tuples(job.table.read_batches([1])) == [(None, 2, 1)]
+    assert tuples(job.table.read_batch(1)) == [(None, 2, 1)]
 
 
 def test_a_late_old_ticket_counts_but_is_not_the_clients_latest(spark, folder):
