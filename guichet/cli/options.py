@@ -65,7 +65,12 @@ def log_options(parser: ArgumentParser) -> None:
     place.add_argument("--log", metavar="PATH", help="a log kept as Parquet, in place of a broker")
     group.add_argument("--topic", help="default: client_tickets, or events for plain text")
     group.add_argument(
-        "--partitions", type=int, help="the topic's partition count, which lets a job seek"
+        "--partitions", type=int, help="the topic's partition count; default: ask the broker"
+    )
+    group.add_argument(
+        "--max-message-bytes",
+        type=int,
+        help=f"the largest message to send; default for a broker: {KafkaLog.max_message_bytes}",
     )
     group.add_argument(
         "--kafka-option",
@@ -80,8 +85,9 @@ def log_options(parser: ArgumentParser) -> None:
 def open_log(spark: SparkSession, args: Namespace, usual_topic: str = TICKET_TOPIC) -> MessageLog:
     topic = args.topic or usual_topic
     if args.log:
-        return FolderLog(spark, args.log, topic)
-    return KafkaLog(spark, args.brokers, topic, args.partitions, options=dict(args.kafka_option))
+        return FolderLog(spark, args.log, topic, args.max_message_bytes)
+    largest = args.max_message_bytes or KafkaLog.max_message_bytes
+    return KafkaLog(spark, args.brokers, topic, args.partitions, largest, dict(args.kafka_option))
 
 
 def output_option(parser: ArgumentParser) -> None:
@@ -95,7 +101,9 @@ def output_option(parser: ArgumentParser) -> None:
 
 def database_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group(
-        "database", "Set GUICHET_JDBC_URL, GUICHET_JDBC_USER and GUICHET_JDBC_PASSWORD."
+        "database",
+        "Set GUICHET_JDBC_URL, GUICHET_JDBC_USER and GUICHET_JDBC_PASSWORD, and if the JDBC class "
+        "is not found from the address, GUICHET_JDBC_DRIVER.",
     )
     group.add_argument(
         "--connections", type=int, default=Database.connections, help="how many may be open at once"

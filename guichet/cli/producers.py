@@ -5,43 +5,44 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guichet.cli.options import Commands, log_options, open_log, option
+from guichet.cli.options import Commands, log_options, open_log, option, output_option
 from guichet.cli.signals import run_until_signalled
 from guichet.plans import publishing
 from guichet.schemas import TEXT_TOPIC
 from guichet.sinks.console import preview
 from guichet.sources import generators
 from guichet.sources.files import read_tickets
-from guichet.sources.logs import FolderLog
 from guichet.storage import Workspace
-from guichet.streaming.job import StreamSettings
+from guichet.streaming.job import RunningJob, StreamSettings
 
 commands = Commands()
 
+_sending = (log_options, output_option)
+
 
 def _pace(parser: ArgumentParser) -> None:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--count", type=int, help="send this many at once, then stop")
-    pace.add_argument("--like", metavar="PATH", help="send one for each message of a recorded log")
     pace.add_argument("--per-second", type=int, default=1, help="send until stopped; default: 1")
 
 
-@commands(option("tickets", help="a Parquet table with the six ticket fields"), log_options)
+@commands(option("tickets", help="a Parquet table with the six ticket fields"), *_sending)
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish waiting tickets as JSON messages."""
-    _report(publishing.publish_tickets(read_tickets(spark, args.tickets), open_log(spark, args)))
+    tickets = read_tickets(spark, args.tickets)
+    _report(publishing.publish_tickets(tickets, open_log(spark, args)), args)
 
 
-@commands(option("lines", help="a text file, or a folder of them"), log_options)
+@commands(option("lines", help="a text file, or a folder of them"), *_sending)
 def publish_text(spark: SparkSession, args: Namespace) -> None:
     """Publish each line as a plain-text message."""
     texts = spark.read.text(args.lines).toDF("value_text")
-    _report(publishing.publish_texts(texts, open_log(spark, args, TEXT_TOPIC)))
+    _report(publishing.publish_texts(texts, open_log(spark, args, TEXT_TOPIC)), args)
 
 
 @commands(
     _pace,
-    log_options,
+    *_sending,
     option("--vocabulary", choices=generators.VOCABULARIES, default="basic"),
     option("--seed", type=int, default=0),
 )
@@ -51,18 +52,18 @@ def generate_tickets(spark: SparkSession, args: Namespace) -> None:
 
     def send(ticks: DataFrame) -> None:
         tickets = generators.synthetic_tickets(ticks, vocabulary, args.seed)
-        _report(publishing.publish_tickets(tickets, log))
+        _report(publishing.publish_tickets(tickets, log), args)
 
     _on_ticks(send, spark, args)
 
 
-@commands(_pace, log_options)
+@commands(_pace, *_sending)
 def generate_events(spark: SparkSession, args: Namespace) -> None:
     """Publish numbered plain-text heartbeats."""
     log = open_log(spark, args, TEXT_TOPIC)
 
     def send(ticks: DataFrame) -> None:
-        _report(publishing.publish_texts(generators.numbered_events(ticks), log))
+        _report(publishing.publish_texts(generators.numbered_events(ticks), log), args)
 
     _on_ticks(send, spark, args)
 
@@ -72,17 +73,15 @@ def _on_ticks(send: Callable[[DataFrame], None], spark: SparkSession, args: Name
     if args.count is not None:
         send(generators.counter(spark, args.count))
         return
-    if args.like:
-        send(publishing.recorded_pace(FolderLog(spark, args.like).snapshot()))
-        return
     ticks = generators.endless_counter(spark, args.per_second)
     with Workspace(spark) as workspace:
         writer = ticks.writeStream.foreachBatch(lambda batch, _batch_id: send(batch))
-        run_until_signalled([StreamSettings(workspace.path).launch("ticks", writer)])
+        run_until_signalled(RunningJob([StreamSettings(workspace.path).launch("ticks", writer)]))
 
 
-def _report(publication: publishing.Publication) -> None:
+def _report(publication: publishing.Publication, args: Namespace) -> None:
     print(publication)
     if publication.nb_unsent:
-        preview("Not sent", publication.unsent, full_width=False)
+        saved = publication.save_unsent(args.output)
+        preview(f"Not sent; saved in {saved}", publication.unsent, full_width=False)
     publication.require_complete()

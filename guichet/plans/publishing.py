@@ -1,14 +1,13 @@
 """Producers: put tickets or plain text on a log."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from guichet.errors import OutputError
 from guichet.functions.payloads import ticket_json
-from guichet.operators.ordered import OrderedBlocks, RowNumber
-from guichet.schemas import SEND_ORDER
 from guichet.sources.logs import MessageLog
 
 
@@ -20,6 +19,12 @@ class Publication:
     nb_unsent: int
     unsent: DataFrame
 
+    def save_unsent(self, output_base: str) -> str:
+        """Write the rows that were held back to a new folder, and return its path."""
+        path = f"{output_base}/unsent/{datetime.now(UTC):%Y%m%d-%H%M%S-%f}"
+        self.unsent.write.parquet(path)
+        return path
+
     def require_complete(self) -> None:
         if self.nb_unsent:
             raise OutputError(str(self))
@@ -39,16 +44,6 @@ def publish_texts(texts: DataFrame, log: MessageLog) -> Publication:
     return _publish(texts.where(text.isNotNull()).withColumn("msg_value", text.cast("binary")), log)
 
 
-def recorded_pace(recording: DataFrame) -> DataFrame:
-    """A generator's ticks at the send times of a recorded topic.
-
-    Traffic made from them has the real rushes and outages, and none of the clients' data.
-    """
-    sent = recording.select(*SEND_ORDER)
-    numbered = OrderedBlocks(sent, [], SEND_ORDER).scan(sent, place=RowNumber())
-    return numbered.select((F.col("place") - 1).alias("value"), F.col("msg_ts").alias("timestamp"))
-
-
 def _publish(rows: DataFrame, log: MessageLog) -> Publication:
     """Hold back oversized messages, each of which would fail the whole write on a broker."""
     limit = log.max_message_bytes

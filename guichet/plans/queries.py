@@ -13,20 +13,19 @@ from pyspark.sql import functions as F
 from guichet.functions.payloads import message_text
 from guichet.operators.counts import count_by, count_by_day, side_by_side
 from guichet.operators.repairs import repair
-from guichet.operators.tickets import decode, parse
+from guichet.operators.tickets import parse
 from guichet.plans import backfills, database, merges, reanalysis
 from guichet.plans.chain import run_chain, stack_reports
 from guichet.plans.export import run_export
-from guichet.plans.publishing import publish_texts, publish_tickets, recorded_pace
+from guichet.plans.publishing import publish_tickets
 from guichet.plans.refresh import DailyCounts
 from guichet.plans.validation import run_validation
-from guichet.schemas import MESSAGE_ID, TEXT_TOPIC, TICKET_FIELDS, TICKET_TOPIC
+from guichet.schemas import MESSAGE_ID, TICKET_FIELDS, TICKET_TOPIC
 from guichet.sinks.archive import DailyArchive
 from guichet.sinks.exports import Output, export_all, status_report
 from guichet.sources.database import scratch_database
 from guichet.sources.dataset import Dataset
 from guichet.sources.files import JSON_LINES, JSON_LINES_WITH_NULLS
-from guichet.sources.generators import numbered_events, synthetic_tickets
 from guichet.sources.logs import FolderLog
 from guichet.storage import Workspace, materialize, scratch_folder
 from guichet.streaming.replay import instalments
@@ -97,18 +96,6 @@ def publish_tickets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(log.snapshot()).select("topic", nb_members, *TICKET_FIELDS)
 
 
-def gen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic tickets for a load test, one at the send time of each message of the topic."""
-    return synthetic_tickets(recorded_pace(Dataset(spark, data_dir).messages()))
-
-
-def gen_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a heartbeat for each message of the text topic; returns the texts in the new log."""
-    log = FolderLog(spark, scratch_folder(spark), TEXT_TOPIC)
-    publish_texts(numbered_events(recorded_pace(Dataset(spark, data_dir).text_messages())), log)
-    return decode(log.snapshot()).select("value_text")
-
-
 def publish_to_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain on a copy of the topic; returns both sets of reports side by side."""
     data = Dataset(spark, data_dir)
@@ -122,7 +109,7 @@ def batch_database_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic into a database; returns each type's count in both of its tables."""
     with scratch_database(spark) as target:
         database.load_database(Dataset(spark, data_dir).ticket_log(), target)
-        stored = target.read(database.TICKETS_TABLE, split_by="ticket_id")
+        stored = target.read(database.TICKETS_TABLE, split_by=["ticket_id", "client_id"])
         return materialize(
             side_by_side(
                 nb_tickets=target.read(database.TYPE_COUNTS_TABLE),
@@ -138,7 +125,7 @@ def append_tickets_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
         def append_and_count(tickets: DataFrame) -> DataFrame:
             database.append_tickets(tickets, target)
-            stored = target.read(database.STORE_TABLE, split_by="ticket_id")
+            stored = target.read(database.STORE_TABLE, split_by=["ticket_id", "client_id"])
             return materialize(count_by(stored, "type_demande", "priorite"))
 
         before = append_and_count(data.store())

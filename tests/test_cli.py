@@ -117,6 +117,11 @@ def test_the_console_jobs(guichet, stream, command, shown):
     assert shown in guichet(command, *stream, "--start", "earliest")
 
 
+def test_tickets_over_the_size_limit_are_saved_whole(spark, guichet, log, outbox, folder):
+    guichet("publish", outbox, "--log", log.path, "--max-message-bytes", 10, status=1)
+    assert bag(spark.read.parquet(f"{folder}/unsent/*")) == bag([ticket(3)])
+
+
 def test_an_endless_producer_stops_cleanly_on_a_signal(spark, guichet, log, monkeypatch):
     publish = FolderLog.publish
 

@@ -1,15 +1,12 @@
 """Synthetic traffic."""
 
 from collections import Counter
-from datetime import datetime
 
 import pytest
 
-from guichet.plans.queries import gen_tickets
 from guichet.schemas import TICKET_SCHEMA
 from guichet.sources.generators import VOCABULARIES, counter, endless_counter, synthetic_tickets
 from tests.builders import MONDAY, bag, dicts, frame, tuples
-from tests.comparison import sql_rows
 
 TICKS = "value long, timestamp timestamp"
 
@@ -43,10 +40,3 @@ def test_the_endless_generator_is_a_stream_of_tickets(spark):
     tickets = synthetic_tickets(endless_counter(spark))
     assert tickets.isStreaming
     assert tickets.schema.simpleString() == TICKET_SCHEMA.simpleString()
-
-
-def test_load_test_tickets_follow_the_recorded_send_times(spark, data_dir):
-    sent = sql_rows("SELECT msg_ts FROM log_tickets ORDER BY msg_ts", data_dir)
-    made = tuples(gen_tickets(spark, data_dir).select("ticket_id", "created_at"))
-    timed = sorted((number, (datetime.fromisoformat(text),)) for number, text in made)
-    assert timed == list(enumerate(sent, 1))
