@@ -24,7 +24,7 @@ from guichet.llm.kernels import lists, over_texts, readable, structs
 from guichet.llm.rows import packed, unpacked
 from guichet.storage import Workspace
 
-MAX_TRAINING_PAGES = 2000
+MAX_TRAINING_PAGES = 3000
 BLOCK_SEPARATOR = "\n\n"
 
 _TRAINING_TASKS = 4
@@ -93,7 +93,7 @@ def train_trees(
     booster = GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
-        stepSize=0.3,
+        stepSize=0.8,
         featureSubsetStrategy="0.5",
         minInstancesPerNode=20,
         weightCol="weight",
@@ -122,7 +122,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     def kernel(markup: pa.Array) -> pa.Array:
         forest = Forest([Page(each) for each in markup.to_pylist()])
-        kept = decode(forest, extractor.score(node_features(forest)))
+        # A mere wrapper shares the fate of its only child, and must not multiply that child's vote.
+        votes = np.bincount(forest.parent, forest.parent != forest.index, len(forest.index)) != 1
+        kept = decode(forest, extractor.score(node_features(forest)) * votes)
         blocks = [node.text if keep else "" for node, keep in zip(forest.nodes, kept)]
         texts = (filter(None, blocks[start:end]) for start, end in pairwise(forest.bounds))
         return pa.array(map(BLOCK_SEPARATOR.join, texts), pa.string())

@@ -140,6 +140,7 @@ def node_features(forest: Forest) -> np.ndarray:
         forest.before(flags["text"]) - forest.before(flags["text"])[container],
         forest.end[container] == forest.end[box],
         is_titled,
+        chars[headline],
         *_bearings(forest, headline, depth),
         *_bearings(forest, core, depth),
     ]

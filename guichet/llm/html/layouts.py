@@ -37,8 +37,9 @@ class _Composer:
         self.blocks: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        headline, site = self.words(1, 12), self.words(1, 3)
-        title = self.draw.choice([headline, f"{headline} | {site}", f"{site}: {headline}", site])
+        headline, site = self.words(2, 12), self.words(1, 3)
+        titles = [headline, f"{headline} | {site}", f"{site}: {headline}", self.words(2, 8), site]
+        [title] = self.draw.choices(titles, [6, 6, 3, 3, 1])
         story = self.article(headline) if self.chance(0.96) else ""
         column = self.some(0.2, self.menu, self.advert, self.notice) + story
         column += self.some(0.3, self.meta, self.sidebar, self.advert, self.form)
