@@ -22,9 +22,9 @@ from guichet.llm.html.features import Forest, node_features
 from guichet.llm.html.layouts import composed_pages
 from guichet.llm.kernels import lists, over_texts, readable, structs
 from guichet.llm.rows import packed, unpacked
-from guichet.storage import Workspace
+from guichet.storage import Workspace, cached
 
-MAX_TRAINING_PAGES = 3000
+MAX_TRAINING_PAGES = 5000
 BLOCK_SEPARATOR = "\n\n"
 
 _TRAINING_TASKS = 4
@@ -86,8 +86,10 @@ def train_trees(
     The sample is the `max_pages` pages with the smallest hashes. Pages with a null are left out.
     The model can be saved and loaded like any of MLlib's; `Extractor.of` makes it ready for use.
     """
-    complete = labelled.select("html", "text").dropna()
-    sample = complete.orderBy(F.xxhash64("html")).limit(max_pages).repartition(_TRAINING_TASKS)
+    draw = F.xxhash64("html", "text")
+    sample = labelled.select("html", "text").dropna().orderBy(draw).limit(max_pages)
+    # MLlib samples its split points by position, so the same model needs the same order of rows.
+    sample = sample.repartition(_TRAINING_TASKS, draw).sortWithinPartitions(draw)
     schema = "array<struct<values: array<float>, label: double, weight: double>>"
     nodes = sample.select(F.inline(over_texts(_label_nodes, schema, "html", readable("text"))))
     booster = GBTClassifier(
@@ -99,8 +101,7 @@ def train_trees(
         weightCol="weight",
         seed=0,
     )
-    with Workspace(labelled.sparkSession) as workspace:
-        stored = workspace.materialize(nodes)
+    with cached(nodes) as stored:
         if stored.isEmpty():
             raise ValueError("There is no labelled page to learn from")
         return booster.fit(stored.withColumn("features", array_to_vector("values")))
@@ -122,9 +123,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
     def kernel(markup: pa.Array) -> pa.Array:
         forest = Forest([Page(each) for each in markup.to_pylist()])
-        # A mere wrapper shares the fate of its only child, and must not multiply that child's vote.
-        votes = np.bincount(forest.parent, forest.parent != forest.index, len(forest.index)) != 1
-        kept = decode(forest, extractor.score(node_features(forest)) * votes)
+        voters, log_odds = forest.voters(), np.zeros(len(forest.nodes))
+        log_odds[voters] = extractor.score(node_features(forest).take(voters, axis=1))
+        kept = decode(forest, log_odds)
         blocks = [node.text if keep else "" for node, keep in zip(forest.nodes, kept)]
         texts = (filter(None, blocks[start:end]) for start, end in pairwise(forest.bounds))
         return pa.array(map(BLOCK_SEPARATOR.join, texts), pa.string())
@@ -159,10 +160,11 @@ def _label_nodes(markup: pa.Array, texts: pa.Array) -> pa.Array:
     forest = Forest([Page(each) for each in markup.to_pylist()])
     wanted = [set(text.split(BLOCK_SEPARATOR)) - {""} for text in texts.to_pylist()]
     is_main = np.array([node.text in wanted[page] for node, page in zip(forest.nodes, forest.page)])
-    features = node_features(forest)
+    voters = forest.voters()
+    features = node_features(forest)[:, voters]
     rows = structs(
-        values=lists(np.arange(len(is_main) + 1) * len(features), features.T.ravel()),
-        label=(forest.below(is_main) > 0).astype(float),
-        weight=np.diff(forest.bounds)[forest.page] ** -0.5,
+        values=lists(np.arange(len(voters) + 1) * len(features), features.T.ravel()),
+        label=(forest.below(is_main)[voters] > 0).astype(float),
+        weight=np.diff(forest.bounds)[forest.page[voters]] ** -0.5,
     )
-    return lists(forest.bounds, rows)
+    return lists(np.searchsorted(voters, forest.bounds), rows)

@@ -64,6 +64,11 @@ class Forest:
         self.parent = np.array([node.parent for node in self.nodes]) + self.root
         self.end = np.array([node.end for node in self.nodes]) + self.root
 
+    def voters(self) -> np.ndarray:
+        """The nodes that get a score. A mere wrapper shares the fate of its only child."""
+        children = np.bincount(self.parent, self.parent != self.index, len(self.index))
+        return np.flatnonzero(children != 1)
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its descendants."""
         sums = prefix_sums(values)
@@ -98,9 +103,14 @@ def node_features(forest: Forest) -> np.ndarray:
     box = np.where(flags["text"] & (blocks[forest.parent] == 1), forest.parent, forest.index)
     container = forest.parent[box]
 
-    marked = np.any([flags[name] for name in _CHROME], axis=0)
+    marked, is_telling, has_known_tag = (
+        np.any([flags[name] for name in names], axis=0)
+        for names in (_CHROME, NAME_GROUPS, TAG_GROUPS)
+    )
+    is_opaque, is_plain_box = (shapes % 2 > 0) & ~is_telling, ~has_known_tag & ~is_telling
     headline, is_titled = _headlines(forest, within, own_prose, forest.above(marked))
-    wraps = forest.below((forest.index == headline) & is_titled | flags["main_tag"]) > 0
+    holds_headline = forest.below(forest.index == headline) > 0
+    wraps = holds_headline & is_titled | (forest.below(flags["main_tag"]) > 0)
     in_chrome = forest.above(marked & ~wraps)
     is_heading = within["heading"] > 0
     _, peers = np.unique(forest.parent * (shapes.max() + 1) + shapes, return_inverse=True)
@@ -115,7 +125,11 @@ def node_features(forest: Forest) -> np.ndarray:
         in_chrome,
         _ratio(forest.below(own_chars * (in_chrome > 0)), chars),
         *(forest.below(flags[name])[forest.root] for name in ("article_tag", "content_name")),
-        forest.below(marked)[forest.root],
+        forest.below(marked & is_telling)[forest.root],
+        forest.below(is_opaque)[forest.root],
+        forest.above(is_opaque & ~holds_headline),
+        forest.above(is_plain_box & ~holds_headline),
+        _ratio(prose, forest.below(own_prose * (in_chrome == 0))[forest.root]),
         forest.below(flags["input"])[container],
         depth,
         depth - depth[core],

@@ -57,8 +57,8 @@ class _Composer:
         body = self.nest(body + self.some(0.9, self.footer) + self.some(0.2, self.notice))
         if self.chance(0.03):
             body = f"<form><input>{body}</form>"
-        elif self.chance(0.08):
-            body = self.nest(story)
+        elif self.chance(0.12):
+            title, body = title * self.chance(0.5), self.nest(story)
         if self.chance(0.15):
             body = "<div>" * self.draw.randrange(40) + body
         return f"<title>{title}</title><body>{body}</body>", "\n\n".join(self.blocks)
@@ -74,11 +74,12 @@ class _Composer:
         tag = self.draw.choice(["p"] * 8 + ["div", ""])
         opening = f'{tag} class="{self.token()}"' if tag and self.chance(0.2) else tag
         if self.chance(0.3):
-            box = self.draw.choice(["section", "div", f"div{self.name('content', 'part')}"])
+            box = self.draw.choice(["section", "div"])
+            box += self.name("content", "part") * self.chance(0.4)
             headed = self.draw.choice([0, 0.8])
             body = self.repeat(2, 4, lambda: self.section(box, opening, headed))
         else:
-            body = self.repeat(1, self.draw.choice([2, 6, 20, 40]), lambda: self.passage(opening))
+            body = self.repeat(1, self.draw.choice([1, 4, 12, 30]), lambda: self.passage(opening))
         if self.chance(0.4):
             body = self.nest(self.part("content", body, role="body"))
         body += self.some(0.15, self.meta, self.sidebar, self.comments, self.form)

@@ -40,6 +40,13 @@ LAYOUTS = {
     "comments_inside": """<nav>{menu}</nav><article><header><h1>{title}</h1></header>{first}
         <aside>{note}</aside>{rest}<form><p>{note}</p><input></form><div class=comments>{comments}
         </div></article>""",
+    "sections": """<nav>{menu}</nav><main><h1>{title}</h1><section>{first}</section>
+        <div class=sponsored><p>{note}</p></div><section>{rest}</section></main>""",
+    "roles": """<div role=banner>{note}</div><div role=navigation>{menu}</div><div role=main>
+        <h1>{title}</h1>{body}</div><div role=complementary><p>{note}</p></div>""",
+    "misleading": """<div class="page has-comments"><div class=top>{menu}</div>
+        <div class="story ad-free"><h1>{title}</h1>{body}</div><div class=sidebar-content>
+        <p>{note}</p></div><article class=comment>{comments}</article></div>""",
     "bare": "{menu}<h1>{title}</h1>{body}<div class=copyright>{note}</div>",
 }
 
