@@ -69,7 +69,11 @@ _GZIP_LEVEL = 3
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session, with filter pushdown."""
+    """Make ``format("warc")`` available in a session, with filter pushdown.
+
+    Spark looks such sources up in the calling thread's active session, so this one becomes that.
+    """
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 

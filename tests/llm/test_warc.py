@@ -3,6 +3,7 @@
 import gzip
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -64,6 +65,12 @@ def test_odd_pages_each_get_one_record(spark, odd_corpus):
     assert revisits == {(7, 7): 1, (None, 7): 1}
 
 
+def test_the_source_works_in_another_thread_and_session(spark, odd_corpus):
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(archived_pages, spark.newSession(), odd_corpus).result()
+    assert result.count() == len(odd_documents())
+
+
 def test_archives_of_other_writers_are_read(foreign):
     rows = foreign().collect()
     expected = [("warcinfo", b"info"), ("response", b"abc"), ("request", b"")] * 3
