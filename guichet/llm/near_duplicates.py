@@ -1,8 +1,8 @@
 """Near-duplicate groups: MinHash bands propose links, and whole shingle sets confirm them.
 
 1. Documents with equal sets become one node, so a group of copies costs as much as one of them.
-2. Each band bucket has a pivot, its smallest node, and each member is compared with that alone.
-   This connects a group of near copies of any size with a few comparisons per member.
+2. Each band bucket has a pivot, its most central node, and each member is compared with that
+   alone. This connects a group of near copies of any size with a few comparisons per member.
 3. The members around a pivot that are still in different components might be linked with each
    other. Those that share too few shingles with the other components are ruled out by counting.
    The rest are compared block against block, and only links that join components come back.
@@ -86,12 +86,7 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    pivots = materialize(buckets.where("n > 1").drop("n"))
-    stars = merge_join(members, pivots, "bucket").where("node != pivot")
-    stars = materialize(stars.select("pivot", "node").distinct())
-
+    stars = _stars(nodes)
     involved = stars.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
     wanted = merge_join(nodes.select("node", "first.*"), involved, "node", "left_semi")
     shingles = similarity.shingles("text").alias("shingles")
@@ -107,8 +102,31 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     return merge_labels(labels, connected_components(_links_between(rivals, sets, similarity)))
 
 
+def _stars(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``pivot`` of any bucket that it shares.
+
+    A node is the more central, the fuller its buckets are. That singles out the text from which
+    the others were derived, and to which they are closer than to each other.
+    """
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    sharing = materialize(
+        merge_join(members, sizes, "bucket")
+        .groupBy("node")
+        .agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
+    )
+    members = sharing.select("centrality", "node", F.explode("buckets").alias("bucket"))
+    most_central = F.max(F.struct("centrality", "node"))["node"]
+    pivots = materialize(members.groupBy("bucket").agg(most_central.alias("pivot")))
+    stars = merge_join(members, pivots, "bucket").where("node != pivot")
+    return materialize(stars.select("pivot", "node").distinct())
+
+
 def _possible_rivals(around: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each pivot that share enough shingles with its other components."""
+    """The members of each pivot that share enough shingles with its other components.
+
+    At best, all those shingles lie in one set, which is as small as any around the pivot.
+    """
 
     def in_divided(rows: DataFrame, *group: str) -> DataFrame:
         divided = (F.min("component") != F.max("component")).alias("divided")
@@ -120,8 +138,9 @@ def _possible_rivals(around: DataFrame, sets: DataFrame, similarity: Similarity)
     sized = unsettled.withColumn("size", F.size("shingles").cast("long"))
     entries = sized.select(*member, "size", F.explode("shingles").alias("shingle"))
     shared = in_divided(entries, "shingle", "pivot").groupBy(*member, "size").count()
-    at_best = similarity.links(F.col("count"), F.col("size"), F.col("count"))
-    return materialize(shared.where(at_best).drop("count"))
+    smallest = materialize(sized.groupBy("pivot").agg(F.min("size").alias("smallest")))
+    at_best = similarity.links(F.col("count"), F.col("size"), F.greatest("count", "smallest"))
+    return materialize(merge_join(shared, smallest, "pivot").where(at_best).select(*member, "size"))
 
 
 def _links_between(rivals: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

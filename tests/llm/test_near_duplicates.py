@@ -60,6 +60,23 @@ def test_one_document_of_each_large_group_stays(spark):
     assert kept == [0, 1, *range(2, 1500, 3)]
 
 
+def test_variants_of_a_text_and_users_of_a_template_are_not_compared_in_blocks(spark, monkeypatch):
+    links_between, nb_rivals = near_duplicates._links_between, []
+
+    def counted(rivals, *rest):
+        nb_rivals.append(rivals.count())
+        return links_between(rivals, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links_between", counted)
+    base, template = prose("base", 200), prose("template", 60)
+    # Each variant is close to the base, which comes last, but not to another variant.
+    texts = [*(edited(base, seed, 9) for seed in range(600)), base]
+    texts += [f"{template} {prose(seed, 12)}" for seed in range(600)]
+    groups = group_near_duplicates(documents(spark, texts), Similarity(2))
+    assert by_id(groups, "component_id") == [0] * 601 + list(range(601, 1201))
+    assert nb_rivals == [0]
+
+
 @pytest.mark.parametrize("union", [5, 100, 5000])
 def test_sketches_are_full_and_agree_as_often_as_the_sets(union):
     draw, agreements = np.random.default_rng(union), []
