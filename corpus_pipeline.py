@@ -2,8 +2,12 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of the corpus. Other
 columns pass through unchanged, and an empty table gives an empty table.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guichet.llm.corpus import Corpus
@@ -11,7 +15,8 @@ from guichet.llm.decontamination import drop_contaminated
 from guichet.llm.languages import keep_known_languages, learn_languages
 from guichet.llm.mixing import cycled_weights, mix_sources
 from guichet.llm.near_duplicates import drop_near_duplicates
-from guichet.llm.sharding import assign_shards
+from guichet.llm.sharding import assign_shards, write_shards
+from guichet.session import get_session
 from guichet.storage import Workspace, scratch_scope
 
 
@@ -72,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = workspace
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(get_session("corpus pipeline"), args.corpus), args.output)
+
+
+if __name__ == "__main__":
+    main()
