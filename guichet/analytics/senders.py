@@ -151,24 +151,26 @@ def _chains(stretches: DataFrame) -> DataFrame:
 
 def _links(stretches: DataFrame) -> DataFrame:
     """Link each stretch to the latest one that ends just below it, unless another came first."""
-    last = F.col("last_number")
+    first = F.col("first_number")
     starts = stretches.select(
         "sender_style",
-        F.col("first_number").alias("number"),
+        _numbers(first - 1 - _NEAR, first - 1).alias("number_before"),
         F.col("started_at").alias("at"),
         F.struct(*RUN_KEY).alias("node"),
     )
-    handicap = (F.col("number") - F.col("number_before") - 1) * micros(_HANDICAP_PER_SKIP)
     ends = stretches.select(
         "sender_style",
-        _numbers(last + 1, last + 1 + _NEAR).alias("number"),
-        last.alias("number_before"),
-        F.col("ended_at").alias("time_before"),
+        F.col("last_number").alias("number_before"),
+        F.col("ended_at").alias("at"),
         F.struct(*RUN_KEY).alias("parent"),
-    ).withColumn("at", F.timestamp_micros(F.unix_micros("time_before") - handicap))
+    )
+    freshness = F.unix_micros("match.at") + F.col("number_before") * micros(_HANDICAP_PER_SKIP)
+    link = F.struct("match.parent", "number_before", F.col("match.at").alias("time_before"))
     return (
-        having(join_as_of(starts, ends, ["sender_style", "number"], "at"), "match")
-        .groupBy("match.parent", "match.number_before", "match.time_before")
+        having(join_as_of(starts, ends, ["sender_style", "number_before"], "at"), "match")
+        .groupBy("node")
+        .agg(F.max_by(link, F.struct(freshness, "number_before")).alias("link"))
+        .groupBy("link.parent", "link.number_before", "link.time_before")
         .agg(F.min("node").alias("node"))
     )
 

@@ -130,6 +130,16 @@ def test_a_loss_of_any_length_is_a_gap_and_other_tickets_are_counted(spark):
     )
 
 
+def test_a_ticket_dated_ahead_does_not_split_its_run(spark):
+    times = {n: at(minutes=n) for n in range(1, 60) if n != 27} | {20: at(minutes=87)}
+    log = [
+        message(n, ticket(n, created_at=time.isoformat()), sent=at(days=1))
+        for n, time in times.items()
+    ]
+    report = recover_runs(frame(spark, log, MESSAGE_SCHEMA)).report()
+    assert tuples(report.select("first_number", "nb_received", "first_missing")) == [(1, 58, 27)]
+
+
 def test_recovered_runs_account_for_all_recorded_tickets(spark, recorded_data):
     tickets = "SELECT DISTINCT ticket_id, client_id, created_at FROM log_tickets"
     nb_tickets = len(sql_rows(f"{tickets} WHERE ticket_id > 0", recorded_data))
