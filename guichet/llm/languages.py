@@ -8,6 +8,7 @@ once the hits that its filter gives by chance are taken off.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ _PROBES = 3
 
 _LETTERS = "LM"
 _COUNTING_BYTES = 2**20
+_GRAMS_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -128,11 +130,12 @@ def keep_known_languages(
 
 
 def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the hashes of all n-grams and the texts that they lie in."""
+    """The hashes of all n-grams and the texts that they lie in, in parts of bounded size."""
     folded = FoldedTexts(texts, _LETTERS)
-    owners = folded.owners()
-    for size in GRAM_SIZES:
-        hashes = gram_hashes(folded.codes, size)
+    all_owners = folded.owners()
+    for start, size in product(range(0, len(all_owners), _GRAMS_AT_ONCE), GRAM_SIZES):
+        part = slice(start, start + _GRAMS_AT_ONCE + size - 1)
+        hashes, owners = gram_hashes(folded.codes[part], size), all_owners[part]
         inside = owners[: len(hashes)] == owners[size - 1 :]
         yield mix(hashes[inside]).view(np.int64), owners[: len(hashes)][inside]
 

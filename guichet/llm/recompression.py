@@ -20,6 +20,7 @@ from guichet.llm.kernels import (
     RangeHashes,
     lists,
     mix,
+    portions,
     prefix_sums,
     ranges,
     run_starts,
@@ -31,6 +32,8 @@ STRETCHES = "array<struct<start: int, windows: int, anchor: long>>"
 
 # Longer contexts are shared by chance less often, but each serves fewer windows.
 _CONTEXT_SHARE = 0.6
+# A very long text is parsed in overlapping parts, which changes no anchor.
+_WINDOWS_AT_ONCE = 2**17
 _INDEX_BITS = np.uint64(2**32 - 1)
 _UNRANKED = np.uint64(2**64 - 1)
 
@@ -50,7 +53,11 @@ def anchored_stretches(texts: pa.Array, window: int) -> pa.Array:
     """
     names, bounds = word_hashes(texts)
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
-    anchors, places = _choose_anchors(names, starts, window)
+    anchors, places = np.empty(len(starts), np.uint64), np.empty_like(starts)
+    for part in portions(np.ones_like(starts), _WINDOWS_AT_ONCE):
+        low, high = starts[part.start], starts[part.stop - 1] + window
+        anchors[part], places[part] = _choose_anchors(names[low:high], starts[part] - low, window)
+        places[part] += low
     first = run_starts(anchors, places, starts - np.arange(len(starts)))
     text_bounds = np.searchsorted(starts[first], bounds)
     stretches = structs(
@@ -107,7 +114,7 @@ def _choose_anchors(
     waiting = np.zeros(len(names), bool)
     waiting[starts] = True
     contexts = RangeHashes(names)
-    levels = recompress(names, _depth_for(window)) if len(starts) else []
+    levels = recompress(names, _depth_for(window))
     while waiting.any():
         level = levels.pop()
         low, high = level.context_starts[:-1], level.context_ends[1:]

@@ -56,7 +56,8 @@ def read_pages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
     The columns are ``page_id``, ``url``, ``html``, ``payload_bytes``, ``payload_digest`` (SHA-256
     of the bytes read), ``record_type`` and ``refers_to`` (for a revisit, its response's page). If
-    that response is not in the folder, all that would come from it is null.
+    that response is not in the folder, all that would come from it is null. Payloads are taken
+    as UTF-8, and pages of other writers have no id.
     """
     register(spark)
     reader = spark.read.format("warc").options(**options)

@@ -50,6 +50,13 @@ def test_short_texts_in_any_case_and_whole_long_ones_decide(spark, filters):
     assert found == [*SYLLABLES, "lé"]
 
 
+def test_a_score_depends_neither_on_other_texts_nor_on_the_parts(filters, monkeypatch):
+    texts = [prose(0, 100), "", "a", prose(1, 50, "zu")]
+    alone = np.vstack([filters.coverage([text]) for text in texts])
+    monkeypatch.setattr("guichet.llm.languages._GRAMS_AT_ONCE", 37)
+    assert np.array_equal(filters.coverage(texts), alone)
+
+
 def test_gibberish_and_unknown_scripts_are_rejected(spark, filters):
     gibberish = "".join(random.Random(0).choices(string.ascii_letters + "  ", k=500))
     texts = [prose(1, 40, "lé"), gibberish, "完全に別の文字", "123", None, prose(2, 1)]

@@ -47,6 +47,13 @@ def test_anchors_are_sparse_and_seldom_shared_by_chance():
     assert len({stretch["anchor"] for stretch in stretches}) == len(stretches) < 20_000 / 4
 
 
+def test_parsing_in_parts_changes_no_stretch(monkeypatch):
+    texts = pa.array([prose(0, 500), "too short", "x " * 100, prose(1, 300)])
+    whole = anchored_stretches(texts, 20)
+    monkeypatch.setattr("guichet.llm.recompression._WINDOWS_AT_ONCE", 37)
+    assert anchored_stretches(texts, 20) == whole
+
+
 @pytest.mark.parametrize("window", [1, 6, 20, 50])
 def test_removal_equals_brute_force(spark, window):
     draw, base = random.Random(window), prose("base", 300)
