@@ -11,6 +11,7 @@ from guichet.analytics import (
     log_health,
     quality,
     requests,
+    restatements,
     senders,
     surges,
     workload,
@@ -122,6 +123,11 @@ def ticket_counts_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.counts_cube(Dataset(spark, data_dir).archive())
 
 
+def daily_report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's counts by team as every daily close revised them."""
+    return restatements.team_count_restatements(Dataset(spark, data_dir).messages())
+
+
 def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's daily volume with its seven-day mean, weekly change and running total."""
     return workload.volume_trend(Dataset(spark, data_dir).archive())

@@ -23,6 +23,7 @@ from guichet.plans import backfills, database, merges, reanalysis
 from guichet.plans.chain import run_chain
 from guichet.plans.export import run_export
 from guichet.plans.refresh import DailyCounts
+from guichet.plans.retention import apply_retention
 from guichet.plans.validation import Validation, run_validation
 from guichet.sinks.archive import DailyArchive
 from guichet.sinks.console import preview, show_counts
@@ -111,6 +112,20 @@ def merge_archive(spark: SparkSession, args: Namespace) -> None:
     show_counts("Added", count_by_day(added))
 
 
+@commands(
+    option("archive", help="a Parquet export or archive of enriched tickets"),
+    option("store", help="a Parquet dump of the ticket table"),
+    option("cutoff", type=datetime.fromisoformat, help="an ISO date or time, UTC without a zone"),
+    log_options,
+    output_option,
+)
+def erase_inactive(spark: SparkSession, args: Namespace) -> None:
+    """Copy the archive and the store without the ids and texts of clients inactive since a date."""
+    log = open_log(spark, args)
+    copies = apply_retention(log, args.archive, args.store, args.cutoff, args.output)
+    print(*copies.values(), sep="\n")
+
+
 @commands(output_option, log_options)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Write each ticket's successive types and priorities with their periods of validity."""

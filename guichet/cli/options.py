@@ -123,8 +123,8 @@ def open_database(spark: SparkSession, args: Namespace) -> Database:
     return replace(database, connections=args.connections, options=dict(args.jdbc_option))
 
 
-def group_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--group", default=TICKET_GROUP, help="default: %(default)s")
+def group_options(parser: ArgumentParser, usual_group: str = TICKET_GROUP) -> None:
+    parser.add_argument("--group", default=usual_group, help="default: %(default)s")
     parser.add_argument(
         "--commits", required=True, metavar="PATH", help="the Parquet table of offset commits"
     )

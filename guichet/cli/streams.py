@@ -1,6 +1,7 @@
 """Subcommands for the jobs that follow the topic."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,7 @@ from guichet.sinks.console import preview
 from guichet.sources.commits import ConsumerGroup
 from guichet.sources.files import read_tickets
 from guichet.sources.logs import FolderLog
-from guichet.streaming import alerts, console, delivery, totals
+from guichet.streaming import alerts, catch_up, console, delivery, totals
 from guichet.streaming.job import StreamJob
 
 commands = Commands()
@@ -86,6 +87,22 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     run_until_signalled(job.start(log, stream_settings(args)))
 
 
+@commands(
+    option("set_aside", help="a folder for the messages without an identity"),
+    log_options,
+    stream_options,
+    partial(group_options, usual_group=catch_up.STORE_GROUP),
+    database_options,
+    option("--table", default=catch_up.CONSUMED_TABLE),
+)
+def catch_up_store(spark: SparkSession, args: Namespace) -> None:
+    """Add to a database table what its consumer group has not read and it does not hold yet."""
+    log = open_log(spark, args)
+    group = ConsumerGroup(spark, args.commits, args.group, log.topic)
+    job = catch_up.StoreCatchUp(group, open_database(spark, args), args.set_aside, args.table)
+    _follow(job, spark, args)
+
+
 @commands(
     *_following,
     option("--to", metavar="PATH", help="a log kept as Parquet; default: the source's broker"),

@@ -19,6 +19,7 @@ from guichet.plans.chain import run_chain, stack_reports
 from guichet.plans.export import run_export
 from guichet.plans.publishing import publish_tickets
 from guichet.plans.refresh import DailyCounts
+from guichet.plans.retention import apply_retention
 from guichet.plans.validation import run_validation
 from guichet.schemas import MESSAGE_ID, TICKET_FIELDS, TICKET_TOPIC
 from guichet.sinks.archive import DailyArchive
@@ -182,6 +183,20 @@ def merge_log_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def client_retention_job(
+    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Erase inactive clients from copies of the archive and the store; returns both copies."""
+    data = Dataset(spark, data_dir)
+    tables = data.path("ticket_archive"), data.path("ticket_store")
+    exports = apply_retention(data.ticket_log(), *tables, cutoff, scratch_folder(spark))
+    copies = (
+        export.read().select(F.lit(name).alias("source_table"), *TICKET_FIELDS)
+        for name, export in exports.items()
+    )
+    return reduce(DataFrame.unionByName, copies)
+
+
 def ticket_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each ticket's history of type and priority; returns the history table."""
     return merges.write_history(Dataset(spark, data_dir).ticket_log(), scratch_folder(spark))

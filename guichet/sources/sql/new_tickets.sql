@@ -1,4 +1,4 @@
--- The enriched tickets of the log and of the outbox.
+-- The enriched tickets of the log, the outbox and the store.
 WITH members AS (
     SELECT *,
            member_values[list_position(member_names, 'ticket_id')] AS ticket_id_json,
@@ -18,6 +18,8 @@ WITH members AS (
     FROM members
     UNION ALL BY NAME
     SELECT 'outbox' AS origin, * FROM ticket_outbox
+    UNION ALL BY NAME
+    SELECT 'store' AS origin, * EXCLUDE (row_id, stored_at) FROM ticket_store
 ), timed AS (
     SELECT *,
            CASE WHEN NOT regexp_full_match(

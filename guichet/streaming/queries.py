@@ -21,7 +21,7 @@ from guichet.sources.dataset import Dataset
 from guichet.sources.files import PARQUET
 from guichet.sources.logs import LATEST, FolderLog, end_offsets
 from guichet.storage import materialize, scratch_folder
-from guichet.streaming import alerts, console, delivery, totals
+from guichet.streaming import alerts, catch_up, console, delivery, totals
 from guichet.streaming.job import StreamJob
 from guichet.streaming.replay import instalments, rehearsal, replay
 
@@ -60,6 +60,18 @@ def consumer_resume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def store_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's stopped consumer catches up on a copy of the store; returns that table."""
+    data = Dataset(spark, data_dir)
+    group = ConsumerGroup(spark, scratch_folder(spark), catch_up.STORE_GROUP)
+    PARQUET.write(data.commits(), group.commits_path)
+    with scratch_database(spark) as database:
+        job = catch_up.StoreCatchUp(group, database, scratch_folder(spark))
+        job.preload(data.store())
+        replay(job, data.messages())
+        return materialize(job.read())
+
+
 def text_topic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the recorded texts to a new log and consume it; returns how often each came."""
     group = ConsumerGroup(spark, scratch_folder(spark), "text-readers", TEXT_TOPIC)

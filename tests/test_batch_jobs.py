@@ -14,6 +14,7 @@ from guichet.plans import backfills, chain, merges
 from guichet.plans.export import run_export
 from guichet.plans.reanalysis import run_reanalysis
 from guichet.plans.refresh import DailyCounts
+from guichet.plans.retention import apply_retention
 from guichet.plans.validation import run_validation
 from guichet.schemas import ENRICHED_SCHEMA, STORE_SCHEMA, TICKET_SCHEMA
 from guichet.sinks.archive import DailyArchive
@@ -185,6 +186,26 @@ def test_a_merge_opens_only_its_own_days_and_those_of_misfiled_tickets(spark, lo
     assert tuples(merges.merge_into_archive(log, archive, folder).select("ticket_id")) == [(4,)]
 
 
+def test_retention_erases_inactive_clients_once(spark, log, tmp_path, either_join):
+    times = [(1, at(days=-400)), (1, MONDAY), (2, at(microseconds=-1)), (3, None), (None, None)]
+    archived = [ticket(client_id=client) | {"created_at_ts": time} for client, time in times]
+    stored = [ticket(client_id=n) | {"row_id": n, "stored_at": at(days=-1)} for n in (1, 2)]
+    deliver(log, messages([ticket(client_id=3)], key=b"2"))
+    inputs = [
+        write_parquet(tmp_path / "archive.parquet", archived, ENRICHED_SCHEMA),
+        write_parquet(tmp_path / "store.parquet", stored, STORE_SCHEMA),
+    ]
+    erased = {"client_id": None, "demande": None}
+    expected = [
+        bag(row | erased if row["client_id"] == 2 else row for row in dicts(table))
+        for table in map(spark.read.parquet, inputs)
+    ]
+    for run in ("first", "on its own output"):
+        copies = apply_retention(log, *inputs, MONDAY, str(tmp_path / run)).values()
+        assert [bag(copy.read()) for copy in copies] == expected
+        inputs = [copy.path for copy in copies]
+
+
 def test_a_refresh_counts_nothing_twice_after_a_failure(spark, log, folder, monkeypatch):
     counts = DailyCounts(spark, folder)
     deliver(log, messages([ticket(), ticket()]))
