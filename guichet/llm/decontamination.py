@@ -75,7 +75,9 @@ def find_leaks(
 
     Every row stays and is read whole. A null or empty text has no leaks, nor has any text against
     an empty benchmark. Null and empty items match nothing, and a null ``item_id`` is reported as
-    null. A benchmark of several blocks costs one pass over the documents for each.
+    null. Repeated items count once, equal texts get equal leaks, and an empty table stays empty.
+
+    A benchmark of several blocks costs one pass over the documents for each.
     """
     rows = packed(documents, F.array().cast(_LEAKS).alias("leaks"))
     previous = None

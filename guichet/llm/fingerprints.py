@@ -27,7 +27,11 @@ _SYMBOLS = np.frombuffer(
 
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
-    """Add or replace ``fingerprint``, the `fingerprint` of ``text``. Every row stays."""
+    """Add or replace ``fingerprint``, the `fingerprint` of the whole ``text``.
+
+    Every row stays, with its other columns, whatever is null in them. Equal texts get equal
+    fingerprints, a null text that of the empty one, and an empty table stays empty.
+    """
     return unpacked(packed(documents, fingerprint("text").alias("found")), fingerprint="found")
 
 
@@ -35,7 +39,7 @@ def fingerprint(text: Column | str) -> Column:
     """``<block size>:<signature>:<signature at twice the block size>`` of a whole text.
 
     The block size is the mean length of a piece in bytes. It grows with the text, so that a
-    fingerprint has at most about a hundred characters. Null and empty texts give ``1::``.
+    fingerprint has at most two times 64 pieces. Null and empty texts give ``1::``.
     """
     return over_texts(_fingerprints, "string", text)
 
@@ -75,14 +79,15 @@ def _fingerprint(data: bytes) -> str:
     def cuts(block: int) -> np.ndarray:
         return np.flatnonzero((rolling[:-1] & np.uint64(block - 1)) == 0) + 1
 
-    def signature(block: int, length: int) -> str:
-        """The last piece reaches to the end of the text, however many cuts are left."""
-        bounds = np.concatenate([[0], cuts(block)[: length - 1], [len(data)]]) + padding
+    def signature(block: int) -> str:
+        """A periodic text can have too many cuts at any useful size. Its last piece is the rest."""
+        bounds = np.concatenate([[0], cuts(block)[: SIGNATURE_LENGTH - 1], [len(data)]]) + padding
         pieces = hashes.between(bounds[:-1], bounds[1:])
         return _SYMBOLS[pieces % len(_SYMBOLS)].tobytes().decode() if data else ""
 
     block = 1 << (max(0, len(data) - 1) // SIGNATURE_LENGTH).bit_length()
     while block > 1 and len(cuts(block)) < SIGNATURE_LENGTH // 2:
         block //= 2
-    fine, coarse = signature(block, SIGNATURE_LENGTH), signature(2 * block, SIGNATURE_LENGTH // 2)
-    return f"{block}:{fine}:{coarse}"
+    while len(cuts(block)) >= SIGNATURE_LENGTH and len(cuts(2 * block)) >= SIGNATURE_LENGTH // 4:
+        block *= 2
+    return f"{block}:{signature(block)}:{signature(2 * block)}"

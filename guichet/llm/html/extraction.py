@@ -119,6 +119,7 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     References are decoded, white space within a block becomes one space, and the blocks are joined
     in page order by an empty line. Every row stays and is read whole, however long or deep. A null
     or empty page, or one without main text, gives an empty text; equal pages give equal texts.
+    An empty table stays empty.
     """
 
     def kernel(markup: pa.Array) -> pa.Array:

@@ -100,7 +100,8 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
     The score, from 0 to 1, is the share of the text's n-grams that the language contains. Ties go
     to the language with more training text. A null text or one without a letter is `UNDETERMINED`
-    with score 0, as is every text if no language was learned.
+    with score 0, as is every text if no language was learned. Equal texts get equal results, and an
+    empty table stays empty.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:

@@ -59,7 +59,8 @@ def plan_mix(
     Every row stays. Null is a source of its own; one without a positive weight has target 0. A
     null size counts as 0. A quality that is null, zero or not finite is drawn last. The draw
     depends only on `seed` and the `identity` columns, so reruns agree and repeated rows are taken
-    or left together, like one larger document.
+    or left together, like one larger document. A text of any length counts whole, a null or empty
+    one has size 0, and an empty table stays empty.
     """
     size = word_count("text") if size is None else F.zeroifnull(size)
     quality = prose_share("text") if quality is None else quality

@@ -38,7 +38,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
 
     Rows that are equal in id and text are one document and get the same result. Different texts
     under one id are ordered by their hashes. A null id comes last, so ``component_id`` is null only
-    in a group without any id.
+    in a group without any id. An empty table stays empty.
     """
     rows = merge_join(packed(documents, *document_key()), _groups(documents, similarity), KEY)
     return unpacked(rows, n_shingles="size", component_id="component_id", kept="kept")

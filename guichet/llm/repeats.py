@@ -36,7 +36,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A null text stays null and has no words. A text of any length is read whole. Rows that are
     equal in id and text are one document and get the same result. Different texts under one id
-    are ordered by their hashes, and a null id comes last.
+    are ordered by their hashes, and a null id comes last. An empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window has at least one word")

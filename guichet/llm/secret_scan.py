@@ -100,7 +100,7 @@ def find_secrets(documents: DataFrame, cutoffs: Cutoffs | None = None) -> DataFr
     it. Without `cutoffs`, the documents are first read once to `calibrate` them.
 
     Every row stays and is read whole. A null or empty text has no finds, and equal texts have
-    equal ones.
+    equal ones. An empty table stays empty.
     """
     cutoffs = calibrate(documents) if cutoffs is None else cutoffs
 

@@ -44,7 +44,8 @@ def assign_shards(
 
     Slots have no gaps, and shuffle a shard by a hash of `seed` and the row's numbers and texts.
     Every row stays, whatever is null in it. Rows with equal keys share a shard, so ``key="text"``
-    keeps copies together; repeated rows get consecutive slots.
+    keeps copies together; repeated rows get consecutive slots. Texts of any length pass through
+    unchanged, and an empty table stays empty.
 
     A shard is numbered in blocks, so neither it nor a hot key has to fit in one task.
     """

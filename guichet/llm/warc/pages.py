@@ -24,7 +24,9 @@ def archive_pages(
     Of the rows with equal payloads of at least `min_revisit_bytes`, that with the smallest id is a
     response and the others are revisits of it, without a payload. A null id comes last, and of
     repeated rows just one is the response. Null html is an empty payload; a null id or url leaves
-    its header out. `options` go to the data source.
+    its header out. A page of any length is stored whole, and an empty table adds no file.
+
+    `options` go to the data source.
     """
     register(pages.sparkSession)
     payload = or_empty("html").cast("binary")

@@ -1,3 +1,5 @@
+from statistics import mean
+
 from guichet.llm.fingerprints import fingerprint, likeness
 from tests.llm.corpora import edited, prose
 
@@ -23,6 +25,12 @@ def test_the_end_of_a_long_or_repetitive_text_counts(spark):
         assert min(likenesses(spark, [(text, text + ending) for ending in "xyz"])) < 1
 
 
+def test_the_last_quarter_weighs_as_much_as_any(spark):
+    texts = [prose(n, 800)[:4090] for n in range(100)]
+    pairs = [(text, text[:3068] + prose("end", 200)[:1022]) for text in texts]
+    assert 0.7 < mean(likenesses(spark, pairs)) < 0.76
+
+
 def test_only_signatures_of_the_same_block_size_are_compared(spark):
     cases = [
         ("8:ABCDEFGH:abcd", "8:ABCDEFGx:wxyz", 7 / 8),

@@ -63,7 +63,7 @@ def test_fingerprints_of_odd_rows(odd):
     found = rows_of(with_fingerprints(odd), "fingerprint")
     assert found[1] == found[2] == [("1::",)]
     assert found[7][0] == found[7][1] and found[7][0] in found[None]
-    assert len(found[5][0][0]) < 110
+    assert len(found[5][0][0]) < 140
     assert with_fingerprints(odd.limit(0)).collect() == []
 
 
