@@ -144,7 +144,7 @@ def _possible_rivals(around: DataFrame, sets: DataFrame, similarity: Similarity)
 
 
 def _links_between(rivals: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of components that must be joined. Two blocks of one component never meet."""
+    """Pairs of components that must be joined. No set is sent to a block of just its own."""
     load = RunningSum(F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_SETS)))
     loaded = OrderedBlocks(rivals, ["pivot"], ["component", "node"]).scan(rivals, load=load)
     placed = materialize(loaded.withColumn("block", F.expr(f"(load - 1) div {BLOCK_SHINGLES}")))
@@ -159,6 +159,7 @@ def _links_between(rivals: DataFrame, sets: DataFrame, similarity: Similarity) -
     tile = F.array_sort(F.array("block", "other_block")).alias("tile")
     return (
         merge_join(merge_join(placed, sets, "node"), meetings, ["pivot", "block"])
+        .where("component != other_kind")
         .select("pivot", tile, "component", "shingles")
         .groupBy("pivot", "tile")
         .applyInArrow(lambda rows: _join_components(rows, similarity), "one long, other long")
