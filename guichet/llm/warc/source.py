@@ -3,8 +3,9 @@
 Paths may be on any file system that Arrow reaches (local or mounted, HDFS, S3, GCS).
 
 Reading takes the options ``payloads`` (``false`` leaves ``http_head`` and ``payload`` null and
-reads no block) and ``partitionBytes``. Filters on the header columns are applied before a block is
-read. Writing only appends, and takes ``compression`` (``gzip`` or ``none``) and ``fileBytes``.
+reads no block), ``splitBytes`` (larger files are shared among tasks) and ``partitionBytes``
+(smaller ones share a task). Filters on the header columns are applied before a block is read.
+Writing only appends, and takes ``compression`` (``gzip`` or ``none``) and ``fileBytes``.
 """
 
 import operator
@@ -15,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from gzip import BadGzipFile
 from io import BufferedReader
 from urllib.parse import urlsplit
 
@@ -26,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from guichet.llm.warc.records import WarcError, compress, encode, read_records, split_http
+from guichet.llm.warc.splits import Split, SplitFile, divide
 
 # The headers that have a column of their own. All others are in ``other_headers``.
 HEADER_COLUMNS = {
@@ -66,6 +69,7 @@ _BATCH_BYTES = 4 * 2**20
 _ROW_BYTES = 1024
 _BUFFER_BYTES = 2**16
 _GZIP_LEVEL = 3
+_IF_SPLIT_WRONGLY = ". If payloads in it imitate records, raise splitBytes to the size of the file"
 
 
 def register(spark: SparkSession) -> None:
@@ -96,11 +100,10 @@ class WarcSource(ds.DataSource):
 
 
 class WarcReader(ds.DataSourceReader):
-    """A file is never split, since a payload may itself hold something that looks like a record."""
-
     def __init__(self, options: dict[str, str], columns: list[str]):
         self.path = options["path"]
         self.partition_bytes = int(options.get("partitionBytes", _FILE_BYTES))
+        self.split_bytes = int(options.get("splitBytes", _FILE_BYTES))
         self.schema = pa.schema(_SCHEMA.field(name) for name in columns)
         asks_for_blocks = not {"http_head", "payload"}.isdisjoint(columns)
         self.reads_blocks = asks_for_blocks and options.get("payloads", "true").lower() == "true"
@@ -111,28 +114,33 @@ class WarcReader(ds.DataSourceReader):
         return [each for each in filters if _column_of(each) not in _FILTERABLE]
 
     def partitions(self) -> list[ds.InputPartition]:
-        """Whole files, the largest first, with small ones packed together."""
+        """The splits of the wanted files, the largest first, with small ones packed together."""
         files, root = _locate(self.path)
         listed = [files.get_file_info(root)]
         if not listed[0].is_file:
             found = files.get_file_info(fs.FileSelector(root, recursive=True))
             listed = [info for info in found if info.is_file and _is_archive(info.base_name)]
         on_names = [each for each in self.filters if _column_of(each) == "file"]
+        splits = [
+            split
+            for info in listed
+            if all(_holds(each, {"file": info.path}) for each in on_names)
+            for split in divide(info.path, info.size, self.split_bytes)
+        ]
         groups, load = [[]], 0
-        for info in sorted(listed, key=lambda info: (-info.size, info.path)):
-            if all(_holds(each, {"file": info.path}) for each in on_names):
-                if load and load + info.size > self.partition_bytes:
-                    groups.append([])
-                    load = 0
-                groups[-1].append(info.path)
-                load += info.size + _OPENING_COST
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if load and load + split.size > self.partition_bytes:
+                groups.append([])
+                load = 0
+            groups[-1].append(split)
+            load += split.size + _OPENING_COST
         return [ds.InputPartition(group) for group in groups]
 
     def read(self, partition: ds.InputPartition) -> Iterator[pa.RecordBatch]:
         files, _ = _locate(self.path)
         rows, load = [], 0
-        for path in partition.value:
-            for row in self._rows(files, path):
+        for split in partition.value:
+            for row in self._rows(files, split):
                 rows.append(row)
                 load += _ROW_BYTES + len(row.get("payload", b""))
                 if load >= _BATCH_BYTES:
@@ -141,23 +149,26 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, files: fs.FileSystem, path: str) -> Iterator[dict]:
+    def _rows(self, files: fs.FileSystem, split: Split) -> Iterator[dict]:
+        with files.open_input_file(split.path) as file:
+            try:
+                yield from self._wanted_rows(SplitFile(file, split), split.path)
+            except (WarcError, EOFError, BadGzipFile, zlib.error) as error:
+                advice = _IF_SPLIT_WRONGLY if split.size < file.size() else ""
+                raise WarcError(f"{split.path}: {error}{advice}") from error
+
+    def _wanted_rows(self, file: SplitFile, path: str) -> Iterator[dict]:
         names = {column: header.lower() for column, header in HEADER_COLUMNS.items()}
-        try:
-            with files.open_input_file(path) as file:
-                buffered = BufferedReader(file, _BUFFER_BYTES)
-                for headers, block in read_records(buffered, file.size()):
-                    row = {column: headers.pop(header, None) for column, header in names.items()}
-                    length = int(headers.pop("content-length"))
-                    row.update(content_length=length, file=path, other_headers=headers)
-                    if all(_holds(each, row) for each in self.filters):
-                        if self.reads_blocks:
-                            row["payload"] = block()
-                            if (row["content_type"] or "").startswith("application/http"):
-                                row["http_head"], row["payload"] = split_http(row["payload"])
-                        yield row
-        except (WarcError, EOFError, zlib.error) as error:
-            raise WarcError(f"{path}: {error}") from error
+        for headers, block in read_records(BufferedReader(file, _BUFFER_BYTES), file.size):
+            row = {column: headers.pop(header, None) for column, header in names.items()}
+            length = int(headers.pop("content-length"))
+            row.update(content_length=length, file=path, other_headers=headers)
+            if all(_holds(each, row) for each in self.filters):
+                if self.reads_blocks:
+                    row["payload"] = block()
+                    if (row["content_type"] or "").startswith("application/http"):
+                        row["http_head"], row["payload"] = split_http(row["payload"])
+                yield row
 
 
 @dataclass
