@@ -19,7 +19,7 @@ from guichet.functions.routing import FOUR_TEAMS, Routing
 from guichet.operators import repairs
 from guichet.operators.counts import count_by, count_by_day
 from guichet.operators.tickets import VALID
-from guichet.plans import backfills, database, merges, reanalysis
+from guichet.plans import backfills, compaction, database, merges, reanalysis
 from guichet.plans.chain import run_chain
 from guichet.plans.export import run_export
 from guichet.plans.refresh import DailyCounts
@@ -112,6 +112,18 @@ def merge_archive(spark: SparkSession, args: Namespace) -> None:
     show_counts("Added", count_by_day(added))
 
 
+@commands(
+    option("archive", help="its folder, divided by day"),
+    option("destination", help="a new folder for the compacted archive"),
+    option("--max-rows", type=int, default=compaction.MAX_FILE_ROWS, help="in one file"),
+)
+def compact_archive(spark: SparkSession, args: Namespace) -> None:
+    """Copy the archive with each day in as few files as possible."""
+    archive = DailyArchive(spark, args.archive)
+    compacted = compaction.compact_archive(archive, args.destination, args.max_rows)
+    print("Already compact" if compacted == archive else f"Compacted into {compacted.path}")
+
+
 @commands(
     option("archive", help="a Parquet export or archive of enriched tickets"),
     option("store", help="a Parquet dump of the ticket table"),

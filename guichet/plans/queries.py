@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from guichet.functions.payloads import message_text
 from guichet.operators.counts import count_by, count_by_day, side_by_side
+from guichet.operators.joins import Lookup
 from guichet.operators.repairs import repair
 from guichet.operators.tickets import parse
 from guichet.plans import backfills, database, merges, reanalysis
 from guichet.plans.chain import run_chain, stack_reports
+from guichet.plans.compaction import compact_archive, data_files
 from guichet.plans.export import run_export
 from guichet.plans.publishing import publish_tickets
 from guichet.plans.refresh import DailyCounts
 from guichet.plans.retention import apply_retention
 from guichet.plans.validation import run_validation
 from guichet.schemas import MESSAGE_ID, TICKET_FIELDS, TICKET_TOPIC
-from guichet.sinks.archive import DailyArchive
+from guichet.sinks.archive import DAY_COLUMN, DailyArchive
 from guichet.sinks.exports import Output, export_all, status_report
 from guichet.sources.database import scratch_database
 from guichet.sources.dataset import Dataset
@@ -183,6 +185,25 @@ def merge_log_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_compaction_job(spark: SparkSession, data_dir: str, appends: int = 4) -> DataFrame:
+    """Store the archive in several appends and compact it; returns its rows with file counts."""
+    tickets, destination = Dataset(spark, data_dir).archive(), f"{scratch_folder(spark)}/archive"
+    turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(appends))
+    day = F.struct(DAY_COLUMN).alias("day")
+
+    def files_per_day(archive: DailyArchive, name: str) -> DataFrame:
+        return data_files(archive.read()).groupBy(day).agg(F.count("*").alias(name))
+
+    with Workspace(spark) as workspace:
+        ingested = DailyArchive(spark, workspace.path)
+        for number in range(appends):
+            ingested.append(tickets.where(turn == number))
+        compacted = compact_archive(ingested, destination)
+        before = files_per_day(ingested, "nb_files_before")
+        counts = Lookup(before.join(files_per_day(compacted, "nb_files_after"), "day"), ["day"])
+    return counts.attach_to(compacted.read().select("*", day)).drop("day")
+
+
 def client_retention_job(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 3, 1, tzinfo=UTC)
 ) -> DataFrame:

@@ -100,6 +100,9 @@ def test_the_merging_jobs(guichet, source, tmp_path):
     store = write_parquet(tmp_path / "store.parquet", [ticket(1) | {"row_id": 1}], STORE_SCHEMA)
     assert "unchanged" in guichet("merge-store", store, *source)
     assert "2026-03-02" in guichet("merge-archive", tmp_path / "days", *source)
+    compaction = ("compact-archive", tmp_path / "days", tmp_path / "compacted")
+    assert "Already compact" in guichet(*compaction)
+    assert "Compacted into" in guichet(*compaction, "--max-rows", 1)
     assert "valid_from" in guichet("history", *source)
     assert "{0: 3}" in guichet("refresh-counts", tmp_path / "counts", *source)
     assert "No new messages" in guichet("refresh-counts", tmp_path / "counts", *source)
