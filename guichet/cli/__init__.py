@@ -23,12 +23,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
-    args = build_parser().parse_args(argv)
+    return run_command(build_parser(), argv)
+
+
+def run_command(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    """Run the chosen subcommand. A failure that its user can mend is shown without a trace."""
+    args = parser.parse_args(argv)
+    name = f"{parser.prog} {args.command}"
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("guichet").setLevel(logging.INFO)
     try:
-        args.run(get_session(f"guichet {args.command}"), args)
+        args.run(get_session(name), args)
     except (JobError, AnalysisException) as error:
-        print(f"guichet {args.command}: {error}", file=sys.stderr)
+        print(f"{name}: {error}", file=sys.stderr)
         return 1
     return 0
