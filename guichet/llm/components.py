@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guichet.llm.rows import merge_join
+from guichet.llm.skew import HotKeys
 from guichet.operators.forests import find_roots
 from guichet.storage import materialize
 
@@ -24,15 +25,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = links.groupBy("node").agg(F.min("other").alias("parent"))
         roots = find_roots(parents).select("node", F.col("root").alias("component"))
         labels = materialize(merge_labels(labels, roots))
-        links = relabel(relabel(links, "node", roots), "other", roots)
+        by_node, by_other = HotKeys(links, "node"), HotKeys(links, "other")
+        links = relabel(relabel(links, "node", roots, by_node), "other", roots, by_other)
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their components."""
-    joined = merge_join(rows, labels.toDF(column, "_label"), column, "left")
+def relabel(
+    rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace the nodes in `column` by their components. Give `hot` if a node can be frequent."""
+    table = labels.toDF(column, "_label")
+    joined = hot.join(rows, table, "left") if hot else merge_join(rows, table, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def merge_labels(labels: DataFrame, coarser: DataFrame) -> DataFrame:
     """The labels of the nodes, once their components have been grouped in turn."""
-    return relabel(labels, "component", coarser).unionByName(coarser)
+    return relabel(labels, "component", coarser, HotKeys(labels, "component")).unionByName(coarser)

@@ -8,6 +8,7 @@
    The rest are compared block against block, and only links that join components come back.
 
 No bucket is capped, so every pair that shares a band ends up connected or is shown to be unlike.
+Large buckets and groups are salted wherever they are joined.
 """
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from guichet.llm.components import connected_components, merge_labels, relabel
 from guichet.llm.rows import KEY, document_key, merge_join, packed, texts_by_key, unpacked
 from guichet.llm.sketches import Similarity
+from guichet.llm.skew import HotKeys
 from guichet.operators.ordered import OrderedBlocks, RunningSum
 from guichet.storage import Workspace, materialize, scratch_scope
 
@@ -69,12 +71,13 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
         labels = _components(nodes, texts_by_key(documents), similarity)
         placed = nodes.select("digest", "first", F.col("node").alias("component"))
-        placed = relabel(placed, "component", labels)
+        placed = materialize(relabel(placed, "component", labels))
         leaders = materialize(placed.groupBy("component").agg(F.min("first").alias("leader")))
-        led = merge_join(placed, leaders, "component").select("digest", "leader")
+        led = HotKeys(placed, "component").join(placed, leaders).select("digest", "leader")
         leader = F.coalesce("leader", "identity")
         return result.materialize(
-            merge_join(summaries, led, "digest", "left")
+            HotKeys(summaries, "digest")
+            .join(summaries.drop("buckets"), led, "left")
             .select(
                 *(f"identity.{name}" for name in KEY),
                 "size",
@@ -92,13 +95,14 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     shingles = similarity.shingles("text").alias("shingles")
     sets = materialize(merge_join(texts, wanted, KEY).select("node", shingles))
 
-    compared = merge_join(merge_join(stars, sets, "node"), sets.toDF("pivot", "others"), "pivot")
+    by_pivot = HotKeys(stars, "pivot")
+    compared = by_pivot.join(merge_join(stars, sets, "node"), sets.toDF("pivot", "others"))
     sizes = (F.array_intersect("shingles", "others"), "shingles", "others")
     is_link = similarity.links(*(F.size(each).cast("long") for each in sizes))
     labels = connected_components(compared.where(is_link).select("pivot", "node"))
 
     around = relabel(stars.withColumn("component", F.col("node")), "component", labels)
-    rivals = _possible_rivals(around, sets, similarity)
+    rivals = _possible_rivals(around, by_pivot, sets, similarity)
     return merge_labels(labels, connected_components(_links_between(rivals, sets, similarity)))
 
 
@@ -110,37 +114,41 @@ def _stars(nodes: DataFrame) -> DataFrame:
     """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    by_bucket = HotKeys(members, "bucket")
     sharing = materialize(
-        merge_join(members, sizes, "bucket")
+        by_bucket.join(members, sizes)
         .groupBy("node")
         .agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets"))
     )
     members = sharing.select("centrality", "node", F.explode("buckets").alias("bucket"))
     most_central = F.max(F.struct("centrality", "node"))["node"]
     pivots = materialize(members.groupBy("bucket").agg(most_central.alias("pivot")))
-    stars = merge_join(members, pivots, "bucket").where("node != pivot")
+    stars = by_bucket.join(members, pivots).where("node != pivot")
     return materialize(stars.select("pivot", "node").distinct())
 
 
-def _possible_rivals(around: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _possible_rivals(
+    around: DataFrame, by_pivot: HotKeys, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """The members of each pivot that share enough shingles with its other components.
 
     At best, all those shingles lie in one set, which is as small as any around the pivot.
     """
 
-    def in_divided(rows: DataFrame, *group: str) -> DataFrame:
+    def in_divided(rows: DataFrame, by: HotKeys) -> DataFrame:
         divided = (F.min("component") != F.max("component")).alias("divided")
-        groups = materialize(rows.groupBy(*group).agg(divided).where("divided").drop("divided"))
-        return merge_join(rows, groups, list(group), "left_semi")
+        groups = materialize(rows.groupBy(*by.keys).agg(divided).where("divided").drop("divided"))
+        return by.join(rows, groups, "left_semi")
 
     member = ["pivot", "component", "node"]
-    unsettled = materialize(merge_join(in_divided(around, "pivot"), sets, "node"))
+    unsettled = materialize(merge_join(in_divided(around, by_pivot), sets, "node"))
     sized = unsettled.withColumn("size", F.size("shingles").cast("long"))
     entries = sized.select(*member, "size", F.explode("shingles").alias("shingle"))
-    shared = in_divided(entries, "shingle", "pivot").groupBy(*member, "size").count()
+    by_shingle = HotKeys(entries, "shingle", "pivot")
+    shared = in_divided(entries, by_shingle).groupBy(*member, "size").count()
     smallest = materialize(sized.groupBy("pivot").agg(F.min("size").alias("smallest")))
     at_best = similarity.links(F.col("count"), F.col("size"), F.greatest("count", "smallest"))
-    return materialize(merge_join(shared, smallest, "pivot").where(at_best).select(*member, "size"))
+    return materialize(by_pivot.join(shared, smallest).where(at_best).select(*member, "size"))
 
 
 def _links_between(rivals: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

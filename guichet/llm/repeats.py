@@ -8,7 +8,8 @@
    windows are grouped by their words in the same way.
 
 Hashes only propose; the words themselves decide. Each grouping keeps just a minimum, so a passage
-that a third of the corpus shares shrinks to one row per task before it is shuffled.
+that a third of the corpus shares shrinks to one row per task before it is shuffled. In the
+joins, the anchors of such a passage are salted.
 """
 
 from functools import partial
@@ -22,6 +23,7 @@ from guichet.llm.corpus import words
 from guichet.llm.kernels import SPACE, over_texts, readable, structs
 from guichet.llm.recompression import STRETCHES, anchored_stretches
 from guichet.llm.rows import KEY, document_key, merge_join, packed, texts_by_key, unpacked
+from guichet.llm.skew import HotKeys
 from guichet.storage import Workspace, materialize, scratch_scope
 
 WINDOW = 20
@@ -67,7 +69,8 @@ def _shared_excerpts(documents: DataFrame, window: int) -> DataFrame:
         stretches = materialize(keyed.select(*KEY, F.inline(found)))
         shared = materialize(stretches.groupBy("anchor").count().where("count > 1").drop("count"))
         wanted = materialize(
-            merge_join(stretches, shared, "anchor", "left_semi")
+            HotKeys(stretches, "anchor")
+            .join(stretches, shared, "left_semi")
             .groupBy(*KEY)
             .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("stretches"))
         )
@@ -84,9 +87,10 @@ def _first_occurrences(excerpts: DataFrame, window: int) -> DataFrame:
     """`KEY`, ``start`` and ``windows`` of those windows of the excerpts that nothing precedes."""
     distinct = materialize(_earliest(excerpts))
     contested = materialize(distinct.groupBy("anchor").count().where("count > 1").drop("count"))
-    unrivalled = merge_join(distinct.drop("excerpt"), contested, "anchor", "left_anti")
+    by_anchor = HotKeys(distinct, "anchor")
+    unrivalled = by_anchor.join(distinct.drop("excerpt"), contested, "left_anti")
     single_windows = (
-        merge_join(distinct, contested, "anchor", "left_semi")
+        by_anchor.join(distinct, contested, "left_semi")
         .withColumn("words", F.split("excerpt", " "))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
         .select(

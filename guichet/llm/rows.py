@@ -43,7 +43,6 @@ def merge_join(
 ) -> DataFrame:
     """Join two sides that grow with the corpus, so that neither is ever broadcast.
 
-    A key may be hot in `rows`. Adaptive execution then splits it among tasks, provided that
-    `table` is stored and not an aggregate over the same keys.
+    Where a key may be hot in `rows`, use `skew.HotKeys`.
     """
     return rows.join(table.hint("merge"), keys, how)
