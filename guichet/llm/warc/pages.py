@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guichet.llm.corpus import or_empty
-from guichet.llm.rows import merge_join
+from guichet.llm.skew import HotKeys
 from guichet.llm.warc.source import register
 from guichet.operators.joins import Lookup
 from guichet.storage import materialize, scratch_scope
@@ -14,6 +14,9 @@ MIN_REVISIT_BYTES = 100
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _PAGE_HEADER = "Page-ID"
+# What every record tells of its page, and what a revisit takes from its response.
+_CAPTURE = ("page_id", "url", "record_type")
+_CONTENT = ("html", "payload_bytes", "payload_digest")
 
 
 def archive_pages(
@@ -58,40 +61,51 @@ def read_pages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
     The columns are ``page_id``, ``url``, ``html``, ``payload_bytes``, ``payload_digest`` (SHA-256
     of the bytes read), ``record_type`` and ``refers_to`` (for a revisit, its response's page). If
-    that response is not in the folder, all that would come from it is null. Payloads are taken
-    as UTF-8, and pages of other writers have no id.
+    that response is not in the folder, all that would come from it is null. A record that is
+    stored twice gives two rows. Payloads are taken as UTF-8, and pages of other writers have no id.
+
+    The revisits are read at once. Responses go straight from the files to the result, and are read
+    a second time only if there are revisits to fill.
     """
     register(spark)
-    reader = spark.read.format("warc").options(**options)
+    revisits = _records(spark, folder, "revisit", options | {"payloads": "false"})
+    revisits = materialize(revisits.select(F.col("refers_to").alias("record_id"), *_CAPTURE))
+    pages = _responses(spark, folder, options).withColumn("refers_to", F.lit(None).cast("long"))
+    if not revisits.isEmpty():
+        pages = pages.unionByName(_filled(revisits, _responses(spark, folder, options)))
+    return pages.select("page_id", "url", *_CONTENT, "record_type", "refers_to")
+
+
+def _records(spark: SparkSession, folder: str, kind: str, options: dict[str, str]) -> DataFrame:
+    records = spark.read.format("warc").options(**options).load(folder)
     page_id = F.try_element_at("other_headers", F.lit(_PAGE_HEADER.lower())).try_cast("long")
-    is_revisit = F.col("record_type") == "revisit"
-    payloads = (
-        reader.load(folder)
-        .where("record_type = 'response'")
-        .select(
-            F.col("record_id").alias("holder"),
-            page_id.alias("holder_page"),
-            F.col("payload").cast("string").alias("html"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            F.sha2("payload", 256).alias("payload_digest"),
-        )
-    )
-    captures = (
-        reader.load(folder, payloads="false")
-        .where(F.col("record_type").isin("response", "revisit"))
-        .select(
-            F.when(is_revisit, F.col("refers_to")).otherwise(F.col("record_id")).alias("holder"),
-            page_id.alias("page_id"),
-            F.col("target_uri").alias("url"),
-            "record_type",
-        )
-    )
-    return merge_join(captures, payloads, "holder", "left").select(
-        *("page_id", "url", "html", "payload_bytes", "payload_digest", "record_type"),
-        F.when(is_revisit, F.col("holder_page")).alias("refers_to"),
+    wanted = records.where(F.col("record_type") == kind)
+    return wanted.withColumns({"page_id": page_id, "url": F.col("target_uri")})
+
+
+def _responses(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
+    return _records(spark, folder, "response", options).select(
+        "record_id",
+        *_CAPTURE,
+        F.col("payload").cast("string").alias("html"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
     )
 
 
+def _filled(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """The revisits with the content of their responses. Those of a common page are salted.
+
+    If the revisited ids are few enough to broadcast, no other payload is shuffled.
+    """
+    revisited = Lookup(revisits.select("record_id").distinct(), ["record_id"])
+    if revisited.is_broadcast:
+        responses = revisited.attach_to(responses, "left_semi")
+    originals = responses.select("record_id", *_CONTENT, F.col("page_id").alias("refers_to"))
+    originals = originals.dropDuplicates(["record_id"])
+    return HotKeys(revisits, "record_id").join(revisits, originals, "left")
+
+
 def _record_columns() -> list[Column | str]:
     is_revisit = F.col("record_id") != F.col("original.record_id")
     other_headers = {

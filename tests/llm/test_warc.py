@@ -9,11 +9,13 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 
 from guichet.llm.queries import archived_pages
 from guichet.llm.warc.pages import archive_pages, read_pages
 from guichet.llm.warc.records import WarcError, compress, encode
 from guichet.llm.warc.source import WarcReader, WarcWriter, register
+from guichet.session import overridden
 from tests.llm.corpora import odd_documents
 
 FOREIGN = [
@@ -65,6 +67,39 @@ def test_odd_pages_each_get_one_record(spark, odd_corpus):
     assert revisits == {(7, 7): 1, (None, 7): 1}
 
 
+def test_responses_without_an_id_or_with_the_same_one_give_a_page_each(
+    spark, tmp_path, either_join
+):
+    response, revisit = {"WARC-Type": "response"}, {"WARC-Type": "revisit"}
+    records = [
+        *[encode(response | {"WARC-Record-ID": "<urn:a>"}, b"twice")] * 2,
+        encode(response, b"nameless"),
+        encode(revisit | {"WARC-Refers-To": "<urn:a>"}, b""),
+        encode(revisit | {"WARC-Refers-To": "<urn:elsewhere>"}, b""),
+        encode(revisit, b""),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    pages = read_pages(spark, str(tmp_path)).select("record_type", "html").collect()
+    assert Counter(map(tuple, pages)) == {
+        ("response", "twice"): 2,
+        ("response", "nameless"): 1,
+        ("revisit", "twice"): 1,
+        ("revisit", None): 2,
+    }
+
+
+def test_no_task_gets_all_revisits_of_a_page(spark, folder, either_join):
+    html = F.expr("lpad(string(if(id % 3 = 0, 0, id)), 100, 'x')").alias("html")
+    pages = spark.range(18_000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), html)
+    archive_pages(pages, folder)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with overridden(spark, settings):
+        placed = read_pages(spark, folder).select("refers_to", F.spark_partition_id()).collect()
+    per_task = Counter(task for refers_to, task in placed if refers_to == 0)
+    assert per_task.total() == 5999
+    assert max(per_task.values()) < 1000
+
+
 def test_the_source_works_in_another_thread_and_session(spark, odd_corpus):
     with ThreadPoolExecutor(1) as pool:
         result = pool.submit(archived_pages, spark.newSession(), odd_corpus).result()
