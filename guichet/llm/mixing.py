@@ -8,13 +8,13 @@ these keys until the running sum of sizes reaches the rest.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guichet.llm.corpus import word_count
 from guichet.llm.rows import merge_join, packed, unpacked
 from guichet.operators.joins import Lookup
-from guichet.operators.ordered import OrderedBlocks, RunningSum
+from guichet.operators.ordered import OrderedBlocks, RowNumber, RunningSum
 from guichet.storage import Workspace, materialize, scratch_scope
 
 WEIGHT_CYCLE = (5, 2, 1)
@@ -22,14 +22,18 @@ MAX_EPOCHS = 3
 
 _UNIT = 2**52
 _LAST_KEY = 2**63 - 1
-_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+# Decimals add up to the same sum in any order, so that reruns find the same targets.
+_EXACT_WEIGHT = "decimal(38, 18)"
 
 
 def cycled_weights(documents: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """``source`` and ``weight``: the sources by code point, null last, take the weights in turn."""
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.array(*(F.lit(float(each)) for each in cycle))[rank % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    in_order = documents.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    # The serial numbers rise with the order but have gaps, and are stable once written down.
+    sources = materialize(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = OrderedBlocks(sources, [], ["serial"]).scan(sources, rank=RowNumber())
+    weight = F.lit([float(each) for each in cycle])[(F.col("rank") - 1) % len(cycle)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def prose_share(text: Column | str) -> Column:
@@ -56,19 +60,21 @@ def plan_mix(
     excess is shared among the others. `size` defaults to the words of ``text`` and `quality` to
     its `prose_share`. A source misses its target by at most half a document.
 
-    Every row stays. Null is a source of its own; one without a positive weight has target 0. A
-    null size counts as 0. A quality that is null, zero or not finite is drawn last. The draw
-    depends only on `seed` and the `identity` columns, so reruns agree and repeated rows are taken
-    or left together, like one larger document. A text of any length counts whole, a null or empty
-    one has size 0, and an empty table stays empty.
+    Every row stays. Null is a source of its own. Weights count to 18 decimal places, and a source
+    without a positive, finite one has target 0. A null size counts as 0. A quality that is null,
+    zero or not finite is drawn last. The draw depends only on `seed` and the `identity` columns, so
+    reruns agree and repeated rows are taken or left together, like one larger document. A text of
+    any length counts whole, a null or empty one has size 0, and an empty table stays empty.
     """
+    if budget is not None and not budget >= 0:
+        raise ValueError(f"Impossible budget: {budget}")
     size = word_count("text") if size is None else F.zeroifnull(size)
     quality = prose_share("text") if quality is None else quality
     drawn = [F.struct("source").alias("pool"), _draw(identity, quality, seed).alias("key")]
     result = Workspace(documents.sparkSession)
     with scratch_scope():
         lots = materialize(documents.groupBy(*drawn).agg(F.sum(size).alias("size")))
-        targets = materialize(_targets(lots, weights, budget, max_epochs))
+        targets = _targets(lots, weights, budget, max_epochs)
         plans = merge_join(targets, _last_keys(lots, targets), "pool", "left")
         plans = Lookup(plans, ["pool"], result)
     is_drawn = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
@@ -96,32 +102,37 @@ def _draw(identity: Sequence[str], quality: Column, seed: int) -> Column:
 
 
 def _targets(lots: DataFrame, weights: DataFrame, budget: float | None, epochs: int) -> DataFrame:
-    """Each source's target, as whole ``epochs`` and a ``rest``. The windows see a row per source.
-
-    Sources reach their caps in the order of cap over weight. Supposing that all before one of them
-    are capped gives a share per unit of weight for the others, and the true share is the largest.
-    """
-    positive = weights.where("weight > 0").groupBy(F.struct("source").alias("pool"))
+    """Each source's target, as whole ``epochs`` and a ``rest``."""
+    weight = F.col("weight").try_cast(_EXACT_WEIGHT)
+    positive = weights.where(weight > 0).groupBy(F.struct("source").alias("pool"))
     sizes = lots.groupBy("pool").agg(F.sum("size").alias("source_size"))
-    sources = merge_join(sizes, positive.agg(F.max("weight").alias("weight")), "pool", "left")
-    cap, weight = F.col("source_size") * epochs, F.col("weight")
-    in_order = Window.orderBy((cap / weight).asc_nulls_last(), "pool")
-    everything = in_order.rowsBetween(_FIRST, _LAST)
-    before = in_order.rowsBetween(_FIRST, -1)
-    total = F.sum("source_size").over(everything) if budget is None else F.lit(budget)
-    share = F.try_divide(
-        total - F.zeroifnull(F.sum(cap).over(before)),
-        F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before)),
-    )
-    target = F.least(cap, F.zeroifnull(F.max("share").over(everything) * weight)).cast("double")
+    sources = merge_join(sizes, positive.agg(F.max(weight).alias("weight")), "pool", "left")
+    sources = materialize(sources.withColumn("cap", F.col("source_size") * epochs))
+    due = F.zeroifnull(F.col("weight") * _share_per_weight(sources, budget))
     return (
-        sources.withColumn("share", F.when(weight.isNotNull(), share))
-        .select("pool", "source_size", target.alias("target"))
+        sources.select("pool", "source_size", F.least("cap", due).cast("double").alias("target"))
         .withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
         .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     )
 
 
+def _share_per_weight(sources: DataFrame, budget: float | None) -> float:
+    """What a unit of ``weight`` gets, once the sources above their ``cap`` have given up the rest.
+
+    Each pass caps all the sources that the last share overfills, and shares out what they leave.
+    """
+    total = F.sum("source_size") if budget is None else F.lit(budget)
+    share = 0.0
+    while True:
+        is_capped = F.col("cap") < F.col("weight") * share
+        left = total - F.zeroifnull(F.sum(F.when(is_capped, F.col("cap"))))
+        open_weight = F.sum(F.when(~is_capped, F.col("weight"))).cast("double")
+        raised = sources.agg(left / open_weight).first()[0]
+        if raised is None or raised <= share:
+            return share
+        share = raised
+
+
 def _last_keys(lots: DataFrame, targets: DataFrame) -> DataFrame:
     """Each source's largest key that brings it nearer to its target. Hot sources sum in blocks."""
     summed = OrderedBlocks(lots, ["pool"], ["key"]).scan(lots, reached=RunningSum("size"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from guichet.llm.mixing import cycled_weights, mix_sources, plan_mix
 from guichet.llm.queries import source_mix
+from guichet.session import overridden
 
 
 def reshared(sizes: dict, weights: dict, budget: float) -> dict:
@@ -47,6 +48,28 @@ def test_sources_reach_their_capped_targets_in_whole_epochs_first(spark, either_
     )
 
 
+def test_many_sources_are_weighed_and_capped_across_tasks(spark, capsys):
+    sizes = {f"site{n}": 1 + 10**7 // (n + 1) ** 2 for n in range(3000)}
+    rows = [(n, *source) for n, source in enumerate(sizes.items())]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = {name: (5, 2, 1)[rank % 3] for rank, name in enumerate(sorted(sizes))}
+    options = {"size": F.col("size"), "quality": F.lit(1.0), "identity": ["doc_id"]}
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cycled = cycled_weights(docs)
+        cycled.explain()
+        assert "SinglePartition" not in capsys.readouterr().out.split("BroadcastExchange")[0]
+        assert dict(cycled.collect()) == weights
+        targets = dict(plan_mix(docs, cycled, **options).select("source", "target").collect())
+    assert targets == pytest.approx(reshared(sizes, weights, sum(sizes.values())))
+
+
+@pytest.mark.parametrize("budget", [-1, float("nan")])
+def test_an_impossible_budget_is_refused(spark, budget):
+    weights = spark.createDataFrame([("a", 1.0)], ["source", "weight"])
+    with pytest.raises(ValueError, match="budget"):
+        plan_mix(corpus(spark, {"a": 1}), weights, budget=budget)
+
+
 def test_a_document_is_drawn_in_proportion_to_its_quality(spark):
     docs = corpus(spark, {"a": 20_000})
     quality = F.lit([1.0, 4.0, 0.0, None, float("nan")])[(F.col("doc_id") % 5).cast("int")]
@@ -58,10 +81,11 @@ def test_a_document_is_drawn_in_proportion_to_its_quality(spark):
 
 
 def test_a_source_without_weight_gives_nothing_however_large_the_budget(spark):
-    docs = corpus(spark, {"a": 10, "b": 10, "c": 10})
-    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("d", 9.0)], ["source", "weight"])
+    docs = corpus(spark, {"a": 10, "b": 10, "c": 10, "e": 10})
+    given = [("a", 1.0), ("b", 0.0), ("d", 9.0), ("e", float("nan"))]
+    weights = spark.createDataFrame(given, ["source", "weight"])
     planned = plan_mix(docs, weights, budget=10**6).select("source", "copies").distinct()
-    assert sorted(planned.collect()) == [("a", 3), ("b", 0), ("c", 0)]
+    assert sorted(planned.collect()) == [("a", 3), ("b", 0), ("c", 0), ("e", 0)]
 
 
 def test_the_recorded_corpus_is_mixed_without_python(spark, recorded_data, capsys):
