@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from guichet.llm.corpus import or_empty
 from guichet.llm.skew import HotKeys
-from guichet.llm.warc.source import register
+from guichet.llm.warc.source import read_warc, register
 from guichet.operators.joins import Lookup
 from guichet.storage import materialize, scratch_scope
 
@@ -67,30 +67,25 @@ def read_pages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     The revisits are read at once. Responses go straight from the files to the result, and are read
     a second time only if there are revisits to fill.
     """
-    register(spark)
+    responses = _records(spark, folder, "response", options).select(
+        "record_id",
+        *_CAPTURE,
+        F.col("payload").cast("string").alias("html"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+    )
     revisits = _records(spark, folder, "revisit", options | {"payloads": "false"})
     revisits = materialize(revisits.select(F.col("refers_to").alias("record_id"), *_CAPTURE))
-    pages = _responses(spark, folder, options).withColumn("refers_to", F.lit(None).cast("long"))
+    pages = responses.withColumn("refers_to", F.lit(None).cast("long"))
     if not revisits.isEmpty():
-        pages = pages.unionByName(_filled(revisits, _responses(spark, folder, options)))
+        pages = pages.unionByName(_filled(revisits, responses))
     return pages.select("page_id", "url", *_CONTENT, "record_type", "refers_to")
 
 
 def _records(spark: SparkSession, folder: str, kind: str, options: dict[str, str]) -> DataFrame:
-    records = spark.read.format("warc").options(**options).load(folder)
+    records = read_warc(spark, folder, F.col("record_type") == kind, **options)
     page_id = F.try_element_at("other_headers", F.lit(_PAGE_HEADER.lower())).try_cast("long")
-    wanted = records.where(F.col("record_type") == kind)
-    return wanted.withColumns({"page_id": page_id, "url": F.col("target_uri")})
-
-
-def _responses(spark: SparkSession, folder: str, options: dict[str, str]) -> DataFrame:
-    return _records(spark, folder, "response", options).select(
-        "record_id",
-        *_CAPTURE,
-        F.col("payload").cast("string").alias("html"),
-        F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha2("payload", 256).alias("payload_digest"),
-    )
+    return records.withColumns({"page_id": page_id, "url": F.col("target_uri")})
 
 
 def _filled(revisits: DataFrame, responses: DataFrame) -> DataFrame:

@@ -4,8 +4,13 @@ Paths may be on any file system that Arrow reaches (local or mounted, HDFS, S3,
 
 Reading takes the options ``payloads`` (``false`` leaves ``http_head`` and ``payload`` null and
 reads no block), ``splitBytes`` (larger files are shared among tasks) and ``partitionBytes``
-(smaller ones share a task). Filters on the header columns are applied before a block is read.
-Writing only appends, and takes ``compression`` (``gzip`` or ``none``) and ``fileBytes``.
+(smaller ones share a task). Writing only appends, and takes ``compression`` (``gzip`` or ``none``)
+and ``fileBytes``.
+
+With ``pushFilters``, filters on the header columns are applied before a block is read. Spark 4.1
+keeps just one set of pushed filters for each load of a Python source, and applies the latest to
+every use of that DataFrame. The option is therefore off unless `read_warc` turns it on, which
+fixes the filters of a load once and for all.
 """
 
 import operator
@@ -22,8 +27,9 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,8 +78,21 @@ _GZIP_LEVEL = 3
 _IF_SPLIT_WRONGLY = ". If payloads in it imitate records, raise splitBytes to the size of the file"
 
 
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: str
+) -> DataFrame:
+    """The records that meet `where`. Its terms on header columns spare the others' payloads.
+
+    The result can be filtered further, joined with itself and read any number of times.
+    """
+    register(spark)
+    records = spark.read.format("warc").options(**options, pushFilters="true").load(path)
+    # Always true, but not deterministic, so that Spark moves no later filter into the scan.
+    return records.where(where).where(F.spark_partition_id() >= 0)
+
+
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available in a session, with filter pushdown.
+    """Make ``format("warc")`` available in a session.
 
     Spark looks such sources up in the calling thread's active session, so this one becomes that.
     """
@@ -107,11 +126,12 @@ class WarcReader(ds.DataSourceReader):
         self.schema = pa.schema(_SCHEMA.field(name) for name in columns)
         asks_for_blocks = not {"http_head", "payload"}.isdisjoint(columns)
         self.reads_blocks = asks_for_blocks and options.get("payloads", "true").lower() == "true"
+        self.filterable = _FILTERABLE if options.get("pushFilters", "").lower() == "true" else set()
         self.filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self.filters = [each for each in filters if _column_of(each) in _FILTERABLE]
-        return [each for each in filters if _column_of(each) not in _FILTERABLE]
+        self.filters = [each for each in filters if _column_of(each) in self.filterable]
+        return [each for each in filters if _column_of(each) not in self.filterable]
 
     def partitions(self) -> list[ds.InputPartition]:
         """The splits of the wanted files, the largest first, with small ones packed together."""

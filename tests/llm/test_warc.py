@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from guichet.llm.queries import archived_pages
 from guichet.llm.warc.pages import archive_pages, read_pages
 from guichet.llm.warc.records import WarcError, compress, encode
-from guichet.llm.warc.source import WarcReader, WarcWriter, register
+from guichet.llm.warc.source import WarcReader, WarcWriter, read_warc, register
 from guichet.session import overridden
 from tests.llm.corpora import odd_documents
 
@@ -28,7 +28,7 @@ FOREIGN = [
 
 
 def payloads_in(path: Path, *filters: ds.Filter) -> list[bytes]:
-    reader = WarcReader({"path": str(path)}, ["payload"])
+    reader = WarcReader({"path": str(path), "pushFilters": "true"}, ["payload"])
     assert not list(reader.pushFilters(list(filters)))
     batches = (batch for part in reader.partitions() for batch in reader.read(part))
     return [payload for batch in batches for payload in batch["payload"].to_pylist()]
@@ -122,15 +122,28 @@ def test_archives_of_other_writers_are_read(foreign):
         "target_uri LIKE '%example%' AND length(payload) = 3",
     ],
 )
-def test_pushed_filters_select_what_spark_would(spark, foreign, capsys, condition):
+def test_pushed_filters_select_what_spark_would(spark, foreign, tmp_path, capsys, condition):
     everything = spark.createDataFrame(foreign().collect(), foreign().schema)
-    pushed = foreign().where(condition)
+    pushed = read_warc(spark, str(tmp_path), condition)
     pushed.explain()
     assert "PushedFilters: []" not in capsys.readouterr().out
     expected = sorted(everything.where(condition).collect(), key=repr)
     assert expected and sorted(pushed.collect(), key=repr) == expected
 
 
+@pytest.mark.parametrize("where", [None, "true", "content_length >= 0"])
+def test_the_filter_of_one_use_of_the_records_does_not_reach_another(
+    spark, foreign, tmp_path, where
+):
+    records = read_warc(spark, str(tmp_path), where) if where else foreign()
+    responses = records.where("record_type = 'response'")
+    requests = records.where("record_type = 'request'")
+    assert (responses.count(), records.count()) == (3, 9)
+    both = responses.union(requests).collect()
+    assert Counter(row.record_type for row in both) == {"response": 3, "request": 3}
+    assert records.join(responses, "target_uri", "left_anti").count() == 6
+
+
 def test_an_unwanted_payload_is_not_even_inflated(tmp_path):
     noise = random.Random(0).randbytes(100_000)
     damaged = bytearray(compress(encode({"WARC-Type": "resource"}, noise), 6))
