@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from guichet.llm.corpus import or_empty
 from guichet.llm.skew import HotKeys
+from guichet.llm.warc.charsets import page_text
 from guichet.llm.warc.source import read_warc, register
 from guichet.operators.joins import Lookup
 from guichet.storage import materialize, scratch_scope
@@ -62,7 +63,8 @@ def read_pages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     The columns are ``page_id``, ``url``, ``html``, ``payload_bytes``, ``payload_digest`` (SHA-256
     of the bytes read), ``record_type`` and ``refers_to`` (for a revisit, its response's page). If
     that response is not in the folder, all that would come from it is null. A record that is
-    stored twice gives two rows. Payloads are taken as UTF-8, and pages of other writers have no id.
+    stored twice gives two rows. Pages of other writers have no id; each is read in the character
+    set that it declares, but a body that the server compressed is not inflated.
 
     The revisits are read at once. Responses go straight from the files to the result, and are read
     a second time only if there are revisits to fill.
@@ -70,7 +72,7 @@ def read_pages(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     responses = _records(spark, folder, "response", options).select(
         "record_id",
         *_CAPTURE,
-        F.col("payload").cast("string").alias("html"),
+        page_text("http_head", "payload").alias("html"),
         F.length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
