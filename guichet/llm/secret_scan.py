@@ -41,6 +41,7 @@ RANDOM = "random"
 FALSE_DISCOVERY_RATE = 0.05
 
 _TOKEN = Rule(r"([A-Za-z0-9+/_-]{20,})", 20)
+_TOKEN_PART = re.compile(r"([A-Za-z0-9]{20,})")
 
 # A p-value is graded by how often it can be doubled below 1. Hardly any ordinary token reaches
 # the sure grade (1/8), and hardly any random one misses the last (1/8192).
@@ -128,12 +129,27 @@ def _matches(texts: pa.Array, rule: Rule) -> Iterator[tuple[int, re.Match]]:
 
 
 def _graded_tokens(texts: pa.Array) -> Iterator[tuple[int, re.Match, _Token]]:
-    """The tokens that could be random at all. Length classes are half an octave wide."""
+    """The tokens that could be random at all.
+
+    The words of a path or a prefix would hide a key among them, so the long parts of a token that
+    is not surely random are tested on their own too.
+    """
     for row, match in _matches(texts, _TOKEN):
-        if encoding := infer_encoding(match[1]):
-            grade = int(-math.log2(randomness(match[1], encoding)))
-            if grade <= _LAST_GRADE:
-                yield row, match, _Token(encoding, int(2 * math.log2(len(match[1]))), grade)
+        if whole := _graded(match[1]):
+            yield row, match, whole
+        if not match[1].isalnum() and (not whole or whole.grade > _SURE_GRADE):
+            for part in _TOKEN_PART.finditer(match.string, *match.span(1)):
+                if token := _graded(part[1]):
+                    yield row, part, token
+
+
+def _graded(token: str) -> _Token | None:
+    """None for a token that cannot be random. Length classes are half an octave wide."""
+    if encoding := infer_encoding(token):
+        grade = int(-math.log2(randomness(token, encoding)))
+        if grade <= _LAST_GRADE:
+            return _Token(encoding, int(2 * math.log2(len(token))), grade)
+    return None
 
 
 def _in_order(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:

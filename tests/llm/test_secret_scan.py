@@ -76,6 +76,20 @@ def test_unlabelled_keys_are_found_and_names_and_paths_are_not(spark):
     assert sum(found[len(keys) :]) < 0.01 * len(ordinary)
 
 
+@pytest.mark.parametrize(
+    "setting",
+    ["é https://example.org/web_hooks/team-alerts/{}/send now", "use service_account_live_key_{}"],
+)
+def test_a_key_inside_a_path_or_behind_a_prefix_is_found(spark, setting):
+    keys = random_tokens("base62", 24, 200)
+    names = ["".join(map(str.title, prose(seed, 6).split())) for seed in range(200)]
+    found = by_id(find_secrets(documents(spark, map(setting.format, keys + names))), "secrets")
+    start = setting.index("{}")
+    covered = [any(s.start <= start and start + 24 <= s.end for s in spans) for spans in found]
+    assert sum(covered[:200]) >= 190
+    assert not any(found[200:])
+
+
 def test_a_crowd_of_borderline_tokens_tightens_only_its_own_length_class(spark):
     short, long = random_tokens("base62", 24, 20_000), random_tokens("base62", 80, 400)
     crowd = [token for token in short if 1e-3 < randomness.randomness(token, "base62") < 1 / 64]
