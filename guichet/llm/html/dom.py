@@ -28,6 +28,9 @@ _IMPLIED_ENDS = {
     "tr": {"p", "td", "th", "tr"},
     "tbody": {"p", "td", "th", "tr", "thead", "tbody"},
 }
+_NOT_BLOCKS = _INLINE | _UNREAD | _IGNORED | {""}
+# The items and cells inside these end none of those outside.
+_NESTING = ("dl", "ol", "table", "ul")
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z) | [!?][^>]*+>?
@@ -72,7 +75,7 @@ class Page:
         self._unread_tag, self._unread_tags = "", Counter()
         for text, closes, tag, attributes in self._tokens(markup):
             if self._unread_tag:
-                self._skip(closes, tag)
+                self._skip(closes, tag, attributes)
                 continue
             if text:
                 self._add_text(text)
@@ -100,9 +103,12 @@ class Page:
             yield text, closes, tag, attributes
         yield markup[position:], "", "", ""
 
-    def _skip(self, closes: str, tag: str) -> None:
-        """An unread element ends with its own end tag, or with that of an element around it."""
-        if not closes:
+    def _skip(self, closes: str, tag: str, attributes: str) -> None:
+        """An unread element ends with its own end tag, stated or implied, or an outer one's."""
+        if not closes and self._implies_unread_end(tag):
+            self._unread_tag = ""
+            self._start_tag(tag, attributes)
+        elif not closes:
             self._unread_tags[tag] += 1
         elif self._unread_tags[tag]:
             self._unread_tags[tag] -= 1
@@ -112,6 +118,12 @@ class Page:
             self._unread_tag = ""
             self._end_tag(tag)
 
+    def _implies_unread_end(self, tag: str) -> bool:
+        ended = _IMPLIED_ENDS.get(tag, _ENDS_PARAGRAPH)
+        if tag in _NOT_BLOCKS or self._unread_tag not in ended:
+            return False
+        return not any(self._unread_tags[nested] for nested in _NESTING)
+
     def _add_text(self, raw: str) -> None:
         if self._pieces or not raw.isspace():
             self._pieces.append(_decode(raw))

@@ -80,6 +80,8 @@ def filled(layout: str, seed: int) -> tuple[str, str]:
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul>e<hr>f", list("abcdef")),
         ("<div hidden><div>a</div>b</div>c<span style='display: none'>d</span>", ["c"]),
         ("<div><button>unclosed</div><p>a<svg><title>b</title></svg>c<svg/>d", ["acd"]),
+        ("<p hidden>a<b>b</b><!-- -->c<p>d<p hidden>e<p hidden>f<h2>g", ["d", "g"]),
+        ("<ul><li hidden>a<ul><li>b</ul><p>c<li>d</ul>", ["d"]),
         ("a<!-- unclosed <p>b", ["a"]),
         pytest.param(f"&#{'9' * 5000};", ["�"], id="overlong reference"),
     ],
