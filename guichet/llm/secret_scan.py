@@ -22,7 +22,7 @@ from guichet.llm.rows import packed, unpacked
 
 
 class Rule(NamedTuple):
-    """The secret is the pattern's only group, if that has at least `shortest` characters."""
+    """A match is a find if its only group, the secret, has at least `shortest` characters."""
 
     pattern: str
     shortest: int
@@ -96,6 +96,9 @@ def calibrate(documents: DataFrame, false_discovery_rate: float = FALSE_DISCOVER
 def find_secrets(documents: DataFrame, cutoffs: Cutoffs | None = None) -> DataFrame:
     """Add or replace ``secrets``: ``kind``, ``start`` and ``end`` of each find in ``text``.
 
+    A find is the whole match, so an assignment includes its name. The secret itself begins at
+    ``secret_start``.
+
     Positions are code points, the end exclusive. Finds are sorted by start, then as in `RULES`.
     Those of one kind never overlap, and a `RANDOM` token is only added if no rule covers all of
     it. Without `cutoffs`, the documents are first read once to `calibrate` them.
@@ -109,14 +112,16 @@ def find_secrets(documents: DataFrame, cutoffs: Cutoffs | None = None) -> DataFr
         found = [[] for _ in range(len(texts))]
         for kind, rule in RULES.items():
             for row, match in _matches(texts, rule):
-                found[row].append((kind, *match.span(1)))
+                found[row].append((kind, *match.span(), match.start(1)))
         for row, match, token in _graded_tokens(texts):
             if token.grade <= cutoffs.get((token.encoding, token.length_class), _SURE_GRADE):
-                found[row].append((RANDOM, *match.span(1)))
-        span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
+                found[row].append((RANDOM, *match.span(), match.start(1)))
+        positions = dict.fromkeys(["start", "end", "secret_start"], pa.int32())
+        span = pa.struct({"kind": pa.string(), **positions})
         return pa.array([list(_in_order(spans)) for spans in found], pa.list_(span))
 
-    found = over_texts(kernel, "array<struct<kind: string, start: int, end: int>>", "text")
+    schema = "array<struct<kind: string, start: int, end: int, secret_start: int>>"
+    found = over_texts(kernel, schema, "text")
     return unpacked(packed(documents, found.alias("found")), secrets="found")
 
 
@@ -152,9 +157,9 @@ def _graded(token: str) -> _Token | None:
     return None
 
 
-def _in_order(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+def _in_order(spans: list[tuple[str, int, int, int]]) -> Iterator[tuple[str, int, int, int]]:
     covered_to = 0
-    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+    for kind, start, end, secret_start in sorted(spans, key=lambda span: span[1]):
         if kind != RANDOM or end > covered_to:
-            yield kind, start, end
+            yield kind, start, end, secret_start
         covered_to = max(covered_to, end)

@@ -19,9 +19,9 @@ def random_tokens(encoding: str, length: int, count: int) -> list[str]:
 
 def test_rules_give_code_point_spans_in_order(spark, tmp_path):
     cases = {
-        "😀é PassWord = 'abc.def=ghi-jk'": "assign:15:29",
-        'api_key":"0000000000000000aa"': "assign:10:28,hex:10:28",
-        "token=AKIAAAAAAAAAAAAAAA": "assign:6:24,access:6:24",
+        "😀é PassWord = 'abc.def=ghi-jk'": "assign:3:29",
+        'api_key":"0000000000000000aa"': "assign:0:28,hex:10:28",
+        "token=AKIAAAAAAAAAAAAAAA": "assign:0:24,access:6:24",
         "AKIAAAAAAAAAAAAAA 000000000000000 secret=short": "",
         "secret=token: abcabcabcabc": "",
         "toKen=abcabcabcabc token\t=abcabcabcabc": "",
@@ -37,6 +37,16 @@ def test_rules_give_code_point_spans_in_order(spark, tmp_path):
         assert row.base_sha256 == hashlib.sha256(by_rule.encode()).hexdigest()
 
 
+def test_an_assignment_is_found_from_its_name_on_and_tells_where_its_secret_starts(spark):
+    text = "é my_Token' : 'abc.def=ghi-jk' passwd=elevenchars 000000000000000apikey=zzzzzzzzzzzz"
+    [finds] = by_id(find_secrets(documents(spark, [text])), "secrets")
+    assert [(s.kind, text[s.start : s.end], text[s.secret_start : s.end]) for s in finds] == [
+        ("assign", "Token' : 'abc.def=ghi-jk", "abc.def=ghi-jk"),
+        ("hex", "000000000000000a", "000000000000000a"),
+        ("assign", "apikey=zzzzzzzzzzzz", "zzzzzzzzzzzz"),
+    ]
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_tokens_have_nearly_uniform_p_values(encoding):
     assert infer_encoding(random_tokens(encoding, 400, 1)[0]) == encoding
