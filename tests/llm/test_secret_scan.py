@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -47,6 +48,35 @@ def test_an_assignment_is_found_from_its_name_on_and_tells_where_its_secret_star
     ]
 
 
+def test_counts_and_digests_are_those_of_the_whole_matches_in_jumbled_texts(spark, tmp_path):
+    names = "password|passwd|secret|token|api_?key"
+    rules = {
+        "assign": (rf"""(?ai)({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        "access": ("AKIA[A-Z0-9]+", 0, 18),
+        "hex": ("[0-9a-f]+", 0, 16),
+    }
+    pieces = ["token=", "PassWd", "Secret", "API_key: ", "apikey", "password", "\u017fecret="]
+    pieces += ["to\u212aen=", "AKIA", "akia", "AKIAQ7ZT0LM", "0123456", "deadbeef", "Zt0LmV"]
+    pieces += " \t\n\0:=\"'+/_.-é😀"
+    draw = random.Random(1)
+    texts = [None, *("".join(draw.choices(pieces, k=n % 200)) for n in range(3000))]
+
+    def expected(text: str) -> tuple:
+        found = sorted(
+            (match.start(), place, kind, match.end())
+            for place, (kind, (pattern, group, shortest)) in enumerate(rules.items())
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= shortest
+        )
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+        return (*map(listed.count, rules), hashlib.sha256(listed.encode()).hexdigest())
+
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(secret_spans(spark, str(tmp_path)).collect())
+    assert [row[1:5] for row in rows] == [expected(text or "") for text in texts]
+    assert all(sum(row[f"n_{kind}"] for row in rows) > 100 for kind in rules)
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 def test_random_tokens_have_nearly_uniform_p_values(encoding):
     assert infer_encoding(random_tokens(encoding, 400, 1)[0]) == encoding
