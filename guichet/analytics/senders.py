@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from guichet.functions.times import HOUR, created_time, instant, micros, period_number
 from guichet.operators.forests import find_roots
-from guichet.operators.joins import Lookup, join_as_of, join_covering_as_of
+from guichet.operators.joins import Lookup, join_as_of, join_covering_as_of, shuffled
 from guichet.operators.ordered import OrderedBlocks, Previous, RowNumber
 from guichet.operators.tickets import having, parse
 from guichet.schemas import IDENTITY
@@ -71,7 +71,7 @@ def recover_runs(messages: DataFrame) -> RecoveredRuns:
     lost = F.sum(_length("first_missing", "last_missing")).alias("lost")
     runs = materialize(
         _extents(in_runs, "run")
-        .join(gaps.groupBy(*RUN_KEY).agg(lost), list(RUN_KEY), "left")
+        .join(shuffled(gaps.groupBy(*RUN_KEY).agg(lost)), list(RUN_KEY), "left")
         .select(
             *RUN_KEY,
             "ended_at",
@@ -142,8 +142,8 @@ def _chains(stretches: DataFrame) -> DataFrame:
     links = materialize(_links(having(stretches, "sender_style")))
     return materialize(
         stretches.withColumn("node", F.struct(*RUN_KEY))
-        .join(links.drop("parent"), "node", "left")
-        .join(find_roots(links), "node", "left")
+        .join(shuffled(links.drop("parent")), "node", "left")
+        .join(shuffled(find_roots(links)), "node", "left")
         .withColumn("chain", F.coalesce("root", "node"))
         .drop("node", "root", "depth")
     )
@@ -214,8 +214,8 @@ def _joined_into_runs(chained: DataFrame) -> DataFrame:
     )
     runs = (
         chains.select(F.col("chain").alias("node"))
-        .join(bridges, "node", "left")
-        .join(find_roots(bridges), "node", "left")
+        .join(shuffled(bridges), "node", "left")
+        .join(shuffled(find_roots(bridges)), "node", "left")
         .select(F.col("node").alias("chain"), F.coalesce("root", "node").alias("run"), "low", "at")
     )
     across_the_bridge = {

@@ -40,7 +40,8 @@ class Lookup:
         salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
         copies = self.table.withColumn("_salt", every_salt)
-        return rows.withColumn("_salt", salt).join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        salted = rows.withColumn("_salt", salt)
+        return salted.join(shuffled(copies), [*self.keys, "_salt"], how).drop("_salt")
 
     def _is_hot(self, rows: DataFrame, tasks: int) -> Column:
         """Whether a key would fill a task by itself, which at most `tasks` keys can."""
@@ -49,6 +50,14 @@ class Lookup:
         return key.isin([row.key for row in hot.collect()])
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the data, so that neither side is broadcast.
+
+    Spark would judge a stored table by its compressed size, and broadcast many times that.
+    """
+    return table.hint("merge")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two aggregates, in which the null group matches the null group."""
     key = F.struct(*keys)

@@ -121,6 +121,14 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):
         assert not Lookup(frame(spark, [("a" * 1000,)], "team string"), ["team"]).is_broadcast
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_large_lookup_is_not_broadcast_although_its_files_are_small(spark, capsys, how):
+    table = spark.range(100).withColumn("label", F.lit("a" * 1000))
+    with overridden(spark, {BROADCAST_SETTING: "50000"}):
+        Lookup(table, ["id"]).attach_to(spark.range(1000), how).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_shuffled_lookup_spreads_a_hot_key_over_the_tasks(spark):
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key")
     rows = spark.range(8000, numPartitions=8).select(key)

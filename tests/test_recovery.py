@@ -1,6 +1,7 @@
 """Undoing known damage: broken messages and tangled counters, all made up for the tests."""
 
 import json
+import re
 from random import Random
 
 import pytest
@@ -13,7 +14,9 @@ from guichet.operators.repairs import repair
 from guichet.operators.tickets import with_verdict
 from guichet.plans.queries import repair_quarantined_tickets, validate_and_quarantine
 from guichet.schemas import MESSAGE_SCHEMA, TICKET_FIELDS
+from guichet.session import BROADCAST_SETTING, overridden
 from guichet.statements import statement_of
+from guichet.storage import Workspace
 from tests.builders import MONDAY, at, bag, dicts, frame, message, messages, ticket, tuples
 from tests.comparison import sql_rows
 
@@ -140,6 +143,25 @@ def test_a_ticket_dated_ahead_does_not_split_its_run(spark):
     assert tuples(report.select("first_number", "nb_received", "first_missing")) == [(1, 58, 27)]
 
 
+def test_a_large_recovery_broadcasts_only_the_summaries_of_blocks(spark, monkeypatch, capsys):
+    store = Workspace.materialize
+
+    def explained(workspace, rows):
+        rows.explain()
+        return store(workspace, rows)
+
+    monkeypatch.setattr(Workspace, "materialize", explained)
+    log = [
+        message(n, ticket(n, created_at=at(minutes=n).isoformat()), sent=at(days=1))
+        for n in (1, 2, 3, 5, 6)
+    ]
+    with overridden(spark, {BROADCAST_SETTING: "-1"}):
+        report = recover_runs(frame(spark, log, MESSAGE_SCHEMA)).report()
+    assert tuples(report.select("nb_received", "first_missing", "last_missing")) == [(5, 4, 4)]
+    broadcasts = re.findall(r"BroadcastHashJoin .*", capsys.readouterr().out)
+    assert broadcasts and all("[_key#" in join for join in broadcasts)
+
+
 def test_recovered_runs_account_for_all_recorded_tickets(spark, recorded_data):
     tickets = "SELECT DISTINCT ticket_id, client_id, created_at FROM log_tickets"
     nb_tickets = len(sql_rows(f"{tickets} WHERE ticket_id > 0", recorded_data))
