@@ -1,7 +1,6 @@
 """Conditions on message offsets, from one bound per log partition."""
 
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +10,18 @@ from guichet.functions.literals import array_literal
 # An offset for each partition. Its size follows the topic's layout, not its volume.
 Offsets = Mapping[int, int]
 
+# Values are listed by partition number if at least one place in so many is then filled.
+_SPARSEST_LIST = 16
+
 
 def by_partition(values: Mapping[int, int]) -> Column:
     """The value given for the row's partition, or null."""
     if not values:
         return F.lit(None).cast("bigint")
+    if min(values) >= 0 and max(values) < _SPARSEST_LIST * len(values):
+        # An array is indexed in one step, whereas a map is searched key by key.
+        listed = array_literal(map(values.get, range(max(values) + 1)), "bigint")
+        return F.get(listed, F.col("msg_partition"))
     lookup = F.map_from_arrays(
         array_literal(values.keys(), "int"), array_literal(values.values(), "bigint")
     )
@@ -34,19 +40,31 @@ def before(end: Offsets) -> Column:
 
 def in_spans(spans: Mapping[int, range]) -> Column:
     """Messages at the given offsets. A partition without any does not pass."""
-    terms = [
-        f"msg_partition = {number} AND msg_offset >= {span.start} AND msg_offset < {span.stop}"
+    tests = {
+        number: f"msg_offset >= {span.start} AND msg_offset < {span.stop}"
         for number, span in spans.items()
-    ]
-    return F.expr(" OR ".join(terms) or "false")
+    }
+    return _per_partition(tests, otherwise="false")
 
 
 def _bounded(bounds: Offsets, comparison: str) -> Column:
-    """Plain comparisons with constants, which a Parquet scan can test against its statistics."""
-    if not bounds:
-        return F.lit(True)
-    known = sorted(bounds)
-    terms = [f"msg_partition = {n} AND msg_offset {comparison} {bounds[n]}" for n in known]
-    terms += [f"msg_partition < {known[0]}", f"msg_partition > {known[-1]}"]
-    terms += [f"msg_partition BETWEEN {a + 1} AND {b - 1}" for a, b in pairwise(known) if b > a + 1]
-    return F.expr(" OR ".join(terms))
+    tests = {number: f"msg_offset {comparison} {bound}" for number, bound in bounds.items()}
+    return _per_partition(tests, otherwise="true")
+
+
+def _per_partition(tests: Mapping[int, str], otherwise: str) -> Column:
+    """The SQL test given for the row's partition, found by halving the range of partitions.
+
+    A row thus meets a few comparisons, however many partitions the topic has. All are plain ones
+    with constants, which a Parquet scan can test against its statistics.
+    """
+
+    def search(first: int | None, cuts: Sequence[int]) -> str:
+        if not cuts:
+            return tests.get(first, otherwise)
+        half = len(cuts) // 2
+        cut = cuts[half]
+        below, above = search(first, cuts[:half]), search(cut, cuts[half + 1 :])
+        return f"(msg_partition < {cut} AND {below} OR msg_partition >= {cut} AND {above})"
+
+    return F.expr(search(None, sorted({*tests, *(number + 1 for number in tests)})))

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from guichet.functions.offsets import Offsets, at_or_after, before
+from guichet.functions.offsets import Offsets, by_partition
 from guichet.session import overridden, runs_in_one_process
 from guichet.sources.logs import EARLIEST, FolderLog, Start, offset_ranges
 from guichet.storage import Workspace
@@ -33,8 +34,10 @@ def instalments(recording: DataFrame, count: int = 2) -> list[DataFrame]:
             for stagger, (partition, span) in enumerate(spans)
         }
 
-    cuts = map(cut, range(count + 1))
-    return [recording.where(at_or_after(start) & before(end)) for start, end in pairwise(cuts)]
+    # Every part takes from every partition, so a scan could skip little. Looking the cuts up keeps
+    # the test of a row equally cheap for any number of partitions.
+    offset, cuts = F.col("msg_offset"), (by_partition(cut(number)) for number in range(count + 1))
+    return [recording.where((offset >= start) & (offset < end)) for start, end in pairwise(cuts)]
 
 
 @dataclass(frozen=True)

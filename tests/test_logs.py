@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from guichet.errors import DataLossError, OutputError
+from guichet.functions.offsets import by_partition
 from guichet.plans.publishing import publish_texts, publish_tickets
 from guichet.schemas import COMMIT_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, TICKET_SCHEMA
 from guichet.sources.commits import ConsumerGroup
 from guichet.sources.logs import LATEST, FolderLog, KafkaLog, require_positions_held
+from guichet.streaming.replay import instalments
 from tests.builders import MONDAY, at, bag, deliver, dicts, frame, message, messages, ticket, tuples
 
 KAFKA_SCHEMA = (
@@ -139,6 +141,39 @@ def test_offset_bounds_reach_the_file_scan_and_spare_other_partitions(log, capsy
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,1", capsys.readouterr().out)
 
 
+def test_bounds_on_many_scattered_partitions_select_exactly_their_messages(log):
+    held = [(partition, 2**32 + offset) for partition in range(100) for offset in range(5)]
+    deliver(log, [message(offset, "a", partition) for partition, offset in held])
+    start = {n: 2**32 + n % 4 for n in range(3, 90) if n % 7 > 1}
+    end = {n: 2**32 + n % 6 for n in range(0, 120, 5)}
+    assert bag(log.between(start, end).select(*MESSAGE_ID)) == bag(
+        (n, offset) for n, offset in held if start.get(n, 0) <= offset < end.get(n, 2**40)
+    )
+    spans = {n: range(first, first + 2) for n, first in start.items()}
+    assert bag(log.within(spans).select(*MESSAGE_ID)) == bag(
+        (n, offset) for n, offset in held if offset in spans.get(n, ())
+    )
+    assert log.within({}).isEmpty()
+
+
+@pytest.mark.parametrize("values", [{}, {0: 7, 2: 2**40}, {2: 7, 10**9: 8}, {-1: 7, 0: 8}])
+def test_each_partition_gets_its_own_value_or_null(spark, values):
+    numbers = [None, -1, 0, 1, 2, 3, 10**9]
+    rows = frame(spark, zip(numbers), "msg_partition int")
+    assert tuples(rows.select(by_partition(values))) == [(values.get(n),) for n in numbers]
+
+
+def test_cutting_a_recording_takes_no_more_comparisons_for_more_partitions(log, capsys):
+    def comparisons(new_partitions: range) -> int:
+        deliver(log, [message(n + step, "a", n) for n in new_partitions for step in range(3)])
+        instalments(log.snapshot(), 3)[1].explain("formatted")
+        return re.search(r"Condition : .*", capsys.readouterr().out)[0].count("msg_offset")
+
+    assert comparisons(range(2)) == comparisons(range(2, 200))
+    for step, part in enumerate(instalments(log.snapshot(), 3)):
+        assert bag(part.select(*MESSAGE_ID)) == bag((n, n + step) for n in range(200))
+
+
 def test_a_folder_can_hold_several_topics(spark, log):
     deliver(log, [message(0, "a"), message(0, "b", topic="events")])
     assert tuples(FolderLog(spark, log.path, "events").snapshot().select("msg_value")) == [(b"b",)]
