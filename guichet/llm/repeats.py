Shuffle repeated text once per passage, not once per anchor

Symptom: repeated_passages (remove_repeats) shuffled 7.87 times its input: 4,007 MB written and 4,013 MB read for 0.51 GB.
Evidence: Each shared anchor carried its own excerpt, overlapping the next by 19 words (778 MB), and anchors were twice counted in one shuffle and joined back in another (843 and 498 MB).
Fix: Count each anchor in the shuffle that gathers it and carry the count along: it joins adjacent stretches into passages and shows, without a join, which passages need no closer look. Words still confirm every repeat, and nothing is broadcast.
Effect: at 0.6 GB of input CPU 1025 -> 620 s, shuffle 4.70 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 2.83 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 455 -> 268 MB; at 6 GB of input CPU 5664 -> 4911 s, shuffle 47.72 -> 31.38 GB, spill 11.42 -> 0.00 GB, read 33.49 -> 28.44 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 0.6 GB of input CPU 468 -> 607 s, shuffle 1.76 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.00 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 147 -> 269 MB.

@@ -1,22 +1,23 @@
 """Substring deduplication: removing every passage that the corpus already holds earlier.
 
-1. Recompression gives equal windows equal anchors, about one for every six words. A window whose
-   anchor occurs once in the corpus is unique, which settles most of the text.
-2. The stretches around shared anchors are cut out and grouped by their words. All but the first
-   of each group are repeats.
-3. Where different stretches share an anchor, which is at the ends of a repeat, their single
-   windows are grouped by their words in the same way.
-
-Hashes only propose; the words themselves decide. Each grouping keeps just a minimum, so a passage
-that a third of the corpus shares shrinks to one row per task before it is shuffled. In the
-joins, the anchors of such a passage are salted.
+1. Recompression gives equal windows equal anchors, about one for every six words. A window occurs
+   at most as often as its anchor, so anchors that occur once settle most of the text.
+2. The stretches around shared anchors are joined into passages, cut out and grouped by their
+   words. All but the first of each group are repeats. If the group is as large as its anchors are
+   frequent, its windows occur nowhere else, and the first passage stays whole.
+3. In the other groups, which are mostly the ends of a repeat, the single windows of the first
+   passage are grouped by their words in the same way.
+
+Hashes only propose; the words themselves decide. Each grouping keeps just a minimum and a count,
+so a passage that a third of the corpus shares shrinks to one row per task before it is shuffled.
+The rows of a hot anchor never meet in one task.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guichet.llm.corpus import words
@@ -24,6 +25,7 @@ from guichet.llm.kernels import SPACE, over_texts, readable, structs
 from guichet.llm.recompression import STRETCHES, anchored_stretches
 from guichet.llm.rows import KEY, document_key, merge_join, packed, texts_by_key, unpacked
 from guichet.llm.skew import HotKeys
+from guichet.session import shuffle_partitions
 from guichet.storage import Workspace, materialize, scratch_scope
 
 WINDOW = 20
@@ -61,53 +63,108 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _shared_excerpts(documents: DataFrame, window: int) -> DataFrame:
-    """The stretches whose anchor occurs more than once, with their words as ``excerpt``."""
+    """The passages whose anchors have several ``occurrences``, with their words as ``excerpt``."""
     result = Workspace(documents.sparkSession)
     with scratch_scope():
-        found = over_texts(partial(anchored_stretches, window=window), STRETCHES, "text")
         keyed = documents.select(*document_key(), "text")
-        stretches = materialize(keyed.select(*KEY, F.inline(found)))
-        shared = materialize(stretches.groupBy("anchor").count().where("count > 1").drop("count"))
-        wanted = materialize(
+        stretches = materialize(keyed.select(*KEY, F.inline(_stretches_of("text", window))))
+        in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "occurrences")))
+        shared = (
             HotKeys(stretches, "anchor")
-            .join(stretches, shared, "left_semi")
+            .with_count(stretches, "occurrences")
+            .where("occurrences > 1")
             .groupBy(*KEY)
-            .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("stretches"))
+            .agg(in_order.alias("stretches"))
         )
-        covered = F.slice("words", F.col("start") + 1, F.col("windows") + window - 1)
+        wanted = materialize(_passages(shared))
         return result.materialize(
             merge_join(texts_by_key(documents), wanted, KEY)
-            .select(*KEY, "stretches", words(readable("text")).alias("words"))
-            .select(*KEY, "words", F.inline("stretches"))
-            .select(*KEY, "start", "windows", "anchor", F.array_join(covered, " ").alias("excerpt"))
+            .select(*KEY, "passages", words(readable("text")).alias("words"))
+            .select(*KEY, "words", F.inline("passages"))
+            .select(*KEY, "start", "windows", "occurrences", _excerpt(window))
         )
 
 
+def _passages(shared: DataFrame) -> DataFrame:
+    """Join each document's adjacent ``stretches`` of equally frequent anchors into ``passages``.
+
+    Neighbours overlap by almost a window, so joined they have far fewer words to shuffle. The
+    stretches next to a break stay alone, as they reach into words in which the copies may differ.
+    Where the cuts fall decides only the cost, never the result.
+    """
+    stretches = F.col("stretches")
+
+    def is_break(index: Column) -> Column:
+        before, after = F.get(stretches, index - 1), F.get(stretches, index)
+        adjacent = before.start + before.windows == after.start
+        return ~(adjacent & (before.occurrences == after.occurrences)).eqNullSafe(True)
+
+    def is_cut(index: Column) -> Column:
+        return is_break(index - 1) | is_break(index) | is_break(index + 1)
+
+    def passage(cut: Column, next_cut: Column) -> Column:
+        first, last = stretches[cut], stretches[next_cut - 1]
+        return first.withField("windows", last.start + last.windows - first.start)
+
+    cuts = F.filter(F.sequence(F.lit(0), F.size(stretches)), is_cut)
+    starts, ends = (F.slice("cuts", first, F.size("cuts") - 1) for first in (1, 2))
+    passages = F.zip_with(starts, ends, passage).alias("passages")
+    return shared.withColumn("cuts", cuts).select(*KEY, passages)
+
+
 def _first_occurrences(excerpts: DataFrame, window: int) -> DataFrame:
     """`KEY`, ``start`` and ``windows`` of those windows of the excerpts that nothing precedes."""
-    distinct = materialize(_earliest(excerpts))
-    contested = materialize(distinct.groupBy("anchor").count().where("count > 1").drop("count"))
-    by_anchor = HotKeys(distinct, "anchor")
-    unrivalled = by_anchor.join(distinct.drop("excerpt"), contested, "left_anti")
+    distinct = materialize(_earliest(excerpts, "excerpt", "windows", "occurrences"))
+    unrivalled = distinct.where("copies = occurrences").select(*KEY, "start", "windows")
+    contested = materialize(_as_stretches(distinct.where("copies < occurrences"), window))
+    hot, others = HotKeys(contested, "anchor").split(contested)
+    # Equal windows have equal anchors, so these meet without a shuffle of the single windows.
+    by_anchor = others.repartition(shuffle_partitions(others.sparkSession), "anchor")
+    firsts = _first_windows(by_anchor, window).unionByName(_first_windows(hot, window))
+    return unrivalled.unionByName(firsts)
+
+
+def _as_stretches(excerpts: DataFrame, window: int) -> DataFrame:
+    """Take excerpts apart into stretches, each with its ``anchor`` and its own ``excerpt``."""
+    found = F.inline(_stretches_of("excerpt", window))
+    start = (F.col("offset") + F.col("start")).alias("start")
+    return (
+        excerpts.withColumn("words", F.split("excerpt", " "))
+        .select(*KEY, F.col("start").alias("offset"), "words", found)
+        .select(*KEY, start, "windows", "anchor", _excerpt(window))
+    )
+
+
+def _first_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """The earliest place of each different window of the stretches."""
     single_windows = (
-        by_anchor.join(distinct, contested, "left_semi")
+        _earliest(stretches, "anchor", "windows", "excerpt")
         .withColumn("words", F.split("excerpt", " "))
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
         .select(
             *KEY,
             "anchor",
             (F.col("start") + F.col("shift")).alias("start"),
-            F.lit(1).alias("windows"),
             F.array_join(F.slice("words", F.col("shift") + 1, window), " ").alias("excerpt"),
         )
     )
-    return unrivalled.unionByName(_earliest(single_windows).drop("excerpt")).drop("anchor")
+    firsts = _earliest(single_windows, "anchor", "excerpt")
+    return firsts.select(*KEY, "start", F.lit(1).alias("windows"))
 
 
-def _earliest(excerpts: DataFrame) -> DataFrame:
-    content = ["anchor", "windows", "excerpt"]
+def _earliest(excerpts: DataFrame, *content: str) -> DataFrame:
     place = F.min(F.struct(*KEY, "start")).alias("place")
-    return excerpts.groupBy(*content).agg(place).select(*content, "place.*")
+    groups = excerpts.groupBy(*content).agg(place, F.count("*").alias("copies"))
+    return groups.select(*content, "copies", "place.*")
+
+
+def _stretches_of(text: str, window: int) -> Column:
+    return over_texts(partial(anchored_stretches, window=window), STRETCHES, text)
+
+
+def _excerpt(window: int) -> Column:
+    covered = F.slice("words", F.col("start") + 1, F.col("windows") + window - 1)
+    return F.array_join(covered, " ").alias("excerpt")
 
 
 def _cut_texts(texts: pa.Array, marks: pa.Array, window: int) -> pa.Array:

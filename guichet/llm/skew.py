@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guichet.functions.literals import array_literal
@@ -31,6 +31,22 @@ class HotKeys:
             if count > 1
         }
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others."""
+        is_hot = F.xxhash64(*self.keys).isin(list(self.salts))
+        return rows.where(is_hot), rows.where(~is_hot)
+
+    def with_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add how many rows have each row's key, which must not be null.
+
+        Rows are counted where one shuffle brings them together. Only the hot keys, of which no task
+        may hold all rows, are counted apart and joined back.
+        """
+        hot, others = self.split(rows)
+        counted = others.withColumn(name, F.count("*").over(Window.partitionBy(*self.keys)))
+        hot_counts = hot.groupBy(*self.keys).agg(F.count("*").alias(name))
+        return counted.unionByName(self.join(hot, hot_counts))
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti `merge_join`, with the rows of a hot key dealt out.
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from guichet.llm.recompression import anchored_stretches
 from guichet.llm.repeats import remove_repeats
+from tests.costs import measured
 from tests.llm.corpora import by_id, documents, edited, prose
 
 
@@ -72,3 +73,24 @@ def test_removal_equals_brute_force(spark, window):
 def test_the_layout_around_a_repeat_is_kept(spark):
     texts = ["a b c", "  first\n\na\tb  c\nlast é\n"]
     assert by_id(remove_repeats(documents(spark, texts), 3), "text")[1] == "  first\n\nlast é\n"
+
+
+def test_copies_and_parts_of_copies_among_odd_rows_equal_brute_force(spark):
+    whole, other = prose("whole", 200), prose("other", 200)
+    part = " ".join(whole.split()[70:130])
+    distinct = [(0, part), (1, whole), (2, None), (3, whole), (4, other), (5, ""), (None, other)]
+    rows = spark.createDataFrame([*distinct, (4, other), (3, whole)], "doc_id long, text string")
+    kept = brute_force([text or "" for _, text in distinct], 20)
+    expected = {doc_id: words for (doc_id, _), words in zip(distinct, kept)}
+    result = remove_repeats(rows).collect()
+    assert len(result) == 9
+    assert all((row.text or "").split() == expected[row.doc_id] for row in result)
+    assert [row.doc_id for row in result if row.text is None] == [2]
+
+
+def test_the_words_of_a_long_repeat_are_not_shuffled_once_for_each_anchor(spark):
+    texts = [prose(n, 1000) for n in range(40)] * 2
+    with measured(spark) as cost:
+        removed = by_id(remove_repeats(documents(spark, texts)), "n_removed")
+    assert removed == [0] * 40 + [1000] * 40
+    assert cost["bytes_shuffled"] < 4 * sum(map(len, texts))

@@ -48,6 +48,15 @@ def test_no_task_gets_a_whole_hot_key(spark, rows, table):
     assert max(per_task.values()) < 3000
 
 
+def test_keys_are_counted_exactly_and_no_task_gets_a_whole_hot_one(spark, rows):
+    keyed = rows.dropna()
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "30"}
+    with overridden(spark, settings):
+        counted = HotKeys(keyed, "key").with_count(keyed, "count")
+        assert bag(counted) == bag(keyed.join(keyed.groupBy("key").count(), "key"))
+        assert max(bag(counted.select(F.spark_partition_id(), "count")).values()) < 3000
+
+
 @pytest.mark.usefixtures("many_hot_keys")
 def test_near_duplicates_with_hot_keys_equal_brute_force(spark):
     texts = tangled_texts() + ["the same text"] * 100
