@@ -1,6 +1,7 @@
 """Compaction: rewriting the small files that ingestion leaves in an archive as few large ones."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,10 @@ MAX_FILE_ROWS = 1_000_000
 
 
 def compact_archive(
-    archive: DailyArchive, destination: str, max_rows: int = MAX_FILE_ROWS
+    archive: DailyArchive,
+    destination: str,
+    max_rows: int = MAX_FILE_ROWS,
+    report: Callable[[DataFrame], None] = lambda days: None,
 ) -> DailyArchive:
     """An archive of the same rows, each day in the fewest files of at most `max_rows` rows.
 
@@ -22,6 +26,9 @@ def compact_archive(
     read, and the result is the new folder `destination`. That folder appears whole, once every
     day's rows have been counted in it, so an interrupted run can simply be repeated. Tickets that
     arrive after the start are not copied.
+
+    On success, `report` gets each day's ``nb_files_before`` and ``nb_files_after``, which spares
+    the caller a scan of both archives. That table can be read only during the call.
     """
     spark, target = archive.spark, Location(archive.spark, destination)
     if max_rows < 1:
@@ -32,6 +39,7 @@ def compact_archive(
         tickets = archive.read()
         files = materialize(data_files(tickets))
         if _is_compact(files, max_rows):
+            report(_compared_by_day(files, files).drop("missing"))
             return archive
         require_apart(spark, archive.path, destination)
         if target.exists():
@@ -40,10 +48,13 @@ def compact_archive(
         try:
             writer = _in_full_files(tickets, files, max_rows).write.partitionBy(DAY_COLUMN)
             writer.option("maxRecordsPerFile", max_rows).parquet(draft.path)
-            _require_same_days(files, data_files(DailyArchive(spark, draft.path).read()))
+            new_files = data_files(DailyArchive(spark, draft.path).read())
+            days = materialize(_compared_by_day(files, new_files))
+            _require_same_days(days)
             draft.rename(target)
         finally:
             draft.remove()
+        report(days.drop("missing"))
     return DailyArchive(spark, destination)
 
 
@@ -73,8 +84,17 @@ def _in_full_files(tickets: DataFrame, files: DataFrame, max_rows: int) -> DataF
     return lots.repartition(DAY_COLUMN, "lot").drop("lot")
 
 
-def _require_same_days(read: DataFrame, written: DataFrame) -> None:
-    signed = read.unionByName(written.withColumn("nb_rows", -F.col("nb_rows")))
-    missing = signed.groupBy(DAY_COLUMN).agg(F.sum("nb_rows").alias("missing"))
-    if day := missing.where("missing != 0").first():
+def _compared_by_day(read: DataFrame, written: DataFrame) -> DataFrame:
+    """Each day's files in two lists of `data_files`, and the rows ``missing`` from the second."""
+    nb_rows = F.col("nb_rows")
+    signed = read.unionByName(written.withColumn("nb_rows", -nb_rows))
+    return signed.groupBy(DAY_COLUMN).agg(
+        F.count_if(nb_rows > 0).alias("nb_files_before"),
+        F.count_if(nb_rows < 0).alias("nb_files_after"),
+        F.sum(nb_rows).alias("missing"),
+    )
+
+
+def _require_same_days(days: DataFrame) -> None:
+    if day := days.where("missing != 0").first():
         raise OutputError(f"The compacted day {day[0]} is off by {abs(day.missing)} rows")

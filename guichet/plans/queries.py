@@ -17,7 +17,7 @@ from guichet.operators.repairs import repair
 from guichet.operators.tickets import parse
 from guichet.plans import backfills, database, merges, reanalysis
 from guichet.plans.chain import run_chain, stack_reports
-from guichet.plans.compaction import compact_archive, data_files
+from guichet.plans.compaction import compact_archive
 from guichet.plans.export import run_export
 from guichet.plans.publishing import publish_tickets
 from guichet.plans.refresh import DailyCounts
@@ -190,17 +190,14 @@ def archive_compaction_job(spark: SparkSession, data_dir: str, appends: int = 4)
     tickets, destination = Dataset(spark, data_dir).archive(), f"{scratch_folder(spark)}/archive"
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(appends))
     day = F.struct(DAY_COLUMN).alias("day")
-
-    def files_per_day(archive: DailyArchive, name: str) -> DataFrame:
-        return data_files(archive.read()).groupBy(day).agg(F.count("*").alias(name))
-
     with Workspace(spark) as workspace:
         ingested = DailyArchive(spark, workspace.path)
         for number in range(appends):
             ingested.append(tickets.where(turn == number))
-        compacted = compact_archive(ingested, destination)
-        before = files_per_day(ingested, "nb_files_before")
-        counts = Lookup(before.join(files_per_day(compacted, "nb_files_after"), "day"), ["day"])
+        saved = scratch_folder(spark)
+        compacted = compact_archive(ingested, destination, report=lambda d: d.write.parquet(saved))
+        days = spark.read.parquet(saved).select(day, "nb_files_before", "nb_files_after")
+        counts = Lookup(days, ["day"])
     return counts.attach_to(compacted.read().select("*", day)).drop("day")
 
 

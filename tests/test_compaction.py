@@ -18,8 +18,9 @@ from guichet.sources.logs import EARLIEST
 from guichet.statements import self_contained
 from guichet.streaming.delivery import ArchiveFeed
 from guichet.streaming.job import StreamSettings
-from tests.builders import MONDAY, at, bag, deliver, dicts, frame, messages, ticket
+from tests.builders import MONDAY, at, bag, deliver, dicts, frame, messages, ticket, write_parquet
 from tests.comparison import assert_matches_sql
+from tests.costs import measured
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,30 @@ def test_the_trial_returns_the_whole_archive(spark, data_dir):
     sizes = Counter(row["jour"] for row in rows)
     assert all(row["nb_files_after"] == 1 for row in rows)
     assert all(row["nb_files_before"] >= (4 if sizes[row["jour"]] >= 100 else 1) for row in rows)
+
+
+def test_the_report_counts_the_files_that_each_day_really_has(archive, folder, tmp_path):
+    reports = []
+    compacted = compact_archive(archive, folder, 50, lambda days: reports.append(bag(days)))
+    compact_archive(compacted, str(tmp_path / "again"), 50, lambda days: reports.append(bag(days)))
+    after = {MONDAY.date(): 3, at(days=1).date(): 1, None: 1}
+    assert reports[0] == bag((day, 3, files) for day, files in after.items())
+    assert reports[1] == bag((day, files, files) for day, files in after.items())
+
+
+def test_the_trial_scans_no_archive_again_for_its_file_counts(spark, tmp_path):
+    rows = [ticket() | {"created_at_ts": MONDAY}, {}] * 500
+    write_parquet(tmp_path / "ticket_archive.parquet", rows, ENRICHED_SCHEMA)
+    with measured(spark) as cost:
+        result = archive_compaction_job(spark, str(tmp_path))
+    counts = bag(result.select("ticket_id", "jour", "nb_files_before", "nb_files_after"))
+    assert counts == {(1, MONDAY.date(), 4, 1): 500, (None, None, 4, 1): 500}
+    # Two scans for each append; compaction counts, copies and verifies.
+    assert cost["rows_read"] // len(rows) <= 2 * 4 + 3
+
+
+def test_the_trial_on_an_empty_archive_is_empty(spark, tmp_path):
+    write_parquet(tmp_path / "ticket_archive.parquet", [], ENRICHED_SCHEMA)
+    result = archive_compaction_job(spark, str(tmp_path))
+    assert result.columns == [*ENRICHED_SCHEMA.names, "jour", "nb_files_before", "nb_files_after"]
+    assert result.isEmpty()
