@@ -279,8 +279,15 @@ class FolderLog(MessageLog):
         return self._from_first_start(messages, checkpoint, lambda: self._offsets_of(start))
 
     def check_resumable(self, checkpoint, output):
+        """A partition that still holds the last message read from it has lost no later one.
+
+        A scan finds those messages by its statistics, so only the other partitions are read whole.
+        """
         if positions := self._position(checkpoint, output):
-            require_positions_held(self.snapshot(), positions)
+            last_read = {number: range(offset - 1, offset) for number, offset in positions.items()}
+            in_doubt = positions.keys() - offset_ranges(self.within(last_read)).keys()
+            messages = self.snapshot().where(F.col("msg_partition").isin(in_doubt))
+            require_positions_held(messages, positions)
 
     def save_position(self, checkpoint, output):
         self._position(checkpoint, output)

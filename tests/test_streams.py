@@ -17,6 +17,7 @@ from guichet.streaming import alerts, console, delivery, totals
 from guichet.streaming.job import StreamJob, StreamSettings
 from guichet.streaming.replay import rehearsal
 from tests.builders import MONDAY, at, bag, deliver, message, messages, ticket, tuples
+from tests.costs import measured
 
 
 def results_after_each(spark, job, *batches: list[dict]):
@@ -81,6 +82,31 @@ def test_messages_may_age_out_once_a_strict_job_has_read_them(spark, tmp_path, f
         console.Tail().run(log, settings)
 
 
+def test_a_restart_does_not_scan_the_whole_log_for_losses(spark, log, folder):
+    job = delivery.Deduplicator(spark, f"{folder}/table")
+    settings = StreamSettings(f"{folder}/checkpoint", EARLIEST, once=True, state_partitions=2)
+    deliver(log, messages([ticket()] * 1000))
+    deliver(log, messages([None], first_offset=1000))
+    job.run(log, settings)
+    deliver(log, messages([ticket(), None, ticket(2)], first_offset=1001))
+    with measured(spark) as cost:
+        job.run(log, settings)
+    assert bag(job.read().select("ticket_id")) == {(1,): 1, (2,): 1, (None,): 2}
+    assert 3 <= cost["rows_read"] < 100
+
+
+def test_a_loss_is_told_apart_from_intact_emptied_and_new_partitions(log, folder):
+    settings = StreamSettings(folder, EARLIEST, once=True)
+    _, *aged_out = [deliver(log, messages("ab", partition=number)) for number in range(4)]
+    console.Tail().run(log, settings)
+    for file in aged_out:
+        file.unlink()
+    first_offsets = {0: 7, 1: 2, 2: 5, 4: 9}
+    deliver(log, [message(offset, None, number) for number, offset in first_offsets.items()])
+    with pytest.raises(DataLossError, match=r"\(partition 2: 2 to 4\)"):
+        console.Tail().run(log, settings)
+
+
 def test_a_backlog_is_drained_in_bounded_batches(spark, log, folder):
     job = totals.BatchAudit(spark, f"{folder}/table")
     job.batch_messages = 1
